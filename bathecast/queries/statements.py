@@ -1,7 +1,8 @@
 """The DuckDB statements that describe the queries' results.
 
-Each file holds one SELECT. It may name others in a line ``-- uses: a, b``; those are put before it
-as common table expressions, so that every definition is written once.
+Each file holds one SELECT. It may name others in a line ``-- uses: a, b``, which are then put before
+it as common table expressions, and it may read text with the shorthands below. So every definition
+is written once.
 """
 
 import re
@@ -9,6 +10,19 @@ from pathlib import Path
 
 SQL_FOLDER = Path(__file__).parent / "sql"
 
+# What NAME(column) stands for, with $ for the column.
+TEXT_FORMS_SQL = {
+    "NUMBER": r"""CASE WHEN regexp_full_match(TRIMMED($), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+        AND isfinite(try_cast($ AS DOUBLE)) THEN try_cast($ AS DOUBLE) END""",
+    "HOUR_STAMP": r"""CASE WHEN regexp_matches($, '^[0-9]{8}([01][0-9]|2[0-3])')
+        THEN try_strptime($[1:10], '%Y%m%d%H') END""",
+    "ISO_TIME": r"""CASE WHEN regexp_full_match(TRIMMED($), '\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d)?)?')
+        THEN try_strptime(replace(TRIMMED($), 'T', ' '), ['%Y-%m-%d', '%Y-%m-%d %H:%M', '%Y-%m-%d %H:%M:%S']) END""",
+    "DAY_FIRST_TIME": r"""CASE WHEN regexp_full_match(TRIMMED($), '\d\d?\.\d\d?\.\d{4}( \d\d?:\d\d(:\d\d)?)?')
+        THEN try_strptime(TRIMMED($), ['%d.%m.%Y', '%d.%m.%Y %H:%M', '%d.%m.%Y %H:%M:%S']) END""",
+    "TRIMMED": "trim($, ' ' || chr(9) || chr(13) || chr(10))",
+}
+
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
@@ -24,6 +38,8 @@ class Statements:
     def statement(self, name: str) -> str:
         """One statement over the input tables, which must be registered under their names."""
         parts = ",\n".join(f"{part} AS (\n{self._texts[part]})" for part in dict.fromkeys(self._needed_for(name)))
+        for form, template in TEXT_FORMS_SQL.items():
+            parts = re.sub(rf"\b{form}\((\w+)\)", template.replace("\\", "\\\\").replace("$", r"\1"), parts)
         return f"WITH {parts}\nSELECT * FROM {name}"
 
     def _needed_for(self, name: str) -> list[str]:
