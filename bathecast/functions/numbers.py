@@ -31,6 +31,12 @@ def number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_CHARACTERS), finite(text.try_cast("double")))
 
 
+def numbers(texts: Column) -> Column:
+    """:func:`number` for each element of an array, in two steps so that each is parsed only once."""
+    parsed = F.transform(texts, lambda text: F.when(text.rlike(_DECIMAL_CHARACTERS), text.try_cast("double")))
+    return F.transform(parsed, finite)
+
+
 def decimal_comma(text: Column, *, thousands_dots: bool = False) -> Column:
     """A number written with a decimal comma.
 
@@ -45,14 +51,14 @@ def germ_count(text: Column) -> Column:
     return F.when(count >= 0, count)
 
 
-def plausible(value: Column, signed: bool) -> Column:
+def plausible(value: Column, signed: Column | bool) -> Column:
     """A reading, or null if it is the missing marker or negative where it can't be."""
-    return F.when(value > MISSING_MARKER if signed else value >= 0, value)
+    return F.when((value >= 0) | ((value > MISSING_MARKER) & signed), value)
 
 
-def clipped(value: Column, signed: bool) -> Column:
+def clipped(value: Column, signed: Column | bool) -> Column:
     """Like :func:`plausible`, but a negative value that is not the missing marker becomes 0."""
-    return F.when(value > MISSING_MARKER, value if signed else F.greatest(value, F.lit(0.0)))
+    return plausible(value, signed).when(value > MISSING_MARKER, 0.0)
 
 
 def truth_value(text: Column, threshold: float = 0.5) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bathecast.models.newton import usable_deviation
-from bathecast.operators.columns import as_array, quoted
+from bathecast.operators.columns import as_array, name_at, quoted
 from bathecast.operators.ranking import exact_medians
 
 # The estimated median lies within one part in this many of the middle rank.
@@ -59,7 +59,7 @@ def feature_values(rows: DataFrame, features: Sequence[str], *kept: str) -> Data
 
 def feature_name(features: Sequence[str]) -> Column:
     """The name that belongs to the ``position`` of :func:`feature_values`."""
-    return F.expr(f"cast(array({', '.join(map(repr, features))}) as array<string>)[position]").alias("feature")
+    return name_at(features, "position").alias("feature")
 
 
 def median_centering(sliced: DataFrame, features: Sequence[str]) -> dict[int, list[Scale]]:

@@ -52,6 +52,11 @@ def as_array(names: Iterable[str]) -> Column:
     return F.expr(f"cast(array({', '.join(map(quoted, names))}) as array<double>)")
 
 
+def name_at(names: Iterable[str], position: str) -> Column:
+    """The name that belongs to a position in :func:`as_array`."""
+    return F.expr(f"cast(array({', '.join(map(repr, names))}) as array<string>)[{quoted(position)}]")
+
+
 def named_values(names: Iterable[str]) -> Column:
     """Numeric columns as one array of ``(name, value)``, by ascending name."""
     entries = (f"named_struct('name', {name!r}, 'value', double({quoted(name)}))" for name in sorted(names))

@@ -106,7 +106,7 @@ def grid_end(now: datetime) -> datetime:
 
 def clipped_hours(readings: DataFrame) -> DataFrame:
     """One row per delivered station hour, with the quality flags and clipped values of all categories."""
-    return align_categories(readings, clipped).drop("categories")
+    return align_categories(readings, clipped, flags=True).drop("categories")
 
 
 def complete_hours(readings: DataFrame, now: datetime) -> DataFrame:

@@ -10,7 +10,7 @@ from bathecast.catalog import HISTORY_START
 from bathecast.functions.text import first_that_applies
 from bathecast.functions.times import hours_between, wall_time
 from bathecast.operators import grid, keyed
-from bathecast.operators.columns import quoted
+from bathecast.operators.columns import name_at, quoted
 from bathecast.plans.bronze import grid_end
 from bathecast.plans.readings import HOUR_KEY
 
@@ -66,10 +66,10 @@ def column_profile(hours: DataFrame, now: datetime) -> DataFrame:
         .agg(F.count(value).alias("filled"), *(figure.alias(name) for name, figure in statistics.items()))
     )
     total = F.lit(expected_hours(now)).cast("bigint")
-    numeric = ~F.get(F.lit(list(is_text.values())), "pos")
+    numeric = ~F.col("pos").isin([position for position, text in enumerate(is_text.values()) if text])
     return columns.select(
         "station_id",
-        F.get(F.lit(list(is_text)), "pos").alias("column_name"),
+        name_at(is_text, "pos").alias("column_name"),
         total.alias("total"),
         (total - F.col("filled")).alias("missing"),
         (100 * F.col("filled") / total).alias("completeness"),

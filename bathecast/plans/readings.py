@@ -5,7 +5,7 @@ hour counts. That happens in one aggregation on station and hour, which spreads
 all tasks and merges copies before they are shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from bathecast.catalog import (
     SIGNED_PREFIXES,
     SOLAR_TIME,
 )
-from bathecast.functions.numbers import clipped, number, plausible
+from bathecast.functions.numbers import clipped, number, numbers, plausible
 from bathecast.functions.text import trimmed
 from bathecast.functions.times import hour_stamp, is_full_hour, wall_time
 from bathecast.operators.columns import with_parsed
@@ -29,7 +29,7 @@ from bathecast.sources import station_csv
 HOUR_KEY = ("station_id", "ts")
 READING_KEY = ("station_id", "category", "ts")
 
-ValueRule = Callable[[Column, bool], Column]
+ValueRule = Callable[[Column, Column], Column]
 
 
 def keyed_readings(raw: DataFrame) -> DataFrame:
@@ -38,42 +38,56 @@ def keyed_readings(raw: DataFrame) -> DataFrame:
     return parsed.where((F.col("station_id") != "") & F.col("ts").isNotNull()).drop("stations_id", "mess_datum")
 
 
-def align_categories(readings: DataFrame, rule: ValueRule, categories: Sequence[str] = CATEGORIES) -> DataFrame:
+def align_categories(
+    readings: DataFrame, rule: ValueRule, categories: Sequence[str] = CATEGORIES, *, flags: bool = False
+) -> DataFrame:
     """One row per station and hour, with the latest delivery of each category side by side.
 
-    A delivery wins whole, even where its values are missing. Measures and the flags ``qn_<category>``
-    pass through ``rule``. ``categories`` lists the categories that delivered the hour.
+    A delivery wins whole, even where its values are missing. Measures pass through ``rule``, as do the
+    ``flags`` named ``qn_<category>``. ``categories`` lists the categories that delivered the hour.
+    Only the winning deliveries are parsed.
     """
-    fields = {category: ("qn", *CATEGORY_MEASURES[category]) for category in categories}
-    own_fields = " ".join(f"when '{category}' then array({', '.join(fields[category])})" for category in categories)
-    lines = readings.where(F.col("category").isin(*categories)).withColumn(
-        "cells", F.expr(f"case category {own_fields} end")
+    fields = {category: CATEGORY_MEASURES[category] + (("qn",) if flags else ()) for category in categories}
+    latest = {category: _read_cells(_latest("cells", category), names, rule) for category, names in fields.items()}
+    texts = [SOLAR_TIME] if "solar" in categories else []
+    latest |= {name: _latest(name, "solar") for name in texts}
+    hours = (
+        readings.where(F.col("category").isin(*categories))
+        .withColumn("cells", _own_cells(fields))
+        .groupBy(*HOUR_KEY)
+        .agg(*(value.alias(name) for name, value in latest.items()))
     )
-
-    def latest(column: str, category: str) -> Column:
-        return F.expr(f"max_by({column}, if(category = '{category}', ingest_seq, null))")
-
-    texts = {SOLAR_TIME: latest(SOLAR_TIME, "solar")} if "solar" in categories else {}
-    hours = lines.groupBy(*HOUR_KEY).agg(
-        *(F.transform(latest("cells", category), number).alias(category) for category in categories),
-        *(text.alias(name) for name, text in texts.items()),
-    )
-    delivered = ", ".join(f"if({category} is null, null, '{category}')" for category in categories)
-    return hours.select(
+    delivered = ", ".join(f"nvl2({category}, '{category}', null)" for category in categories)
+    return hours.selectExpr(
         *HOUR_KEY,
-        F.expr(f"array_compact(array({delivered}))").alias("categories"),
-        *(rule(F.get(category, 0), False).alias(f"qn_{category}") for category in categories),
+        f"array_compact(array({delivered})) as categories",
+        *(f"element_at({category}, -1) as qn_{category}" for category in categories if flags),
         *(
-            _judged(rule, F.get(category, position), measure)
+            f"get({category}, {position}) as {measure}"
             for category in categories
-            for position, measure in enumerate(CATEGORY_MEASURES[category], start=1)
+            for position, measure in enumerate(CATEGORY_MEASURES[category])
         ),
         *texts,
     )
 
 
-def _judged(rule: ValueRule, value: Column, measure: str) -> Column:
-    return rule(value, measure.startswith(SIGNED_PREFIXES)).alias(measure)
+def _own_cells(fields: Mapping[str, Sequence[str]]) -> Column:
+    """The fields of a line's own category as one array, instead of two dozen columns that are mostly null."""
+    branches = (f"when '{category}' then array({', '.join(names)})" for category, names in fields.items())
+    return F.expr(f"case category {' '.join(branches)} end")
+
+
+def _arrival_within(category: str) -> Column:
+    return F.expr(f"if(category = '{category}', ingest_seq, null)")
+
+
+def _latest(column: str, category: str) -> Column:
+    return F.max_by(column, _arrival_within(category))
+
+
+def _read_cells(cells: Column, names: Sequence[str], rule: ValueRule) -> Column:
+    signed = F.expr(f"array({', '.join(str(name.startswith(SIGNED_PREFIXES)) for name in names)})")
+    return F.transform(numbers(cells), lambda value, position: rule(value, signed[position]))
 
 
 def clean_hours(readings: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
@@ -101,19 +115,20 @@ def readings_by_category(hours: DataFrame) -> DataFrame:
 def clip_readings(readings: DataFrame) -> DataFrame:
     """Turn the text of ``qn`` and all measures into clipped numbers."""
     fields = ("qn", *MEASURES)
-    numbers = readings.withColumn("numbers", F.transform(F.array(*fields), number))
-    values = {name: _judged(clipped, F.get("numbers", position), name) for position, name in enumerate(fields)}
-    return numbers.select(*(values.get(name, name) for name in readings.columns))
+    parsed = readings.withColumns({name: number(F.col(name)) for name in fields})
+    return parsed.withColumns({name: clipped(F.col(name), name.startswith(SIGNED_PREFIXES)) for name in fields})
 
 
 def collapse_deliveries(readings: DataFrame) -> DataFrame:
     """One row per station and hour with each measure's latest valid value, so gaps erase nothing."""
+    valid = F.transform(numbers(_own_cells(CATEGORY_MEASURES)), lambda value: plausible(value, signed=True))
     latest = (
-        last_non_null(F.col(measure), F.expr(f"if(category = '{category}', ingest_seq, null)")).alias(measure)
+        last_non_null(F.get("cells", position), _arrival_within(category)).alias(measure)
         for category, measures in CATEGORY_MEASURES.items()
-        for measure in measures
+        for position, measure in enumerate(measures)
     )
-    return clip_readings(readings).groupBy(*HOUR_KEY).agg(F.count("*").alias("n_rows"), *latest)
+    hours = readings.withColumn("cells", valid).groupBy(*HOUR_KEY).agg(F.count("*").alias("n_rows"), *latest)
+    return hours.withColumns({name: clipped(F.col(name), name.startswith(SIGNED_PREFIXES)) for name in MEASURES})
 
 
 def weather_from_files(files: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Weather, river and lab results of each site on one hourly axis, and their daily summary."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bathecast.catalog import MEASURES, SITE_HISTORY_START
 from bathecast.functions.times import is_full_hour, wall_time
+from bathecast.operators.columns import as_array, name_at
 from bathecast.operators.grid import ALL_HOURS, has_hour, hour_bit, repeat_until_next
 from bathecast.operators.joins import growing
 from bathecast.operators.keyed import first_non_null
@@ -18,7 +20,7 @@ LAB_COUNTS = ("ecoli", "entro")
 # Where a row's sample came from; it orders the samples of one hour.
 SAMPLE_ORIGIN = ("file_id", "line_no")
 
-_SNAPSHOT_HOURS = (0, 6, 12, 18)
+_SNAPSHOTS = {"at_00": 0, "at_06": 6, "at_12": 12, "at_18": 18}
 _MIDNIGHT_ONLY = 1
 
 
@@ -69,26 +71,34 @@ def _sample_slots(samples: DataFrame) -> DataFrame:
 
 def masterdata(hours: DataFrame) -> DataFrame:
     """Mean, extremes and four snapshots per site, day and series that has a value."""
-    measured = hours.unpivot(["site_id", "ts"], list(MEASURES), "series", "value")
-    gauged = hours.select("site_id", "ts", F.inline("river").alias("series", "value"))
-    counted = hours.where(F.col("file_id").isNotNull()).unpivot(
-        ["site_id", "ts", *SAMPLE_ORIGIN], list(LAB_COUNTS), "series", "value"
-    )
-    # Only lab counts can differ within an hour. The other series get by with a cheaper aggregate.
-    return _condense(measured.unionByName(gauged), F.max).unionByName(
-        _condense(counted, lambda value: first_non_null(value, F.struct(*SAMPLE_ORIGIN)))
-    )
+    timed = hours.withColumns({"date": F.col("ts").cast("date"), "hour": F.hour("ts")})
+    # Only lab counts can differ within an hour; the weather gets by with a cheaper aggregate.
+    weather = _condense(timed, MEASURES, F.max)
+    lab = _condense(timed.dropna(subset="file_id"), LAB_COUNTS, partial(first_non_null, order=F.struct(*SAMPLE_ORIGIN)))
+    return weather.unionByName(lab).unionByName(_condense_river(timed))
 
 
-def _condense(values: DataFrame, value_of_hour: Callable[[Column], Column]) -> DataFrame:
+def _condense(hours: DataFrame, series: Sequence[str], value_of_hour: Callable[[Column], Column]) -> DataFrame:
     value = F.col("value")
+    snapshots = {name: value_of_hour(F.when(F.col("hour") == hour, value)) for name, hour in _SNAPSHOTS.items()}
+    figures = {"mean_value": F.avg(value), "min_value": F.min(value), "max_value": F.max(value), **snapshots}
     return (
-        values.where(value.isNotNull())
-        .groupBy("site_id", F.col("ts").cast("date").alias("date"), "series")
-        .agg(
-            F.avg(value).alias("mean_value"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            *(value_of_hour(F.when(F.hour("ts") == hour, value)).alias(f"at_{hour:02d}") for hour in _SNAPSHOT_HOURS),
-        )
+        hours.select("*", F.posexplode(as_array(series)).alias("position", "value"))
+        .where(value.isNotNull())
+        .groupBy("site_id", "date", "position")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .select("site_id", "date", name_at(series, "position").alias("series"), *figures)
+    )
+
+
+def _condense_river(hours: DataFrame) -> DataFrame:
+    """A river value holds for its whole day, so all that matters is which hours the day has."""
+    days = hours.groupBy("site_id", "date", "river").agg(F.bit_or(hour_bit(F.col("ts"))).alias("hours"))
+    value = F.col("value")
+    return days.select("*", F.inline("river")).select(
+        "site_id",
+        "date",
+        F.col("code").alias("series"),
+        *(value.alias(name) for name in ("mean_value", "min_value", "max_value")),
+        *(F.when(has_hour(F.col("hours"), F.lit(hour)), value).alias(name) for name, hour in _SNAPSHOTS.items()),
     )

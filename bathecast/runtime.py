@@ -8,6 +8,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -39,11 +40,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Distribute rows that are about to grow manifold, such as packed files or date ranges.
 
-    The explicit count keeps adaptive execution from merging partitions that only look small.
+    Adaptive execution merges partitions that look small, unless they come from a shuffle with an
+    explicit count. Hashing the keys keeps that shuffle from being dropped in favour of an earlier one.
     """
     spark = rows.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(tasks, F.xxhash64(*keys))
 
 
 def small_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:

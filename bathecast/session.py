@@ -1,27 +1,35 @@
-"""The Spark session that the command line uses."""
+"""Session settings. They only affect speed: results are the same in any session and time zone."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Speed only: results are the same in any session, whatever its time zone or ANSI mode.
 _STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run has several hundred stages, and a stream would compile them again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
-_DEFAULT_OPTIONS = {
-    # Readings compress to about five bytes a row, so even small files are worth splitting.
+
+_DEFAULTS = {
+    # Wide stages can generate methods that the JVM refuses to compile; those run faster unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Readings compress to a few bytes a row, so even small files and shuffles are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("bathecast").config(map={**_STARTUP_OPTIONS, **(options or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    submitted = spark.sparkContext.getConf()
-    for name, value in _DEFAULT_OPTIONS.items():
-        if not submitted.contains(name):
+    return apply_defaults((builder.master(master) if master else builder).getOrCreate())
+
+
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Tune those of a few SQL options that the session's owner has left unset."""
+    for name, value in _DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bathecast.session import apply_defaults
 from bathecast.sources import landed_files, schemas
 from bathecast.sources.filesystem import Folder
 from bathecast.sources.river_csv import RiverExports
@@ -21,7 +22,7 @@ class Inputs:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
+        self.spark = apply_defaults(spark)
         self.folder = str(folder)
 
     @cached_property

@@ -46,9 +46,7 @@ def read_values(files: DataFrame) -> DataFrame:
     )
     lines = with_parsed(csv_text.data_lines(located), ts=time).where(F.col("ts").isNotNull())
     cells = lines.select("*", F.inline("value_columns")).withColumn("value", number(F.get("fields", "position")))
-    value = F.when(F.col("column_name").rlike(_SIGNED_HEADER), plausible(F.col("value"), signed=True)).otherwise(
-        plausible(F.col("value"), signed=False)
-    )
+    value = plausible(F.col("value"), signed=F.col("column_name").rlike(_SIGNED_HEADER))
     return cells.select("file_id", "file_name", "line_no", "column_name", "station_id", "ts", value.alias("value"))
 
 

@@ -27,13 +27,15 @@ class MissingTableError(FileNotFoundError):
 class Table:
     """A stored table. ``partition`` is an SQL expression with few values, such as a row's month.
 
-    Changes to a partitioned table read and rewrite only the partitions that they touch.
+    Changes to a partitioned table read and rewrite only the partitions that they touch. With
+    ``compact``, rows are first shuffled into few, large files per partition, which pays if there are many.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, partition: str | None = None, *, compact: bool = True) -> None:
         self.spark = spark
         self.path = path
         self._partition = partition
+        self._compact = compact
 
     def exists(self) -> bool:
         return self._latest_commit() is not None
@@ -85,8 +87,10 @@ class Table:
         if self._partition is None:
             rows.write.parquet(f"{self.path}/data/{write}")
         else:
-            # Rebalancing gives few, large files, and splits a partition that holds most of the rows.
-            laid_out = rows.withColumn(_PARTITION, self._partition_value()).hint("rebalance", _PARTITION)
+            laid_out = rows.withColumn(_PARTITION, self._partition_value())
+            if self._compact:
+                # Unlike repartitioning, rebalancing splits a partition that holds most of the rows.
+                laid_out = laid_out.hint("rebalance", _PARTITION)
             laid_out.write.partitionBy(_PARTITION).parquet(f"{self.path}/data/{write}")
 
         fields = StructType.fromJson(base["schema"]).fields if kept else []

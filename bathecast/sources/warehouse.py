@@ -18,19 +18,25 @@ class Warehouse:
         self.spark = spark
         self.folder = folder = str(folder)
 
-        def table(name: str, partition: str | None = None) -> Table:
-            return Table(spark, f"{folder}/{name}", partition)
+        def table(name: str) -> Table:
+            return Table(spark, f"{folder}/{name}")
 
-        self.raw_readings = table("bronze/raw_readings", _month_of("ts"))
-        self.deliveries = table("bronze/deliveries", _month_of("refresh"))
-        self.clipped_readings = table("bronze/clipped_readings", "category")
+        def by_category(name: str) -> Table:
+            return Table(spark, f"{folder}/{name}", "category", compact=False)
+
+        def by_month(name: str, time: str) -> Table:
+            return Table(spark, f"{folder}/{name}", f"trunc(cast({time} as date), 'month')")
+
+        self.raw_readings = by_month("bronze/raw_readings", "ts")
+        self.deliveries = by_month("bronze/deliveries", "refresh")
+        self.clipped_readings = by_category("bronze/clipped_readings")
         self.hourly_grid = table("bronze/hourly_grid")
         self.column_profile = table("bronze/column_profile")
 
-        self.clean_readings = table("silver/clean_readings", "category")
+        self.clean_readings = by_category("silver/clean_readings")
         self.weather = table("silver/weather")
         self.file_weather = table("silver/file_weather")
-        self.weather_days = table("silver/weather_days", _month_of("date"))
+        self.weather_days = by_month("silver/weather_days", "date")
         self.samples = table("silver/samples")
         self.river_series = table("silver/river_series")
 
@@ -39,9 +45,9 @@ class Warehouse:
         self.features = table("gold/features")
         self.labels = table("gold/labels")
         self.training_dataset = table("gold/training_dataset")
-        self.forecasts = table("gold/forecasts", _month_of("weather_time_local"))
+        self.forecasts = by_month("gold/forecasts", "weather_time_local")
         self.forecast_versions = table("gold/forecast_versions")
-        self.predictions = table("gold/predictions", _month_of("prediction_date"))
+        self.predictions = by_month("gold/predictions", "prediction_date")
         self.current_predictions = table("gold/current_predictions")
 
         self.site_models = table("models/site_models")
@@ -75,7 +81,3 @@ class Warehouse:
         tables = [table for table in vars(self).values() if isinstance(table, Table)]
         tables += [self.rejects(name) for name in Folder(self.spark, f"{self.folder}/rejects").names()]
         return [folder for table in tables for folder in table.superseded_folders()]
-
-
-def _month_of(column: str) -> str:
-    return f"trunc(cast({column} as date), 'month')"
