@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bathecast.catalog import WARNING_THRESHOLD
-from bathecast.models import comparison, registry, site_models, warning
+from bathecast.models import comparison, registry, shared, site_models, warning
 from bathecast.models.classifiers import CANDIDATES, RECORD_SCHEMA, Classifier
 from bathecast.models.importance import permutation_importances
 from bathecast.models.splits import DEFAULT_WEIGHTS, ClassWeights, Split, chronological_split
@@ -85,9 +85,10 @@ def write_backtest(backtest: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.warning_backtest.replace(backtest.withColumns(rounded))
 
 
-def load_warning_model(warehouse: Warehouse) -> WarningModel:
-    """The model that :func:`train_warning_model` stored last."""
-    return WarningModel.from_row(warehouse.warning_model.read().first())
+def score_with_warning_model(features: DataFrame, warehouse: Warehouse, horizon_days: int = 1) -> DataFrame:
+    """Load the model that :func:`train_warning_model` stored last, and score feature days with it."""
+    model = WarningModel.from_row(warehouse.warning_model.read().first())
+    return shared.score_with_warning_model(features, model, horizon_days)
 
 
 def train_site_models(
@@ -169,7 +170,7 @@ def explain(model: Classifier, dataset: DataFrame, split: Split, warehouse: Ware
     return warehouse.importances.replace(permutation_importances(model, split, features))
 
 
-def load_best_candidate(warehouse: Warehouse) -> tuple[str, Classifier]:
-    """The name and model of the last comparison's winner."""
+def score_with_best_candidate(features: DataFrame, warehouse: Warehouse, horizon_days: int = 1) -> DataFrame:
+    """Load the last comparison's winner, and score feature days with it by its saved feature list."""
     record = warehouse.best_candidate.read().first()
-    return record["name"], Classifier.from_record(record)
+    return shared.score_with_candidate(features, record["name"], Classifier.from_record(record), horizon_days)

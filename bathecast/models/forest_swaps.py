@@ -1,0 +1,60 @@
+"""How a forest's probability changes when a single input is exchanged.
+
+Asking the forest again for every input would walk all its trees each time, although a tree looks at
+only a dozen inputs on its way to a leaf. Here only the trees whose way really changes are walked again.
+"""
+
+import sys
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark import cloudpickle
+
+# Tasks get this module with their closure, so executors need no installed copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Rows are walked this many at a time, which bounds a task's memory.
+_ROWS_PER_STEP = 64
+
+
+@dataclass(frozen=True)
+class Nodes:
+    """The nodes of all trees in one sequence. ``left`` and ``right`` are distances, and 0 at a leaf."""
+
+    is_root: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    chance: np.ndarray
+
+    def changes(self, own: np.ndarray, donated: np.ndarray) -> np.ndarray:
+        """For each row and input: what taking the donated value for that input adds to the probability."""
+        steps = (slice(start, start + _ROWS_PER_STEP) for start in range(0, len(own), _ROWS_PER_STEP))
+        return np.vstack([self._changes(own[step], donated[step]) for step in steps])
+
+    def _changes(self, own: np.ndarray, donated: np.ndarray) -> np.ndarray:
+        width, trees = own.shape[1], np.flatnonzero(self.is_root)
+        rows, roots = np.repeat(np.arange(len(own)), len(trees)), np.tile(trees, len(own))
+        forks = np.zeros((len(rows), width), dtype=bool)
+
+        def walk(ways: np.ndarray, exchanged: np.ndarray | None = None) -> np.ndarray:
+            nodes = roots[ways]
+            walking = np.flatnonzero(self.left[nodes])
+            while walking.size:
+                at, way = nodes[walking], ways[walking]
+                feature, threshold = self.feature[at], self.threshold[at]
+                cell = rows[way] * width + feature
+                goes_left, donor_goes_left = own.take(cell) <= threshold, donated.take(cell) <= threshold
+                if exchanged is None:
+                    forks[way, feature] |= goes_left != donor_goes_left
+                else:
+                    goes_left = np.where(feature == exchanged[walking], donor_goes_left, goes_left)
+                nodes[walking] = at = at + np.where(goes_left, self.left[at], self.right[at])
+                walking = walking[self.left[at] != 0]
+            return self.chance[nodes]
+
+        before = walk(np.arange(len(rows)))
+        ways, features = np.nonzero(forks)
+        sums = np.bincount(rows[ways] * width + features, walk(ways, features) - before[ways], minlength=own.size)
+        return sums.reshape(own.shape) / len(trees)

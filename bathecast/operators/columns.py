@@ -37,14 +37,13 @@ def resolve_names(
 
 
 def with_parsed(rows: DataFrame, **parsed: Column) -> DataFrame:
-    """Like ``withColumns``, for costly expressions whose result will be filtered.
+    """Add columns whose expressions are costly and whose values will be filtered.
 
     Catalyst copies a projected expression into every filter that it pushes down, so a parser would
     run several times per row. It doesn't push filters through the generator that makes a column.
     """
     fields = F.struct(*(column.alias(name) for name, column in parsed.items()))
-    kept = [quoted(name) for name in rows.columns if name not in parsed]
-    return rows.select(*kept, F.inline(F.array(fields)))
+    return rows.select("*", F.inline(F.array(fields)))
 
 
 def as_array(names: Iterable[str]) -> Column:

@@ -5,11 +5,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bathecast.jobs import pages
 from bathecast.models.registry import latest_versions
 from bathecast.plans import daily_weather, forecasts, predictions, serving, sites
 from bathecast.plans.layers import Layers
 from bathecast.queries import AS_OF
-from bathecast.runtime import checkpoint, concurrently
+from bathecast.runtime import checkpoint
 from bathecast.sources.inputs import Inputs
 from bathecast.sources.warehouse import Warehouse
 
@@ -57,15 +58,8 @@ def water_temperature_outlook(spark: SparkSession, folder: str, now: datetime =
 def plot_series(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's full daily history of the eleven weather and water series that can be charted."""
     layers = Layers.of(spark, folder)
-    hours, totals = concurrently(
-        spark, lambda: checkpoint(layers.weather()), lambda: checkpoint(daily_weather.deduplicated_totals(layers.readings))
-    )
-    weather, water = concurrently(
-        spark,
-        lambda: checkpoint(serving.chart_weather(daily_weather.summarize_days(hours), totals)),
-        lambda: checkpoint(serving.water_quality(layers.site_hours(hours), layers.sites)),
-    )
-    return serving.chart_series(layers.sites, weather, water)
+    weather = checkpoint(layers.weather())
+    return pages.chart_series(layers.sites, layers.readings, weather, layers.site_hours(weather))
 
 
 def plot_payload(

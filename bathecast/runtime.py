@@ -44,14 +44,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     explicit count. Hashing the keys keeps that shuffle from being dropped in favour of an earlier one.
     """
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
     return rows.repartition(tasks, F.xxhash64(*keys))
 
 
 def small_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few records, such as coefficients, as a table that needs no Python worker to be read."""
     columns = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(columns)), columns)
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(columns)), columns).coalesce(1)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -4,13 +4,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from bathecast.runtime import shared_folder
+
 
 class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
-        self._root = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._root = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def has(self, name: str) -> bool:
@@ -49,3 +50,8 @@ class Folder:
 
     def _child(self, name: str):
         return self._root.suffix(f"/{name}")
+
+
+def temporary_folder(spark: SparkSession) -> str:
+    """A new folder that all executors can reach, and that lasts as long as the Spark application."""
+    return Folder(spark, shared_folder(spark)).temporary_subfolder()

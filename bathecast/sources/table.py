@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bathecast.functions.text import non_empty
 from bathecast.operators import keyed
 from bathecast.sources.filesystem import Folder
 
@@ -112,7 +113,7 @@ class Table:
         return [f"{write}/{name}" for name in names if name.startswith(f"{_PARTITION}=")]
 
     def _partition_value(self) -> Column:
-        return F.coalesce(F.expr(self._partition).cast("string"), F.lit("none"))
+        return F.coalesce(non_empty(F.expr(self._partition).cast("string")), F.lit("none"))
 
 
 def _value_in(folder: str) -> str:

@@ -4,8 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bathecast.runtime import shared_folder
-from bathecast.sources.filesystem import Folder
+from bathecast.sources.filesystem import Folder, temporary_folder
 from bathecast.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -49,6 +48,7 @@ class Warehouse:
         self.forecast_versions = table("gold/forecast_versions")
         self.predictions = by_month("gold/predictions", "prediction_date")
         self.current_predictions = table("gold/current_predictions")
+        self.pages = table("gold/pages")
 
         self.site_models = table("models/site_models")
         self.model_registry = table("models/registry")
@@ -63,12 +63,16 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the cluster's shared folder that lasts as long as the application."""
-        return cls(spark, Folder(spark, shared_folder(spark)).temporary_subfolder())
+        return cls(spark, temporary_folder(spark))
 
     def rejects(self, name: str) -> Table:
         """The table of input that a job could not use."""
         return Table(self.spark, f"{self.folder}/rejects/{name}")
 
+    def query_result(self, name: str) -> Table:
+        """The last result of a named query."""
+        return Table(self.spark, f"{self.folder}/queries/{name}")
+
     def set_aside(self, name: str, rows: DataFrame) -> dict[str, int]:
         """Store a run's unusable input, and log and return how much of it each ``reason`` caused."""
         counts = dict(self.rejects(name).replace(rows).groupBy("reason").count().collect())
@@ -79,5 +83,6 @@ class Warehouse:
     def superseded_folders(self) -> list[str]:
         """The folders of all tables that later writes have replaced."""
         tables = [table for table in vars(self).values() if isinstance(table, Table)]
-        tables += [self.rejects(name) for name in Folder(self.spark, f"{self.folder}/rejects").names()]
+        tables += map(self.rejects, Folder(self.spark, f"{self.folder}/rejects").names())
+        tables += map(self.query_result, Folder(self.spark, f"{self.folder}/queries").names())
         return [folder for table in tables for folder in table.superseded_folders()]

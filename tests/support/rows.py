@@ -12,7 +12,7 @@ from bathecast.runtime import small_table
 
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     names = StructType.fromDDL(schema).names
-    return small_table(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
+    return small_table(spark, [dict(zip(names, row, strict=True)) for row in rows], schema).repartition(2)
 
 
 def day(number: int) -> date:
