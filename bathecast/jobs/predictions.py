@@ -11,6 +11,7 @@ from bathecast.catalog import BACKFILL_DAYS
 from bathecast.functions.times import wall_time
 from bathecast.models import saved
 from bathecast.operators import keyed
+from bathecast.operators.joins import keep_matching
 from bathecast.plans import predictions, replay
 from bathecast.plans.features import all_days, site_features
 from bathecast.plans.predictions import PREDICTION_COLUMNS, PREDICTION_KEY, TARGET
@@ -65,7 +66,8 @@ def store(
     if not append_only:
         stored = keyed.without_keys(stored, fresh, PREDICTION_KEY)
     rows = checkpoint(predictions.with_rain_override(keyed.append_marked(stored, fresh, "is_new"), sites, rain))
-    log.info("Predictions: %d new, %d turned unsafe by rain.", *rows.agg(F.count_if("is_new"), F.count_if("flipped")).first())
+    n_new, n_flipped = rows.agg(F.count_if("is_new"), F.count_if("flipped")).first()
+    log.info("Predictions: %d new, %d turned unsafe by rain.", n_new, n_flipped)
     _rewrite(warehouse, rows, F.col("is_new") | F.col("revised"), untouched)
     return rows
 
@@ -90,7 +92,7 @@ def replay_history(
 
     Days that were closed before ``since`` are not scored again. Returns the sites' predictions.
     """
-    delivered = delivered.join(sites, "station_id", "left_semi")
+    delivered = keep_matching(delivered, sites, "station_id")
     days = replay.predicted_days(delivered)
     if since is not None:
         days = days.where(F.col("closed").isNull() | (F.col("closed") > wall_time(since)))

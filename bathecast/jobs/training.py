@@ -41,7 +41,11 @@ def _register(models: DataFrame, inputs: Inputs, warehouse: Warehouse) -> None:
 
 
 def train_warning_model(
-    dataset: DataFrame, inputs: Inputs, warehouse: Warehouse, now: datetime, settings: WarningSettings = DEFAULT_SETTINGS
+    dataset: DataFrame,
+    inputs: Inputs,
+    warehouse: Warehouse,
+    now: datetime,
+    settings: WarningSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Train one model for all sites; store it, its version, backtest and reports. Returns the scored days.
 

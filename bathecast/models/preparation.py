@@ -82,13 +82,14 @@ def standardization(sliced: DataFrame, features: Sequence[str]) -> dict[int, lis
     keys = ["slice", "position"]
     values = feature_values(sliced, features, "slice")
     moments = values.groupBy(*keys).agg(F.count("value") / F.count("*"), F.avg("value"), F.var_pop("value"))
+    summaries = moments.join(exact_medians(values, keys), keys)
     scales = defaultdict(list)
-    for number, position, share, mean, variance, median in sorted(moments.join(exact_medians(values, keys), keys).collect()):
+    for number, position, share, present_mean, variance, median in sorted(summaries.collect()):
         # The moments of a mixture: the present values, and the median for all others.
-        offset = mean - median
-        imputed_mean = median + share * offset
+        offset = present_mean - median
+        mean = median + share * offset
         deviation = math.sqrt(share * variance + share * (1 - share) * offset * offset)
-        scales[number].append(Scale(features[position], median, imputed_mean, usable_deviation(deviation, imputed_mean)))
+        scales[number].append(Scale(features[position], median, mean, usable_deviation(deviation, mean)))
     return scales
 
 

@@ -25,8 +25,8 @@ def check_horizon(horizon_days: int) -> None:
 
 def _judged(models: DataFrame) -> DataFrame:
     def is_broken(term: Column) -> Column:
-        complete = is_finite(term["median"]) & is_finite(term["mean"]) & is_finite(term["std"]) & is_finite(term["coef"])
-        return ~complete | (term["std"] == 0)
+        figures = F.array(*(term[name] for name in ("median", "mean", "std", "coef")))
+        return ~F.forall(figures, is_finite) | (term["std"] == 0)
 
     target = F.col("model_target")
     faults = {

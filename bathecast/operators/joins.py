@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bathecast.runtime import checkpoint
+
 _SALTS = 64
 
 
@@ -19,6 +21,14 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, *, salt_by: str,
     return salted.join(growing(copies), [key, "_salt"], how).drop("_salt")
 
 
+def keep_matching(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``other``, where one value may be very common on both sides.
+
+    Against a checkpoint of distinct keys, adaptive execution is free to split the common one's rows.
+    """
+    return rows.join(checkpoint(other.select(key).distinct()), key, "left_semi")
+
+
 def growing(rows: DataFrame) -> DataFrame:
     """Mark a join side as one that must not be broadcast.
 

@@ -52,11 +52,6 @@ def append_marked(stored: DataFrame, new: DataFrame, mark: str) -> DataFrame:
     )
 
 
-def insert_missing(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows, unchanged, and the new rows whose key they lack, marked as ``added``."""
-    return append_marked(stored, without_keys(new, stored, keys), "added")
-
-
 def replace_by_key(stored: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The new rows and the stored rows with other keys; ``action`` is added, replaced or kept."""
     taken = stored.select(*keys).distinct().withColumn("action", F.lit("replaced"))

@@ -42,8 +42,8 @@ def _with_outcome(predicted: DataFrame, labels: DataFrame) -> DataFrame:
 
 def prediction_metrics(predictions: DataFrame, labels: DataFrame, sites: DataFrame, rain: DataFrame) -> DataFrame:
     """How right each site's predictions were as ``stored``, and once ``overridden`` for rain."""
-    pairs = _with_outcome(predictions.where(F.col("target") == TARGET), labels).withColumn("stored", F.col("prediction"))
-    both = with_rain_override(pairs, sites, rain).withColumnRenamed("prediction", "overridden")
+    stored = predictions.where(F.col("target") == TARGET).withColumn("stored", F.col("prediction"))
+    both = with_rain_override(_with_outcome(stored, labels), sites, rain).withColumnRenamed("prediction", "overridden")
     variants = both.unpivot([*SITE, "was_safe"], ["stored", "overridden"], "variant", "prediction")
     return metrics.classification_metrics(variants, [*SITE, "variant"], F.col("was_safe"), F.col("prediction"))
 

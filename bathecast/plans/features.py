@@ -20,7 +20,9 @@ DAY_KEY = ("site_id", "date")
 
 def feature_spans(sites: DataFrame, station_features: DataFrame) -> DataFrame:
     """The sites whose station has weather, with its ``first_day`` and ``last_day``."""
-    spans = station_features.groupBy("station_id").agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"))
+    spans = station_features.groupBy("station_id").agg(
+        F.min("date").alias("first_day"), F.max("date").alias("last_day")
+    )
     return salted_lookup(sites, spans, "station_id", salt_by="site_id")
 
 

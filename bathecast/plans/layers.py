@@ -93,7 +93,9 @@ class Layers:
 
     def training_dataset(self, *, domain_only: bool = False) -> DataFrame:
         """The labels with the features of the day before, which are looked up for those days only."""
-        blocks, labelled = concurrently(self.inputs.spark, lambda: self._feature_blocks(domain_only), lambda: self.labels)
+        blocks, labelled = concurrently(
+            self.inputs.spark, lambda: self._feature_blocks(domain_only), lambda: self.labels
+        )
         needed = features.site_features(features.days_for_labels(self.sites, labelled), *blocks)
         return checkpoint(features.training_dataset(labelled, needed))
 

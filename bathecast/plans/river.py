@@ -46,7 +46,8 @@ def river_series(lines: DataFrame) -> DataFrame:
     """One value per site, day and series code. A key that was delivered twice has none."""
     value = F.max(decimal_comma(F.col("tagesmittelwert")))
     n_rows = F.count("*")
-    return _coded_lines(lines).groupBy(*SERIES_KEY).agg(F.when(n_rows == 1, value).alias("value"), n_rows.alias("n_rows"))
+    deliveries = _coded_lines(lines).groupBy(*SERIES_KEY)
+    return deliveries.agg(F.when(n_rows == 1, value).alias("value"), n_rows.alias("n_rows"))
 
 
 def repeated_lines(lines: DataFrame, series: DataFrame) -> DataFrame:

@@ -33,13 +33,8 @@ def site_hours(
     each. River and samples are first combined per site and day; the large result then comes out of
     one join on station and day and is never shuffled, however many sites share a station.
     """
-    slots = (
-        _river_days(series)
-        .where(F.col("date") >= F.lit(start.date()))
-        .join(sites.select("site_id", "station_id"), "site_id")
-        .join(growing(_sample_slots(samples)), ["site_id", "date"], "left")
-        .withColumn("hours", F.col("river_hours").bitwiseAND(F.coalesce("slot_hours", F.lit(ALL_HOURS))))
-    )
+    days = _river_days(series).where(F.col("date") >= F.lit(start.date()))
+    slots = _split_by_samples(days.join(sites.select("site_id", "station_id"), "site_id"), samples)
     weather_days = weather.where(F.col("ts") >= wall_time(start)).withColumn("date", F.col("ts").cast("date"))
     return (
         slots.join(growing(weather_days), ["station_id", "date"])
@@ -53,20 +48,21 @@ def _river_days(series: DataFrame) -> DataFrame:
     entry = F.when(F.col("value").isNotNull(), F.struct("code", "value"))
     days = series.groupBy("site_id", "date").agg(F.sort_array(F.collect_list(entry)).alias("river"))
     hours = F.when(F.col("is_last"), _MIDNIGHT_ONLY).otherwise(ALL_HOURS)
-    return repeat_until_next(days, ["site_id"]).select("site_id", "date", "river", hours.alias("river_hours"))
+    return repeat_until_next(days, ["site_id"]).select("site_id", "date", "river", hours.alias("hours"))
 
 
-def _sample_slots(samples: DataFrame) -> DataFrame:
-    """Split each sampled day's hours: one slot per sample on the full hour, and one for all other hours."""
-    sampled = samples.where(is_full_hour(F.col("datum"))).select(
-        "site_id",
-        F.col("datum").cast("date").alias("date"),
-        hour_bit(F.col("datum")).alias("slot_hours"),
-        *LAB_COUNTS,
-        *SAMPLE_ORIGIN,
+def _split_by_samples(days: DataFrame, samples: DataFrame) -> DataFrame:
+    """Split each day's ``hours``: one row per sample on the full hour, and one for all other hours."""
+    day_key = ["site_id", "date"]
+    sampled = samples.where(is_full_hour(F.col("datum"))).withColumns(
+        {"date": F.col("datum").cast("date"), "taken": hour_bit(F.col("datum"))}
     )
-    unsampled = sampled.groupBy("site_id", "date").agg((ALL_HOURS - F.bit_or("slot_hours")).alias("slot_hours"))
-    return sampled.unionByName(unsampled, allowMissingColumns=True)
+    taken = sampled.groupBy(*day_key).agg(F.bit_or("taken").alias("taken"))
+    hours = F.col("hours")
+    with_sample = days.join(growing(sampled), day_key).withColumn("hours", hours.bitwiseAND(F.col("taken")))
+    others = hours.bitwiseAND(ALL_HOURS - F.zeroifnull("taken"))
+    without = days.join(growing(taken), day_key, "left").withColumn("hours", others)
+    return with_sample.unionByName(without, allowMissingColumns=True)
 
 
 def masterdata(hours: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def forecast_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_backfill(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """The forecast table after the hours missing from each site's last 30 days were ``added``."""
-    return forecast_jobs.backfill(Inputs(spark, folder), Warehouse.scratch(spark), now).select(*FORECAST_COLUMNS, "added")
+    table = forecast_jobs.backfill(Inputs(spark, folder), Warehouse.scratch(spark), now)
+    return table.select(*FORECAST_COLUMNS, "added")
 
 
 def forecast_json_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bathecast.jobs import pages
 from bathecast.models.registry import latest_versions
-from bathecast.plans import daily_weather, forecasts, predictions, serving, sites
+from bathecast.plans import forecasts, predictions, serving, sites
 from bathecast.plans.layers import Layers
 from bathecast.queries import AS_OF
 from bathecast.runtime import checkpoint
@@ -63,7 +63,11 @@ def plot_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plot_payload(
-    spark: SparkSession, folder: str, series: Sequence[str] = OVERVIEW_SERIES, days: int | None = 30, strict: bool = False
+    spark: SparkSession,
+    folder: str,
+    series: Sequence[str] = OVERVIEW_SERIES,
+    days: int | None = 30,
+    strict: bool = False,
 ) -> DataFrame:
     """One JSON chart document per site over its last ``days``, or without ``days`` its whole history."""
     return serving.chart_documents(plot_series(spark, folder), series, days=days, strict=strict)

@@ -12,6 +12,7 @@ FROM links
 LEFT JOIN needs_history_backfill USING (station_id, category)
 WHERE station_id IN (SELECT station_id FROM bathing_sites) AND CASE folder
     WHEN 'recent' THEN true
-    WHEN 'root' THEN ends_with(file_name, '_row.zip') AND category NOT IN (SELECT category FROM links WHERE folder = 'recent')
+    WHEN 'root' THEN ends_with(file_name, '_row.zip')
+        AND category NOT IN (SELECT category FROM links WHERE folder = 'recent')
     WHEN 'historical' THEN needs_backfill
 END

@@ -1,13 +1,15 @@
 -- Flags and clipped values of every station on the complete hourly grid.
 -- uses: latest_values, latest_readings
 WITH grid AS (
-    SELECT station_id, unnest(generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2025-08-17 23:00:00', INTERVAL 1 HOUR)) AS ts
+    SELECT station_id, unnest(generate_series(TIMESTAMP '2023-01-01', TIMESTAMP '2025-08-17 23:00:00',
+        INTERVAL 1 HOUR)) AS ts
     FROM (SELECT DISTINCT station_id FROM latest_values)
 ), flags AS (
     SELECT station_id, ts, category, CASE WHEN value > -999 THEN greatest(value, 0) END AS value
     FROM (SELECT station_id, ts, 'qn_' || category AS category, NUMBER(qn) AS value FROM latest_readings)
 ), clipped AS (
-    SELECT station_id, ts, measure, CASE WHEN value <= -999 THEN NULL WHEN value < 0 AND NOT signed THEN 0 ELSE value END AS value
+    SELECT station_id, ts, measure, CASE WHEN value <= -999 THEN NULL WHEN value < 0 AND NOT signed THEN 0
+        ELSE value END AS value
     FROM latest_values
 )
 SELECT *

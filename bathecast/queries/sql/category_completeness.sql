@@ -1,6 +1,7 @@
 -- Each station's mean completeness by topic.
 -- uses: weather_column_profile
-SELECT station_id, coalesce(topic, 'Other') AS topic, count(*)::INTEGER AS n_columns, avg(completeness) AS mean_completeness
+SELECT station_id, coalesce(topic, 'Other') AS topic, count(*)::INTEGER AS n_columns,
+    avg(completeness) AS mean_completeness
 FROM weather_column_profile
 LEFT JOIN (VALUES
     ('Temperature', 'temp|tt_|td_|tf_'),

@@ -12,5 +12,6 @@ FROM (
     QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY prediction_date DESC, row_seq DESC) = 1
 )
 JOIN (SELECT * FROM winter_break_status WHERE is_today) USING (site_id)
-LEFT JOIN (SELECT site_id, date AS day_after_date, rain_forecast FROM rain_forecast_flag) USING (site_id, day_after_date)
+LEFT JOIN (SELECT site_id, date AS day_after_date, rain_forecast FROM rain_forecast_flag) USING (site_id,
+    day_after_date)
 LEFT JOIN latest_model_version USING (site_id)

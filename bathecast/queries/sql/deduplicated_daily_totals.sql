@@ -1,7 +1,8 @@
 -- Daily rain and sunshine from each hour's latest valid value.
 -- uses: stamped_readings
 WITH cells AS (
-    SELECT station_id, category, ts, ingest_seq, CASE category WHEN 'precipitation' THEN r1 WHEN 'sun' THEN sd_so END AS cell
+    SELECT station_id, category, ts, ingest_seq, CASE category WHEN 'precipitation' THEN r1 WHEN 'sun' THEN sd_so END
+        AS cell
     FROM stamped_readings
 ), hours AS (
     SELECT *, NUMBER(cell) AS value

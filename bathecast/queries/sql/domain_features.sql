@@ -22,7 +22,8 @@ WITH spans AS (
         h168 AS (PARTITION BY station_id ORDER BY ts ROWS 167 PRECEDING)
     QUALIFY hour(ts) = 23
 ), days AS (
-    SELECT site_id, station_id, first_ts, unnest(generate_series(first_ts::DATE - 7, last_ts::DATE, INTERVAL 1 DAY))::DATE AS date
+    SELECT site_id, station_id, first_ts,
+        unnest(generate_series(first_ts::DATE - 7, last_ts::DATE, INTERVAL 1 DAY))::DATE AS date
     FROM bathing_sites JOIN spans USING (station_id)
 )
 SELECT

@@ -7,5 +7,8 @@ SELECT
     count(DISTINCT ts) AS distinct_hours,
     count(*) FILTER (copies > 1) AS duplicate_rows,
     count(*) - count(DISTINCT ts) AS removed_rows
-FROM (SELECT station_id, category, ts, count(*) OVER (PARTITION BY station_id, category, ts) AS copies FROM stamped_readings)
+FROM (
+    SELECT station_id, category, ts, count(*) OVER (PARTITION BY station_id, category, ts) AS copies
+    FROM stamped_readings
+)
 GROUP BY ALL

@@ -1,6 +1,7 @@
 -- Every hour of every accepted forecast payload.
 WITH answers AS (
-    SELECT DISTINCT payload_id, site_id, request_kind, CASE WHEN json_valid(payload) THEN payload::JSON -> '$.hourly' END AS hourly
+    SELECT DISTINCT payload_id, site_id, request_kind, CASE WHEN json_valid(payload)
+        THEN payload::JSON -> '$.hourly' END AS hourly
     FROM forecast_payloads
 ), arrays AS (
     SELECT *, hourly -> '$.time' AS times, json_extract(hourly, [
@@ -28,7 +29,8 @@ WITH answers AS (
     FROM arrays
     WHERE json_type(times) = 'ARRAY' AND len([
         variable FOR variable IN variables
-        IF json_type(variable) <> 'NULL' AND (json_type(variable) <> 'ARRAY' OR json_array_length(variable) <> json_array_length(times))
+        IF json_type(variable) <> 'NULL' AND (json_type(variable) <> 'ARRAY'
+            OR json_array_length(variable) <> json_array_length(times))
     ]) = 0
 )
 SELECT

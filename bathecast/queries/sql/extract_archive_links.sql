@@ -7,5 +7,8 @@ SELECT
     len([name FOR name IN files IF contains(lower(name), 'hist')])::INTEGER AS n_historical
 FROM (
     SELECT listing_id, list_sort(list_distinct([string_split(link, '/')[-1] FOR link IN links])) AS files
-    FROM (SELECT *, regexp_extract_all(coalesce(html, ''), '(?i)href=["'']([^"'']+\.zip)["'']', 1) AS links FROM archive_listings)
+    FROM (
+        SELECT *, regexp_extract_all(coalesce(html, ''), '(?i)href=["'']([^"'']+\.zip)["'']', 1) AS links
+        FROM archive_listings
+    )
 )

@@ -8,6 +8,7 @@ SELECT
     today + INTERVAL 47 HOUR AS tomorrow_end,
     today - 29 AS window_start
 FROM (
-    SELECT site_id, CASE WHEN timezone IN (SELECT name FROM pg_timezone_names()) THEN timezone ELSE 'Europe/Berlin' END AS zone
+    SELECT site_id, CASE WHEN timezone IN (SELECT name FROM pg_timezone_names()) THEN timezone ELSE 'Europe/Berlin' END
+        AS zone
     FROM bathing_sites
 )

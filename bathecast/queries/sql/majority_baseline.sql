@@ -6,7 +6,12 @@ WITH used AS (
     SELECT -1, is_holdout, safe FROM chronological_holdout
 ), pairs AS (
     SELECT *
-    FROM (SELECT fold, count(*) AS n_train, avg(safe::INTEGER) > 0.5 AS prediction FROM used WHERE NOT is_test GROUP BY ALL)
+    FROM (
+        SELECT fold, count(*) AS n_train, avg(safe::INTEGER) > 0.5 AS prediction
+        FROM used
+        WHERE NOT is_test
+        GROUP BY ALL
+    )
     JOIN (SELECT fold, safe FROM used WHERE is_test) USING (fold)
 ), classes AS (
     SELECT

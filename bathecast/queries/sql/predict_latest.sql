@@ -5,7 +5,8 @@ WITH fresh AS (
 ), merged AS (
     SELECT *, true AS is_new FROM fresh
     UNION ALL
-    SELECT * EXCLUDE (row_seq), false FROM normalize_predictions ANTI JOIN fresh USING (site_id, target, prediction_date)
+    SELECT * EXCLUDE (row_seq), false
+    FROM normalize_predictions ANTI JOIN fresh USING (site_id, target, prediction_date)
 )
 SELECT
     site_id, target, prediction_date, feature_date,

@@ -17,7 +17,8 @@ SELECT
     column_name,
     station_id,
     ts,
-    CASE WHEN parsed >= 0 OR (regexp_matches(column_name, '^(TT_|TD_|TF_|V_TE)') AND parsed > -999) THEN parsed END AS value
+    CASE WHEN parsed >= 0 OR (regexp_matches(column_name, '^(TT_|TD_|TF_|V_TE)') AND parsed > -999) THEN parsed END
+        AS value
 FROM (SELECT *, NUMBER(cell) AS parsed FROM station_cells)
 JOIN times USING (file_id, line_no)
 WHERE ts IS NOT NULL

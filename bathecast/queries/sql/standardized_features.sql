@@ -1,7 +1,8 @@
 -- The warning model's inputs, imputed and standardised.
 -- uses: gold_training_dataset
 WITH imputed AS (
-    SELECT site_id, date, feature, value IS NULL AS imputed, coalesce(value, median(value) OVER (PARTITION BY feature)) AS x
+    SELECT site_id, date, feature, value IS NULL AS imputed, coalesce(value, median(value) OVER (PARTITION BY feature))
+        AS x
     FROM gold_training_dataset UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS('^dom_')))
     WHERE ecoli IS NOT NULL
 )

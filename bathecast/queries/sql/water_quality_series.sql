@@ -6,7 +6,8 @@ WITH sources AS (
         {'name': 'entro', 'codes': ['entro']},
         {'name': 'water_temp', 'codes': [main_code || '_Temperatur', second_code || '_Temperatur']},
         {'name': 'turbidity', 'codes': [main_code || '_Truebung,quantitativ', second_code || '_Truebung,quantitativ']},
-        {'name': 'conductivity', 'codes': [second_code || '_ElektrischeLeitfaehigkeit', main_code || '_ElektrischeLeitfaehigkeit']},
+        {'name': 'conductivity', 'codes': [second_code || '_ElektrischeLeitfaehigkeit',
+            main_code || '_ElektrischeLeitfaehigkeit']},
         {'name': 'oxygen', 'codes': [second_code || '_Sauerstoff', main_code || '_Sauerstoff']},
         {'name': 'ph', 'codes': [second_code || '_pH-Wert', main_code || '_pH-Wert']}
     ], max_depth := 2)
@@ -29,4 +30,5 @@ WITH sources AS (
     ) AS value
     FROM picked
 )
-SELECT * FROM filled PIVOT (max(value) FOR name IN ('ecoli', 'entro', 'water_temp', 'turbidity', 'conductivity', 'oxygen', 'ph'))
+SELECT *
+FROM filled PIVOT (max(value) FOR name IN ('ecoli', 'entro', 'water_temp', 'turbidity', 'conductivity', 'oxygen', 'ph'))

@@ -11,7 +11,8 @@ SELECT
     coalesce(avg(value), 0) AS mean_value,
     count(*) FILTER (value = 0) AS zeros,
     count(*) FILTER (value < 0) AS negatives
-FROM bronze_hourly UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (station_id, ts, mess_datum_woz))))
+FROM bronze_hourly
+UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (station_id, ts, mess_datum_woz))))
 GROUP BY ALL
 UNION ALL
 SELECT

@@ -18,4 +18,6 @@ WITH rolled AS (
 )
 SELECT station_id, name, date, value FROM filled_statistics
 UNION ALL
-SELECT station_id, name || suffix, date, value FROM rolled UNPIVOT INCLUDE NULLS (value FOR suffix IN (_3d, _7d, _lag1, _lag7))
+SELECT station_id, name || suffix, date, value
+FROM rolled
+UNPIVOT INCLUDE NULLS (value FOR suffix IN (_3d, _7d, _lag1, _lag7))

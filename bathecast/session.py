@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 _STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
+    # Lets Spark drop the checkpoints of finished steps, which a stream would otherwise pile up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression dominates the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run has several hundred stages, and a stream would compile them again for every batch.

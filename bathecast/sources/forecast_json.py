@@ -8,7 +8,6 @@ from bathecast.functions.numbers import number
 from bathecast.functions.text import first_that_applies, trimmed
 from bathecast.functions.times import iso_time
 from bathecast.operators.columns import with_parsed
-from bathecast.runtime import spread
 
 # Elements are read as text, so that one odd element costs its own value and not the whole payload.
 _ARRAYS = ", ".join(f"{name}: array<string>" for name in ("time", *FORECAST_VARIABLES))
@@ -19,9 +18,10 @@ _STRICT_JSON = {"columnNameOfCorruptRecord": "malformed", "allowSingleQuotes": "
 def read_hours(payloads: DataFrame) -> DataFrame:
     """One row per accepted payload and valid time, with the payload's own columns.
 
-    ``position`` is the time's place in its array, from 1. Absent variables are null.
+    ``position`` is the time's place in its array, from 1. Absent variables are null. Copies of a
+    payload count once, and are merged before anything is shuffled or parsed.
     """
-    accepted = _judged(spread(payloads, "payload_id")).where(F.col("reason").isNull())
+    accepted = _judged(payloads).where(F.col("reason").isNull())
     elements = accepted.select("*", F.posexplode("hourly.time").alias("index", "time"))
     hours = with_parsed(elements, weather_time_local=iso_time(F.col("time")))
     return hours.where(F.col("weather_time_local").isNotNull()).select(
@@ -34,13 +34,14 @@ def read_hours(payloads: DataFrame) -> DataFrame:
 
 def rejected_payloads(payloads: DataFrame) -> DataFrame:
     """The payloads that give no hours, each once, with the ``reason``."""
-    return _judged(payloads).where(F.col("reason").isNotNull()).drop("hourly").distinct()
+    return _judged(payloads).where(F.col("reason").isNotNull()).drop("hourly")
 
 
 def _judged(payloads: DataFrame) -> DataFrame:
     # The parser stops at the end of the first value. Inside an envelope, what follows it is an error.
     envelope = F.concat(F.lit('{"answer":'), "payload", F.lit(',"complete":true}'))
-    parsed = with_parsed(payloads, envelope=F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON))
+    distinct = payloads.dropDuplicates(["payload_id"])
+    parsed = with_parsed(distinct, envelope=F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON))
     times = F.col("hourly.time")
     lengths = F.array(*(F.array_size(f"hourly.{name}") for name in FORECAST_VARIABLES))
     faults = {

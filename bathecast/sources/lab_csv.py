@@ -7,7 +7,6 @@ from bathecast.functions.numbers import germ_count
 from bathecast.functions.text import first_that_applies
 from bathecast.functions.times import mixed_time
 from bathecast.operators.columns import with_parsed
-from bathecast.runtime import spread
 from bathecast.sources import csv_text
 
 _YEARLY_FILE_NAME = r"\Amessungen_[0-9]{4}\.csv\z"
@@ -24,9 +23,9 @@ def yearly_files(files: DataFrame) -> DataFrame:
 def read_samples(files: DataFrame) -> DataFrame:
     """One row per water sample that has a readable time. Repeats stay, unreadable counts are null."""
     positions = {f"{name}_at": csv_text.position_of(name.upper()) for name in _REQUIRED_COLUMNS}
-    usable = _judged(spread(yearly_files(files), "file_id")).where(F.col("reason").isNull()).withColumns(positions)
+    usable = _judged(yearly_files(files)).where(F.col("reason").isNull()).withColumns(positions)
     values = {name: parse(F.get("fields", f"{name}_at")) for name, parse in _REQUIRED_COLUMNS.items()}
-    samples = with_parsed(csv_text.data_lines(usable), **values).where(F.col("datum").isNotNull())
+    samples = with_parsed(csv_text.data_lines(usable, "file_id"), **values).where(F.col("datum").isNotNull())
     return samples.select("file_id", "line_no", "site_id", *_REQUIRED_COLUMNS)
 
 

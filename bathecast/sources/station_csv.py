@@ -8,7 +8,6 @@ from bathecast.functions.numbers import number, plausible
 from bathecast.functions.text import first_that_applies
 from bathecast.functions.times import hour_stamp, iso_time
 from bathecast.operators.columns import with_parsed
-from bathecast.runtime import spread
 from bathecast.sources import csv_text
 
 _ISO_TIME_HEADER = "DATUM"
@@ -32,7 +31,7 @@ def read_values(files: DataFrame) -> DataFrame:
 
     Implausible values are null. Repeated times stay.
     """
-    usable = _judged(spread(files, "file_id")).where(F.col("reason").isNull())
+    usable = _judged(files).where(F.col("reason").isNull())
     value_names = F.filter(F.array_distinct("header"), lambda name: ~name.rlike(_METADATA_HEADER))
     located = usable.withColumns(
         {
@@ -44,7 +43,7 @@ def read_values(files: DataFrame) -> DataFrame:
     time = F.when(F.col("iso_time_at").isNotNull(), iso_time(F.get("fields", "iso_time_at"))).otherwise(
         hour_stamp(F.get("fields", "hour_stamp_at"))
     )
-    lines = with_parsed(csv_text.data_lines(located), ts=time).where(F.col("ts").isNotNull())
+    lines = with_parsed(csv_text.data_lines(located, "file_id"), ts=time).where(F.col("ts").isNotNull())
     cells = lines.select("*", F.inline("value_columns")).withColumn("value", number(F.get("fields", "position")))
     value = plausible(F.col("value"), signed=F.col("column_name").rlike(_SIGNED_HEADER))
     return cells.select("file_id", "file_name", "line_no", "column_name", "station_id", "ts", value.alias("value"))

@@ -15,7 +15,23 @@ from bathecast.catalog import CATEGORY_MEASURES, DOMAIN_FEATURES, FORECAST_VARIA
 from tests.support.tables import reading, write_inputs, zipped
 
 LAST_HOUR = datetime(2025, 8, 16, 2)
-ODD_NUMBERS = ["-999", "-999.5", "-3", "", " ", "NaN", "inf", "7d", "0x1p3", "4,5", "1e999", "+.5", "\t2.\r", "1E1", None]
+ODD_NUMBERS = [
+    "-999",
+    "-999.5",
+    "-3",
+    "",
+    " ",
+    "NaN",
+    "inf",
+    "7d",
+    "0x1p3",
+    "4,5",
+    "1e999",
+    "+.5",
+    "\t2.\r",
+    "1E1",
+    None,
+]
 ODD_STAMPS = ["2025023012", "2025081024", "20250810", " 2025081012", "eor", "", None]
 SITE_IDS = ["a", "B", "c", "d", "ä", "late", "dry", "lost"]
 
@@ -89,10 +105,14 @@ def _readings(dice: random.Random) -> Iterator[dict]:
             hours = [start + timedelta(hours=n) for n in range(24) if dice.random() > 0.04]
             for hour in _sometimes(dice, hours, [[], hours[:9], hours[:20]], 0.15) + dice.sample(hours, 2):
                 values = {measure: _cell(dice, measure, hour) for measure in CATEGORY_MEASURES[category]}
-                row = reading(next(seq), dice.choice([station, f"  {station}", f"{station}\t"]), category, hour, **values)
+                row = reading(
+                    next(seq), dice.choice([station, f"  {station}", f"{station}\t"]), category, hour, **values
+                )
                 row["qn"] = _sometimes(dice, "    3", ODD_NUMBERS)
                 row["mess_datum"] = _sometimes(dice, row["mess_datum"] + dice.choice(["", ":23"]), ODD_STAMPS, 0.01)
-                row["mess_datum_woz"] = _sometimes(dice, f" {hour:%Y%m%d%H}:11" if category == "solar" else None, ["", None])
+                row["mess_datum_woz"] = _sometimes(
+                    dice, f" {hour:%Y%m%d%H}:11" if category == "solar" else None, ["", None]
+                )
                 row["landed_at_utc"] += timedelta(days=_sometimes(dice, 0, [1, 2, 40]))
                 row["zenit"] = _sometimes(dice, row.get("zenit"), ["1"], 0.02)
                 if hour <= LAST_HOUR:
@@ -117,15 +137,30 @@ def _archives(dice: random.Random) -> Iterator[dict]:
             lines += [";".join((cells[n] or "").strip("\r") for n in order) + ending, *_sometimes(dice, [], [[" \t"]])]
         return "\n" + dice.choice(["\n", "\r\n"]).join(lines)
 
-    places = [("recent", "akt.zip"), ("historical", "hist.zip"), ("root", "row.zip"), ("root", "ROW.zip"), ("old", "a.zip")]
+    places = [
+        ("recent", "akt.zip"),
+        ("historical", "hist.zip"),
+        ("root", "row.zip"),
+        ("root", "ROW.zip"),
+        ("old", "a.zip"),
+    ]
     stations = ["_00007_", "_00044_", "_09000_", "_00123_", "-00007-"]
     archives = []
-    for station, category, (folder, ending) in itertools.product(stations, ["precipitation", "solar"], places + places[:1]):
+    for station, category, (folder, ending) in itertools.product(
+        stations, ["precipitation", "solar"], places + places[:1]
+    ):
         first = dice.choice([datetime(2022, 12, 31), datetime(2025, 8, 13), datetime(2025, 8, 14)])
         members = {"produkt_z.txt": "R1\n9", "notes.txt": "", "daten/PRODUKT_a.TXT": product(category, first)}
         archives.append((category, folder, f"stunden_X{station}{ending}", zipped(members)))
     whole = archives[0][3]
-    for content in [None, b"", whole[:-30], whole[:250] + bytes(20) + whole[270:], zipped({"werte.txt": "R1\n1"}), zipped({"produkt.txt": ""})]:
+    for content in [
+        None,
+        b"",
+        whole[:-30],
+        whole[:250] + bytes(20) + whole[270:],
+        zipped({"werte.txt": "R1\n1"}),
+        zipped({"produkt.txt": ""}),
+    ]:
         archives.append(("sun", "recent", "stunden_X_00007_akt.zip", content))
     for number, (category, folder, name, content) in enumerate(archives):
         placed = {"category": category, "folder": folder, "file_name": name, "zip_bytes": content}
@@ -144,13 +179,28 @@ def _listings(dice: random.Random) -> Iterator[dict]:
         ("wind", "recent", None),
     ]
     for number, (category, folder, html) in enumerate(pages):
-        yield {"listing_id": number, "fetched_at_utc": LAST_HOUR, "category": category, "folder": folder, "url": "", "html": html}
+        yield {
+            "listing_id": number,
+            "fetched_at_utc": LAST_HOUR,
+            "category": category,
+            "folder": folder,
+            "url": "",
+            "html": html,
+        }
 
 
 def _station_files(dice: random.Random) -> Iterator[dict]:
     files = [
-        ("7", "b.csv", "MESS_DATUM; r1 ;R1;TT_TU;r1_y;eor\n2025080100;1;2;-4;3;eor\n\n2025080100;-1\n2025080101;2;;-999\nx;5"),
-        ("7", "a.csv", 'Datum,MESS_DATUM,"RF,TU",QN_9\r\n2025-08-01T00:30,2025080100,1,3\r\n2024-03-10 02:00,,"2",3\r\n'),
+        (
+            "7",
+            "b.csv",
+            "MESS_DATUM; r1 ;R1;TT_TU;r1_y;eor\n2025080100;1;2;-4;3;eor\n\n2025080100;-1\n2025080101;2;;-999\nx;5",
+        ),
+        (
+            "7",
+            "a.csv",
+            'Datum,MESS_DATUM,"RF,TU",QN_9\r\n2025-08-01T00:30,2025080100,1,3\r\n2024-03-10 02:00,,"2",3\r\n',
+        ),
         ("7", "a.csv", 'Datum,"RF,TU",P\n2025-08-01,7,8\n2022-12-31,1,1'),
         ("7", "A.csv", "MESS_DATUM;R1\nnever;1"),
         ("7", "c.csv", "\n \nMESS_DATUM_ANFANG;MESS_DATUM_BEG;TT_TU;P0\n2025080100;2025080105;1;2;3;4"),
@@ -167,18 +217,33 @@ def _station_files(dice: random.Random) -> Iterator[dict]:
 def _lab_files(dice: random.Random) -> Iterator[dict]:
     def count(day: datetime) -> str:
         usual = str(int(dice.uniform(50, 700) + 500 * (day.day % 3 == 1)))
-        return _sometimes(dice, usual, [">2400", "<10", '"3,5"', '"1.234,5"', "n.a.", "-5", "", "500 KBE", "500.01"], 0.2)
+        return _sometimes(
+            dice, usual, [">2400", "<10", '"3,5"', '"1.234,5"', "n.a.", "-5", "", "500 KBE", "500.01"], 0.2
+        )
 
     def text(days: list[datetime]) -> str:
-        separator, header = dice.choice([(",", "DATUM,entro,ecoli"), (";", "﻿Datum;ENTRO;Ecoli;a,b"), ("\t", " datum \tentro\tecoli")])
+        separator, header = dice.choice(
+            [(",", "DATUM,entro,ecoli"), (";", "\ufeffDatum;ENTRO;Ecoli;a,b"), ("\t", " datum \tentro\tecoli")]
+        )
         lines = [header]
         for day in days + dice.sample(days, len(days) // 3):
-            forms = [f"{day:%Y-%m-%d}", f"{day:%Y-%m-%d}T06:00", f" {day.day}.{day.month}.{day.year} 6:00:00", f"{day:%d.%m.%Y} 10:20"]
+            forms = [
+                f"{day:%Y-%m-%d}",
+                f"{day:%Y-%m-%d}T06:00",
+                f" {day.day}.{day.month}.{day.year} 6:00:00",
+                f"{day:%d.%m.%Y} 10:20",
+            ]
             stamp = _sometimes(dice, dice.choice(forms), ["31.06.2025", "2025-8-1", "", f"{day:%Y-%m-%d} 24:00"])
-            lines += [separator.join([stamp, count(day), count(day)][: _sometimes(dice, 3, [1, 2])]), *_sometimes(dice, [], [[""]])]
+            lines += [
+                separator.join([stamp, count(day), count(day)][: _sometimes(dice, 3, [1, 2])]),
+                *_sometimes(dice, [], [[""]]),
+            ]
         return dice.choice(["\n", "\r\n"]).join(lines)
 
-    files = [(site, "messungen_2025.csv", text(dice.sample(_periods(), 25))) for site in ["a", "a", "B", "c", "d", "lost", "nowhere"]]
+    files = [
+        (site, "messungen_2025.csv", text(dice.sample(_periods(), 25)))
+        for site in ["a", "a", "B", "c", "d", "lost", "nowhere"]
+    ]
     files += [
         ("late", "messungen_2024.csv", "datum;ecoli;entro\n1.6.2024;100;1\n2.6.2024;900;1"),
         ("dry", "messungen_2025.csv", "datum;ecoli;entro;ecoli\n1.6.2025;100;1;900"),
@@ -193,32 +258,49 @@ def _lab_files(dice: random.Random) -> Iterator[dict]:
 
 def _river(dice: random.Random) -> Iterator[dict]:
     parameters = ["Temperatur", "Trübung, quantitativ", "Elektrische Leitfähigkeit bei 20 °C", "Sauerstoff", "pH-Wert"]
-    odd_parameters = [None, "", "Lufttemperatur", "Sauerstoff bei Trübung", 'Abfluß "ö"; \\', "Trübung"]
+    odd_parameters = [None, "", "Lufttemperatur", "Sauerstoff bei Trübung", 'Abfluß "ö"; \\', "Tru\u0308bung"]
     for site, days in zip(["a", "B", "c", "d", "ä", "late", "nowhere"], itertools.cycle([_periods(), _periods()[:-5]])):
-        for day, gauge, parameter in itertools.product([d for d in days if dice.random() > 0.2], ["Mühle", "WEHR"], parameters):
+        for day, gauge, parameter in itertools.product(
+            [d for d in days if dice.random() > 0.2], ["Mühle", "WEHR"], parameters
+        ):
             line = {
                 "site_id": site,
                 "messstation": _sometimes(dice, gauge, [None, "", "M", "MÜHLE alt", " Mühle"], 0.04),
                 "gewaesser": _sometimes(dice, "bach", [None, "Bach "], 0.04),
                 "parameter_name": _sometimes(dice, parameter, odd_parameters),
-                "datum": _sometimes(dice, f"{day:%d.%m.%Y}", [None, "Summe", f"{day:%Y-%m-%d}", f"{day.day}.{day.month}.{day.year} 2:30"]),
-                "tagesmittelwert": _sometimes(dice, f"{dice.uniform(1, 40):.1f}".replace(".", ","), ["1.234,5", "8.4", "-2,5", "n.b.", None]),
+                "datum": _sometimes(
+                    dice,
+                    f"{day:%d.%m.%Y}",
+                    [None, "Summe", f"{day:%Y-%m-%d}", f"{day.day}.{day.month}.{day.year} 2:30"],
+                ),
+                "tagesmittelwert": _sometimes(
+                    dice, f"{dice.uniform(1, 40):.1f}".replace(".", ","), ["1.234,5", "8.4", "-2,5", "n.b.", None]
+                ),
             }
             yield from [line] * _sometimes(dice, 1, [0, 0, 2], 0.2)
 
 
 def _payloads(dice: random.Random) -> Iterator[dict]:
     def body(day: datetime) -> str | None:
-        times = [_sometimes(dice, f"{day:%Y-%m-%d}T{hour:02d}:00", [None, "soon", f"{day:%Y-%m-%d}"]) for hour in range(24)]
+        times = [
+            _sometimes(dice, f"{day:%Y-%m-%d}T{hour:02d}:00", [None, "soon", f"{day:%Y-%m-%d}"]) for hour in range(24)
+        ]
         hourly = {"time": times, "extra": [1]}
         for name in dice.sample(FORECAST_VARIABLES, 9):
-            values = [_sometimes(dice, 0 if name == "rain" else dice.randrange(300) / 10, [None, 1], 0.04) for _ in times]
+            values = [
+                _sometimes(dice, 0 if name == "rain" else dice.randrange(300) / 10, [None, 1], 0.04) for _ in times
+            ]
             hourly[name] = _sometimes(dice, values, [None, None, values[:5], [], 3, {"a": 1}], 0.02)
         whole = json.dumps({"units": {"rain": "mm"}, "hourly": hourly})
         broken = [None, "", "null", whole[:-1], whole + "}", whole + " x", f"[{whole}]", whole.replace('"', "'")]
         return _sometimes(dice, whole, [*broken, '{"error": true}', '{"hourly": {"time": []}}', '{"hourly": []}'], 0.25)
 
-    days = [datetime(2024, 3, 10), datetime(2024, 3, 31), *_days(datetime(2025, 7, 16), 3), *_days(datetime(2025, 8, 11), 8)]
+    days = [
+        datetime(2024, 3, 10),
+        datetime(2024, 3, 31),
+        *_days(datetime(2025, 7, 16), 3),
+        *_days(datetime(2025, 8, 11), 8),
+    ]
     asked = itertools.product(["a", "B", "d", "ä", "nowhere"], days, ["next_day", "next_day", "backfill"])
     for number, (site, day, kind) in enumerate(asked):
         payload = {
@@ -242,7 +324,9 @@ def _log(dice: random.Random) -> Iterator[dict]:
             "target_name": _sometimes(dice, "ecoli", [" ECOLI", "Pos_Neg\t", "entro", " ", None], 0.3),
             "feature_date": _sometimes(dice, f"{day - timedelta(days=1)}", [None, " unknown "]),
             "prediction_date": _sometimes(dice, f"{day}", [None, "2025-02-30", f" {day:%Y-%m-%d}T23:59"], 0.15),
-            "prediction": _sometimes(dice, "True", ["False", " YES", "n", "0.5", "0.49", "-1", "1e2", "NaN", "", None], 0.5),
+            "prediction": _sometimes(
+                dice, "True", ["False", " YES", "n", "0.5", "0.49", "-1", "1e2", "NaN", "", None], 0.5
+            ),
             "model_name": _sometimes(dice, "old", [None]),
             "created_at_utc": day + timedelta(hours=2, minutes=30),
             "rain_override": dice.choice([None, "False", "False", " TRUE", "yes"]),
@@ -250,7 +334,16 @@ def _log(dice: random.Random) -> Iterator[dict]:
 
 
 def _registry(dice: random.Random) -> Iterator[dict]:
-    versions = [("a", "9"), ("a", "10.9"), ("a", " 10"), ("a", "v11"), ("a", "1e15"), ("B", ""), ("B", None), ("d", "-2.5")]
+    versions = [
+        ("a", "9"),
+        ("a", "10.9"),
+        ("a", " 10"),
+        ("a", "v11"),
+        ("a", "1e15"),
+        ("B", ""),
+        ("B", None),
+        ("d", "-2.5"),
+    ]
     for number, (site, version) in enumerate([*versions, ("nowhere", "1e2")]):
         yield {"row_seq": number, "site_id": site, "model_version": version, "trained_at": f"run {number}"}
 
@@ -258,9 +351,20 @@ def _registry(dice: random.Random) -> Iterator[dict]:
 def _models(dice: random.Random) -> Iterator[dict]:
     def terms() -> list[dict]:
         names = [*dice.sample(DOMAIN_FEATURES, 12), "dom_rain_24h", "DOM_RAIN_48H", None]
-        return [{"feature": name, "median": 2.0, "mean": 3.0, "std": 40.0, "coef": dice.uniform(-0.3, 0.3)} for name in names]
-
-    names = ("site_id", "task", "target_name", "best_model", "ecoli_threshold", "training_row_count", "training_max_date")
+        return [
+            {"feature": name, "median": 2.0, "mean": 3.0, "std": 40.0, "coef": dice.uniform(-0.3, 0.3)}
+            for name in names
+        ]
+
+    names = (
+        "site_id",
+        "task",
+        "target_name",
+        "best_model",
+        "ecoli_threshold",
+        "training_row_count",
+        "training_max_date",
+    )
     models = [
         (("a", "binary_classification", "pos_neg", "kept", None, 99, "2025-08-16 08:00"), -0.3, -0.4, terms()),
         (("B", " Binary_Classification", " POS_NEG", None, None, 99, "2025-08-16"), -0.6, None, terms()),

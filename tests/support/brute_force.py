@@ -34,7 +34,9 @@ def archive_lines(archive: dict) -> list[dict]:
     for line_no, row in enumerate(rows[1:], start=1):
         cells = dict(reversed(list(zip(header, row))))
         fields = {field: cells.get(source, "").strip(" \t\r\n") or None for field, source in sources.items()}
-        lines.append({"archive_id": archive["archive_id"], "line_no": line_no, "category": archive["category"], **fields})
+        lines.append(
+            {"archive_id": archive["archive_id"], "line_no": line_no, "category": archive["category"], **fields}
+        )
     return lines
 
 
@@ -128,7 +130,10 @@ def auc(labels: Sequence[bool], scores: Sequence[float]) -> float | None:
 def measures(labels: Sequence[bool], predicted: Sequence[bool]) -> dict[str, float]:
     labels, predicted = np.array(labels), np.array(predicted)
     right = labels == predicted
-    f1 = {kind: 2 * right[labels == kind].sum() / (np.r_[labels, predicted] == kind).sum() for kind in {*labels, *predicted}}
+    f1 = {
+        kind: 2 * right[labels == kind].sum() / (np.r_[labels, predicted] == kind).sum()
+        for kind in {*labels, *predicted}
+    }
     return {
         "accuracy": right.mean(),
         "f1": f1.get(True, 0.0),

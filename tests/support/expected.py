@@ -84,11 +84,23 @@ class Expected:
                 (score,) = model[1]([features])
                 version, prediction = versions.get(site, 0) + 1, score < 0.35
             elif site in latest_scores:
-                version, score, prediction = versions.get(site), latest_scores[site]["score"], latest_scores[site]["prediction"]
+                version, score, prediction = versions.get(site), latest_scores[site]["score"], latest_scores[site][
+                    "prediction"
+                ]
             else:
                 continue
-            dates = {"feature_date": features["date"], "prediction_date": features["date"] + features["date"].resolution}
+            dates = {
+                "feature_date": features["date"],
+                "prediction_date": features["date"] + features["date"].resolution,
+            }
             account.append(
-                {"site_id": site, "retrained": bool(model), "model_version": version, **dates, "score": score, "prediction": prediction}
+                {
+                    "site_id": site,
+                    "retrained": bool(model),
+                    "model_version": version,
+                    **dates,
+                    "score": score,
+                    "prediction": prediction,
+                }
             )
         return account

@@ -34,7 +34,12 @@ def test_germ_count_takes_the_bound_of_a_censored_result(spark):
 
 @pytest.mark.parametrize(
     ("rule", "signed", "minus_three"),
-    [(numbers.plausible, False, None), (numbers.plausible, True, -3), (numbers.clipped, False, 0), (numbers.clipped, True, -3)],
+    [
+        (numbers.plausible, False, None),
+        (numbers.plausible, True, -3),
+        (numbers.clipped, False, 0),
+        (numbers.clipped, True, -3),
+    ],
 )
 def test_rules_for_negative_readings(spark, rule, signed, minus_three):
     check(spark, lambda value: rule(value, signed), {-999.0: None, -3.0: minus_three, 0.0: 0.0, None: None}, "double")
@@ -74,7 +79,11 @@ def test_hours_between_ignores_clock_changes(spark):
 
 
 def test_series_code(spark):
-    cases = {"Spez Leitfähigkeit bei 20 °C": "Mü_Ba_SpezLeitfaehigkeit", "Abfluß dabei": "Mü_Ba_Abflussdabei", None: None}
+    cases = {
+        "Spez Leitfähigkeit bei 20 °C": "Mü_Ba_SpezLeitfaehigkeit",
+        "Abfluß dabei": "Mü_Ba_Abflussdabei",
+        None: None,
+    }
     check(spark, lambda parameter: text.series_code(F.lit("MÜHLE"), F.lit("bach"), parameter), cases)
 
 

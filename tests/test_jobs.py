@@ -54,7 +54,11 @@ def test_a_repeated_feature_day_fails_the_training_table(spark, warehouse):
 
 def test_cleaned_readings_are_stored_by_category(spark, tmp_path, warehouse):
     noon = datetime(2025, 6, 1, 12)
-    lines = [reading(1, "7", "sun", noon, sd_so="5"), reading(2, "7", "sun", noon, sd_so="6"), reading(3, "7", "pressure", noon, p="-1")]
+    lines = [
+        reading(1, "7", "sun", noon, sd_so="5"),
+        reading(2, "7", "sun", noon, sd_so="6"),
+        reading(3, "7", "pressure", noon, p="-1"),
+    ]
     silver.build_weather(Layers.of(spark, write_inputs(tmp_path, weather_readings=lines)).readings, warehouse)
     assert column(warehouse.clean_readings.read(["sun"]), "sd_so") == [6]
     assert [(row["p"], row["sd_so"]) for row in records(warehouse.clean_readings.read(["pressure"]))] == [(None, None)]
@@ -129,7 +133,9 @@ def test_a_night_that_stopped_before_registering_is_completed_once(inputs, wareh
     account = records(runs.predict(inputs, warehouse, AS_OF))
     tables = [warehouse.model_registry, warehouse.predictions]
     completed = [table.read() for table in tables]
-    assert sorted(column(completed[0], "site_id")) == column(warehouse.site_models.read().dropna(subset="trained_at"), "site_id", "site_id")
+    assert sorted(column(completed[0], "site_id")) == column(
+        warehouse.site_models.read().dropna(subset="trained_at"), "site_id", "site_id"
+    )
     assert {site["retrained"] for site in account} == {True, False}
 
     assert_same(runs.predict(inputs, warehouse, AS_OF), account)
@@ -146,12 +152,17 @@ def test_the_hourly_run_leaves_paused_sites_alone_and_feeds_the_pages(inputs, wa
     assert warehouse.forecasts.read().where(paused).isEmpty()
     assert column(warehouse.site_models.read().where(paused), "best_model") == ["counts"]
 
-    documents = {(row["site_id"], row["page"]): json.loads(row["document"]) for row in records(pages.publish(inputs, warehouse, AS_OF))}
+    documents = {
+        (row["site_id"], row["page"]): json.loads(row["document"])
+        for row in records(pages.publish(inputs, warehouse, AS_OF))
+    }
     assert documents["d", "winter_break"]["break_active"]
     assert len(documents["a", "chart"]["rows"]) == warehouse.features.read().where("site_id = 'a'").count()
     assert documents["a", "weather_history"]["n_rows"] == account.where("site_id = 'a'").first().forecast_hours
     assert len(documents["a", "predictions"]) == warehouse.predictions.read().where("site_id = 'a'").count()
-    assert documents["a", "outlook"]["prediction_date"] == max(row["prediction_date"] for row in documents["a", "predictions"])
+    assert documents["a", "outlook"]["prediction_date"] == max(
+        row["prediction_date"] for row in documents["a", "predictions"]
+    )
 
 
 def test_nothing_runs_while_all_sites_pause_unless_forced(spark, tmp_path, warehouse):

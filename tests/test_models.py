@@ -67,7 +67,14 @@ def test_balanced_weights_need_both_classes(spark):
 
 
 def test_lab_counts_are_no_features(split):
-    assert comparison.candidate_features(split.rows) == [*FEATURES, "day_of_year", "year", "month", "doy_sin", "doy_cos"]
+    assert comparison.candidate_features(split.rows) == [
+        *FEATURES,
+        "day_of_year",
+        "year",
+        "month",
+        "doy_sin",
+        "doy_cos",
+    ]
 
 
 def test_training_rows_of_one_class_give_a_certain_model(spark):
@@ -79,7 +86,10 @@ def test_training_rows_of_one_class_give_a_certain_model(spark):
 def test_candidates_find_the_signal_on_held_out_days(split, model):
     holdout = records(model.predict(split.rows.where("is_holdout")))
     assert np.mean([row["safe"] == row["predicted_safe"] for row in holdout]) >= 0.75
-    ranked = {row["feature"]: row for row in records(permutation_importances(model, split, comparison.candidate_features(split.rows)))}
+    ranked = {
+        row["feature"]: row
+        for row in records(permutation_importances(model, split, comparison.candidate_features(split.rows)))
+    }
     assert ranked["signal"]["rank"] == 1
     assert ranked["signal"]["importance_mean"] > 0.2
     assert [ranked[name]["importance_std"] for name in ("constant", "empty")] == [0, 0]

@@ -30,7 +30,7 @@ def test_merging_keyed_tables(spark):
     stored = table(spark, "key int, old string", [(1, "a"), (2, "b")])
     new = table(spark, "key int, new string", [(2, "B"), (3, "C")])
     assert tuples(keyed.upsert(stored, new, ["key"])) == [(1, "a", _), (2, _, "B"), (3, _, "C")]
-    inserted = keyed.insert_missing(stored, new, ["key"]).select("key", "old", "added")
+    inserted = keyed.append_marked(stored, keyed.without_keys(new, stored, ["key"]), "added").drop("new")
     assert tuples(inserted) == [(1, "a", False), (2, "b", False), (3, _, True)]
     replaced = keyed.replace_by_key(stored.union(stored.where("key = 2")), new, ["key"]).select("key", "old", "action")
     assert tuples(replaced) == [(1, "a", "kept"), (2, _, "replaced"), (3, _, "added")]
@@ -58,7 +58,9 @@ def test_with_parsed_keeps_a_parser_out_of_filters(spark):
 
 
 def test_densify_and_repeat(spark):
-    sparse = table(spark, "site_id string, date date, x double", [("a", day(1), 5.0), ("a", day(3), _), ("a", day(4), 7.0)])
+    sparse = table(
+        spark, "site_id string, date date, x double", [("a", day(1), 5.0), ("a", day(3), _), ("a", day(4), 7.0)]
+    )
     assert column(grid.densify_days(sparse, SITE, extend=1), "x", "date") == [5, _, _, 7, _]
     assert column(grid.repeat_until_next(sparse, SITE), "x", "date") == [5, 5, _, 7]
 
@@ -98,14 +100,18 @@ def test_trailing_days(spark):
 
 
 def test_asof_join_takes_whole_rows_even_if_null(spark):
-    right = table(spark, "site_id string, date date, y double", [("a", day(2), 5.0), ("a", day(4), _), ("b", day(1), 9.0)])
+    right = table(
+        spark, "site_id string, date date, y double", [("a", day(2), 5.0), ("a", day(4), _), ("b", day(1), 9.0)]
+    )
     assert column(joins.asof_join(daily(spark, x=[0] * 4), right, SITE, "date"), "y", "date") == [_, 5, 5, _]
 
 
 def test_salted_lookup_is_an_ordinary_join(spark):
     rows = spark.range(300).select("id", F.when(F.col("id") > 2, 0).otherwise(F.nullif("id", F.lit(0))).alias("key"))
     lookup = table(spark, "key long, name string", [(0, "hot"), (1, "cold")])
-    assert tuples(joins.salted_lookup(rows, lookup, "key", salt_by="id", how="left")) == tuples(rows.join(lookup, "key", "left"))
+    assert tuples(joins.salted_lookup(rows, lookup, "key", salt_by="id", how="left")) == tuples(
+        rows.join(lookup, "key", "left")
+    )
 
 
 @pytest.fixture
@@ -127,7 +133,9 @@ def test_row_index_runs_through_all_ranges_of_a_group(spark):
 def test_roc_auc_counts_ties_half(spark):
     dice = random.Random(0)
     pairs = [(dice.random() < 0.3, dice.randrange(200) / 7) for _ in range(900)]
-    rows = table(spark, "key string, label boolean, score double", [("mixed", *pair) for pair in pairs] + [("pure", True, 1.0)])
+    rows = table(
+        spark, "key string, label boolean, score double", [("mixed", *pair) for pair in pairs] + [("pure", True, 1.0)]
+    )
     areas = metrics.roc_auc(rows, ["key"], F.col("label"), F.col("score"))
     assert column(areas, "auc", "key") == [pytest.approx(brute_force.auc(*zip(*pairs))), None]
 
@@ -147,10 +155,14 @@ def test_classification_metrics_average_over_the_classes_that_occur(spark):
     rows = [(key, bool(label), bool(said)) for key, case in cases.items() for label, said in zip(*case)]
     pairs = table(spark, "key string, label boolean, said boolean", rows)
     for row in records(metrics.classification_metrics(pairs, ["key"], F.col("label"), F.col("said"))):
-        assert {name: row[name] for name in metrics.CLASSIFICATION_MEASURES} == pytest.approx(brute_force.measures(*cases[row["key"]]))
+        assert {name: row[name] for name in metrics.CLASSIFICATION_MEASURES} == pytest.approx(
+            brute_force.measures(*cases[row["key"]])
+        )
 
 
 def test_regression_metrics(spark):
     rows = [("a", 1.0, 2.0), ("a", 3.0, 0.0), ("a", 9.0, _), ("constant", 0.1, 0.1), ("constant", 0.1, 0.1)]
-    errors = metrics.regression_metrics(table(spark, "key string, y double, guess double", rows), ["key"], F.col("y"), F.col("guess"))
+    errors = metrics.regression_metrics(
+        table(spark, "key string, y double, guess double", rows), ["key"], F.col("y"), F.col("guess")
+    )
     assert tuples(errors) == [("a", 2, math.sqrt(5), 2, -4), ("constant", 2, 0, 0, _)]

@@ -39,17 +39,27 @@ def test_quoted_fields(spark):
     assert dict(lines.select("line", csv_text.split_fields(F.col("line"), F.lit(";"))).collect()) == cases
 
 
+def test_the_lines_of_one_huge_file_keep_their_numbers_and_reach_many_tasks(spark):
+    text = "N\n" + "".join(f"{number}\n\n" for number in range(1, 50_001))
+    files = csv_text.with_header(table(spark, "id int, csv_text string", [(1, text)]), lambda header: F.lit(";"))
+    lines = csv_text.data_lines(files, "id")
+    figures = F.count_if(F.col("fields")[0] == F.col("line_no")), F.count("*"), F.count_distinct("task")
+    in_place, total, tasks = lines.withColumn("task", F.spark_partition_id()).agg(*figures).first()
+    assert (in_place, total) == (50_000, 50_000)
+    assert tasks > 4
+
+
 def test_lab_files_in_a_folder_are_each_read_by_their_own_header(spark, tmp_path, warehouse):
     files = {
         "Bad Süd/messungen_2023.csv": "DATUM,zeit,ecoli,entro\r\n2023-06-01 08:00:00,,100,1\r\n",
-        "Bad Süd/messungen_2024.csv": "﻿DATUM;entro;ecoli\n1.6.2024;2;200",
+        "Bad Süd/messungen_2024.csv": "\ufeffDATUM;entro;ecoli\n1.6.2024;2;200",
         "north/messungen_2025.csv": " Datum \tEcoli\tENTRO\n\nsoon\t0\t0\n1.6.2025\t>300\t3",
         "north/messungen_2022.csv": "datum;ecoli\n1.6.2022;1",
         "north/messungen_2025_alt.csv": "datum;ecoli;entro\n1.6.2025;9;9",
     }
     write_files(tmp_path / "lab_files", files)
     samples = silver.build_samples(Inputs(spark, tmp_path).lab_files, warehouse)
-    assert [tuple(row) for row in samples.orderBy("datum").select("site_id", "line_no", "ecoli", "entro").collect()] == [
+    assert samples.orderBy("datum").select("site_id", "line_no", "ecoli", "entro").collect() == [
         ("Bad Süd", 1, 100, 1),
         ("Bad Süd", 1, 200, 2),
         ("north", 2, 300, 3),
@@ -67,7 +77,9 @@ def test_station_files_in_a_folder(spark, tmp_path, warehouse):
     }
     write_files(tmp_path / "station_files", files)
     values = silver.build_weather_from_files(Inputs(spark, tmp_path).station_files, warehouse)
-    assert sorted(map(tuple, values.select("station_id", "column_name", "value").collect())) == [("7", "R1", 2), ("7", "TT_TU", -4)]
+    assert sorted(
+        map(tuple, values.select("station_id", "column_name", "value").collect())
+    ) == [("7", "R1", 2), ("7", "TT_TU", -4)]
     skipped = {"notes.csv": "no time column", "regen_rollups.csv": "derived rain totals"}
     assert reasons(warehouse.rejects("station_files").read(), "file_name") == skipped
 
@@ -94,13 +106,18 @@ def test_no_damage_to_an_archive_raises():
 
 def test_river_exports_are_bound_by_header_name(tmp_path, warehouse):
     files = {
-        "marked.csv": '﻿site_id;Messstation;Gewässer;Parameter;Datum;Tagesmittelwert\na; Mühle;"Ba;ch";pH;1.6.2025;7,25\n',
-        "turned.csv": "Tagesmittelwert;Datum;Notiz;Parameter;Gewaesser;Messstation;site_id\r\n1.234,5;Summe;x;pH;;Wehr;b\r\n",
+        "marked.csv": '\ufeffsite_id;Messstation;Gewässer;Parameter;Datum;Tagesmittelwert\n'
+        'a; Mühle;"Ba;ch";pH;1.6.2025;7,25\n',
+        "turned.csv": "Tagesmittelwert;Datum;Notiz;Parameter;Gewaesser;Messstation;site_id\r\n"
+        "1.234,5;Summe;x;pH;;Wehr;b\r\n",
         "lacking.csv": "site_id;Messstation;Parameter;Datum;Tagesmittelwert\nc;Wehr;pH;1.6.2025;7\n",
     }
     write_files(tmp_path / "exports", files)
     lines = silver.read_river_exports(str(tmp_path / "exports"), warehouse)
-    assert sorted(map(tuple, lines.collect())) == [("a", " Mühle", "Ba;ch", "pH", day(1), 7.25), ("b", "Wehr", None, "pH", None, None)]
+    assert sorted(map(tuple, lines.collect())) == [
+        ("a", " Mühle", "Ba;ch", "pH", day(1), 7.25),
+        ("b", "Wehr", None, "pH", None, None),
+    ]
     assert column(warehouse.rejects("river_files").read(), "reason") == ["no column gewaesser"]
 
 
