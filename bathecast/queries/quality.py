@@ -5,10 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from bathecast.jobs.bronze import write_column_profile
-from bathecast.plans import quality
+from bathecast.plans import quality, rejects
 from bathecast.plans.bronze import clipped_hours
 from bathecast.plans.layers import Layers
 from bathecast.queries import AS_OF
+from bathecast.sources.inputs import Inputs
 from bathecast.sources.warehouse import Warehouse
 
 
@@ -59,3 +60,8 @@ def duplicate_key_stats(spark: SparkSession, folder: str) -> DataFrame:
 def approx_duplicate_stats(spark: SparkSession, folder: str) -> DataFrame:
     """A cheap monitor of re-deliveries: rows against estimated distinct readings per category and month."""
     return quality.estimated_duplicate_stats(Layers.of(spark, folder).readings)
+
+
+def rejected_input_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each input the jobs can't use, by reason, to notice when a supplier changes its format."""
+    return rejects.summary(Inputs(spark, folder))

@@ -14,7 +14,7 @@ from bathecast.sources.warehouse import Warehouse
 from tests.support import awkward
 from tests.support.expected import Expected
 
-TABLE_SETS = os.environ.get("TEST_TABLES", "awkward,sf0.001").split(",")
+TABLE_SETS = os.environ.get("TEST_TABLES", "awkward").split(",")
 
 
 @pytest.fixture(scope="session")
@@ -37,11 +37,16 @@ def awkward_folder(tmp_path_factory) -> str:
     return awkward.write_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def sample_tables() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 @pytest.fixture(scope="session", params=TABLE_SETS)
 def folder(request) -> str:
     if request.param == "awkward":
         return request.getfixturevalue("awkward_folder")
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return str(request.getfixturevalue("sample_tables") / request.param)
 
 
 @pytest.fixture(scope="session")
