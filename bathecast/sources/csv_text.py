@@ -23,9 +23,11 @@ def with_header(files: DataFrame, separator_of: Callable[[Column], Column]) -> D
 
     ``separator_of`` judges the header line. Names are trimmed, upper-cased and freed of byte order marks.
     """
-    line = F.replace(F.regexp_extract("csv_text", _FIRST_FILLED_LINE, 1), F.lit(BYTE_ORDER_MARK))
+    first = F.replace(F.regexp_extract("csv_text", _FIRST_FILLED_LINE, 1), F.lit(BYTE_ORDER_MARK))
+    line = F.col("header_line")
     names = F.transform(split_fields(line, separator_of(line)), lambda name: F.upper(trimmed(name)))
-    return with_parsed(files, separator=separator_of(line), header=F.when(trimmed(line) != "", names))
+    layout = {"separator": separator_of(line), "header": F.when(trimmed(line) != "", names)}
+    return with_parsed(with_parsed(files, header_line=first), **layout).drop("header_line")
 
 
 def position_of(*names: str) -> Column:
