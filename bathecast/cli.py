@@ -13,12 +13,11 @@ from bathecast.catalog import BACKFILL_DAYS
 from bathecast.jobs import bronze, exports, forecasts, gold, pages, runs, silver, training
 from bathecast.models.splits import DEFAULT_WEIGHTS, ClassWeights
 from bathecast.models.warning import DEFAULT_SETTINGS, WarningSettings
-from bathecast.plans.readings import keyed_readings
 from bathecast.plans.sites import break_today
 from bathecast.queries.directory import QUERIES
 from bathecast.session import build_session
 from bathecast.sources.inputs import Inputs
-from bathecast.sources.warehouse import Warehouse
+from bathecast.sources.warehouse import PERIODS, Warehouse
 from bathecast.streaming import daily, predictions, upserts
 from bathecast.streaming.landing import Landing
 
@@ -85,7 +84,7 @@ def crawl(run: Run) -> DataFrame:
 @_command()
 def weather(run: Run) -> DataFrame:
     """Build the clean hourly weather from the readings."""
-    return silver.build_weather(keyed_readings(run.inputs.readings), run.warehouse)
+    return silver.build_weather(bronze.current_readings(run.inputs, run.warehouse), run.warehouse)
 
 
 @_command()
@@ -240,6 +239,7 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(command=command)
         own.add_argument("--input", required=True, help="the folder with the raw tables")
         own.add_argument("--warehouse", required=True, help="the folder in which results are kept")
+        own.add_argument("--period", choices=PERIODS, default="month", help="how the warehouse is partitioned")
         own.add_argument("--now", type=datetime.fromisoformat, help="the clock, in UTC unless it names an offset")
         own.add_argument("--show", type=int, default=20, help="how many rows of the result to print")
         for option in options:
@@ -253,7 +253,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("bathecast").setLevel(logging.INFO)
     spark = build_session()
     now = options.now or datetime.now(UTC)
-    result = options.command(Run(Inputs(spark, options.input), Warehouse(spark, options.warehouse), now, options))
+    warehouse = Warehouse(spark, options.warehouse, options.period)
+    result = options.command(Run(Inputs(spark, options.input), warehouse, now, options))
     if result is not None and options.show:
         result.show(options.show)
     return 0

@@ -11,7 +11,7 @@ from bathecast.catalog import BACKFILL_DAYS
 from bathecast.functions.times import wall_time
 from bathecast.models import saved
 from bathecast.operators import keyed
-from bathecast.operators.joins import keep_matching
+from bathecast.operators.joins import growing, keep_matching
 from bathecast.plans import predictions, replay
 from bathecast.plans.features import all_days, site_features
 from bathecast.plans.predictions import PREDICTION_COLUMNS, PREDICTION_KEY, TARGET
@@ -104,11 +104,11 @@ def replay_history(
 
 
 def _rewrite(warehouse: Warehouse, rows: DataFrame, changed: Column, untouched: DataFrame | None = None) -> None:
-    """Store the months in which any of the table's rows has changed."""
-    months = warehouse.predictions.partitions_of(rows.where(changed))
+    """Store the periods in which any of the table's rows has changed."""
+    periods = warehouse.predictions.partitions_of(rows.where(changed))
     content = rows.select(*_STORED_COLUMNS)
-    if months:
-        warehouse.predictions.replace(content if untouched is None else content.unionByName(untouched), months)
+    if periods:
+        warehouse.predictions.replace(content if untouched is None else content.unionByName(untouched), periods)
 
 
 @dataclass(frozen=True)
@@ -139,7 +139,7 @@ def backfill(
         "site_id", F.lit(TARGET).alias("target"), F.col("date").alias("prediction_date")
     )
     feature_days = window.select("site_id", F.date_sub("prediction_date", horizon_days).alias("date"))
-    scores = saved.score(features.join(feature_days, ["site_id", "date"], "left_semi"), models, horizon_days)
+    scores = saved.score(features.join(growing(feature_days), ["site_id", "date"], "left_semi"), models, horizon_days)
 
     never_opened = dry_run and not warehouse.predictions.exists()
     stored = checkpoint(predictions.from_log(inputs.prediction_log)) if never_opened else open_table(inputs, warehouse)

@@ -37,7 +37,9 @@ def current_registry(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
 
 
 def _register(models: DataFrame, inputs: Inputs, warehouse: Warehouse) -> None:
-    warehouse.model_registry.append(registry.missing_entries(models, current_registry(inputs, warehouse)))
+    entries = checkpoint(registry.missing_entries(models, current_registry(inputs, warehouse)))
+    if not entries.isEmpty():
+        warehouse.model_registry.append(entries)
 
 
 def train_warning_model(

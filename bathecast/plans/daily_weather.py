@@ -67,7 +67,10 @@ def summarize_days(weather: DataFrame) -> DataFrame:
         f"sum({cells_per_hour} - ({filled})) / ({cells_per_hour} * count(*)) as weather_missing_frac",
         *(f"{function}({name}) as {name}_{suffix}" for name in measures for suffix, function in functions.items()),
     ]
-    return weather.groupBy(*STATION, F.col("ts").cast("date").alias("date")).agg(*map(F.expr, figures))
+    # A day has at most 24 rows, and on a cluster each lies in another task. Aggregating them there
+    # would merge nothing, and only make the rows six times wider before they are shuffled.
+    by_day = weather.withColumn("date", F.col("ts").cast("date")).repartition(*STATION, "date")
+    return by_day.groupBy(*STATION, "date").agg(*map(F.expr, figures))
 
 
 def station_calendar(days: DataFrame) -> DataFrame:

@@ -99,13 +99,6 @@ class Layers:
         needed = features.site_features(features.days_for_labels(self.sites, labelled), *blocks)
         return checkpoint(features.training_dataset(labelled, needed))
 
-    def _feature_blocks(self, domain_only: bool) -> list[DataFrame]:
-        return concurrently(
-            self.inputs.spark,
-            lambda: self.domain_weather if domain_only else self.all_weather_features,
-            lambda: self.domain_river,
-        )
-
     @cached_property
     def forecasts(self) -> DataFrame:
         latest = forecasts.latest_forecasts(forecasts.of_kind(self.inputs.forecast_payloads, "next_day"))
@@ -114,3 +107,10 @@ class Layers:
     @cached_property
     def predictions(self) -> DataFrame:
         return predictions.from_log(self.inputs.prediction_log)
+
+    def _feature_blocks(self, domain_only: bool) -> list[DataFrame]:
+        return concurrently(
+            self.inputs.spark,
+            lambda: self.domain_weather if domain_only else self.all_weather_features,
+            lambda: self.domain_river,
+        )

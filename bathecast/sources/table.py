@@ -5,6 +5,7 @@ every write goes to a new folder, and then publishes a short note that lists the
 make up the table. Until then readers see the old table. One writer per table is assumed.
 """
 
+import bisect
 import json
 import uuid
 from collections.abc import Collection, Sequence
@@ -46,9 +47,7 @@ class Table:
         commit = self._latest_commit()
         if commit is None:
             raise MissingTableError(f"The table {self.path} has not been written yet.")
-        folders = [name for name in commit["folders"] if partitions is None or _value_in(name) in partitions]
-        reader = self.spark.read.schema(StructType.fromJson(commit["schema"]))
-        return reader.parquet(*(f"{self.path}/data/{name}" for name in folders))
+        return self._read(commit, partitions)
 
     def partitions_of(self, rows: DataFrame) -> list[str] | None:
         """The partitions that ``rows`` fall into; None, meaning everything, if there are none to choose."""
@@ -58,11 +57,7 @@ class Table:
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
         """Make ``rows`` the content of the table, or of some partitions only. Returns the table."""
-        base = self._latest_commit()
-        if base is None or partitions is None:
-            return self._commit(base, rows, kept=[])
-        kept = [name for name in base["folders"] if _value_in(name) not in partitions]
-        return self._commit(base, rows.where(self._partition_value().isin(list(partitions))), kept)
+        return self._replace(self._latest_commit(), rows, partitions)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows without reading or rewriting the stored ones. Returns the table."""
@@ -71,10 +66,11 @@ class Table:
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
         """Merge rows in as ``keyed.upsert`` does; the keys must determine the partition. Returns the table."""
-        if not self.exists():
-            return self.replace(keyed.keep_last(rows, keys, order) if order else rows)
+        base = self._latest_commit()
+        if base is None:
+            return self._commit(base, keyed.keep_last(rows, keys, order) if order else rows, kept=[])
         touched = self.partitions_of(rows)
-        return self.replace(keyed.upsert(self.read(touched), rows, keys, order), touched)
+        return self._replace(base, keyed.upsert(self._read(base, touched), rows, keys, order), touched)
 
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer uses, for a retention rule to remove between runs."""
@@ -83,7 +79,19 @@ class Table:
         written = Folder(self.spark, f"{self.path}/data").names()
         return [f"{self.path}/data/{name}" for write in written for name in self._folders_of(write) if name not in used]
 
+    def _read(self, commit: dict, partitions: Collection[str] | None) -> DataFrame:
+        folders = [name for name in commit["folders"] if partitions is None or _value_in(name) in partitions]
+        reader = self.spark.read.schema(StructType.fromJson(commit["schema"]))
+        return reader.parquet(*(f"{self.path}/data/{name}" for name in folders))
+
+    def _replace(self, base: dict | None, rows: DataFrame, partitions: Collection[str] | None) -> DataFrame:
+        if base is None or partitions is None:
+            return self._commit(base, rows, kept=[])
+        kept = [name for name in base["folders"] if _value_in(name) not in partitions]
+        return self._commit(base, rows.where(self._partition_value().isin(list(partitions))), kept)
+
     def _commit(self, base: dict | None, rows: DataFrame, kept: list[str]) -> DataFrame:
+        """Write ``rows`` and publish them with the ``kept`` folders. Fails if ``base`` is no longer the latest."""
         write = uuid.uuid4().hex
         if self._partition is None:
             rows.write.parquet(f"{self.path}/data/{write}")
@@ -94,17 +102,30 @@ class Table:
                 laid_out = laid_out.hint("rebalance", _PARTITION)
             laid_out.write.partitionBy(_PARTITION).parquet(f"{self.path}/data/{write}")
 
-        fields = StructType.fromJson(base["schema"]).fields if kept else []
-        fields += [field for field in rows.schema if field.name not in {known.name for known in fields}]
-        number = base["number"] + 1 if base else 1
-        note = {"number": number, "schema": StructType(fields).jsonValue(), "folders": kept + self._folders_of(write)}
-        Folder(self.spark, f"{self.path}/commits").publish_text(f"{number:010d}.json", json.dumps(note))
-        return self.read()
+        columns = StructType.fromJson(base["schema"]) if kept else StructType()
+        added = [field for field in rows.schema if field.name not in columns.names]
+        note = {
+            "number": base["number"] + 1 if base else 1,
+            "partition": self._partition,
+            "schema": StructType([*columns, *added]).jsonValue(),
+            "folders": kept + self._folders_of(write),
+        }
+        Folder(self.spark, f"{self.path}/commits").publish_text(_note_name(note["number"]), json.dumps(note))
+        return self._read(note, None)
 
     def _latest_commit(self) -> dict | None:
         commits = Folder(self.spark, f"{self.path}/commits")
-        notes = [name for name in commits.names() if name.endswith(".json")]
-        return json.loads(commits.read_text(notes[-1])) if notes else None
+        # Notes are numbered without gaps, so the last is found without listing thousands of them.
+        beyond = 1
+        while commits.has(_note_name(beyond)):
+            beyond *= 2
+        last = bisect.bisect_left(range(1, beyond), True, key=lambda number: not commits.has(_note_name(number)))
+        if last == 0:
+            return None
+        note = json.loads(commits.read_text(_note_name(last)))
+        if note["partition"] != self._partition:
+            raise ValueError(f"The table {self.path} is partitioned by {note['partition']}, not {self._partition}.")
+        return note
 
     def _folders_of(self, write: str) -> list[str]:
         if self._partition is None:
@@ -116,5 +137,9 @@ class Table:
         return F.coalesce(non_empty(F.expr(self._partition).cast("string")), F.lit("none"))
 
 
+def _note_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _value_in(folder: str) -> str:
     return unquote(folder.partition("=")[2])

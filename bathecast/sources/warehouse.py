@@ -9,11 +9,18 @@ from bathecast.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+# The first day of the period that a day lies in.
+PERIODS = {"month": "trunc({day}, 'month')", "week": "trunc({day}, 'week')", "day": "{day}"}
+
 
 class Warehouse:
-    """The tables under one folder. Those that are merged into are partitioned by month."""
+    """The tables under one folder.
+
+    Those that are merged into are partitioned by ``period``, and a merge rewrites only the periods that
+    it touches. Choose a shorter one the more sites there are, and keep it for the warehouse's life.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, period: str = "month") -> None:
         self.spark = spark
         self.folder = folder = str(folder)
 
@@ -23,11 +30,11 @@ class Warehouse:
         def by_category(name: str) -> Table:
             return Table(spark, f"{folder}/{name}", "category", compact=False)
 
-        def by_month(name: str, time: str) -> Table:
-            return Table(spark, f"{folder}/{name}", f"trunc(cast({time} as date), 'month')")
+        def by_period(name: str, time: str) -> Table:
+            return Table(spark, f"{folder}/{name}", PERIODS[period].format(day=f"cast({time} as date)"))
 
-        self.raw_readings = by_month("bronze/raw_readings", "ts")
-        self.deliveries = by_month("bronze/deliveries", "refresh")
+        self.raw_readings = by_period("bronze/raw_readings", "ts")
+        self.deliveries = by_period("bronze/deliveries", "refresh")
         self.clipped_readings = by_category("bronze/clipped_readings")
         self.hourly_grid = table("bronze/hourly_grid")
         self.column_profile = table("bronze/column_profile")
@@ -35,7 +42,7 @@ class Warehouse:
         self.clean_readings = by_category("silver/clean_readings")
         self.weather = table("silver/weather")
         self.file_weather = table("silver/file_weather")
-        self.weather_days = by_month("silver/weather_days", "date")
+        self.weather_days = by_period("silver/weather_days", "date")
         self.samples = table("silver/samples")
         self.river_series = table("silver/river_series")
 
@@ -44,9 +51,9 @@ class Warehouse:
         self.features = table("gold/features")
         self.labels = table("gold/labels")
         self.training_dataset = table("gold/training_dataset")
-        self.forecasts = by_month("gold/forecasts", "weather_time_local")
+        self.forecasts = by_period("gold/forecasts", "weather_time_local")
         self.forecast_versions = table("gold/forecast_versions")
-        self.predictions = by_month("gold/predictions", "prediction_date")
+        self.predictions = by_period("gold/predictions", "prediction_date")
         self.current_predictions = table("gold/current_predictions")
         self.pages = table("gold/pages")
 

@@ -44,12 +44,12 @@ def merge_days(batch: DataFrame, warehouse: Warehouse) -> None:
         lambda: checkpoint(keyed_readings(batch).select("station_id", date).distinct()),
     )
     table = warehouse.weather_days
-    months = table.partitions_of(touched)
-    readings = warehouse.raw_readings.read(months).select("*", date).join(touched, list(DAY_KEY), "left_semi")
+    periods = table.partitions_of(touched)
+    readings = warehouse.raw_readings.read(periods).select("*", date).join(touched, list(DAY_KEY), "left_semi")
     days = summarize_days(hourly_weather(clean_hours(readings))).select(*DAY_KEY, *_FIGURES)
     if table.exists():
-        days = without_keys(table.read(months), touched, DAY_KEY).unionByName(days)
-    table.replace(days, months)
+        days = without_keys(table.read(periods), touched, DAY_KEY).unionByName(days)
+    table.replace(days, periods)
 
 
 def follow_daily_weather(landing: Landing, warehouse: Warehouse) -> StreamingQuery:

@@ -65,7 +65,9 @@ def test_cleaned_readings_are_stored_by_category(spark, tmp_path, warehouse):
 
 
 def test_merging_the_same_archives_again_changes_nothing(inputs, warehouse):
-    assert_same(bronze.merge_archives(inputs, warehouse), bronze.merge_archives(inputs, warehouse))
+    merged = bronze.merge_archives(inputs, warehouse)
+    assert_same(bronze.merge_archives(inputs, warehouse), merged)
+    assert_same(bronze.current_readings(inputs, warehouse), merged)
 
 
 def test_forecast_jobs_can_be_repeated(inputs, warehouse):
