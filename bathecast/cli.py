@@ -40,6 +40,8 @@ _OPTIONS = {
     "--force": {"action": "store_true", "help": "include sites that are in their winter break"},
     "--first-day": {"type": date.fromisoformat, "help": "ignore labels before this date"},
     "--expected-bad-rate": {"type": float, "default": DEFAULT_SETTINGS.expected_bad_rate},
+    "--warning-threshold": {"type": float, "default": DEFAULT_SETTINGS.warning_threshold},
+    "--rain-limit-mm": {"type": float, "default": runs.NEXT_DAY.rain_limit_mm, "help": "more makes a day unsafe"},
     "--holdout-share": {"type": float, "default": 0.2},
     "--safe-weight": {"type": float, "default": DEFAULT_WEIGHTS.safe},
     "--unsafe-weight": {"type": float, "default": DEFAULT_WEIGHTS.unsafe},
@@ -51,6 +53,8 @@ _OPTIONS = {
     "stream": {"choices": list(_STREAMS)},
     "name": {"choices": sorted(QUERIES), "metavar": "name"},
 }
+_TRAINING_OPTIONS = ("--first-day", "--expected-bad-rate", "--warning-threshold")
+_PREDICTION_OPTIONS = (*_TRAINING_OPTIONS, "--horizon-days", "--append-only", "--rain-limit-mm")
 
 
 @dataclass(frozen=True)
@@ -62,6 +66,16 @@ class Run:
     now: datetime
     options: argparse.Namespace
 
+    def chosen(self, *names: str) -> dict:
+        return {name: getattr(self.options, name) for name in names}
+
+    def training_settings(self) -> WarningSettings:
+        return WarningSettings(**self.chosen("first_day", "expected_bad_rate", "warning_threshold"))
+
+    def prediction_settings(self) -> runs.PredictionSettings:
+        chosen = self.chosen("horizon_days", "append_only", "rain_limit_mm")
+        return runs.PredictionSettings(self.training_settings(), **chosen)
+
 
 Command = Callable[[Run], DataFrame | None]
 _COMMANDS: dict[Command, Sequence[str]] = {}
@@ -136,12 +150,11 @@ def refresh_forecasts(run: Run) -> DataFrame:
     return store(run.inputs.forecast_payloads, run.warehouse)
 
 
-@_command("--first-day", "--expected-bad-rate")
+@_command(*_TRAINING_OPTIONS)
 def train_warning_model(run: Run) -> DataFrame:
     """Train, backtest and save one warning model for all sites."""
-    settings = WarningSettings(expected_bad_rate=run.options.expected_bad_rate, first_day=run.options.first_day)
     dataset = run.warehouse.training_dataset.read()
-    return training.train_warning_model(dataset, run.inputs, run.warehouse, run.now, settings)
+    return training.train_warning_model(dataset, run.inputs, run.warehouse, run.now, run.training_settings())
 
 
 @_command("--first-day", "--holdout-share", "--safe-weight", "--unsafe-weight", "--balanced")
@@ -157,11 +170,10 @@ def compare_models(run: Run) -> DataFrame:
     return training.compare_candidates(dataset, run.warehouse, options.holdout_share, weights)
 
 
-@_command("--horizon-days", "--append-only")
+@_command(*_PREDICTION_OPTIONS)
 def predict(run: Run) -> DataFrame:
     """Retrain stale site models and predict from the latest stored features."""
-    chosen = {"horizon_days": run.options.horizon_days, "append_only": run.options.append_only}
-    return runs.predict(run.inputs, run.warehouse, run.now, **chosen)
+    return runs.predict(run.inputs, run.warehouse, run.now, run.prediction_settings())
 
 
 @_command("--model", "--horizon-days")
@@ -170,22 +182,22 @@ def predict_shared(run: Run) -> DataFrame:
     return runs.predict_shared(run.inputs, run.warehouse, run.options.model, run.options.horizon_days)
 
 
-@_command()
+@_command(*_PREDICTION_OPTIONS)
 def nightly(run: Run) -> DataFrame:
     """Rebuild all tables, retrain stale site models and predict."""
-    return runs.nightly(run.inputs, run.warehouse, run.now)
+    return runs.nightly(run.inputs, run.warehouse, run.now, run.prediction_settings())
 
 
-@_command("--force")
+@_command(*_PREDICTION_OPTIONS, "--force")
 def hourly(run: Run) -> DataFrame:
     """Take in archives and forecasts, then run as at night for the sites in season."""
-    return runs.hourly(run.inputs, run.warehouse, run.now, force=run.options.force)
+    return runs.hourly(run.inputs, run.warehouse, run.now, run.prediction_settings(), force=run.options.force)
 
 
 @_command("--days", "--horizon-days", "--overwrite", "--dry-run")
 def backfill(run: Run) -> DataFrame:
     """Fill the holes in the last days' forecasts and predictions."""
-    chosen = {name: getattr(run.options, name) for name in ("days", "horizon_days", "overwrite", "dry_run")}
+    chosen = run.chosen("days", "horizon_days", "overwrite", "dry_run")
     return runs.backfill(run.inputs, run.warehouse, run.now, **chosen)
 
 

@@ -14,7 +14,7 @@ from bathecast.operators import keyed
 from bathecast.operators.joins import growing, keep_matching
 from bathecast.plans import predictions, replay
 from bathecast.plans.features import all_days, site_features
-from bathecast.plans.predictions import PREDICTION_COLUMNS, PREDICTION_KEY, TARGET
+from bathecast.plans.predictions import PREDICTION_COLUMNS, PREDICTION_KEY, RAIN_OVERRIDE_MM, TARGET
 from bathecast.plans.sites import in_season_on, recent_days
 from bathecast.runtime import checkpoint, concurrently
 from bathecast.sources.inputs import Inputs
@@ -54,6 +54,7 @@ def store(
     *,
     append_only: bool = False,
     only_these_sites: bool = False,
+    rain_limit_mm: float = RAIN_OVERRIDE_MM,
 ) -> DataFrame:
     """Upsert fresh predictions into the opened table and correct it for rain, in one change.
 
@@ -65,7 +66,8 @@ def store(
         stored, untouched = stored.join(sites, "site_id", "left_semi"), stored.join(sites, "site_id", "left_anti")
     if not append_only:
         stored = keyed.without_keys(stored, fresh, PREDICTION_KEY)
-    rows = checkpoint(predictions.with_rain_override(keyed.append_marked(stored, fresh, "is_new"), sites, rain))
+    merged = keyed.append_marked(stored, fresh, "is_new")
+    rows = checkpoint(predictions.with_rain_override(merged, sites, rain, rain_limit_mm))
     n_new, n_flipped = rows.agg(F.count_if("is_new"), F.count_if("flipped")).first()
     log.info("Predictions: %d new, %d turned unsafe by rain.", n_new, n_flipped)
     _rewrite(warehouse, rows, F.col("is_new") | F.col("revised"), untouched)

@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bathecast.catalog import WARNING_THRESHOLD
 from bathecast.models import comparison, registry, shared, site_models, warning
 from bathecast.models.classifiers import CANDIDATES, RECORD_SCHEMA, Classifier
 from bathecast.models.importance import permutation_importances
@@ -65,8 +64,6 @@ def train_warning_model(
         metadata = {
             "site_id": F.lit(ALL_SITES),
             **settings.metadata(),
-            "warning_threshold": F.lit(WARNING_THRESHOLD),
-            "expected_bad_rate": F.lit(settings.expected_bad_rate),
             "training_row_count": F.lit(n_rows).cast("bigint"),
             "training_max_date": F.lit(last_day),
         }
@@ -82,7 +79,7 @@ def train_warning_model(
         lambda: warehouse.warning_report.replace(warning.report(backtest, settings)),
         lambda: warehouse.warning_coefficients.replace(warning.ranked_coefficients(warehouse.spark, model)),
     )
-    return warning.scored_examples(examples, model)
+    return warning.scored_examples(examples, model, settings)
 
 
 def write_backtest(backtest: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -93,8 +90,9 @@ def write_backtest(backtest: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def score_with_warning_model(features: DataFrame, warehouse: Warehouse, horizon_days: int = 1) -> DataFrame:
     """Load the model that :func:`train_warning_model` stored last, and score feature days with it."""
-    model = WarningModel.from_row(warehouse.warning_model.read().first())
-    return shared.score_with_warning_model(features, model, horizon_days)
+    record = warehouse.warning_model.read().first()
+    model = WarningModel.from_row(record)
+    return shared.score_with_warning_model(features, model, record.warning_threshold, horizon_days)
 
 
 def train_site_models(
@@ -122,12 +120,15 @@ def train_site_models(
     return fresh
 
 
-def retrain_stale_models(sites: DataFrame, inputs: Inputs, warehouse: Warehouse, now: datetime) -> DataFrame:
+def retrain_stale_models(
+    sites: DataFrame, inputs: Inputs, warehouse: Warehouse, now: datetime, settings: WarningSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Retrain those of ``sites`` whose model is stale, from the stored training table. Returns the new models."""
-    status = registry.staleness(sites, warehouse.labels.read(), current_site_models(inputs, warehouse))
+    labels = warehouse.labels.read().where(settings.is_in_scope())
+    status = registry.staleness(sites, labels, current_site_models(inputs, warehouse))
     stale = checkpoint(status.where("stale").select("site_id"))
     dataset = warehouse.training_dataset.read().join(stale, "site_id", "left_semi")
-    return train_site_models(dataset, stale, inputs, warehouse, now)
+    return train_site_models(dataset, stale, inputs, warehouse, now, settings)
 
 
 def balanced_weights(samples: DataFrame) -> ClassWeights:

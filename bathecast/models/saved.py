@@ -68,12 +68,15 @@ def score(features: DataFrame, models: DataFrame, horizon_days: int = 1) -> Data
     warns = F.col("model_target") == WARNING_TARGET
     output = F.when(warns, sigmoid(F.col("margin") + F.coalesce("shift", F.lit(0.0)))).otherwise(F.col("margin"))
     limit = F.coalesce("ecoli_threshold", F.lit(ECOLI_LIMIT))
+    # Models from earlier runs don't say when they warn.
+    own_threshold = F.col("warning_threshold") if "warning_threshold" in models.columns else F.lit(None)
+    threshold = F.coalesce(own_threshold, F.lit(WARNING_THRESHOLD))
     return with_margin(features, _judged(models).where(F.col("reason").isNull())).select(
         "site_id",
         F.col("date").alias("feature_date"),
         F.date_add("date", horizon_days).alias("prediction_date"),
         "model_target",
         output.alias("score"),
-        F.when(warns, output < WARNING_THRESHOLD).otherwise(output <= limit).alias("prediction"),
+        F.when(warns, output < threshold).otherwise(output <= limit).alias("prediction"),
         F.col("best_model").alias("model_name"),
     )
