@@ -20,16 +20,17 @@ def with_total_before(
     Rows are cut into ordered ranges that are summed separately. Only one total per range meets the
     others in a single task. ``order`` must not have ties.
     """
-    ranged = rows.repartitionByRange(*keys, *order)
-    ranged = checkpoint(ranged.withColumns({"_range": F.spark_partition_id(), "_amount": amount}))
+    # As a struct, the group may have null keys, or none.
+    marks = {"_group": F.struct(F.lit(0), *keys), "_range": F.spark_partition_id(), "_amount": amount}
+    ranged = checkpoint(rows.repartitionByRange(*keys, *order).withColumns(marks))
 
     def sum_before(groups: Sequence[str], ordering: Sequence[str]) -> Column:
         earlier = Window.partitionBy(*groups).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum("_amount").over(earlier), F.lit(0))
 
-    ranges = [*keys, "_range"]
+    ranges = ["_group", "_range"]
     totals = ranged.groupBy(*ranges).agg(F.sum("_amount").alias("_amount"))
-    offsets = totals.select(*ranges, sum_before(keys, ["_range"]).alias("_offset"))
+    offsets = totals.select(*ranges, sum_before(["_group"], ["_range"]).alias("_offset"))
     total = F.col("_offset") + sum_before(ranges, order)
     return ranged.join(offsets, ranges).select(*rows.columns, total.alias(name))
 

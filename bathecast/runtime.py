@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from bathecast.session import is_local
+
 _MAX_CONCURRENT_STEPS = 8
 
 
@@ -23,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="bathecast-")
     if context.getCheckpointDir() is None:
@@ -44,7 +46,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     explicit count. Hashing the keys keeps that shuffle from being dropped in favour of an earlier one.
     """
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(tasks, F.xxhash64(*keys))
 
 

@@ -29,9 +29,17 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return apply_defaults((builder.master(master) if master else builder).getOrCreate())
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine, inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Tune those of a few SQL options that the session's owner has left unset."""
-    for name, value in _DEFAULTS.items():
+    # Spark's fixed 200 partitions are too many for one machine, and too few for a large cluster.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(200, 4 * cores)
+    for name, value in {**_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

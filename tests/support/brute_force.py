@@ -10,7 +10,7 @@ from datetime import datetime
 
 import numpy as np
 
-from bathecast.catalog import DOMAIN_FEATURES, MEASURES
+from bathecast.catalog import CATEGORY_MEASURES, DOMAIN_FEATURES, MEASURES
 
 _TIME_HEADERS = ["mess_datum", "mess_datum_beginn", "mess_datum_beg", "mess_datum_anfang"]
 
@@ -64,15 +64,23 @@ def winning_lines(archives: Sequence[dict]) -> dict[tuple, dict]:
     return winners
 
 
+def _reading(name: str, text: str | None, for_negative: float | None) -> float | None:
+    if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", (text or "").strip()):
+        return None
+    if not -999 < float(text) < np.inf:
+        return None
+    return float(text) if float(text) >= 0 or name.startswith(("tt_", "td_", "tf_", "v_te")) else for_negative
+
+
 def clipped_values(line: dict) -> dict:
-    def clip(name: str, text: str | None) -> float | None:
-        if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", (text or "").strip()):
-            return None
-        if not -999 < float(text) < np.inf:
-            return None
-        return float(text) if name.startswith(("tt_", "td_", "tf_", "v_te")) else max(float(text), 0.0)
-
-    return {name: clip(name, line[name]) for name in ("qn", *MEASURES)}
+    return {name: _reading(name, line[name], for_negative=0.0) for name in ("qn", *MEASURES)}
+
+
+def plausible_values(line: dict) -> dict:
+    """The values that a line contributes to the clean weather, without nulls."""
+    values = {name: _reading(name, line[name], None) for name in CATEGORY_MEASURES.get(line["category"], [])}
+    values["mess_datum_woz"] = line["mess_datum_woz"] if line["category"] == "solar" else None
+    return {name: value for name, value in values.items() if value is not None}
 
 
 def matrix(rows: Sequence[dict], names: Sequence[str]) -> np.ndarray:

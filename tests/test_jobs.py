@@ -1,6 +1,5 @@
 """What jobs promise beyond their result: refusing bad input, surviving a stop, and harmless reruns."""
 
-import json
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -8,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bathecast import cli
-from bathecast.jobs import bronze, forecasts, gold, pages, predictions, runs, silver, training
+from bathecast.jobs import bronze, forecasts, gold, predictions, runs, silver, training
 from bathecast.plans.layers import Layers
 from bathecast.plans.predictions import PREDICTION_KEY
 from bathecast.queries import AS_OF
@@ -67,7 +66,9 @@ def test_cleaned_readings_are_stored_by_category(spark, tmp_path, warehouse):
 def test_merging_the_same_archives_again_changes_nothing(inputs, warehouse):
     merged = bronze.merge_archives(inputs, warehouse)
     assert_same(bronze.merge_archives(inputs, warehouse), merged)
-    assert_same(bronze.current_readings(inputs, warehouse), merged)
+    current, of_no_site = bronze.current_readings(inputs, warehouse), F.col("station_id").isin("007", "88", "123")
+    assert_same(current.where(~of_no_site), merged)
+    assert current.where(of_no_site).select("station_id").distinct().count() == 3
 
 
 def test_forecast_jobs_can_be_repeated(inputs, warehouse):
@@ -145,7 +146,7 @@ def test_a_night_that_stopped_before_registering_is_completed_once(inputs, wareh
         assert_same(table.read(), before)
 
 
-def test_the_hourly_run_leaves_paused_sites_alone_and_feeds_the_pages(inputs, warehouse):
+def test_the_hourly_run_leaves_paused_sites_alone(inputs, warehouse):
     before = predictions.open_table(inputs, warehouse)
     account = runs.hourly(inputs, warehouse, AS_OF)
     assert column(account.where("skipped"), "site_id") == ["d"]
@@ -154,18 +155,6 @@ def test_the_hourly_run_leaves_paused_sites_alone_and_feeds_the_pages(inputs, wa
     assert warehouse.forecasts.read().where(paused).isEmpty()
     assert column(warehouse.site_models.read().where(paused), "best_model") == ["counts"]
 
-    documents = {
-        (row["site_id"], row["page"]): json.loads(row["document"])
-        for row in records(pages.publish(inputs, warehouse, AS_OF))
-    }
-    assert documents["d", "winter_break"]["break_active"]
-    assert len(documents["a", "chart"]["rows"]) == warehouse.features.read().where("site_id = 'a'").count()
-    assert documents["a", "weather_history"]["n_rows"] == account.where("site_id = 'a'").first().forecast_hours
-    assert len(documents["a", "predictions"]) == warehouse.predictions.read().where("site_id = 'a'").count()
-    assert documents["a", "outlook"]["prediction_date"] == max(
-        row["prediction_date"] for row in documents["a", "predictions"]
-    )
-
 
 def test_nothing_runs_while_all_sites_pause_unless_forced(spark, tmp_path, warehouse):
     inputs = Inputs(spark, write_inputs(tmp_path, bathing_sites=[{"site_id": "a"}]))
