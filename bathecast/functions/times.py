@@ -40,7 +40,7 @@ def day_first_time(text: Column) -> Column:
 
 
 def mixed_time(text: Column) -> Column:
-    """An ISO or a day-first time, judged value by value."""
+    """An ISO or a day-first time, told apart value by value."""
     return F.coalesce(iso_time(text), day_first_time(text))
 
 

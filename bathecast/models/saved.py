@@ -23,7 +23,7 @@ def check_horizon(horizon_days: int) -> None:
         raise ValueError(f"The horizon can't be negative, but is {horizon_days} days.")
 
 
-def _judged(models: DataFrame) -> DataFrame:
+def _with_reason(models: DataFrame) -> DataFrame:
     def is_broken(term: Column) -> Column:
         figures = F.array(*(term[name] for name in ("median", "mean", "std", "coef")))
         return ~F.forall(figures, is_finite) | (term["std"] == 0)
@@ -42,7 +42,7 @@ def _judged(models: DataFrame) -> DataFrame:
 
 def unscorable_sites(sites: DataFrame, models: DataFrame) -> DataFrame:
     """The sites whose model is unusable or absent, with the ``reason``."""
-    unusable = _judged(models).select("site_id", "reason").dropna(subset="reason")
+    unusable = _with_reason(models).select("site_id", "reason").dropna(subset="reason")
     absent = sites.join(models, "site_id", "left_anti").select("site_id", F.lit("no model").alias("reason"))
     return unusable.unionByName(absent)
 
@@ -71,7 +71,7 @@ def score(features: DataFrame, models: DataFrame, horizon_days: int = 1) -> Data
     # Models from earlier runs don't say when they warn.
     own_threshold = F.col("warning_threshold") if "warning_threshold" in models.columns else F.lit(None)
     threshold = F.coalesce(own_threshold, F.lit(WARNING_THRESHOLD))
-    return with_margin(features, _judged(models).where(F.col("reason").isNull())).select(
+    return with_margin(features, _with_reason(models).where(F.col("reason").isNull())).select(
         "site_id",
         F.col("date").alias("feature_date"),
         F.date_add("date", horizon_days).alias("prediction_date"),

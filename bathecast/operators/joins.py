@@ -32,7 +32,7 @@ def keep_matching(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
 def growing(rows: DataFrame) -> DataFrame:
     """Mark a join side as one that must not be broadcast.
 
-    The planner judges a side by its compressed input and doesn't foresee generators, so it takes
+    The planner sizes a side by its compressed input and doesn't foresee generators, so it takes
     unpacked files and calendars to be hundreds of times smaller than they are.
     """
     return rows.hint("merge")

@@ -52,7 +52,7 @@ def backfill_candidates(payloads: DataFrame, sites: DataFrame, now: datetime, da
 
 
 def rain_flags(forecasts: DataFrame) -> DataFrame:
-    """Per site and day, whether any hour has rain, judged by the best variable that the table has."""
+    """Per site and day, whether any hour has rain, going by the best variable that the table has."""
     amounts = [name for name in _RAIN_VARIABLES if name in forecasts.columns]
     rainy = F.col(amounts[0]) > 0 if amounts else F.col("precipitation_probability") >= _LIKELY_RAIN_PERCENT
     return forecasts.groupBy("site_id", _date().alias("date")).agg(

@@ -19,7 +19,7 @@ def summary(inputs: Inputs) -> DataFrame:
         "unreadable hour": hour_stamp(F.col("mess_datum")).isNull(),
     }
     river_faults = {"unreadable date": F.col("date").isNull(), "unreadable value": F.col("value").isNull()}
-    judged = {
+    with_reasons = {
         "weather_readings": inputs.readings.withColumn("reason", first_that_applies(line_faults)),
         "weather_archives": archives.unpack(inputs.archives),
         "station_files": station_csv.skipped_files(inputs.station_files),
@@ -30,5 +30,5 @@ def summary(inputs: Inputs) -> DataFrame:
         "forecast_payloads": forecast_json.rejected_payloads(inputs.forecast_payloads),
         "prediction_log": predictions.unreadable_rows(inputs.prediction_log),
     }
-    reasons = (rows.select(F.lit(source).alias("source"), "reason") for source, rows in judged.items())
+    reasons = (rows.select(F.lit(source).alias("source"), "reason") for source, rows in with_reasons.items())
     return reduce(DataFrame.union, reasons).dropna().groupBy("source", "reason").agg(F.count("*").alias("n_rejected"))

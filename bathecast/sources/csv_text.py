@@ -21,7 +21,7 @@ _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 def with_header(files: DataFrame, separator_of: Callable[[Column], Column]) -> DataFrame:
     """Add to each ``csv_text`` its ``separator`` and its ``header``, null for an empty file.
 
-    ``separator_of`` judges the header line. Names are trimmed, upper-cased and freed of byte order marks.
+    ``separator_of`` is given the header line. Names are trimmed, upper-cased and freed of byte order marks.
     """
     first = F.replace(F.regexp_extract("csv_text", _FIRST_FILLED_LINE, 1), F.lit(BYTE_ORDER_MARK))
     line = F.col("header_line")

@@ -21,7 +21,7 @@ def read_hours(payloads: DataFrame) -> DataFrame:
     ``position`` is the time's place in its array, from 1. Absent variables are null. Copies of a
     payload count once, and are merged before anything is shuffled or parsed.
     """
-    accepted = _judged(payloads).where(F.col("reason").isNull())
+    accepted = _with_reason(payloads).where(F.col("reason").isNull())
     elements = accepted.select("*", F.posexplode("hourly.time").alias("index", "time"))
     hours = with_parsed(elements, weather_time_local=iso_time(F.col("time")))
     return hours.where(F.col("weather_time_local").isNotNull()).select(
@@ -34,10 +34,10 @@ def read_hours(payloads: DataFrame) -> DataFrame:
 
 def rejected_payloads(payloads: DataFrame) -> DataFrame:
     """The payloads that give no hours, each once, with the ``reason``."""
-    return _judged(payloads).where(F.col("reason").isNotNull()).drop("hourly")
+    return _with_reason(payloads).where(F.col("reason").isNotNull()).drop("hourly")
 
 
-def _judged(payloads: DataFrame) -> DataFrame:
+def _with_reason(payloads: DataFrame) -> DataFrame:
     # The parser stops at the end of the first value. Inside an envelope, what follows it is an error.
     envelope = F.concat(F.lit('{"answer":'), "payload", F.lit(',"complete":true}'))
     distinct = payloads.dropDuplicates(["payload_id"])

@@ -23,7 +23,7 @@ def yearly_files(files: DataFrame) -> DataFrame:
 def read_samples(files: DataFrame) -> DataFrame:
     """One row per water sample that has a readable time. Repeats stay, unreadable counts are null."""
     positions = {f"{name}_at": csv_text.position_of(name.upper()) for name in _REQUIRED_COLUMNS}
-    usable = _judged(yearly_files(files)).where(F.col("reason").isNull()).withColumns(positions)
+    usable = _with_reason(yearly_files(files)).where(F.col("reason").isNull()).withColumns(positions)
     values = {name: parse(F.get("fields", f"{name}_at")) for name, parse in _REQUIRED_COLUMNS.items()}
     samples = with_parsed(csv_text.data_lines(usable, "file_id"), **values).where(F.col("datum").isNotNull())
     return samples.select("file_id", "line_no", "site_id", *_REQUIRED_COLUMNS)
@@ -31,10 +31,10 @@ def read_samples(files: DataFrame) -> DataFrame:
 
 def rejected_files(files: DataFrame) -> DataFrame:
     """The files that give no samples, with the ``reason``."""
-    return _judged(files).where(F.col("reason").isNotNull()).select("file_id", "site_id", "file_name", "reason")
+    return _with_reason(files).where(F.col("reason").isNotNull()).select("file_id", "site_id", "file_name", "reason")
 
 
-def _judged(files: DataFrame) -> DataFrame:
+def _with_reason(files: DataFrame) -> DataFrame:
     faults = {
         "not a yearly file": ~F.col("file_name").rlike(_YEARLY_FILE_NAME),
         "empty file": F.col("header").isNull(),

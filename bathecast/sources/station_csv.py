@@ -23,7 +23,7 @@ _SIGNED_HEADER = rf"\A(?:{'|'.join(SIGNED_PREFIXES).upper()})"
 
 def skipped_files(files: DataFrame) -> DataFrame:
     """The files that give no readings, with the ``reason``."""
-    return _judged(files).where(F.col("reason").isNotNull()).select("file_id", "station_id", "file_name", "reason")
+    return _with_reason(files).where(F.col("reason").isNotNull()).select("file_id", "station_id", "file_name", "reason")
 
 
 def read_values(files: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def read_values(files: DataFrame) -> DataFrame:
 
     Implausible values are null. Repeated times stay.
     """
-    usable = _judged(files).where(F.col("reason").isNull())
+    usable = _with_reason(files).where(F.col("reason").isNull())
     value_names = F.filter(F.array_distinct("header"), lambda name: ~name.rlike(_METADATA_HEADER))
     located = usable.withColumns(
         {
@@ -54,7 +54,7 @@ def _with_position(name: Column) -> Column:
     return F.struct(name.alias("column_name"), position.alias("position"))
 
 
-def _judged(files: DataFrame) -> DataFrame:
+def _with_reason(files: DataFrame) -> DataFrame:
     faults = {
         "derived rain totals": F.col("file_name").rlike(f"(?i){_DERIVED_FILE_MARK}"),
         "empty file": F.col("header").isNull(),

@@ -61,7 +61,7 @@ def test_hour_stamp(spark):
     check(spark, times.hour_stamp, good | dict.fromkeys(bad))
 
 
-def test_mixed_time_judges_each_value_by_itself(spark):
+def test_mixed_time_reads_each_value_by_itself(spark):
     good = {
         "2025-06-01": datetime(2025, 6, 1),
         " 2025-06-01T08:05\r": datetime(2025, 6, 1, 8, 5),
