@@ -22,13 +22,15 @@ def read_hours(payloads: DataFrame) -> DataFrame:
     payload count once, and are merged before anything is shuffled or parsed.
     """
     accepted = _with_reason(payloads).where(F.col("reason").isNull())
-    elements = accepted.select("*", F.posexplode("hourly.time").alias("index", "time"))
-    hours = with_parsed(elements, weather_time_local=iso_time(F.col("time")))
+    # Zipping with a null array would give no rows at all.
+    arrays = (F.coalesce(f"hourly.{name}", F.array()).alias(name) for name in ("time", *FORECAST_VARIABLES))
+    elements = accepted.select("*", F.posexplode(F.arrays_zip(*arrays)).alias("index", "hour"))
+    hours = with_parsed(elements, weather_time_local=iso_time(F.col("hour.time")))
     return hours.where(F.col("weather_time_local").isNotNull()).select(
         *payloads.drop("payload").columns,
         (F.col("index") + 1).alias("position"),
         "weather_time_local",
-        *(number(F.get(f"hourly.{name}", "index")).alias(name) for name in FORECAST_VARIABLES),
+        *(number(F.col(f"hour.{name}")).alias(name) for name in FORECAST_VARIABLES),
     )
 
 

@@ -1,5 +1,7 @@
 """The river authority's export files: UTF-8, semicolons, one daily mean per line."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from bathecast.functions.text import first_that_applies, non_empty
 from bathecast.runtime import checkpoint
 from bathecast.sources import csv_text
 
+log = logging.getLogger(__name__)
+
 # Our columns and the header spellings under which an export has them.
 _HEADERS = {
     "site_id": ("site_id",),
@@ -31,8 +35,10 @@ class RiverExports:
     def lines(self) -> DataFrame:
         """The lines of all accepted files as text, in the columns of the river readings. Empty text is null."""
         accepted = self._layouts.where(F.col("reason").isNull())
-        width = accepted.agg(F.max(F.size("header"))).first()[0] or 1
-        slots = [f"field{position}" for position in range(width)]
+        width, n_rejected = self._layouts.agg(F.max(F.array_size("header")), F.count("reason")).first()
+        if n_rejected:
+            log.warning("Skipping %d river exports in %s that lack a column.", n_rejected, self._folder)
+        slots = [f"field{position}" for position in range(width or 1)]
         records = self._spark.read.csv(
             self._folder,
             schema=", ".join(f"{slot} string" for slot in slots),

@@ -22,7 +22,6 @@ def spark():
     # A zone with clock changes, because no result may depend on the session's zone.
     options = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
