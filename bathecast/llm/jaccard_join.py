@@ -23,7 +23,7 @@ from bathecast.llm import tiles
 from bathecast.llm.components import connected_components
 from bathecast.llm.expressions import let
 from bathecast.llm.incidence import incidence_matrix
-from bathecast.llm.tables import named, packed, unpacked, with_group_values, with_lookup
+from bathecast.llm.tables import named, packed, unpacked, with_group_values, with_lookup, without_ids
 from bathecast.llm.tiles import Tile
 from bathecast.runtime import checkpoint, spread
 
@@ -72,8 +72,7 @@ class JaccardJoin:
         """The input rows, of each component only one: that with the smallest id, null last, then the least text."""
         followers = connected_components(self._for_each_tile(Tile.forest, tiles.FOREST), "row", "root")
         copies = self._members.where(F.col("row") != F.col("representative"))
-        surplus = copies.select("row").union(followers.select("node"))
-        return unpacked(self._documents.join(surplus, "row", "left_anti"))
+        return unpacked(without_ids(self._documents, copies.select("row").union(followers.select("node"))))
 
     def membership(self) -> DataFrame:
         """Each ``doc_id`` with the ``representative_id`` that stands for all documents with its set."""

@@ -5,7 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bathecast.runtime import checkpoint
+
 _SALTS = 1024
+# As a hash table, this many ids take about 100 MB.
+_MOST_BROADCAST_IDS = 2_000_000
 
 
 def named(**columns: Column) -> list[Column]:
@@ -45,5 +49,12 @@ def with_lookup(rows: DataFrame, lookup: DataFrame, key: str, *, salt_by: str) -
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
+def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose id is not in the one column of ``ids``. If those are few, the rows are not shuffled."""
+    stored = checkpoint(ids)
+    strategy = "broadcast" if stored.count() <= _MOST_BROADCAST_IDS else "merge"
+    return rows.join(stored.hint(strategy), ids.columns, "left_anti")
+
+
 def _salted(rows: DataFrame, salt_by: str) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(_SALTS)).cast("int"))
