@@ -7,6 +7,7 @@ instead of hundreds. Shingles are compared by 64-bit hashes, whole sets by 128-b
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +17,22 @@ from pyspark.sql import functions as F
 from bathecast.llm import postings
 from bathecast.llm.arrays import Lookup, offsets_of, ranges, runs, scramble, sums
 from bathecast.llm.batches import as_binary, as_lists, chunks, split_words
-from bathecast.llm.postings import deal, repeated_keys
-from bathecast.llm.tables import named, with_group_values
+from bathecast.llm.postings import deal, deal_back, repeated_keys
+from bathecast.llm.tables import with_group_values
 from bathecast.runtime import checkpoint, concurrently
 
 _PROFILES = "row long, size long, digest binary, repeated array<struct<key: long, count: long>>"
-_COLUMN_PARTS = "row long, holders long, column long, height long, weight long"
+_ROWS = "row long, entries array<struct<height: long, column: long, weight: long, rest: long>>"
 
 
 def incidence_matrix(texts: DataFrame, width: int, hot_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The members and the entries of the matrix of ``texts``, which have a unique ``row`` and a ``text``.
+    """The members and the rows of the matrix of ``texts``, which have a unique ``row`` and a ``text``.
 
     Members: each ``row`` with the ``size`` of its set, the number of ``copies`` of that set and the first
-    of these as ``representative``. Entries: ``row``, ``column``, its ``weight`` in shingles and, as a
-    measure of how common it is, its ``height``. A shingle of ``hot_rows`` rows is spread over all tasks.
+    of these as ``representative``. Rows: each ``row`` that shares anything, with its ``entries``, rarest
+    first. An entry has a ``column``, its ``weight`` in shingles, its ``height`` as a measure of how common
+    it is, and the weight from there to the end as ``rest``: the most that the row can overlap with a
+    partner whose first shared column this is. A shingle of ``hot_rows`` rows is spread over all tasks.
     """
     spark = texts.sparkSession
     profiles = checkpoint(texts.mapInArrow(lambda batches: _profiles(batches, width), _PROFILES))
@@ -44,9 +47,8 @@ def incidence_matrix(texts: DataFrame, width: int, hot_rows: int) -> tuple[DataF
 
     buckets = postings.bucket_count(spark, total)
     cells = texts.mapInArrow(lambda batches: _cells(batches, width, buckets, hot), postings.CELLS)
-    parts = postings.for_each_bucket(cells, buckets, lambda keys, rows: _columns(keys, rows, hot), _COLUMN_PARTS)
-    merged = named(column=F.min("column"), height=F.max("height"), weight=F.sum("weight"))
-    return stored_members, parts.repartition("row").groupBy("row", "holders").agg(*merged).drop("holders")
+    shared = postings.for_each_bucket(cells, buckets, partial(_shared_columns, buckets, hot), postings.CELLS)
+    return stored_members, postings.for_each_bucket(shared, buckets, _matrix_rows, _ROWS)
 
 
 class _ShingleSets:
@@ -107,7 +109,7 @@ def _cells(batches: Iterator[pa.RecordBatch], width: int, buckets: int, hot: Loo
         yield deal(*_ShingleSets(chunk, width).entries(), buckets, hot)
 
 
-def _columns(shingles: np.ndarray, rows: np.ndarray, hot: Lookup) -> pa.Table:
+def _shared_columns(buckets: int, hot: Lookup, rows: np.ndarray, shingles: np.ndarray) -> pa.Table:
     """The shared columns of one bucket. Those with the same ``holders`` merge, named by their least shingle."""
     order = np.argsort(shingles)
     shingles, rows = shingles[order], rows[order]
@@ -119,11 +121,21 @@ def _columns(shingles: np.ndarray, rows: np.ndarray, hot: Lookup) -> pa.Table:
     holders = np.where(heat > 0, shingles[starts], sums(scramble(rows[ranges(starts, heights)]), heights))
     holders, first, weights = np.unique(holders, return_index=True, return_counts=True)
     starts, heights, heat = starts[first], heights[first], heat[first]
-    columns = {
-        "holders": holders,
-        "column": shingles[starts],
-        "height": np.where(heat > 0, heat, heights),
-        "weight": weights,
-    }
-    entries = {name: np.repeat(values, heights) for name, values in columns.items()}
-    return pa.table({"row": rows[ranges(starts, heights)], **entries})
+    columns = (holders, shingles[starts], np.where(heat > 0, heat, heights), weights)
+    return deal_back(buckets, rows[ranges(starts, heights)], *(np.repeat(values, heights) for values in columns))
+
+
+def _matrix_rows(
+    rows: np.ndarray, holders: np.ndarray, columns: np.ndarray, heights: np.ndarray, weights: np.ndarray
+) -> pa.Table:
+    """Merge each row's columns with the same holders across the buckets that they came from, and order them."""
+    order = np.lexsort([holders, rows])
+    starts = np.union1d(runs(rows[order])[0], runs(holders[order])[0])
+    rows, heights = rows[order[starts]], heights[order[starts]]
+    columns, weights = np.minimum.reduceat(columns[order], starts), np.add.reduceat(weights[order], starts)
+
+    order = np.lexsort([columns, heights, rows])
+    (starts, lengths), weight_before = runs(rows), offsets_of(weights[order])
+    rests = np.repeat(weight_before[starts + lengths], lengths) - weight_before[:-1]
+    entries = {"height": heights[order], "column": columns[order], "weight": weights[order], "rest": rests}
+    return pa.table({"row": rows[starts], "entries": as_lists(pa.record_batch(entries).to_struct_array(), lengths)})

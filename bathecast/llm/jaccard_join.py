@@ -16,15 +16,16 @@ from collections.abc import Callable
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bathecast.llm import tiles
 from bathecast.llm.components import connected_components
 from bathecast.llm.expressions import let
 from bathecast.llm.incidence import incidence_matrix
-from bathecast.llm.tables import named, packed, unpacked, with_group_values, with_lookup, without_ids
+from bathecast.llm.tables import id_set, named, packed, unpacked, with_group_values, with_lookup
 from bathecast.llm.tiles import Tile
+from bathecast.operators.joins import growing
 from bathecast.runtime import checkpoint, spread
 
 # A row with this many entries takes the room of two rows in a block.
@@ -50,8 +51,8 @@ class JaccardJoin:
         self._has_unique_ids = documents.select(F.count("*") == F.count_distinct("doc_id")).first()[0]
         self._documents = self._numbered(documents)
         texts = self._documents.select("row", F.col("record.text").cast("string").alias("text"))
-        self._members, entries = incidence_matrix(texts, width, hot_rows=block_rows)
-        self._rows = _in_blocks(checkpoint(self._linkable_rows(entries)), block_rows)
+        self._members, rows = incidence_matrix(texts, width, hot_rows=block_rows)
+        self._rows = _in_blocks(checkpoint(self._linkable_rows(rows)), block_rows)
 
     def components(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles``, the smallest id it reaches as ``component_id``, and ``n_links``."""
@@ -72,7 +73,8 @@ class JaccardJoin:
         """The input rows, of each component only one: that with the smallest id, null last, then the least text."""
         followers = connected_components(self._for_each_tile(Tile.forest, tiles.FOREST), "row", "root")
         copies = self._members.where(F.col("row") != F.col("representative"))
-        return unpacked(without_ids(self._documents, copies.select("row").union(followers.select("node"))))
+        surplus = id_set(copies.select("row").union(followers.select("node")))
+        return unpacked(self._documents.join(surplus, "row", "left_anti"))
 
     def membership(self) -> DataFrame:
         """Each ``doc_id`` with the ``representative_id`` that stands for all documents with its set."""
@@ -98,19 +100,12 @@ class JaccardJoin:
         ids = self._documents.select(F.col("row").alias(row), F.col("record.doc_id").cast("long").alias(name))
         return with_lookup(rows, ids, row, salt_by=salt_by)
 
-    def _linkable_rows(self, entries: DataFrame) -> DataFrame:
-        """The representatives that share enough to have a link, each with its ``entries``, rarest first.
-
-        An entry's ``rest`` is the weight from it to the end of the row: the most that the row can
-        overlap with a partner whose first shared column this is.
-        """
-        from_the_end = Window.partitionBy("row").orderBy(F.desc("height"), F.desc("column"))
-        rest = F.sum("weight").over(from_the_end.rowsBetween(Window.unboundedPreceding, 0))
-        listed = F.sort_array(F.collect_list(F.struct("height", "column", "weight", "rest")))
-        rows = entries.withColumn("rest", rest).groupBy("row").agg(*named(entries=listed, shared=F.max("rest")))
+    def _linkable_rows(self, rows: DataFrame) -> DataFrame:
+        """The representatives that share enough with the whole corpus to have a link."""
         sets = self._members.where(F.col("row") == F.col("representative")).select("row", "size", "copies")
-        enough = F.col("shared") * self._threshold.denominator >= F.col("size") * self._threshold.numerator
-        return rows.join(sets, "row").where(enough).drop("shared")
+        shared = F.col("entries")[0].rest
+        enough = shared * self._threshold.denominator >= F.col("size") * self._threshold.numerator
+        return growing(rows).join(sets, "row").where(enough)
 
     def _partner_blocks(self) -> DataFrame:
         """Each ``row`` with every other block, as ``partner``, that may hold a row which it links to."""

@@ -16,6 +16,7 @@ bucket, where they are counted and scored at once, and only sums per document co
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 from bathecast.llm import postings
 from bathecast.llm.arrays import Lookup, offsets_of, runs, sums
 from bathecast.llm.batches import as_lists, chunked_udf, chunks, lengths_of, split_words
-from bathecast.llm.postings import deal, repeated_keys
-from bathecast.llm.tables import named
+from bathecast.llm.postings import deal, deal_back, repeated_keys
+from bathecast.llm.tables import id_set, named
 from bathecast.runtime import checkpoint
 
 _BEGIN, _UNKNOWN, _FIRST_WORD = 0, 1, 2
@@ -76,13 +77,13 @@ def cross_entropy_difference(
         return (deal(bigrams, rows, buckets, hot) for bigrams, rows in _bigrams(batches, n_words))
 
     dealt = tokens.mapInArrow(cells, postings.CELLS)
-    parts = postings.for_each_bucket(dealt, buckets, models.losses, "row long, target long, background long")
-    losses = parts.groupBy("row").agg(*named(target=F.sum("target"), background=F.sum("background")))
+    parts = postings.for_each_bucket(dealt, buckets, partial(models.losses, buckets), postings.CELLS)
+    losses = postings.for_each_bucket(parts, buckets, _totals_by_row, "row long, target long, difference long")
     scale = F.col("n_tokens") * _PARTS_OF_A_BIT
     entropies = named(
         target_entropy=F.col("target") / scale,
-        background_entropy=F.col("background") / scale,
-        score=(F.col("target") - F.col("background")) / scale,
+        background_entropy=(F.col("target") - F.col("difference")) / scale,
+        score=F.col("difference") / scale,
     )
     return corpus.join(losses, "row", "left").select("doc_id", "in_target", "n_tokens", *entropies)
 
@@ -97,8 +98,8 @@ class _Models:
     hot: Lookup
     smoothing: float
 
-    def losses(self, bigrams: np.ndarray, rows: np.ndarray) -> pa.Table:
-        """Count the tokens of one bucket, and add up each row's losses under both models."""
+    def losses(self, buckets: int, rows: np.ndarray, bigrams: np.ndarray) -> pa.Table:
+        """Count the tokens of one bucket, and send back each row's loss and difference of losses."""
         distinct, which = np.unique(bigrams, return_inverse=True)
         groups = rows % _GROUPS
         counts = np.bincount(which * _GROUPS + groups, minlength=len(distinct) * _GROUPS).reshape(-1, _GROUPS)
@@ -106,11 +107,13 @@ class _Models:
         counts[place >= 0] = self.hot_bigrams[place[place >= 0]]
 
         starts, lengths = runs(rows)
-        totals = {"row": rows[starts]}
-        for name, kinds in (("target", [1]), ("background", [0, 1])):
+
+        def total(kinds: list[int]) -> np.ndarray:
             by_half = np.stack([self._bigram_losses(distinct, counts, half, kinds) for half in (0, 1)])
-            totals[name] = sums(by_half[1 - groups // 2, which], lengths)
-        return pa.table(totals)
+            return sums(by_half[1 - groups // 2, which], lengths)
+
+        target, background = total(kinds=[1]), total(kinds=[0, 1])
+        return deal_back(buckets, rows[starts], target, target - background)
 
     def _bigram_losses(self, bigrams: np.ndarray, counts: np.ndarray, half: int, kinds: list[int]) -> np.ndarray:
         """The loss of each bigram under the model of one half's documents of the given kinds."""
@@ -125,6 +128,12 @@ class _Models:
         return np.rint(np.log2(possible / seen) * _PARTS_OF_A_BIT).astype(np.int64)
 
 
+def _totals_by_row(rows: np.ndarray, target: np.ndarray, difference: np.ndarray) -> pa.Table:
+    parts = pa.table({"row": rows, "target": target, "difference": difference})
+    totals = parts.group_by("row", use_threads=False).aggregate([("target", "sum"), ("difference", "sum")])
+    return totals.rename_columns({"target_sum": "target", "difference_sum": "difference"})
+
+
 def _shared_vocabulary(texts: DataFrame, min_count: int, min_share: float) -> np.ndarray:
     """The hashes of the words that are common enough in the whole corpus, most common first."""
 
@@ -149,8 +158,8 @@ def _tokenised(texts: DataFrame, target_ids: DataFrame, word_ids: Lookup) -> Dat
         return as_lists(word_ids[words.distinct_hashes()].astype(np.int32)[words.index], words.lengths)
 
     columns = named(half=F.crc32(F.coalesce("text", F.lit(""))) % 2, tokens=chunked_udf(encode, "array<int>")("text"))
-    targets = target_ids.select("doc_id").distinct().withColumn("in_target", F.lit(True))
-    marked = texts.select("doc_id", *columns).join(checkpoint(targets), "doc_id", "left").fillna({"in_target": False})
+    targets = id_set(target_ids.select("doc_id")).withColumn("in_target", F.lit(True))
+    marked = texts.select("doc_id", *columns).join(targets, "doc_id", "left").fillna({"in_target": False})
     row = F.monotonically_increasing_id() * _GROUPS + 2 * F.col("half") + F.col("in_target").cast("int")
     return checkpoint(marked.withColumns({"row": row, "n_tokens": F.size("tokens").cast("long")}))
 

@@ -2,7 +2,8 @@
 
 A corpus has about as many (key, row) entries as words. As Spark rows they would take several times the
 size of the text, so a task packs the entries that go to one bucket of keys into one compressed cell.
-The entries of a hot key are dealt over all buckets instead, which keeps every bucket small.
+The entries of a hot key are dealt over all buckets instead, which keeps every bucket small. What the
+buckets find out travels back to the documents in the same way.
 """
 
 import math
@@ -15,11 +16,12 @@ from pyspark.sql import functions as F
 
 from bathecast.llm.arrays import Lookup, runs, scramble
 
-CELLS = "bucket int, entries int, keys binary, rows binary"
+CELLS = "bucket int, entries int, columns array<binary>"
 MAX_HOT_KEYS = 1 << 20
 
 _ENTRIES_PER_BUCKET = 1 << 20
 _REPEATS_IN_A_CHUNK = 3
+_NEIGHBOURING_ROWS = 256
 
 
 def bucket_count(spark: SparkSession, entries: int) -> int:
@@ -46,39 +48,48 @@ def hot_keys(repeated: DataFrame, at_least: int) -> Lookup:
 
 
 def deal(keys: np.ndarray, rows: np.ndarray, buckets: int, hot: Lookup) -> pa.RecordBatch:
-    """Pack entries, which should come row by row, into one of ``CELLS`` for each bucket."""
+    """Pack entries, which should come row by row, into ``CELLS`` for the buckets of their keys."""
     routes = keys.copy()
     is_hot = hot[keys] > 0
     routes[is_hot] ^= scramble(rows[is_hot])
+    return _cells(routes, buckets, rows, keys)
+
+
+def deal_back(buckets: int, rows: np.ndarray, *values: np.ndarray) -> pa.Table:
+    """Pack values into ``CELLS`` so that all those of a row meet in one bucket."""
+    order = np.argsort(rows)
+    cells = _cells(rows[order] // _NEIGHBOURING_ROWS, buckets, rows[order], *(column[order] for column in values))
+    return pa.Table.from_batches([cells])
+
+
+def for_each_bucket(cells: DataFrame, buckets: int, function: Callable[..., pa.Table], schema: str) -> DataFrame:
+    """Shuffle the cells, and call ``function`` with each bucket's rows, followed by their keys or values."""
+
+    def apply(bucket: pa.Table) -> pa.Table:
+        parts = []
+        for columns, size in zip(bucket["columns"], bucket["entries"].to_pylist(), strict=True):
+            steps, *values = (_unpack(column, size) for column in columns)
+            parts.append([np.cumsum(steps), *values])
+        return function(*map(np.concatenate, zip(*parts, strict=True)))
+
+    return cells.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(apply, schema)
+
+
+def _cells(routes: np.ndarray, buckets: int, rows: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
     bucket = (scramble(routes).view(np.uint64) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
-    bucket, keys, rows = bucket[order], keys[order], rows[order]
-    starts, sizes = runs(bucket)
-    cells = [slice(start, start + size) for start, size in zip(starts, sizes, strict=True)]
+    starts, sizes = runs(bucket[order])
+    members = (order[start : start + size] for start, size in zip(starts, sizes, strict=True))
+    columns = [[_pack(np.diff(rows[at], prepend=0)), *(_pack(column[at]) for column in values)] for at in members]
     return pa.record_batch(
         {
-            "bucket": bucket[starts].astype(np.int32),
+            "bucket": bucket[order[starts]].astype(np.int32),
             "entries": sizes.astype(np.int32),
-            "keys": pa.array([_pack(keys[cell]) for cell in cells], pa.binary()),
-            "rows": pa.array([_pack(np.diff(rows[cell], prepend=0)) for cell in cells], pa.binary()),
+            "columns": pa.array(columns, pa.list_(pa.binary())),
         }
     )
 
 
-def for_each_bucket(
-    cells: DataFrame, buckets: int, function: Callable[[np.ndarray, np.ndarray], pa.Table], schema: str
-) -> DataFrame:
-    """Shuffle the cells, and call ``function`` with the keys and rows of each bucket's entries."""
-
-    def apply(bucket: pa.Table) -> pa.Table:
-        sizes = bucket["entries"].to_pylist()
-        keys = map(_unpack, bucket["keys"], sizes)
-        rows = map(np.cumsum, map(_unpack, bucket["rows"], sizes))
-        return function(np.concatenate(list(keys)), np.concatenate(list(rows)))
-
-    return cells.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(apply, schema)
-
-
 def _pack(values: np.ndarray) -> bytes:
     # Bytes of equal significance compress better side by side.
     return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)

@@ -49,11 +49,10 @@ def with_lookup(rows: DataFrame, lookup: DataFrame, key: str, *, salt_by: str) -
     return salted.join(copies, [key, "_salt"], "left").drop("_salt")
 
 
-def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose id is not in the one column of ``ids``. If those are few, the rows are not shuffled."""
-    stored = checkpoint(ids)
-    strategy = "broadcast" if stored.count() <= _MOST_BROADCAST_IDS else "merge"
-    return rows.join(stored.hint(strategy), ids.columns, "left_anti")
+def id_set(ids: DataFrame) -> DataFrame:
+    """Distinct ids as a join side. If they prove few they are broadcast, so that no text is shuffled for them."""
+    stored = checkpoint(ids.distinct())
+    return stored.hint("broadcast" if stored.count() <= _MOST_BROADCAST_IDS else "merge")
 
 
 def _salted(rows: DataFrame, salt_by: str) -> DataFrame:
