@@ -9,8 +9,9 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from bathecast.catalog import BACKFILL_DAYS
+from bathecast.catalog import BACKFILL_DAYS, ECOLI_LIMIT
 from bathecast.jobs import bronze, exports, forecasts, gold, pages, runs, silver, training
+from bathecast.models.classifiers import MAX_FOREST_ROWS
 from bathecast.models.splits import DEFAULT_WEIGHTS, ClassWeights
 from bathecast.models.warning import DEFAULT_SETTINGS, WarningSettings
 from bathecast.plans.sites import break_today
@@ -46,6 +47,9 @@ _OPTIONS = {
     "--safe-weight": {"type": float, "default": DEFAULT_WEIGHTS.safe},
     "--unsafe-weight": {"type": float, "default": DEFAULT_WEIGHTS.unsafe},
     "--balanced": {"action": "store_true", "help": "derive the class weights from the lab samples"},
+    "--class-weight-threshold": {"type": float, "default": ECOLI_LIMIT, "help": "the safe count for --balanced"},
+    "--target": {"default": "pos_neg", "help": "the column to learn; above 0 means safe"},
+    "--max-forest-rows": {"type": int, "default": MAX_FOREST_ROWS, "help": "labelled rows that a forest learns from"},
     "--model": {"choices": runs.SHARED_MODELS, "required": True},
     "--landing": {"required": True, "help": "the folder in which Parquet files land"},
     "--interval": {"help": "keep running with a batch this often, such as '1 hour'"},
@@ -53,6 +57,7 @@ _OPTIONS = {
     "stream": {"choices": list(_STREAMS)},
     "name": {"choices": sorted(QUERIES), "metavar": "name"},
 }
+_WEIGHT_OPTIONS = ("--safe-weight", "--unsafe-weight", "--balanced", "--class-weight-threshold")
 _TRAINING_OPTIONS = ("--first-day", "--expected-bad-rate", "--warning-threshold")
 _PREDICTION_OPTIONS = (*_TRAINING_OPTIONS, "--horizon-days", "--append-only", "--rain-limit-mm")
 
@@ -157,17 +162,18 @@ def train_warning_model(run: Run) -> DataFrame:
     return training.train_warning_model(dataset, run.inputs, run.warehouse, run.now, run.training_settings())
 
 
-@_command("--first-day", "--holdout-share", "--safe-weight", "--unsafe-weight", "--balanced")
+@_command("--first-day", "--holdout-share", "--target", "--max-forest-rows", *_WEIGHT_OPTIONS)
 def compare_models(run: Run) -> DataFrame:
     """Cross-validate and rank four classifiers, and save the best."""
     options, dataset = run.options, run.warehouse.training_dataset.read()
     if options.first_day:
         dataset = dataset.where(dataset["date"] >= options.first_day)
     if options.balanced:
-        weights = training.balanced_weights(run.warehouse.samples.read())
+        weights = training.balanced_weights(run.warehouse.samples.read(), options.class_weight_threshold)
     else:
         weights = ClassWeights(options.safe_weight, options.unsafe_weight)
-    return training.compare_candidates(dataset, run.warehouse, options.holdout_share, weights)
+    chosen = run.chosen("holdout_share", "target", "max_forest_rows")
+    return training.compare_candidates(dataset, run.warehouse, weights=weights, **chosen)
 
 
 @_command(*_PREDICTION_OPTIONS)

@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bathecast.catalog import ECOLI_LIMIT
 from bathecast.models import comparison, registry, shared, site_models, warning
-from bathecast.models.classifiers import CANDIDATES, RECORD_SCHEMA, Classifier
+from bathecast.models.classifiers import CANDIDATES, MAX_FOREST_ROWS, RECORD_SCHEMA, Classifier
 from bathecast.models.importance import permutation_importances
 from bathecast.models.splits import DEFAULT_WEIGHTS, ClassWeights, Split, chronological_split
 from bathecast.models.warning import ALL_YEARS, DEFAULT_SETTINGS, WarningModel, WarningSettings
@@ -131,23 +132,33 @@ def retrain_stale_models(
     return train_site_models(dataset, stale, inputs, warehouse, now, settings)
 
 
-def balanced_weights(samples: DataFrame) -> ClassWeights:
+def balanced_weights(samples: DataFrame, limit: float = ECOLI_LIMIT) -> ClassWeights:
     """Class weights that make all sites' safe and unsafe lab samples count the same."""
-    pooled = dict(class_weights(samples).select("safe", "pooled_weight").dropna().distinct().collect())
+    pooled = dict(class_weights(samples, limit).select("safe", "pooled_weight").dropna().distinct().collect())
     if not pooled:
         raise ValueError("Balanced weights need both safe and unsafe samples.")
     return ClassWeights(safe=pooled[True], unsafe=pooled[False])
 
 
 def compare_candidates(
-    dataset: DataFrame, warehouse: Warehouse, holdout_share: float = 0.2, weights: ClassWeights = DEFAULT_WEIGHTS
+    dataset: DataFrame,
+    warehouse: Warehouse,
+    holdout_share: float = 0.2,
+    weights: ClassWeights = DEFAULT_WEIGHTS,
+    *,
+    target: str = "pos_neg",
+    max_forest_rows: int = MAX_FOREST_ROWS,
 ) -> DataFrame:
     """Cross-validate and rank the candidates; store the ranking, the winner and its importances.
 
+    A day is safe if its ``target`` is above 0. A forest learns from at most ``max_forest_rows`` rows.
     Returns the ranking. If the split is refused that is empty, and nothing is stored.
     """
+    # Under this name, the target is no feature.
+    dataset = dataset.select(*dataset.drop("pos_neg", target).columns, F.col(target).alias("pos_neg"))
     split = chronological_split(dataset, holdout_share, weights)
-    fits = comparison.fit_candidates(split, list(CANDIDATES), [split.holdout, *reversed(split.folds)])
+    folds = [split.holdout, *reversed(split.folds)]
+    fits = comparison.fit_candidates(split, list(CANDIDATES), folds, max_forest_rows)
     ranking = comparison.rank_candidates(split, fits)
     if split.refused:
         return ranking

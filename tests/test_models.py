@@ -10,6 +10,7 @@ from bathecast.catalog import DOMAIN_FEATURES
 from bathecast.jobs import training
 from bathecast.models import classifiers, comparison, newton, site_models, splits, warning
 from bathecast.models.importance import permutation_importances
+from bathecast.models.preparation import Scale
 from bathecast.runtime import small_table
 from tests.support import brute_force
 from tests.support.rows import assert_same, column, daily, records
@@ -95,6 +96,27 @@ def test_candidates_find_the_signal_on_held_out_days(split, model):
     assert [ranked[name]["importance_std"] for name in ("constant", "empty")] == [0, 0]
 
 
+def test_a_large_forest_keeps_its_leaf_size_and_its_bound_on_rows(spark, monkeypatch):
+    monkeypatch.setattr(classifiers, "_TREES", 1)
+    rows = spark.range(25_000).selectExpr("id as row_index", "id % 2 = 0 as safe", "1D as weight", "id % 2 as signal")
+    scales = [Scale("signal", 0.0, 0.0)]
+    forest = classifiers.random_forest(rows, scales).trees
+    assert (forest.getMinInstancesPerNode(), forest.totalNumNodes) == (2, 3)
+    bounded = classifiers.random_forest(rows, scales, max_training_rows=1)
+    assert (bounded.trees.totalNumNodes, bounded.predict(rows).count()) == (1, 25_000)
+
+
+def test_a_forest_does_not_depend_on_the_parallelism(spark, split, monkeypatch):
+    monkeypatch.setattr(classifiers, "_TREES", 5)
+
+    def scores(cores: int) -> list[float]:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        forest = classifiers.random_forest(split.rows.repartition(cores), [Scale("signal", 0.0, 0.0)], 200)
+        return column(forest.predict(split.rows), "p_safe", "row_index")
+
+    assert scores(1) == pytest.approx(scores(7), abs=1e-12)
+
+
 def test_swapping_one_input_equals_predicting_the_changed_row(split, model):
     holdout = split.rows.where("is_holdout")
     donor = {scale.feature: scale.median + 30 for scale in model.scales}
@@ -144,6 +166,15 @@ def test_no_warning_model_without_both_classes_of_positive_weight(spark):
         assert site_models.fit(examples).isEmpty()
 
 
+def test_a_site_whose_fit_breaks_down_is_reported_and_spares_the_others(spark):
+    sound = _examples(spark, [100, 900, 900])
+    broken = sound.withColumns({"site_id": F.lit("b"), "dom_rain_24h": F.lit(float("inf"))})
+    examples = sound.union(broken)
+    models = site_models.fit(examples)
+    assert column(models, "site_id") == ["a"]
+    assert site_models.untrainable_sites(models, examples, models).collect() == [("b", "no convergence")]
+
+
 def test_training_fails_if_a_domain_feature_is_absent(spark):
     with pytest.raises(ValueError, match="dom_rain_24h"):
         warning.examples(daily(spark, ecoli=[1]))
