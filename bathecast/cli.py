@@ -18,7 +18,7 @@ from bathecast.plans.sites import break_today
 from bathecast.queries.directory import QUERIES
 from bathecast.session import build_session
 from bathecast.sources.inputs import Inputs
-from bathecast.sources.warehouse import PERIODS, Warehouse
+from bathecast.sources.warehouse import BUCKETS, PERIODS, Warehouse
 from bathecast.streaming import daily, predictions, upserts
 from bathecast.streaming.landing import Landing
 
@@ -258,6 +258,7 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("--input", required=True, help="the folder with the raw tables")
         own.add_argument("--warehouse", required=True, help="the folder in which results are kept")
         own.add_argument("--period", choices=PERIODS, default="month", help="how the warehouse is partitioned")
+        own.add_argument("--buckets", type=int, default=BUCKETS, help="parts of each period, by station or site")
         own.add_argument("--now", type=datetime.fromisoformat, help="the clock, in UTC unless it names an offset")
         own.add_argument("--show", type=int, default=20, help="how many rows of the result to print")
         for option in options:
@@ -271,7 +272,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("bathecast").setLevel(logging.INFO)
     spark = build_session()
     now = options.now or datetime.now(UTC)
-    warehouse = Warehouse(spark, options.warehouse, options.period)
+    warehouse = Warehouse(spark, options.warehouse, options.period, options.buckets)
     result = options.command(Run(Inputs(spark, options.input), warehouse, now, options))
     if result is not None and options.show:
         result.show(options.show)

@@ -11,7 +11,7 @@ from bathecast.catalog import BACKFILL_DAYS
 from bathecast.functions.times import wall_time
 from bathecast.models import saved
 from bathecast.operators import keyed
-from bathecast.operators.joins import growing, keep_matching
+from bathecast.operators.joins import growing
 from bathecast.plans import predictions, replay
 from bathecast.plans.features import all_days, site_features
 from bathecast.plans.predictions import PREDICTION_COLUMNS, PREDICTION_KEY, RAIN_OVERRIDE_MM, TARGET
@@ -61,9 +61,11 @@ def store(
     Returns the rows concerned, the fresh ones marked ``is_new``. ``append_only`` keeps stored rows with
     the same key. With ``only_these_sites``, the rows of all others are neither corrected nor returned.
     """
-    stored, untouched = warehouse.predictions.read(), None
     if only_these_sites:
-        stored, untouched = stored.join(sites, "site_id", "left_semi"), stored.join(sites, "site_id", "left_anti")
+        nearby = warehouse.predictions.read_buckets_of(sites)
+        stored, untouched = nearby.join(sites, "site_id", "left_semi"), nearby.join(sites, "site_id", "left_anti")
+    else:
+        stored, untouched = warehouse.predictions.read(), None
     if not append_only:
         stored = keyed.without_keys(stored, fresh, PREDICTION_KEY)
     merged = keyed.append_marked(stored, fresh, "is_new")
@@ -92,9 +94,9 @@ def replay_history(
 ) -> DataFrame:
     """Store, in the opened table, what hourly refreshes would have predicted for ``sites`` in their seasons.
 
-    Days that were closed before ``since`` are not scored again. Returns the sites' predictions.
+    ``delivered`` is read several times, so it should rest on a checkpoint. Days that were closed before
+    ``since`` are not scored again. Returns the sites' predictions.
     """
-    delivered = keep_matching(delivered, sites, "station_id")
     days = replay.predicted_days(delivered)
     if since is not None:
         days = days.where(F.col("closed").isNull() | (F.col("closed") > wall_time(since)))

@@ -9,24 +9,33 @@ from bathecast.runtime import checkpoint
 
 _SALTS = 64
 
+# As a hash table, this many short keys take about 100 MB.
+_MOST_BROADCAST_KEYS = 1_000_000
 
-def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, *, salt_by: str, how: str = "inner") -> DataFrame:
-    """Join a table with one row per ``key`` to rows of which very many may share one.
+
+def salted_lookup(rows: DataFrame, lookup: DataFrame, *keys: str, salt_by: str, how: str = "inner") -> DataFrame:
+    """Join a table with one row per key to rows of which very many may share one.
 
     Adaptive execution can't split a skewed join whose other side is an aggregate on the join key,
     so the rows of each key are split here, by a hash of ``salt_by``.
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(_SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(growing(copies), [key, "_salt"], how).drop("_salt")
+    return salted.join(growing(copies), [*keys, "_salt"], how).drop("_salt")
 
 
-def keep_matching(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in ``other``, where one value may be very common on both sides.
+def keep_matching(rows: DataFrame, other: DataFrame, *keys: str, salt_by: str | None = None) -> DataFrame:
+    """The rows whose keys occur in ``other``.
 
-    Against a checkpoint of distinct keys, adaptive execution is free to split the common one's rows.
+    The distinct keys are counted. If they are few they are broadcast, and the rows stay where they are.
+    Otherwise the rows are shuffled, those of one key split by ``salt_by`` if very many may share it.
     """
-    return rows.join(checkpoint(other.select(key).distinct()), key, "left_semi")
+    wanted = checkpoint(other.select(*keys).distinct())
+    if wanted.count() <= _MOST_BROADCAST_KEYS:
+        return rows.join(F.broadcast(wanted), list(keys), "left_semi")
+    if salt_by is None:
+        return rows.join(growing(wanted), list(keys), "left_semi")
+    return salted_lookup(rows, wanted, *keys, salt_by=salt_by, how="left_semi")
 
 
 def growing(rows: DataFrame) -> DataFrame:

@@ -40,6 +40,13 @@ def upsert(stored: DataFrame, new: DataFrame, keys: Sequence[str], order: Sequen
     return keep_last(both, keys, [*order, "_is_new"]).drop("_is_new")
 
 
+def newer_than(rows: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows whose key isn't stored, or is stored with an earlier place in ``order``."""
+    known = stored.select(*(F.col(key).alias(f"_{key}") for key in keys), F.struct(*order).alias("_order"))
+    same_key = [F.col(key) == F.col(f"_{key}") for key in keys]
+    return rows.join(known.hint("merge"), [*same_key, F.struct(*order) <= F.col("_order")], "left_anti")
+
+
 def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key doesn't occur in ``other``."""
     return rows.join(other.select(*keys), list(keys), "left_anti")

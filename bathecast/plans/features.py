@@ -37,10 +37,14 @@ def latest_days(sites: DataFrame, station_features: DataFrame) -> DataFrame:
     return feature_spans(sites, station_features).select("site_id", "station_id", F.col("last_day").alias("date"))
 
 
-def days_for_labels(sites: DataFrame, labels: DataFrame, shift_days: int = 1) -> DataFrame:
+def label_days(labels: DataFrame, shift_days: int = 1) -> DataFrame:
     """The only days that :func:`training_dataset` looks at: each labelled one and the one it learns from."""
-    days = labels.select("site_id", F.explode(F.array("date", F.date_sub("date", shift_days))).alias("date"))
-    return days.distinct().join(sites.select("site_id", "station_id"), "site_id")
+    return labels.select("site_id", F.explode(F.array("date", F.date_sub("date", shift_days))).alias("date"))
+
+
+def days_for_labels(sites: DataFrame, labels: DataFrame, shift_days: int = 1) -> DataFrame:
+    """The :func:`label_days` with their sites' stations."""
+    return label_days(labels, shift_days).distinct().join(sites.select("site_id", "station_id"), "site_id")
 
 
 def site_features(days: DataFrame, station_features: DataFrame, river_features: DataFrame) -> DataFrame:

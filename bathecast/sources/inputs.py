@@ -4,11 +4,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bathecast.session import apply_defaults
 from bathecast.sources import landed_files, schemas
 from bathecast.sources.filesystem import Folder
 from bathecast.sources.river_csv import RiverExports
 
+_LISTING_HASH = "bit_xor(xxhash64(path, length, modificationTime))"
+
 
 class Inputs:
     """The raw tables under one folder, each as Parquet named ``<table>.parquet``.
@@ -22,7 +23,7 @@ class Inputs:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self.folder = str(folder)
 
     @cached_property
@@ -77,6 +78,11 @@ class Inputs:
     def saved_models(self) -> DataFrame:
         return self._earlier_results("saved_models", schemas.SAVED_MODELS)
 
+    def version_of(self, *names: str) -> int:
+        """A number that changes whenever a file of these tables does. No file is opened for it."""
+        paths = [self._loose_files(name) or f"{self.folder}/{name}.parquet" for name in names]
+        return landed_files.read_files(self.spark, paths).selectExpr(_LISTING_HASH).first()[0]
+
     def _table(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 

@@ -9,7 +9,7 @@ _IDS_PER_MILLISECOND = 1 << 20
 
 def read_text_files(spark: SparkSession, folder: str, owner: str) -> DataFrame:
     """The UTF-8 files ``<folder>/<owner>/<file_name>``, each with a ``file_id`` made from its path."""
-    files = _read_files(spark, folder).select(
+    files = read_files(spark, folder).select(
         _path_part(-2).alias(owner),
         _path_part(-1).alias("file_name"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
@@ -22,7 +22,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     landed = F.col("modificationTime")
     tie_breaker = F.pmod(F.xxhash64(_path_part(-1)), F.lit(_IDS_PER_MILLISECOND))
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return _read_files(spark, folder).select(
+    return read_files(spark, folder).select(
         (F.unix_millis(landed) * _IDS_PER_MILLISECOND + tie_breaker).alias("archive_id"),
         F.timestamp_add("SECOND", F.unix_seconds(landed), epoch).alias("landed_at_utc"),
         _path_part(-3).alias("category"),
@@ -32,7 +32,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _read_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from bathecast.functions.text import non_empty
 from bathecast.operators import keyed
+from bathecast.runtime import checkpoint
 from bathecast.sources.filesystem import Folder
 
 _PARTITION = "part"
@@ -29,14 +30,24 @@ class MissingTableError(FileNotFoundError):
 class Table:
     """A stored table. ``partition`` is an SQL expression with few values, such as a row's month.
 
-    Changes to a partitioned table read and rewrite only the partitions that they touch. With
+    Changes to a partitioned table read and rewrite only the partitions that they touch. ``bucket`` is a
+    second expression, such as a hash of the station, that divides each partition further. With
     ``compact``, rows are first shuffled into few, large files per partition, which pays if there are many.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: str | None = None, *, compact: bool = True) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition: str | None = None,
+        *,
+        bucket: str | None = None,
+        compact: bool = True,
+    ) -> None:
         self.spark = spark
         self.path = path
-        self._partition = partition
+        self._partition = f"concat_ws('_', string({partition or 'null'}), string({bucket}))" if bucket else partition
+        self._bucket = bucket
         self._compact = compact
 
     def exists(self) -> bool:
@@ -49,6 +60,15 @@ class Table:
             raise MissingTableError(f"The table {self.path} has not been written yet.")
         return self._read(commit, partitions)
 
+    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
+        """The partitions of all buckets that ``rows`` fall into; the whole table if it has no buckets."""
+        commit = self._latest_commit()
+        if commit is None or self._bucket is None:
+            return self.read()
+        buckets = {str(row[0]) for row in rows.selectExpr(self._bucket).distinct().collect()}
+        partitions = map(_value_in, commit["folders"])
+        return self._read(commit, {name for name in partitions if name.rpartition("_")[2] in buckets})
+
     def partitions_of(self, rows: DataFrame) -> list[str] | None:
         """The partitions that ``rows`` fall into; None, meaning everything, if there are none to choose."""
         if self._partition is None:
@@ -65,12 +85,35 @@ class Table:
         return self._commit(base, rows, kept=base["folders"] if base else [])
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-        """Merge rows in as ``keyed.upsert`` does; the keys must determine the partition. Returns the table."""
-        base = self._latest_commit()
+        """Merge rows in as ``keyed.upsert`` does; the keys must determine the partition. Returns the table.
+
+        ``rows`` is computed once. A row that comes no later in ``order`` than the stored one is a repeat,
+        and partitions that get only repeats are not rewritten.
+        """
+        base, offered = self._latest_commit(), keyed.keep_last(rows, keys, order) if order else rows
         if base is None:
-            return self._commit(base, keyed.keep_last(rows, keys, order) if order else rows, kept=[])
-        touched = self.partitions_of(rows)
-        return self._replace(base, keyed.upsert(self._read(base, touched), rows, keys, order), touched)
+            return self._commit(base, offered, kept=[])
+        offered = checkpoint(offered)
+        touched = self.partitions_of(offered)
+        if touched and order:
+            touched = self.partitions_of(keyed.newer_than(offered, self._read(base, touched), keys, order))
+        if not touched and (self._partition or offered.isEmpty()):
+            return self._read(base, None)
+        return self._replace(base, keyed.upsert(self._read(base, touched), offered, keys, order), touched)
+
+    def catch_up(self, history: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """Upsert rows that are mostly stored already. Only what is new among them is ever written anywhere."""
+        news = keyed.keep_last(history, keys, order)
+        if not self.exists():
+            return self.replace(news)
+        return self.upsert(keyed.newer_than(news, self.read(), keys, order), keys)
+
+    def replace_groups(self, rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Make ``rows`` all that is stored under the keys of ``groups``, which must determine the partition."""
+        touched = self.partitions_of(groups)
+        if self.exists():
+            rows = keyed.without_keys(self.read(touched), groups, keys).unionByName(rows)
+        return self.replace(rows, touched)
 
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer uses, for a retention rule to remove between runs."""

@@ -11,16 +11,18 @@ log = logging.getLogger(__name__)
 
 # The first day of the period that a day lies in.
 PERIODS = {"month": "trunc({day}, 'month')", "week": "trunc({day}, 'week')", "day": "{day}"}
+BUCKETS = 16
 
 
 class Warehouse:
     """The tables under one folder.
 
-    Those that are merged into are partitioned by ``period``, and a merge rewrites only the periods that
-    it touches. Choose a shorter one the more sites there are, and keep it for the warehouse's life.
+    Those that are merged into are partitioned by ``period`` and into ``buckets`` of stations or sites. A
+    merge rewrites only the partitions in which something changes. Choose a shorter period and more
+    buckets the more sites there are, and keep both for the warehouse's life.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period: str = "month") -> None:
+    def __init__(self, spark: SparkSession, folder: str, period: str = "month", buckets: int = BUCKETS) -> None:
         self.spark = spark
         self.folder = folder = str(folder)
 
@@ -30,11 +32,18 @@ class Warehouse:
         def by_category(name: str) -> Table:
             return Table(spark, f"{folder}/{name}", "category", compact=False)
 
-        def by_period(name: str, time: str) -> Table:
-            return Table(spark, f"{folder}/{name}", PERIODS[period].format(day=f"cast({time} as date)"))
+        def bucket_of(key: str) -> str | None:
+            return f"pmod(xxhash64({key}), {buckets})" if buckets > 1 else None
 
-        self.raw_readings = by_period("bronze/raw_readings", "ts")
-        self.deliveries = by_period("bronze/deliveries", "refresh")
+        def by_site(name: str) -> Table:
+            return Table(spark, f"{folder}/{name}", bucket=bucket_of("site_id"))
+
+        def by_period(name: str, time: str, key: str) -> Table:
+            start = PERIODS[period].format(day=f"cast({time} as date)")
+            return Table(spark, f"{folder}/{name}", start, bucket=bucket_of(key))
+
+        self.raw_readings = by_period("bronze/raw_readings", "ts", "station_id")
+        self.deliveries = by_period("bronze/deliveries", "refresh", "station_id")
         self.clipped_readings = by_category("bronze/clipped_readings")
         self.hourly_grid = table("bronze/hourly_grid")
         self.column_profile = table("bronze/column_profile")
@@ -42,19 +51,20 @@ class Warehouse:
         self.clean_readings = by_category("silver/clean_readings")
         self.weather = table("silver/weather")
         self.file_weather = table("silver/file_weather")
-        self.weather_days = by_period("silver/weather_days", "date")
+        self.weather_days = by_period("silver/weather_days", "date", "station_id")
         self.samples = table("silver/samples")
         self.river_series = table("silver/river_series")
 
+        self.river_features = by_site("gold/river_features")
         self.site_hours = table("gold/site_hours")
         self.masterdata = table("gold/masterdata")
         self.features = table("gold/features")
         self.labels = table("gold/labels")
         self.training_dataset = table("gold/training_dataset")
-        self.forecasts = by_period("gold/forecasts", "weather_time_local")
+        self.forecasts = by_period("gold/forecasts", "weather_time_local", "site_id")
         self.forecast_versions = table("gold/forecast_versions")
-        self.predictions = by_period("gold/predictions", "prediction_date")
-        self.current_predictions = table("gold/current_predictions")
+        self.predictions = by_period("gold/predictions", "prediction_date", "site_id")
+        self.current_predictions = by_site("gold/current_predictions")
         self.pages = table("gold/pages")
 
         self.site_models = table("models/site_models")
@@ -69,8 +79,11 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the cluster's shared folder that lasts as long as the application."""
-        return cls(spark, temporary_folder(spark))
+        """An empty warehouse in the cluster's shared folder that lasts as long as the application.
+
+        It is filled for all sites at once, so buckets would only make its files smaller.
+        """
+        return cls(spark, temporary_folder(spark), buckets=1)
 
     def rejects(self, name: str) -> Table:
         """The table of input that a job could not use."""

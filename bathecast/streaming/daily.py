@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bathecast.operators.keyed import without_keys
 from bathecast.plans.daily_weather import summarize_days
 from bathecast.plans.readings import clean_hours, hourly_weather, keyed_readings
 from bathecast.runtime import checkpoint, concurrently
@@ -43,13 +42,10 @@ def merge_days(batch: DataFrame, warehouse: Warehouse) -> None:
         lambda: merge_readings(batch, warehouse),
         lambda: checkpoint(keyed_readings(batch).select("station_id", date).distinct()),
     )
-    table = warehouse.weather_days
-    periods = table.partitions_of(touched)
-    readings = warehouse.raw_readings.read(periods).select("*", date).join(touched, list(DAY_KEY), "left_semi")
+    raw = warehouse.raw_readings.read(warehouse.weather_days.partitions_of(touched))
+    readings = raw.select("*", date).join(touched, list(DAY_KEY), "left_semi")
     days = summarize_days(hourly_weather(clean_hours(readings))).select(*DAY_KEY, *_FIGURES)
-    if table.exists():
-        days = without_keys(table.read(periods), touched, DAY_KEY).unionByName(days)
-    table.replace(days, periods)
+    warehouse.weather_days.replace_groups(days, touched, DAY_KEY)
 
 
 def follow_daily_weather(landing: Landing, warehouse: Warehouse) -> StreamingQuery:

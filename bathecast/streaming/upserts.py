@@ -46,7 +46,7 @@ def follow_forecasts(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
         concurrently(
             warehouse.spark,
             lambda: warehouse.rejects("streamed_payloads").upsert(rejected, ["payload_id"]),
-            lambda: warehouse.forecasts.upsert(checkpoint(hours), forecasts.FORECAST_KEY, forecasts.ARRIVAL),
+            lambda: warehouse.forecasts.upsert(hours, forecasts.FORECAST_KEY, forecasts.ARRIVAL),
         )
 
     return landing.follow("forecasts", schemas.FORECAST_PAYLOADS, warehouse, merge)

@@ -65,7 +65,9 @@ def test_cleaned_readings_are_stored_by_category(spark, tmp_path, warehouse):
 
 def test_merging_the_same_archives_again_changes_nothing(inputs, warehouse):
     merged = bronze.merge_archives(inputs, warehouse)
+    files = set(Path(warehouse.raw_readings.path).rglob("*"))
     assert_same(bronze.merge_archives(inputs, warehouse), merged)
+    assert set(Path(warehouse.raw_readings.path).rglob("*")) == files
     current, of_no_site = bronze.current_readings(inputs, warehouse), F.col("station_id").isin("007", "88", "123")
     assert_same(current.where(~of_no_site), merged)
     assert current.where(of_no_site).select("station_id").distinct().count() == 3
@@ -77,7 +79,22 @@ def test_forecast_jobs_can_be_repeated(inputs, warehouse):
     filled = forecasts.backfill(inputs, warehouse, AS_OF)
     assert not filled.where("added").isEmpty()
     assert forecasts.backfill(inputs, warehouse, AS_OF).where("added").isEmpty()
+    files = set(Path(warehouse.forecasts.path).rglob("*"))
     assert_same(forecasts.refresh(payloads, warehouse), filled.drop("added"))
+    assert set(Path(warehouse.forecasts.path).rglob("*")) == files
+
+
+def test_one_new_reading_rewrites_one_partition(spark, tmp_path, warehouse, monkeypatch):
+    # As with too many stations to broadcast.
+    monkeypatch.setattr("bathecast.operators.joins._MOST_BROADCAST_KEYS", 0)
+    sites = [{"site_id": station, "station_id": station} for station in "123"]
+    lines = [reading(1, station, "sun", datetime(2025, month, 1), sd_so="1") for station in "1234" for month in (5, 6)]
+    for name, news in (("first", []), ("second", [reading(2, "1", "sun", datetime(2025, 5, 1), sd_so="2")])):
+        folder = write_inputs(tmp_path / name, bathing_sites=sites, weather_readings=lines + news)
+        merged = bronze.merge_archives(Inputs(spark, folder), warehouse)
+    assert column(merged, "sd_so", "sd_so") == ["1"] * 5 + ["2"]
+    (rewritten,) = warehouse.raw_readings.superseded_folders()
+    assert spark.read.parquet(rewritten).count() == 1
 
 
 def test_a_second_rain_correction_flips_nothing(inputs, warehouse):
