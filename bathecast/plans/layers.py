@@ -73,8 +73,8 @@ class Layers:
     def river_series(self) -> DataFrame:
         return river.river_series(self.inputs.river_readings)
 
-    def site_hours(self, weather: DataFrame) -> DataFrame:
-        return site_hours.site_hours(self.sites, weather, self.river_series, self.samples)
+    def site_days(self, weather: DataFrame) -> DataFrame:
+        return site_hours.site_days(self.sites, weather, self.river_series, self.samples)
 
     def domain_features(self) -> DataFrame:
         """The warning model's inputs on every day of every site."""

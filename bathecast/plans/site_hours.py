@@ -1,18 +1,15 @@
 """Weather, river and lab results of each site on one hourly axis, and their daily summary."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bathecast.catalog import MEASURES, SITE_HISTORY_START
 from bathecast.functions.times import is_full_hour, wall_time
-from bathecast.operators.columns import as_array, name_at
 from bathecast.operators.grid import ALL_HOURS, has_hour, hour_bit, repeat_until_next
 from bathecast.operators.joins import growing
-from bathecast.operators.keyed import first_non_null
 from bathecast.plans.readings import HOUR_KEY
 
 LAB_COUNTS = ("ecoli", "entro")
@@ -43,6 +40,48 @@ def site_hours(
     )
 
 
+def site_days(
+    sites: DataFrame, weather: DataFrame, series: DataFrame, samples: DataFrame, start: datetime = SITE_HISTORY_START
+) -> DataFrame:
+    """The days of :func:`site_hours`, without making their hours. Each input is read once.
+
+    A day has its site's settings, ``river``, its set of ``hours``, whether any of them ``has_weather``, and
+    ``sampled``: for each hour with samples, their number ``n`` and the sum and count of each lab value.
+    """
+    date, bit = F.col("ts").cast("date").alias("date"), hour_bit(F.col("ts"))
+    measured = F.when(F.coalesce(*MEASURES).isNotNull(), bit).otherwise(0)
+    station_days = (
+        weather.where(F.col("ts") >= wall_time(start))
+        .groupBy("station_id", date)
+        .agg(F.bit_or(bit).alias("weather_hours"), F.bit_or(measured).alias("measured_hours"))
+    )
+    figures = [F.expr(f"{function}({name}) as {name}_{function}") for name in LAB_COUNTS for function in ("sum", "count")]
+    sample_hours = (
+        samples.where(is_full_hour(F.col("datum")))
+        .groupBy("site_id", F.col("datum").cast("date").alias("date"), F.hour("datum").alias("hour"))
+        .agg(F.count("*").alias("n"), *figures)
+    )
+    of_hour = F.struct(*sample_hours.drop("site_id", "date").columns)
+    sample_days = sample_hours.groupBy("site_id", "date").agg(F.collect_list(of_hour).alias("sampled"))
+
+    hours = F.col("hours").bitwiseAND(F.col("weather_hours"))
+    return (
+        _river_days(series)
+        .join(sites, "site_id")
+        .join(growing(sample_days), ["site_id", "date"], "left")
+        .join(growing(station_days), ["station_id", "date"])
+        .where(hours != 0)
+        .select(
+            *sites.columns,
+            "date",
+            "river",
+            hours.alias("hours"),
+            (hours.bitwiseAND(F.col("measured_hours")) != 0).alias("has_weather"),
+            F.filter(F.coalesce("sampled", F.array()), lambda taken: has_hour(hours, taken.hour)).alias("sampled"),
+        )
+    )
+
+
 def _river_days(series: DataFrame) -> DataFrame:
     """Every day of a site's river record. An absent day repeats the one before; the record ends at midnight."""
     entry = F.when(F.col("value").isNotNull(), F.struct("code", "value"))
@@ -69,22 +108,23 @@ def masterdata(hours: DataFrame) -> DataFrame:
     """Mean, extremes and four snapshots per site, day and series that has a value."""
     timed = hours.withColumns({"date": F.col("ts").cast("date"), "hour": F.hour("ts")})
     # Only lab counts can differ within an hour; the weather gets by with a cheaper aggregate.
-    weather = _condense(timed, MEASURES, F.max)
-    lab = _condense(timed.dropna(subset="file_id"), LAB_COUNTS, partial(first_non_null, order=F.struct(*SAMPLE_ORIGIN)))
+    weather = _condense(timed, MEASURES, "max({name}) filter (where hour = {hour})")
+    first_sample = f"min_by({{name}}, struct({', '.join(SAMPLE_ORIGIN)}))"
+    of_hour = "filter (where hour = {hour} and {name} is not null)"
+    lab = _condense(timed.dropna(subset="file_id"), LAB_COUNTS, f"{first_sample} {of_hour}")
     return weather.unionByName(lab).unionByName(_condense_river(timed))
 
 
-def _condense(hours: DataFrame, series: Sequence[str], value_of_hour: Callable[[Column], Column]) -> DataFrame:
-    value = F.col("value")
-    snapshots = {name: value_of_hour(F.when(F.col("hour") == hour, value)) for name, hour in _SNAPSHOTS.items()}
-    figures = {"mean_value": F.avg(value), "min_value": F.min(value), "max_value": F.max(value), **snapshots}
-    return (
-        hours.select("*", F.posexplode(as_array(series)).alias("position", "value"))
-        .where(value.isNotNull())
-        .groupBy("site_id", "date", "position")
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
-        .select("site_id", "date", name_at(series, "position").alias("series"), *figures)
-    )
+def _condense(hours: DataFrame, series: Sequence[str], snapshot: str) -> DataFrame:
+    """Aggregate all series of a day side by side, and only then give each its row."""
+
+    def figures(name: str) -> str:
+        whole_day = f"avg({name}) as mean_value, min({name}) as min_value, max({name}) as max_value"
+        snapshots = (f"{snapshot.format(name=name, hour=hour)} as {column}" for column, hour in _SNAPSHOTS.items())
+        return f"struct('{name}' as series, {whole_day}, {', '.join(snapshots)})"
+
+    days = hours.groupBy("site_id", "date").agg(F.expr(f"array({', '.join(map(figures, series))}) as figures"))
+    return days.select("site_id", "date", F.inline("figures")).dropna(subset="mean_value")
 
 
 def _condense_river(hours: DataFrame) -> DataFrame:

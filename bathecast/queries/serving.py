@@ -46,20 +46,20 @@ def weather_history(spark: SparkSession, folder: str) -> DataFrame:
 def water_quality_series(spark: SparkSession, folder: str) -> DataFrame:
     """Gapless daily lab counts and water series per site, combined from its two gauges."""
     layers = Layers.of(spark, folder)
-    return serving.water_quality(layers.site_hours(layers.weather()), layers.sites)
+    return serving.water_quality(layers.site_days(layers.weather()))
 
 
 def water_temperature_outlook(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
     """Each site's water temperature for today and tomorrow, if need be from the last ten days."""
     layers = Layers.of(spark, folder)
-    return serving.water_temperature_outlook(layers.site_hours(layers.weather()), layers.sites, now)
+    return serving.water_temperature_outlook(layers.site_days(layers.weather()), now)
 
 
 def plot_series(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's full daily history of the eleven weather and water series that can be charted."""
     layers = Layers.of(spark, folder)
     weather = checkpoint(layers.weather())
-    return pages.chart_series(layers.sites, layers.readings, weather, layers.site_hours(weather))
+    return pages.chart_series(layers.sites, layers.readings, weather, layers.site_days(weather))
 
 
 def plot_payload(

@@ -48,6 +48,13 @@ def test_one_scan_few_shuffles_and_no_python(as_if_large, awkward_folder, name,
     assert not re.search("Python|Arrow|SinglePartition|CartesianProduct|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("name", ["water_quality_series", "water_temperature_outlook"])
+def test_water_queries_read_each_input_once(as_if_large, awkward_folder, name):
+    plan = plan_of(QUERIES[name](as_if_large, awkward_folder))
+    assert plan.count("FileScan") == 4
+    assert plan.count("Exchange") <= 12
+
+
 def test_rain_scans_only_the_precipitation_rows_and_columns(as_if_large, awkward_folder):
     plan = plan_of(QUERIES["complete_day_rain"](as_if_large, awkward_folder))
     assert "EqualTo(category,precipitation)" in plan
