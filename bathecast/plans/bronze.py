@@ -79,13 +79,23 @@ def fetch_plan(listings: DataFrame, status: DataFrame) -> DataFrame:
     )
 
 
+def of_any_station(archives: DataFrame) -> DataFrame:
+    """Like :func:`triage_archives`, but wanting every archive whose name holds a station."""
+    return with_station(archives).withColumn("reason", F.when(F.isnull("station_id"), "no station in the name"))
+
+
+def archive_lines(unpacked: DataFrame) -> DataFrame:
+    """The lines of unpacked archives with their hour ``ts``, and a ``reason`` where they don't count."""
+    too_early = (F.col("folder") == "historical") & (F.col("ts") < wall_time(HISTORY_START))
+    faults = {"line with an unreadable hour": F.isnull("ts"), "line before the start of history": too_early}
+    lines = with_parsed(archive_files.read_lines(unpacked), ts=hour_stamp(F.col("mess_datum")))
+    return lines.withColumn("reason", first_that_applies(faults))
+
+
 def archive_versions(unpacked: DataFrame) -> DataFrame:
     """The lines of unpacked archives as versions of readings; the archive's id is their ``ingest_seq``."""
-    is_historical = F.col("folder") == "historical"
-    lines = with_parsed(archive_files.read_lines(unpacked), ts=hour_stamp(F.col("mess_datum")))
-    timely = F.col("ts").isNotNull() & ~(is_historical & (F.col("ts") < wall_time(HISTORY_START)))
-    origin = F.when(is_historical, "historical").otherwise("recent")
-    return _as_versions(lines.where(timely).withColumnRenamed("archive_id", "ingest_seq"), origin)
+    lines = archive_lines(unpacked).where(F.isnull("reason")).withColumnRenamed("archive_id", "ingest_seq")
+    return _as_versions(lines, F.when(F.col("folder") == "historical", "historical").otherwise("recent"))
 
 
 def stored_versions(readings: DataFrame) -> DataFrame:

@@ -5,30 +5,47 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bathecast.functions.text import first_that_applies, non_empty, trimmed
+from bathecast.catalog import CATEGORIES
+from bathecast.functions.text import first_that_applies, non_empty, series_code, trimmed
 from bathecast.functions.times import hour_stamp
-from bathecast.plans import predictions, river
+from bathecast.plans import bronze, predictions, river
+from bathecast.runtime import checkpoint
 from bathecast.sources import archives, forecast_json, lab_csv, station_csv
 from bathecast.sources.inputs import Inputs
 
 
 def summary(inputs: Inputs) -> DataFrame:
-    """Per ``source`` and ``reason``: how many lines, files or payloads are unusable."""
+    """Per ``source`` and ``reason``: how many lines, files or payloads are unusable.
+
+    A file that is refused whole counts once. Of all other files, each line that gives no row counts.
+    """
     line_faults = {
         "no station": non_empty(trimmed(F.col("stations_id"))).isNull(),
         "unreadable hour": hour_stamp(F.col("mess_datum")).isNull(),
+        "unknown category": F.isnull("category") | ~F.col("category").isin(*CATEGORIES),
     }
-    river_faults = {"unreadable date": F.col("date").isNull(), "unreadable value": F.col("value").isNull()}
-    with_reasons = {
-        "weather_readings": inputs.readings.withColumn("reason", first_that_applies(line_faults)),
-        "weather_archives": archives.unpack(inputs.archives),
-        "station_files": station_csv.skipped_files(inputs.station_files),
-        "lab_files": lab_csv.rejected_files(inputs.lab_files),
-        "river_readings": river.typed_lines(inputs.river_readings).withColumn(
-            "reason", first_that_applies(river_faults)
-        ),
-        "forecast_payloads": forecast_json.rejected_payloads(inputs.forecast_payloads),
-        "prediction_log": predictions.unreadable_rows(inputs.prediction_log),
+    river_faults = {
+        "unreadable date": F.isnull("date"),
+        "no series name": series_code(F.col("messstation"), F.col("gewaesser"), F.col("parameter_name")).isNull(),
+        "unreadable value": F.isnull("value"),
     }
-    reasons = (rows.select(F.lit(source).alias("source"), "reason") for source, rows in with_reasons.items())
+
+    def timeless(lines: DataFrame, time: str) -> DataFrame:
+        return lines.withColumn("reason", F.when(F.isnull(time), "line with an unreadable time"))
+
+    unpacked = checkpoint(archives.unpack(bronze.of_any_station(inputs.archives)))
+    river_lines = river.typed_lines(inputs.river_readings)
+    with_reasons = [
+        ("weather_readings", inputs.readings.withColumn("reason", first_that_applies(line_faults))),
+        ("weather_archives", unpacked),
+        ("weather_archives", bronze.archive_lines(unpacked)),
+        ("station_files", station_csv.skipped_files(inputs.station_files)),
+        ("station_files", timeless(station_csv.read_lines(inputs.station_files), "ts")),
+        ("lab_files", lab_csv.rejected_files(inputs.lab_files)),
+        ("lab_files", timeless(lab_csv.read_lines(inputs.lab_files), "datum")),
+        ("river_readings", river_lines.withColumn("reason", first_that_applies(river_faults))),
+        ("forecast_payloads", forecast_json.rejected_payloads(inputs.forecast_payloads)),
+        ("prediction_log", predictions.unreadable_rows(inputs.prediction_log)),
+    ]
+    reasons = (rows.select(F.lit(source).alias("source"), "reason") for source, rows in with_reasons)
     return reduce(DataFrame.union, reasons).dropna().groupBy("source", "reason").agg(F.count("*").alias("n_rejected"))

@@ -12,7 +12,11 @@ from bathecast.operators.columns import with_parsed
 # Elements are read as text, so that one odd element costs its own value and not the whole payload.
 _ARRAYS = ", ".join(f"{name}: array<string>" for name in ("time", *FORECAST_VARIABLES))
 _ENVELOPE_SCHEMA = f"answer struct<hourly: struct<{_ARRAYS}>>, complete boolean, malformed string"
-_STRICT_JSON = {"columnNameOfCorruptRecord": "malformed", "allowSingleQuotes": "false"}
+_STRICT_JSON = {
+    "columnNameOfCorruptRecord": "malformed",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
 
 
 def read_hours(payloads: DataFrame) -> DataFrame:
@@ -42,13 +46,15 @@ def rejected_payloads(payloads: DataFrame) -> DataFrame:
 def _with_reason(payloads: DataFrame) -> DataFrame:
     # The parser stops at the end of the first value. Inside an envelope, what follows it is an error.
     envelope = F.concat(F.lit('{"answer":'), "payload", F.lit(',"complete":true}'))
+    # Text that continues or closes the envelope's object can't also continue or close an array.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]"))).eqNullSafe(1)
     distinct = payloads.dropDuplicates(["payload_id"])
     parsed = with_parsed(distinct, envelope=F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON))
     times = F.col("hourly.time")
     lengths = F.array(*(F.array_size(f"hourly.{name}") for name in FORECAST_VARIABLES))
     faults = {
         "empty payload": F.col("payload").isNull() | (trimmed(F.col("payload")) == ""),
-        "malformed JSON": F.col("envelope.malformed").isNotNull() | F.col("envelope.complete").isNull(),
+        "malformed JSON": F.col("envelope.malformed").isNotNull() | F.col("envelope.complete").isNull() | ~is_one_value,
         "no hourly times": times.isNull(),
         "arrays differ in length": F.exists(lengths, lambda length: length != F.array_size(times)),
         "no valid time": ~F.exists(times, lambda time: iso_time(time).isNotNull()),

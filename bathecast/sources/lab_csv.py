@@ -22,10 +22,15 @@ def yearly_files(files: DataFrame) -> DataFrame:
 
 def read_samples(files: DataFrame) -> DataFrame:
     """One row per water sample that has a readable time. Repeats stay, unreadable counts are null."""
+    return read_lines(files).where(F.col("datum").isNotNull())
+
+
+def read_lines(files: DataFrame) -> DataFrame:
+    """Every data line of the usable files, with a null ``datum`` where the time is unreadable."""
     positions = {f"{name}_at": csv_text.position_of(name.upper()) for name in _REQUIRED_COLUMNS}
     usable = _with_reason(yearly_files(files)).where(F.col("reason").isNull()).withColumns(positions)
     values = {name: parse(F.get("fields", f"{name}_at")) for name, parse in _REQUIRED_COLUMNS.items()}
-    samples = with_parsed(csv_text.data_lines(usable, "file_id"), **values).where(F.col("datum").isNotNull())
+    samples = with_parsed(csv_text.data_lines(usable, "file_id"), **values)
     return samples.select("file_id", "line_no", "site_id", *_REQUIRED_COLUMNS)
 
 

@@ -31,6 +31,14 @@ def read_values(files: DataFrame) -> DataFrame:
 
     Implausible values are null. Repeated times stay.
     """
+    lines = read_lines(files).where(F.col("ts").isNotNull())
+    cells = lines.select("*", F.inline("value_columns")).withColumn("value", number(F.get("fields", "position")))
+    value = plausible(F.col("value"), signed=F.col("column_name").rlike(_SIGNED_HEADER))
+    return cells.select("file_id", "file_name", "line_no", "column_name", "station_id", "ts", value.alias("value"))
+
+
+def read_lines(files: DataFrame) -> DataFrame:
+    """Every data line of the usable files, with its ``fields`` and a null ``ts`` where the time is unreadable."""
     usable = _with_reason(files).where(F.col("reason").isNull())
     value_names = F.filter(F.array_distinct("header"), lambda name: ~name.rlike(_METADATA_HEADER))
     located = usable.withColumns(
@@ -43,10 +51,7 @@ def read_values(files: DataFrame) -> DataFrame:
     time = F.when(F.col("iso_time_at").isNotNull(), iso_time(F.get("fields", "iso_time_at"))).otherwise(
         hour_stamp(F.get("fields", "hour_stamp_at"))
     )
-    lines = with_parsed(csv_text.data_lines(located, "file_id"), ts=time).where(F.col("ts").isNotNull())
-    cells = lines.select("*", F.inline("value_columns")).withColumn("value", number(F.get("fields", "position")))
-    value = plausible(F.col("value"), signed=F.col("column_name").rlike(_SIGNED_HEADER))
-    return cells.select("file_id", "file_name", "line_no", "column_name", "station_id", "ts", value.alias("value"))
+    return with_parsed(csv_text.data_lines(located, "file_id"), ts=time)
 
 
 def _with_position(name: Column) -> Column:

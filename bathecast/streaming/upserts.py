@@ -1,7 +1,6 @@
 """Streams that keep a keyed table current: raw readings and forecasts."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bathecast.plans import bronze, forecasts
@@ -26,8 +25,7 @@ def follow_archives(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     """Keep the raw table current from landed archives of any station. Bad archives gather in the rejects."""
 
     def merge(batch: DataFrame) -> None:
-        nameless = F.when(F.col("station_id").isNull(), "no station in the name")
-        unpacked = checkpoint(archives.unpack(bronze.with_station(batch).withColumn("reason", nameless)))
+        unpacked = checkpoint(archives.unpack(bronze.of_any_station(batch)))
         concurrently(
             warehouse.spark,
             lambda: warehouse.rejects("streamed_archives").upsert(archives.rejected(unpacked), ["archive_id"]),

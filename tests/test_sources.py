@@ -127,6 +127,10 @@ def test_payloads_are_rejected_with_a_reason(spark):
         " ": "empty payload",
         good[:-1]: "malformed JSON",
         good + good: "malformed JSON",
+        good + ',"x":1': "malformed JSON",
+        good + ',"complete":true} junk': "malformed JSON",
+        good + "] junk": "malformed JSON",
+        good.replace('"wet"', "NaN"): "malformed JSON",
         '{"hourly": {"time": ["2025-06-01"], "rain": 3}}': "malformed JSON",
         '{"error": true}': "no hourly times",
         '{"hourly": {"time": ["2025-06-01"], "rain": []}}': "arrays differ in length",
