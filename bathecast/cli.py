@@ -19,7 +19,7 @@ from bathecast.queries.directory import QUERIES
 from bathecast.session import build_session
 from bathecast.sources.inputs import Inputs
 from bathecast.sources.warehouse import BUCKETS, PERIODS, Warehouse
-from bathecast.streaming import daily, predictions, upserts
+from bathecast.streaming import daily, outlook, predictions, upserts
 from bathecast.streaming.landing import Landing
 
 _STREAMS = {
@@ -28,6 +28,7 @@ _STREAMS = {
     "forecasts": lambda landing, run: upserts.follow_forecasts(landing, run.warehouse),
     "daily-weather": lambda landing, run: daily.follow_daily_weather(landing, run.warehouse),
     "predictions": lambda landing, run: predictions.follow_predictions(landing, run.inputs.folder, run.warehouse),
+    "outlook": lambda landing, run: outlook.follow_outlook(landing, run.inputs.folder, run.warehouse),
     "history": lambda landing, run: predictions.follow_prediction_history(landing, run.inputs.folder, run.warehouse),
 }
 
@@ -51,7 +52,8 @@ _OPTIONS = {
     "--target": {"default": "pos_neg", "help": "the column to learn; above 0 means safe"},
     "--max-forest-rows": {"type": int, "default": MAX_FOREST_ROWS, "help": "labelled rows that a forest learns from"},
     "--model": {"choices": runs.SHARED_MODELS, "required": True},
-    "--landing": {"required": True, "help": "the folder in which Parquet files land"},
+    "--landing": {"required": True, "help": "the folder in which files land"},
+    "--raw-files": {"action": "store_true", "help": "archives and forecasts land as ZIP and JSON, not as Parquet"},
     "--interval": {"help": "keep running with a batch this often, such as '1 hour'"},
     "--files-per-batch": {"type": int},
     "stream": {"choices": list(_STREAMS)},
@@ -194,6 +196,12 @@ def nightly(run: Run) -> DataFrame:
     return runs.nightly(run.inputs, run.warehouse, run.now, run.prediction_settings())
 
 
+@_command(*_TRAINING_OPTIONS)
+def from_files(run: Run) -> DataFrame:
+    """From station CSV, ZIP, lab, river and forecast files alone: build all tables, train one model and predict."""
+    return runs.from_files(run.inputs, run.warehouse, run.now, run.training_settings())
+
+
 @_command(*_PREDICTION_OPTIONS, "--force")
 def hourly(run: Run) -> DataFrame:
     """Take in archives and forecasts, then run as at night for the sites in season."""
@@ -226,10 +234,10 @@ def publish(run: Run) -> DataFrame:
     return pages.publish(run.inputs, run.warehouse, run.now)
 
 
-@_command("stream", "--landing", "--interval", "--files-per-batch")
+@_command("stream", "--landing", "--interval", "--files-per-batch", "--raw-files")
 def follow(run: Run) -> None:
     """Take up landed files as a stream."""
-    landing = Landing(run.options.landing, run.options.files_per_batch, run.options.interval)
+    landing = Landing(run.options.landing, **run.chosen("files_per_batch", "interval", "raw_files"))
     _STREAMS[run.options.stream](landing, run).awaitTermination()
 
 

@@ -83,6 +83,20 @@ def train_warning_model(
     return warning.scored_examples(examples, model, settings)
 
 
+def retrain_warning_model_if_stale(
+    inputs: Inputs, warehouse: Warehouse, now: datetime, settings: WarningSettings = DEFAULT_SETTINGS
+) -> None:
+    """Train the model of all sites from the stored training table, unless it already knows all those labels."""
+    dataset = warehouse.training_dataset.read()
+    if warehouse.warning_model.exists():
+        model = warehouse.warning_model.read()
+        _register(model, inputs, warehouse)
+        labels = dataset.where(settings.is_in_scope()).withColumn("site_id", F.lit(ALL_SITES))
+        if not registry.staleness(model.select("site_id"), labels, model).first().stale:
+            return
+    train_warning_model(dataset, inputs, warehouse, now, settings)
+
+
 def write_backtest(backtest: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store a backtest with its probabilities rounded for reading."""
     rounded = {name: F.bround(name, 3) for name in ("p_bad_loyo", "p_bad_final")}

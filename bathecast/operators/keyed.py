@@ -24,11 +24,6 @@ def last_non_null(value: Column, order: Column) -> Column:
     return F.max_by(value, F.when(value.isNotNull(), order))
 
 
-def first_non_null(value: Column, order: Column) -> Column:
-    """Aggregate: the value that comes first in ``order``, skipping nulls."""
-    return F.min_by(value, F.when(value.isNotNull(), order))
-
-
 def upsert(stored: DataFrame, new: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """One row per key out of both tables: the last in ``order``, and on a tie the new one.
 

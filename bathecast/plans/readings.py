@@ -149,3 +149,14 @@ def weather_from_files(files: DataFrame) -> DataFrame:
         .join(growing(chosen), ["file_id", "column_name"], "left_semi")
         .select(*HOUR_KEY, "column_name", "value", "file_id")
     )
+
+
+def file_values_as_readings(values: DataFrame) -> DataFrame:
+    """The values of :func:`weather_from_files` as keyed readings that rank below every delivered one."""
+    owners = (f"'{name.upper()}', '{category}'" for category, names in CATEGORY_MEASURES.items() for name in names)
+    category = F.expr(f"try_element_at(map({', '.join(owners)}), column_name)")
+    as_text = "string(max(value) filter (where column_name = '{}')) as {}"
+    measures = (F.expr(as_text.format(name.upper(), name)) for name in MEASURES)
+    lines = values.withColumn("category", category).dropna(subset="category").groupBy(*READING_KEY).agg(*measures)
+    no_text = F.lit(None).cast("string")
+    return lines.withColumns({"ingest_seq": F.lit(-(2**63)), "qn": no_text, SOLAR_TIME: no_text})

@@ -55,7 +55,7 @@ def site_days(
         .groupBy("station_id", date)
         .agg(F.bit_or(bit).alias("weather_hours"), F.bit_or(measured).alias("measured_hours"))
     )
-    figures = [F.expr(f"{function}({name}) as {name}_{function}") for name in LAB_COUNTS for function in ("sum", "count")]
+    figures = [F.expr(f"{total}({name}) as {name}_{total}") for name in LAB_COUNTS for total in ("sum", "count")]
     sample_hours = (
         samples.where(is_full_hour(F.col("datum")))
         .groupBy("site_id", F.col("datum").cast("date").alias("date"), F.hour("datum").alias("hour"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bathecast.sources import landed_files, schemas
 from bathecast.sources.filesystem import Folder
+from bathecast.sources.landed_files import read_files
 from bathecast.sources.river_csv import RiverExports
 
 _LISTING_HASH = "bit_xor(xxhash64(path, length, modificationTime))"
@@ -19,7 +20,8 @@ class Inputs:
         weather_archives/<category>/<recent, historical or root>/<name>.zip
         station_files/<station_id>/<name>.csv
         lab_files/<site_id>/<name>.csv
-        river_readings/<name>.csv
+        river_readings/<site_id, unless the file has that column>/<name>.csv
+        forecast_payloads/<site_id>/<next_day or backfill>/<name>.json
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -32,12 +34,12 @@ class Inputs:
 
     @cached_property
     def readings(self) -> DataFrame:
-        return self._table("weather_readings", schemas.READINGS)
+        return self._earlier_results("weather_readings", schemas.READINGS)
 
     @cached_property
     def archives(self) -> DataFrame:
         if folder := self._loose_files("weather_archives"):
-            return landed_files.read_archives(self.spark, folder)
+            return landed_files.as_archives(read_files(self.spark, folder))
         return self._table("weather_archives", schemas.ARCHIVES)
 
     @cached_property
@@ -47,13 +49,13 @@ class Inputs:
     @cached_property
     def station_files(self) -> DataFrame:
         if folder := self._loose_files("station_files"):
-            return landed_files.read_text_files(self.spark, folder, owner="station_id")
+            return landed_files.as_text_files(read_files(self.spark, folder), owner="station_id")
         return self._table("station_files", schemas.STATION_FILES)
 
     @cached_property
     def lab_files(self) -> DataFrame:
         if folder := self._loose_files("lab_files"):
-            return landed_files.read_text_files(self.spark, folder, owner="site_id")
+            return landed_files.as_text_files(read_files(self.spark, folder), owner="site_id")
         return self._table("lab_files", schemas.LAB_FILES)
 
     @cached_property
@@ -64,6 +66,8 @@ class Inputs:
 
     @cached_property
     def forecast_payloads(self) -> DataFrame:
+        if folder := self._loose_files("forecast_payloads"):
+            return landed_files.as_payloads(read_files(self.spark, folder))
         return self._table("forecast_payloads", schemas.FORECAST_PAYLOADS)
 
     @cached_property
@@ -81,7 +85,7 @@ class Inputs:
     def version_of(self, *names: str) -> int:
         """A number that changes whenever a file of these tables does. No file is opened for it."""
         paths = [self._loose_files(name) or f"{self.folder}/{name}.parquet" for name in names]
-        return landed_files.read_files(self.spark, paths).selectExpr(_LISTING_HASH).first()[0]
+        return read_files(self.spark, paths).selectExpr(_LISTING_HASH).first()[0]
 
     def _table(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

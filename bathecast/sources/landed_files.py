@@ -1,40 +1,91 @@
-"""Folders of landed files as tables with one row per file."""
+"""Folders of landed files as tables with one row per file.
+
+Folder and file names may be percent-encoded. A name may start with its number in the order of arrival,
+as in ``17~messungen_2024.csv``; without one, the time of the last change gives that order. Spark
+doesn't list files without any content, or whose name starts with ``_`` or a dot.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Room in an archive's id for telling apart files that landed in the same millisecond.
+SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+# Room in an id for telling apart files that landed in the same millisecond.
 _IDS_PER_MILLISECOND = 1 << 20
+_ARRIVAL_NUMBER = "^([0-9]{1,18})~"
+
+
+def read_files(spark: SparkSession, folder: str | list[str]) -> DataFrame:
+    """All files below a folder, in the columns of ``SCHEMA``."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
 
 
-def read_text_files(spark: SparkSession, folder: str, owner: str) -> DataFrame:
-    """The UTF-8 files ``<folder>/<owner>/<file_name>``, each with a ``file_id`` made from its path."""
-    files = read_files(spark, folder).select(
+def as_text_files(files: DataFrame, owner: str) -> DataFrame:
+    """UTF-8 files ``<owner>/<file_name>`` with their ``arrival``, and a ``file_id`` from the number or the path."""
+    return files.select(
+        F.coalesce(_number(), F.xxhash64(_path_part(-2), _name())).alias("file_id"),
         _path_part(-2).alias(owner),
-        _path_part(-1).alias("file_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
+        _name().alias("file_name"),
+        _arrival().alias("arrival"),
+        _text().alias("csv_text"),
     )
-    return files.select(F.xxhash64(owner, "file_name").alias("file_id"), "*")
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ZIP files ``<folder>/<category>/<folder>/<file_name>``; later ones have greater ids."""
-    landed = F.col("modificationTime")
-    tie_breaker = F.pmod(F.xxhash64(_path_part(-1)), F.lit(_IDS_PER_MILLISECOND))
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return read_files(spark, folder).select(
-        (F.unix_millis(landed) * _IDS_PER_MILLISECOND + tie_breaker).alias("archive_id"),
-        F.timestamp_add("SECOND", F.unix_seconds(landed), epoch).alias("landed_at_utc"),
+def as_archives(files: DataFrame) -> DataFrame:
+    """ZIP files ``<category>/<folder>/<file_name>``; later ones have greater ids."""
+    return files.select(
+        _arrival().alias("archive_id"),
+        _landed_at_utc().alias("landed_at_utc"),
         _path_part(-3).alias("category"),
         _path_part(-2).alias("folder"),
-        _path_part(-1).alias("file_name"),
+        _name().alias("file_name"),
         F.col("content").alias("zip_bytes"),
     )
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+def as_payloads(files: DataFrame) -> DataFrame:
+    """Forecast answers ``<site_id>/<request_kind>/<source_name>[.<anything>].json``, in the zone that they name."""
+    return files.select(
+        _arrival().alias("payload_id"),
+        _path_part(-3).alias("site_id"),
+        _path_part(-2).alias("request_kind"),
+        F.get_json_object(_text(), "$.timezone").alias("timezone"),
+        F.substring_index(_name(), ".", 1).alias("source_name"),
+        _landed_at_utc().alias("created_at_utc"),
+        _text().alias("payload"),
+    )
+
+
+def below(files: DataFrame, folder: str, depth: int) -> DataFrame:
+    """The files whose path has ``depth`` more parts after a folder of this name."""
+    return files.where(_path_part(-depth - 1) == folder)
+
+
+def percent_decoded(name: Column) -> Column:
+    """A name with its percent escapes resolved, or as it is if they aren't valid."""
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
 def _path_part(position: int) -> Column:
-    return F.split_part("path", F.lit("/"), F.lit(position))
+    return percent_decoded(F.split_part("path", F.lit("/"), F.lit(position)))
+
+
+def _name() -> Column:
+    return F.regexp_replace(_path_part(-1), _ARRIVAL_NUMBER, "")
+
+
+def _number() -> Column:
+    return F.regexp_extract(_path_part(-1), _ARRIVAL_NUMBER, 1).try_cast("long")
+
+
+def _arrival() -> Column:
+    tie_breaker = F.pmod(F.xxhash64(_path_part(-3), _path_part(-2), _name()), F.lit(_IDS_PER_MILLISECOND))
+    return F.coalesce(_number(), F.unix_millis("modificationTime") * _IDS_PER_MILLISECOND + tie_breaker)
+
+
+def _landed_at_utc() -> Column:
+    return F.timestamp_add("SECOND", F.unix_seconds("modificationTime"), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
+def _text() -> Column:
+    return F.make_valid_utf8(F.col("content").cast("string"))

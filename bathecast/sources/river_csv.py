@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bathecast.functions.text import first_that_applies, non_empty
+from bathecast.operators.joins import salted_lookup
 from bathecast.runtime import checkpoint
 from bathecast.sources import csv_text
+from bathecast.sources.landed_files import percent_decoded
 
 log = logging.getLogger(__name__)
 
@@ -21,11 +23,16 @@ _HEADERS = {
     "tagesmittelwert": ("Tagesmittelwert",),
     "einheit": ("Einheit",),
 }
-_OPTIONAL = ("einheit",)
+_OPTIONAL = ("site_id", "einheit")
+
+_MOST_BROADCAST_FILES = 100_000
 
 
 class RiverExports:
-    """A folder of exports. Spark's CSV reader splits large files; columns are bound by each file's header."""
+    """A folder of exports. Spark's CSV reader splits large files; columns are bound by each file's header.
+
+    An export without the column ``site_id`` belongs to the site after which its subfolder is named.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
@@ -35,7 +42,8 @@ class RiverExports:
     def lines(self) -> DataFrame:
         """The lines of all accepted files as text, in the columns of the river readings. Empty text is null."""
         accepted = self._layouts.where(F.col("reason").isNull())
-        width, n_rejected = self._layouts.agg(F.max(F.array_size("header")), F.count("reason")).first()
+        figures = F.max(F.array_size("header")), F.count("*"), F.count("reason")
+        width, n_files, n_rejected = self._layouts.agg(*figures).first()
         if n_rejected:
             log.warning("Skipping %d river exports in %s that lack a column.", n_rejected, self._folder)
         slots = [f"field{position}" for position in range(width or 1)]
@@ -47,9 +55,9 @@ class RiverExports:
             header=True,
             recursiveFileLookup=True,
         ).select("_metadata.file_path", F.array(*slots).alias("fields"))
-        return records.join(accepted, "file_path").select(
-            *(non_empty(F.get("fields", f"{name}_at")).alias(name) for name in _HEADERS)
-        )
+        if n_files <= _MOST_BROADCAST_FILES:
+            return _named_fields(records.join(F.broadcast(accepted), "file_path"))
+        return _named_fields(salted_lookup(records, accepted, "file_path", salt_by="fields"))
 
     def rejected_files(self) -> DataFrame:
         """The files that lack a required column, with the ``reason``."""
@@ -62,7 +70,27 @@ class RiverExports:
             .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("read_order"))
         )
         first_lines = first_blocks.groupBy("file_path").agg(F.min_by("value", "read_order").alias("csv_text"))
-        positions = {f"{name}_at": csv_text.position_of(*map(str.upper, names)) for name, names in _HEADERS.items()}
-        faults = {f"no column {name}": F.col(f"{name}_at").isNull() for name in _HEADERS if name not in _OPTIONAL}
-        headed = csv_text.with_header(first_lines, lambda header: F.lit(";"))
-        return headed.withColumns(positions).withColumn("reason", first_that_applies(faults))
+        # Spark gives the path as a URI, which encodes the folder's name once more.
+        parent = percent_decoded(F.split_part("file_path", F.lit("/"), F.lit(-2)))
+        site = F.when(parent != self._folder.rstrip("/").rpartition("/")[2], percent_decoded(parent))
+        return with_layout(first_lines.withColumn("site_id", site))
+
+
+def with_layout(files: DataFrame) -> DataFrame:
+    """Locate the columns of exports (``csv_text``, their folder's ``site_id``), or give the ``reason`` why not."""
+    positions = {f"{name}_at": csv_text.position_of(*map(str.upper, names)) for name, names in _HEADERS.items()}
+    faults = {"no column site_id": F.isnull("site_id_at") & F.isnull("site_id")}
+    faults |= {f"no column {name}": F.isnull(f"{name}_at") for name in _HEADERS if name not in _OPTIONAL}
+    headed = csv_text.with_header(files, lambda header: F.lit(";"))
+    return headed.withColumns(positions).withColumn("reason", first_that_applies(faults))
+
+
+def read_lines(files: DataFrame) -> DataFrame:
+    """The lines of whole files that :func:`with_layout` has accepted, as :meth:`RiverExports.lines` gives them."""
+    return _named_fields(csv_text.data_lines(files, "file_id"))
+
+
+def _named_fields(lines: DataFrame) -> DataFrame:
+    fields = {name: non_empty(F.get("fields", f"{name}_at")) for name in _HEADERS}
+    fields["site_id"] = F.when(F.isnull("site_id_at"), F.col("site_id")).otherwise(fields["site_id"])
+    return lines.select(*(field.alias(name) for name, field in fields.items()))

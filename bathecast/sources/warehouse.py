@@ -53,6 +53,8 @@ class Warehouse:
         self.file_weather = table("silver/file_weather")
         self.weather_days = by_period("silver/weather_days", "date", "station_id")
         self.samples = table("silver/samples")
+        self.river_exports = table("silver/river_exports")
+        self.river_days = by_site("silver/river_days")
         self.river_series = table("silver/river_series")
 
         self.river_features = by_site("gold/river_features")
@@ -65,6 +67,7 @@ class Warehouse:
         self.forecast_versions = table("gold/forecast_versions")
         self.predictions = by_period("gold/predictions", "prediction_date", "site_id")
         self.current_predictions = by_site("gold/current_predictions")
+        self.outlook = by_site("gold/outlook")
         self.pages = table("gold/pages")
 
         self.site_models = table("models/site_models")

@@ -65,8 +65,12 @@ class Expected:
 
     def after_merging_archives(self) -> "Expected":
         """The expectations for the same tables, with the merged readings as the readings."""
+        return self.with_readings(self.merged_readings)
+
+    def with_readings(self, readings: dict[tuple, dict]) -> "Expected":
+        """The expectations for the same tables, with one given line per station, category and hour as the readings."""
         schema = self._database.sql("FROM weather_readings LIMIT 0").to_arrow_table().schema
-        lines = [line | {"stations_id": key[0], "ingest_seq": 0} for key, line in self.merged_readings.items()]
+        lines = [line | {"stations_id": key[0], "ingest_seq": 0} for key, line in readings.items()]
         merged = Expected(self._folder)
         merged._database.register("merged", pa.Table.from_pylist(lines, schema))
         merged._database.execute("CREATE OR REPLACE VIEW weather_readings AS FROM merged")
