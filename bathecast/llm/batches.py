@@ -13,23 +13,27 @@ from pyspark.sql import functions as F
 from bathecast.llm.arrays import offsets_of, slices, sums
 
 # Working on a chunk takes about forty times its size in memory.
-_CHUNK_BYTES = 3 << 20
+_CHUNK_BYTES = 3 << 19
+# Where a chunk is condensed for a shuffle, a larger one sends less.
+_CONDENSED_CHUNK_BYTES = 3 << 20
 _BYTES_PER_ELEMENT = 6
 
 
-def chunk_slices(values: pa.Array) -> Iterator[slice]:
+def chunk_slices(values: pa.Array, limit: int) -> Iterator[slice]:
     """Cut texts or lists into chunks of bounded size. A value is never cut, however long it is."""
     if pa.types.is_list(values.type) or pa.types.is_large_list(values.type):
         sizes = _BYTES_PER_ELEMENT * lengths_of(values)
     else:
         sizes = pc.binary_length(values).fill_null(0).to_numpy()
-    return slices(sizes, _CHUNK_BYTES)
+    yield from slices(sizes, limit)
+    # Workers are reused, and Arrow would keep its freed memory for as long as they live.
+    pa.default_memory_pool().release_unused()
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold a bounded amount of ``column``."""
     for batch in batches:
-        for part in chunk_slices(batch[column]):
+        for part in chunk_slices(batch[column], _CONDENSED_CHUNK_BYTES):
             yield batch[part]
 
 
@@ -38,7 +42,7 @@ def chunked_udf(function: Callable[[pa.Array], pa.Array], result_type: str) -> C
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            for part in chunk_slices(values):
+            for part in chunk_slices(values, _CHUNK_BYTES):
                 yield function(values[part])
 
     return F.arrow_udf(apply, result_type)
