@@ -34,7 +34,8 @@ def test_every_decision_takes_effect(spark, tmp_path):
     clean = [(n, sentence(lang, n), lang, "abc"[n % 3], 0) for n, lang in enumerate(["en", "de"] * 12)]
     clean += [(None, sentence("de", 50), None, None, None), (51, sentence("en", 51, 3000), "en", "b", 0)]
     private = [(60, sentence("en", 60) + " mail a.b@example.com", "en", "a", 0)]
-    repeats = [clean[0], (70, clean[1][1].upper().replace("Ö", "ö"), "de", "a", 0), (71, clean[2][1] + " x", "en", "b", 0)]
+    repeats = [clean[0], (70, clean[1][1].upper().replace("Ö", "ö"), "de", "a", 0)]
+    repeats += [(71, clean[2][1] + " x", "en", "b", 0)]
     no_language = [(80, None, "en", "a", 0), (81, "", "en", "a", 0), (82, "12 + 13", "de", "a", 7)]
     docs = table(spark, SCHEMA, clean + private + repeats + no_language)
     results = after_each_stage(spark, docs.withColumns({"score": F.lit(0), "copies": F.lit(9)}), tmp_path)

@@ -56,6 +56,7 @@ def test_null_empty_and_tiny_texts(spark):
 def test_groups_merge_into_rows_of_hashes(spark):
     sketcher = ScaledSketcher()
     rows = table(spark, "hash string, text string", [("x", PAGE), ("x", PAGE), ("x", prose(1, 500)), (None, PAGE)])
-    wanted = {(key, value) for key, sketch in rows.select("hash", sketcher.sketch("text")).collect() for value in sketch}
+    sketches = rows.select("hash", sketcher.sketch("text")).collect()
+    wanted = {(key, value) for key, sketch in sketches for value in sketch}
     merged = sketcher.merge_groups(rows, "hash", sketcher.sketch("text")).collect()
     assert len(merged) == len(wanted) and set(map(tuple, merged)) == wanted

@@ -30,7 +30,8 @@ def least_reachable(nodes, links):
 
 def expected_components(texts, links, width=5):
     least = least_reachable(range(len(texts)), links)
-    return [(n, len(shingles_of(text, width)), least[n], sum(n in link for link in links)) for n, text in enumerate(texts)]
+    sizes = [len(shingles_of(text, width)) for text in texts]
+    return [(n, size, least[n], sum(n in link for link in links)) for n, size in enumerate(sizes)]
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +82,8 @@ def test_a_tiny_vocabulary_and_other_settings(spark):
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     one, two, three = prose(1, 100), prose(2, 100), prose(3, 100)
-    records = [(5, one), (5, one), (5, two), (None, edited(one, 0, 1)), (2, edited(two, 0, 1)), (None, three), (7, None)]
+    records = [(5, one), (5, one), (5, two), (None, edited(one, 0, 1)), (2, edited(two, 0, 1))]
+    records += [(None, three), (7, None)]
     join = JaccardJoin(table(spark, SCHEMA, records).withColumns({"row": F.lit("r"), "size": F.lit("s")}))
     wanted = [(5, 96, 5, 2), (5, 96, 5, 2), (5, 96, 2, 1), (None, 96, 5, 2), (2, 96, 2, 1), (None, 96, None, 0)]
     assert sorted(map(tuple, join.components().collect()), key=str) == sorted([*wanted, (7, 0, 7, 0)], key=str)

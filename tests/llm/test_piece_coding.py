@@ -50,7 +50,8 @@ def test_glued_pieces_and_repeats_on_both_sides_of_the_length_limit(model, encod
     pieces = [piece.strip() for piece in PieceVocabulary.of(model).ids if piece.isascii()]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(1, 30))) for _ in range(3000)]
     texts += ["".join(chance.choices("aeinrst", k=length)) for length in (100, 255, 256, 257, 5000)]
-    texts += [unit * n + end for unit in (" ", "a", "=", "ab", "漢") for n in (*range(40), 255, 256, 700) for end in "x "]
+    counts = (*range(40), 255, 256, 700)
+    texts += [unit * n + end for unit in (" ", "a", "=", "ab", "漢") for n in counts for end in "x "]
     assert encoder(pa.array(texts)).to_pylist() == model.encode(texts)
 
 
