@@ -4,13 +4,19 @@ A corpus has about as many (key, row) entries as words. As Spark rows they would
 size of the text, so a task packs the entries that go to one bucket of keys into one compressed cell.
 The entries of a hot key are dealt over all buckets instead, which keeps every bucket small. What the
 buckets find out travels back to the documents in the same way.
+
+Buckets multiply with the corpus, but a chunk's entries don't, so cells would shrink to single entries.
+A chunk therefore makes a bounded number of cells. If there are more buckets, a cell serves a span of
+them, and one of these relays it: it gathers such cells from many tasks and deals their entries anew.
 """
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +26,8 @@ CELLS = "bucket int, entries int, columns array<binary>"
 MAX_HOT_KEYS = 1 << 20
 
 _ENTRIES_PER_BUCKET = 1 << 20
+# This leaves some sixty entries to a cell. One relay then reaches 67 million buckets.
+_CELLS_PER_CHUNK = 1 << 13
 _REPEATS_IN_A_CHUNK = 3
 _NEIGHBOURING_ROWS = 256
 
@@ -52,19 +60,26 @@ def deal(keys: np.ndarray, rows: np.ndarray, buckets: int, hot: Lookup) -> pa.Re
     routes = keys.copy()
     is_hot = hot[keys] > 0
     routes[is_hot] ^= scramble(rows[is_hot])
-    return _cells(routes, buckets, rows, keys)
+    return _routed(routes, buckets, rows, keys)
 
 
 def deal_back(buckets: int, rows: np.ndarray, *values: np.ndarray) -> pa.Table:
     """Pack values into ``CELLS`` so that all those of a row meet in one bucket."""
     order = np.argsort(rows)
-    cells = _cells(rows[order] // _NEIGHBOURING_ROWS, buckets, rows[order], *(column[order] for column in values))
+    cells = _routed(rows[order] // _NEIGHBOURING_ROWS, buckets, rows[order], *(column[order] for column in values))
     return pa.Table.from_batches([cells])
 
 
 def for_each_bucket(cells: DataFrame, buckets: int, function: Callable[..., pa.Table], schema: str) -> DataFrame:
-    """Shuffle the cells, and call ``function`` with each bucket's rows, followed by their keys or values."""
+    """Deliver the cells, and call ``function`` with each bucket's rows, followed by their keys or values."""
+    span = _narrowed(buckets)
+    while span > 1:
+        span = _narrowed(span)
+        cells = _shuffled(cells, buckets, partial(_relay, buckets, span), CELLS)
+    return _shuffled(cells, buckets, function, schema)
+
 
+def _shuffled(cells: DataFrame, buckets: int, function: Callable[..., pa.Table], schema: str) -> DataFrame:
     def apply(bucket: pa.Table) -> pa.Table:
         parts = []
         for columns, size in zip(bucket["columns"], bucket["entries"].to_pylist(), strict=True):
@@ -75,15 +90,35 @@ def for_each_bucket(cells: DataFrame, buckets: int, function: Callable[..., pa.T
     return cells.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(apply, schema)
 
 
-def _cells(routes: np.ndarray, buckets: int, rows: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
-    bucket = (scramble(routes).view(np.uint64) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    starts, sizes = runs(bucket[order])
+def _narrowed(span: int) -> int:
+    """How many buckets each cell serves, when entries for ``span`` buckets are dealt."""
+    return math.ceil(span / _CELLS_PER_CHUNK)
+
+
+def _routed(routes: np.ndarray, buckets: int, rows: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
+    homes = (scramble(routes).view(np.uint64) % np.uint64(buckets)).view(np.int64)
+    return _cells(buckets, _narrowed(buckets), rows, homes, *values)
+
+
+def _relay(buckets: int, span: int, rows: np.ndarray, homes: np.ndarray, *values: np.ndarray) -> pa.Table:
+    return pa.Table.from_batches([_cells(buckets, span, rows, homes, *values)])
+
+
+def _cells(buckets: int, span: int, rows: np.ndarray, homes: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
+    """One cell for every ``span`` buckets. Entries that don't go straight to their ``homes`` take these along."""
+    stops = homes
+    if span > 1:
+        # The partition chooses the relay, so a repeated task sends each entry the same way in any order.
+        sender = task.partitionId() if (task := TaskContext.get()) else 0
+        first = homes - homes % span
+        stops, values = first + sender % np.minimum(span, buckets - first), (homes, *values)
+    order = np.argsort(stops.astype(np.min_scalar_type(buckets)), kind="stable")
+    starts, sizes = runs(stops[order])
     members = (order[start : start + size] for start, size in zip(starts, sizes, strict=True))
     columns = [[_pack(np.diff(rows[at], prepend=0)), *(_pack(column[at]) for column in values)] for at in members]
     return pa.record_batch(
         {
-            "bucket": bucket[order[starts]].astype(np.int32),
+            "bucket": stops[order[starts]].astype(np.int32),
             "entries": sizes.astype(np.int32),
             "columns": pa.array(columns, pa.list_(pa.binary())),
         }
