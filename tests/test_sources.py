@@ -104,6 +104,12 @@ def test_no_damage_to_an_archive_raises():
             assert (text is None) != (reason is None)
 
 
+def test_a_member_that_fits_no_cell_is_set_aside(monkeypatch):
+    monkeypatch.setattr(unzip, "_LARGEST_MEMBER_BYTES", 10)
+    assert unzip.product_text(zipped({"produkt.txt": "x" * 10})) == ("x" * 10, None)
+    assert unzip.product_text(zipped({"produkt.txt": "x" * 11})) == (None, "product member too large")
+
+
 def test_river_exports_are_bound_by_header_name(tmp_path, warehouse):
     files = {
         "marked.csv": '\ufeffsite_id;Messstation;Gewässer;Parameter;Datum;Tagesmittelwert\n'
