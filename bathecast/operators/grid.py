@@ -16,12 +16,28 @@ from bathecast.runtime import spread
 
 ALL_HOURS = (1 << 24) - 1
 
+_STRETCH_DAYS = 1024
+
 
 def each_day(first: Column, last: Column) -> Column:
     """Generator: one row per date from ``first`` to ``last``, and none if that range is empty."""
     return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 
+def with_each_day(rows: DataFrame, name: str, first: Column, last: Column, spread_by: Sequence[str] = ()) -> DataFrame:
+    """As :func:`each_day`, for ranges that come from the data, where a mistyped year makes centuries.
+
+    Dates are made a stretch at a time. With ``spread_by``, the stretches of a row go to different tasks.
+    """
+    starts = F.when(first <= last, F.sequence(F.unix_date(first), F.unix_date(last), F.lit(_STRETCH_DAYS)))
+    stretches = rows.withColumn("_start", F.explode(starts))
+    if spread_by:
+        stretches = spread(stretches, *spread_by, "_start")
+    start = F.date_from_unix_date("_start")
+    end = F.least(F.date_add(start, _STRETCH_DAYS - 1), last)
+    return stretches.withColumn(name, each_day(start, end)).drop("_start")
+
+
 def hour_grid(series: DataFrame, first: datetime, last: datetime) -> DataFrame:
     """Every row of ``series`` once for each hour ``ts`` from ``first`` to ``last``."""
     days = each_day(F.lit(first.date()), F.lit(last.date()))
@@ -43,8 +59,7 @@ def repeat_until_next(days: DataFrame, keys: Sequence[str], *, extend: int = 0)
     following = F.lead("date").over(Window.partitionBy(*keys).orderBy("date"))
     until = F.coalesce(F.date_sub("_following", 1), F.date_add("date", extend))
     return (
-        days.withColumn("_following", following)
-        .withColumn("_day", each_day(F.col("date"), until))
+        with_each_day(days.withColumn("_following", following), "_day", F.col("date"), until)
         .withColumns({"is_repeat": F.col("_day") > F.col("date"), "is_last": F.col("_following").isNull()})
         .withColumn("date", F.col("_day"))
         .drop("_following", "_day")

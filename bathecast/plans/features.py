@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bathecast.operators.columns import named_values
-from bathecast.operators.grid import each_day
-from bathecast.operators.joins import growing, salted_lookup
+from bathecast.operators.grid import with_each_day
+from bathecast.operators.joins import growing, keep_matching, salted_lookup
 from bathecast.operators.keyed import keep_last
 from bathecast.plans.daily_weather import WEATHER_FEATURES
-from bathecast.runtime import spread
+from bathecast.runtime import checkpoint, concurrently
 
 DAY_KEY = ("site_id", "date")
 
@@ -28,8 +28,9 @@ def feature_spans(sites: DataFrame, station_features: DataFrame) -> DataFrame:
 
 def all_days(sites: DataFrame, station_features: DataFrame) -> DataFrame:
     """Every day for which a site has features."""
-    spans = spread(feature_spans(sites.select("site_id", "station_id"), station_features), "site_id")
-    return spans.select("site_id", "station_id", each_day(F.col("first_day"), F.col("last_day")).alias("date"))
+    spans = feature_spans(sites.select("site_id", "station_id"), station_features)
+    days = with_each_day(spans, "date", F.col("first_day"), F.col("last_day"), spread_by=["site_id"])
+    return days.select("site_id", "station_id", "date")
 
 
 def latest_days(sites: DataFrame, station_features: DataFrame) -> DataFrame:
@@ -59,6 +60,17 @@ def site_features(days: DataFrame, station_features: DataFrame, river_features:
     )
 
 
+def latest_site_features(sites: DataFrame, station_features: DataFrame, river_features: DataFrame) -> DataFrame:
+    """The features of each site's last day. Both histories are cut down to those days before they are joined."""
+    days = checkpoint(latest_days(sites, station_features))
+    weather, rivers = concurrently(
+        sites.sparkSession,
+        lambda: keep_matching(station_features, days, "station_id", "date"),
+        lambda: keep_matching(river_features, days, *DAY_KEY),
+    )
+    return site_features(days, weather, rivers)
+
+
 def latest_rows(features: DataFrame) -> DataFrame:
     """Each site's last row of a stored feature table."""
     return keep_last(features, ["site_id"], ["date"])

@@ -89,7 +89,7 @@ class Layers:
     def latest_features(self, *, domain_only: bool = False) -> DataFrame:
         """The features of each site's last day."""
         weather, rivers = self._feature_blocks(domain_only)
-        return features.site_features(features.latest_days(self.sites, weather), weather, rivers)
+        return features.latest_site_features(self.sites, weather, rivers)
 
     def training_dataset(self, *, domain_only: bool = False) -> DataFrame:
         """The labels with the features of the day before, which are looked up for those days only."""
