@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bathecast.catalog import HISTORY_START
+from bathecast.functions.calendar import in_utc
 from bathecast.functions.text import first_that_applies
 from bathecast.functions.times import hours_between, wall_time
 from bathecast.operators import grid, keyed
@@ -147,6 +148,20 @@ def missing_hours(readings: DataFrame, now: datetime) -> DataFrame:
     return grid.missing_hours(readings.where(_on_grid(now)), ["station_id"])
 
 
+def future_readings(readings: DataFrame, now: datetime) -> DataFrame:
+    """Per station: its readings, how many are dated after ``now``, and by how many days the last one is.
+
+    Such readings are kept, but each stretches its station's calendar and becomes its latest feature day.
+    """
+    clock = wall_time(in_utc(now))
+    return readings.groupBy("station_id").agg(
+        F.count("*").alias("n_readings"),
+        F.count_if(F.col("ts") > clock).alias("n_future"),
+        F.max("ts").alias("last_ts"),
+        F.greatest(F.datediff(F.max("ts"), clock), F.lit(0)).alias("days_ahead"),
+    )
+
+
 def duplicate_stats(readings: DataFrame) -> DataFrame:
     """Per station and category, how many readings repeat an hour."""
     stats = keyed.duplicate_stats(readings, ["station_id", "category"], "ts")

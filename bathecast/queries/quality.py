@@ -52,6 +52,11 @@ def missing_timestamps(spark: SparkSession, folder: str, now: datetime = AS_OF)
     return quality.missing_hours(Layers.of(spark, folder).readings, now)
 
 
+def future_readings(spark: SparkSession, folder: str, now: datetime = AS_OF) -> DataFrame:
+    """Per station, the readings dated after the clock, to find a mistyped year before it moves a prediction."""
+    return quality.future_readings(Layers.of(spark, folder).readings, now)
+
+
 def duplicate_key_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per station and category, how many readings repeat an hour and how many of them are surplus."""
     return quality.duplicate_stats(Layers.of(spark, folder).readings)

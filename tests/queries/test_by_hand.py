@@ -142,6 +142,15 @@ def test_only_needed_archives_are_fetched(ask):
     assert ask("archive_fetch_plan", "file_name") == [("a_00007_akt.zip",), ("c_00007_row.zip",), ("d_00007_hist.zip",)]
 
 
+def test_readings_after_the_clock_are_counted_per_station(spark, tmp_path):
+    stamps = [("7", august(16, 3)), ("7", august(16, 4)), ("7", datetime(2026, 8, 16)), ("8", august(1))]
+    lines = [reading(n, station, "sun", time) for n, (station, time) in enumerate(stamps)]
+    assert sorted(QUERIES["future_readings"](spark, write_inputs(tmp_path, weather_readings=lines)).collect()) == [
+        ("7", 3, 2, datetime(2026, 8, 16), 365),
+        ("8", 1, 0, august(1), 0),
+    ]
+
+
 def test_rejects_of_all_seven_inputs_are_counted_by_reason(spark, tmp_path):
     line, text = reading(1, "7", "sun", august(1)), "MESS_DATUM;R1\n2025080100;1\nsoon;1\nlater;1\n2020010100;1"
     archives = [("_00007_", zipped({"produkt.txt": text})), ("_00007_", b"made-up damage"), ("nameless", _)]
