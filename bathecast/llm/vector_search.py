@@ -5,7 +5,8 @@ byte per component, the number of its cell, beside the exact vectors. A search s
 which bound every score, and then reads exact vectors from the best bound downwards until no unread one
 can displace the k-th result. With distance as the negated score, that is the order of lower bounds.
 
-Every page meets every block of queries, so neither side is broadcast or has to fit into one task.
+A task holds one shelf of pages, of bounded size, and all blocks of queries stream past it. So neither
+side is broadcast or has to fit into one task, and queries and results are shuffled once per shelf.
 """
 
 import io
@@ -51,33 +52,44 @@ def approximation_file(vectors: DataFrame, bits: int = 8, page_components: int =
     return _in_blocks(_usable(vectors), page_components, least, lambda ids, exact: vars(Page.of(ids, exact, bits)))
 
 
-def top_k(pages: DataFrame, queries: DataFrame, k: int = 10, block_components: int = 1 << 18) -> DataFrame:
+def top_k(
+    pages: DataFrame, queries: DataFrame, k: int = 10, block_components: int = 1 << 18, shelf_bytes: int = 192 << 20
+) -> DataFrame:
     """For each query the ``k`` indexed rows with the highest inner product, or all if there are fewer.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id. ``queries``
     are like the indexed rows and are left out for the same reasons. A query never finds rows with its own
     id. Repeated indexed rows each take a rank; of queries with one id, that with the greatest vector is
-    asked. If either table is empty, so is the result.
+    asked. If either table is empty, so is the result. The sizes of a block of queries and of a shelf of
+    pages set the memory of a task, and never change a result.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
     asked = _usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector"))
     blocks = _in_blocks(asked, block_components, 1, lambda ids, exact: {"ids": ids, "queries": exact})
-    n_pages = (pages.agg(F.max("block")).first()[0] or 0) + 1
-    to_every_page = F.explode(F.sequence(F.lit(0), F.lit(n_pages - 1))).alias("block")
-    visits = blocks.select(F.col("arrays").alias("queries"), to_every_page).repartitionById(n_pages, "block")
-    meetings = growing(pages.repartitionById(n_pages, "block")).join(visits, "block")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for page, block in zip(batch["arrays"], batch["queries"], strict=True):
                 yield Page(**_loaded(page)).search(**_loaded(block), k=k).drop_columns("read")
 
-    found = meetings.mapInArrow(search, "query_id long, vec_id long, score long")
+    found = _meetings(pages, blocks, shelf_bytes).mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _meetings(pages: DataFrame, blocks: DataFrame, shelf_bytes: int) -> DataFrame:
+    """Every block of ``queries`` with the ``arrays`` of every page."""
+    n_pages, total_bytes = pages.agg(F.count("*"), F.zeroifnull(F.sum(F.length("arrays")))).first()
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    n_shelves = max(1, min(n_pages, max(cores, math.ceil(total_bytes / shelf_bytes))))
+    shelves = pages.select("arrays", (F.col("block") % n_shelves).alias("shelf")).repartitionById(n_shelves, "shelf")
+    to_every_shelf = F.explode(F.sequence(F.lit(0), F.lit(n_shelves - 1))).alias("shelf")
+    visits = blocks.select(F.col("arrays").alias("queries"), to_every_shelf).repartitionById(n_shelves, "shelf")
+    # A merge join keeps all of a key's rows from its right side in memory, so that must be the shelf.
+    return visits.join(growing(shelves), "shelf")
+
+
 @dataclass
 class Page:
     """Some vectors with their approximations. Cell c of dimension d spans ``lows[c, d]`` to ``highs[c, d]``."""
