@@ -1,6 +1,8 @@
 """All segmentations of words into the pieces of a fixed vocabulary, summed by the forward algorithm."""
 
 from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,17 @@ _END_OF_WORD = 256
 _CELLS_AT_ONCE = 1 << 19
 
 
+class _Stretches(NamedTuple):
+    """Parts of the words ``owners`` in ``symbols``. A path leaves each at one of ``width`` places from its end on."""
+
+    symbols: np.ndarray
+    owners: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    continued: np.ndarray
+    width: int
+
+
 class PieceTrie:
     """The pieces by their UTF-8 bytes. Every single byte is a piece, so every word has a segmentation."""
 
@@ -30,73 +43,130 @@ class PieceTrie:
             for value in spelling:
                 node = steps.setdefault(node << 9 | value, len(steps) + 1)
             ends[node] = number
+        self._longest = max(map(len, spellings))
         self.children = Lookup.of(steps, 0)
         self.pieces = np.full(len(steps) + 1, -1, np.int32)
         self.pieces[list(ends)] = list(ends.values())
 
     def log_likelihoods(self, words: pa.Array, probabilities: np.ndarray) -> np.ndarray:
         """For each word and each column of piece probabilities, the logarithm of the sum over its segmentations."""
-        totals = np.zeros((len(words), probabilities.shape[1]))
-        for owners, lattice in self._lattices(words, probabilities.shape[1]):
-            np.add.at(totals, owners, np.log(lattice.forward(probabilities)[lattice.ends]))
+        totals, carried = np.zeros((len(words), probabilities.shape[1])), None
+        for part in self._parts(words, probabilities.shape[1]):
+            lattice = _Lattice(self, part, probabilities, carried)
+            np.add.at(totals, part.owners, np.log(lattice.totals))
+            carried = lattice.carried
         return totals
 
     def expected_counts(self, words: pa.Array, counts: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
         """How often each piece is used, on average over all segmentations, in words that occur ``counts`` times."""
-        lattices = self._lattices(words, 1)
-        used = (lattice.expected_counts(counts[owners], probabilities) for owners, lattice in lattices)
-        return sum(used, np.zeros(self.n_pieces))
+        parts, model, carried = list(self._parts(words, 1)), probabilities[:, None].copy(), [None]
+        for part, following in pairwise(parts):
+            carried.append(_Lattice(self, part, model, carried[-1]).carried if following.continued[0] else None)
+        expected, onwards = np.zeros(self.n_pieces), None
+        for part in reversed(parts):
+            used, onwards = _Lattice(self, part, model, carried.pop()).expected_counts(counts[part.owners], onwards)
+            expected += used
+        return expected
 
-    def _lattices(self, words: pa.Array, n_models: int) -> Iterator[tuple[np.ndarray, "_Lattice"]]:
-        """Lattices of a bounded number of stretches each, with the words that those belong to."""
+    def _parts(self, words: pa.Array, n_models: int) -> Iterator[_Stretches]:
+        """A bounded number of stretches at a time: first the words of one stretch, then the longer ones in order."""
         data, offsets = bytes_of(words)
-        stretches = -(-np.diff(offsets) // STRETCH_BYTES)
-        owners = owners_of(stretches)
-        starts = offsets[owners] + STRETCH_BYTES * ranges(0, stretches)
-        lengths = np.minimum(STRETCH_BYTES, offsets[owners + 1] - starts)
-        for part in slices((lengths + 1) * n_models, _CELLS_AT_ONCE):
-            first = starts[part.start]
-            yield owners[part], _Lattice(self, data[first : first + lengths[part].sum()], lengths[part])
+        symbols, sizes = np.insert(data.astype(np.int16), offsets[1:], _END_OF_WORD), np.diff(offsets)
+        stretches = -(-sizes // STRETCH_BYTES)
+        owners, skipped = owners_of(stretches), STRETCH_BYTES * ranges(0, stretches)
+        starts, lengths = offsets[owners] + owners + skipped, np.minimum(STRETCH_BYTES, sizes[owners] - skipped)
+        is_long = stretches[owners] > 1
+        for chosen, width in ((np.flatnonzero(~is_long), 1), (np.flatnonzero(is_long), self._longest)):
+            for part in slices((lengths[chosen] + width) * n_models, _CELLS_AT_ONCE):
+                at = chosen[part]
+                yield _Stretches(symbols, owners[at], starts[at], lengths[at], skipped[at] > 0, width)
 
 
 class _Lattice:
-    """A place before, between and after the bytes of each word, and an arc wherever a piece fits.
+    """A place before, between and after the bytes of each stretch, and an arc wherever a piece begins in it.
 
-    Arcs are grouped by length and by their distance from the start of the word. Within a group no place
-    occurs twice, so a whole group is one array operation.
+    Arcs are grouped by length and by their distance from the start of the stretch. Within a group no place
+    occurs twice, so a whole group is one array operation. An arc may end beyond its stretch; its paths then
+    enter the next one that far in. Their weights are scaled to add up to 1, and ``totals`` holds the factors.
+    ``carried`` are those weights after the last stretch, for a word that goes on in the next lattice.
     """
 
-    def __init__(self, trie: PieceTrie, data: np.ndarray, lengths: np.ndarray) -> None:
-        offsets = offsets_of(lengths + 1)
-        self._starts, self.ends = offsets[:-1], offsets[1:] - 1
-        symbols = np.insert(data.astype(np.int16), offsets_of(lengths)[1:], _END_OF_WORD)
-        self._n_places = len(symbols)
-        self._arcs: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        for distance in range(lengths.max()):
-            sources = self._starts[lengths > distance] + distance
-            nodes, length = np.zeros_like(sources), 0
-            while len(sources):
-                nodes = trie.children[nodes << 9 | symbols[sources + length]]
-                goes_on = np.flatnonzero(nodes)
-                sources, nodes, length = sources[goes_on], nodes[goes_on], length + 1
-                pieces = trie.pieces[nodes]
-                whole = np.flatnonzero(pieces >= 0)
-                self._arcs.append((sources[whole], sources[whole] + length, pieces[whole]))
-
-    def forward(self, probabilities: np.ndarray) -> np.ndarray:
-        """For each place, the total probability of all ways to spell the word up to there."""
-        reach = np.zeros((self._n_places, *probabilities.shape[1:]))
-        reach[self._starts] = 1
+    def __init__(self, trie: PieceTrie, part: _Stretches, probabilities: np.ndarray, carried: np.ndarray | None):
+        offsets = offsets_of(part.lengths + part.width)
+        self._n_places, self._probabilities, self._continued = offsets[-1], probabilities, part.continued
+        self._entries = offsets[:-1, None] + np.arange(part.width)
+        self._exits = self._entries + part.lengths[:, None]
+        self._arcs = list(_arcs(trie, part, offsets[:-1]))
+
+        self._entering = self._entering_at(0)
+        if part.continued[0]:
+            self._entering[0] = carried
+        self._transfers = self._transfer_matrices() if part.continued.any() else None
+        for at in np.flatnonzero(part.continued[1:]):
+            leaving = self._passages(at).sum(axis=0)
+            self._entering[at + 1] = leaving / leaving.sum(axis=0)
+        self._reach = self._forward(self._entering)
+        self.totals = self._reach[self._exits].sum(axis=1)
+        self.carried = self._reach[self._exits[-1]] / self.totals[-1]
+
+    def expected_counts(self, counts: np.ndarray, onwards: np.ndarray | None) -> tuple[np.ndarray, np.ndarray | None]:
+        """Let each word's count flow backwards under the first model, shared among arcs by their weights.
+
+        Returns the flow through each piece, and that into the lattice before, which takes it as ``onwards``.
+        """
+        reach, probabilities = self._reach[:, 0], self._probabilities[:, 0]
+        divisor = np.maximum(reach, np.finfo(float).tiny)
+        borders = np.zeros((len(counts) + 1, self._exits.shape[1]))
+        borders[1:, 0] = counts
+        if onwards is not None:
+            borders[-1] = onwards
+        for at in np.flatnonzero(self._continued)[::-1]:
+            shares = self._passages(at)[:, :, 0] / divisor[self._exits[at]]
+            borders[at, : len(shares)] = shares @ borders[at + 1]
+
+        flow, expected = np.zeros(self._n_places), np.zeros(len(probabilities))
+        flow[self._exits] = borders[1:]
+        for sources, targets, pieces in reversed(self._arcs):
+            used = reach[sources] * probabilities[pieces] / divisor[targets] * flow[targets]
+            flow[sources] += used
+            np.add.at(expected, pieces, used)
+        return expected, borders[0] if self._continued[0] else None
+
+    def _forward(self, entering: np.ndarray) -> np.ndarray:
+        """For each place, the total weight of all ways to spell the word up to there."""
+        reach = np.zeros((self._n_places, entering.shape[-1]))
+        reach[self._entries] = entering
         for sources, targets, pieces in self._arcs:
-            reach[targets] = reach.take(targets, 0) + reach.take(sources, 0) * probabilities.take(pieces, 0)
+            reach[targets] = reach.take(targets, 0) + reach.take(sources, 0) * self._probabilities.take(pieces, 0)
         return reach
 
-    def expected_counts(self, counts: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
-        reach, remainder = self.forward(probabilities), np.zeros(self._n_places)
-        remainder[self.ends] = counts / reach[self.ends]
-        expected = np.zeros(len(probabilities))
-        for sources, targets, pieces in reversed(self._arcs):
-            onwards = probabilities[pieces] * remainder[targets]
-            remainder[sources] += onwards
-            expected += np.bincount(pieces, reach[sources] * onwards, len(expected))
-        return expected
+    def _entering_at(self, entry: int) -> np.ndarray:
+        entering = np.zeros((*self._entries.shape, self._probabilities.shape[1]))
+        entering[:, entry] = 1
+        return entering
+
+    def _transfer_matrices(self) -> np.ndarray:
+        """By stretch, entry, exit and model, the weight of all ways through. Entries that no arc uses are left out."""
+        from_start = self._forward(self._entering_at(0))[self._exits]
+        last = np.flatnonzero(from_start.any(axis=(0, 2)) | self._entering[0].any(axis=1))[-1]
+        later = (self._forward(self._entering_at(entry))[self._exits] for entry in range(1, last + 1))
+        return np.stack([from_start, *later], axis=1)
+
+    def _passages(self, at: int) -> np.ndarray:
+        """By entry, exit and model, the weight of the word's paths through one stretch."""
+        return self._entering[at, : self._transfers.shape[1], None] * self._transfers[at]
+
+
+def _arcs(trie: PieceTrie, part: _Stretches, first_places: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Groups of arcs as their sources, targets and pieces, in the order of their distance from the start."""
+    for distance in range(part.lengths.max()):
+        inside = part.lengths > distance
+        sources, read = first_places[inside] + distance, part.starts[inside] + distance
+        nodes, length = np.zeros_like(sources), 0
+        while len(sources):
+            nodes = trie.children[nodes << 9 | part.symbols[read + length]]
+            goes_on = np.flatnonzero(nodes)
+            sources, read, nodes, length = sources[goes_on], read[goes_on], nodes[goes_on], length + 1
+            pieces = trie.pieces[nodes]
+            whole = np.flatnonzero(pieces >= 0)
+            yield sources[whole], sources[whole] + length, pieces[whole]
