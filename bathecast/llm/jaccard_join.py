@@ -9,6 +9,8 @@ reach similarity t only with an overlap of t / (1 + t) · (m + n), and that boun
 3. Each tile accumulates its overlaps and discards the pairs below the bound.
 
 A tile reports a spanning forest and counts, so a group of near copies is never written out as pairs.
+To keep one document of each group the links need not be counted. A crowd, which is a large group that is
+already known to be connected, is then not multiplied with itself, so its cost grows only with its size.
 """
 
 import math
@@ -16,7 +18,7 @@ from collections.abc import Callable
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bathecast.llm import tiles
@@ -30,6 +32,10 @@ from bathecast.runtime import checkpoint, spread
 
 # A row with this many entries takes the room of two rows in a block.
 _ENTRIES_PER_ROW = 512
+_FAMILIES_PER_BLOCK = 4
+# Multiplying out a family of this many blocks costs no more than looking for a crowd in it.
+_FEW_BLOCKS = 4
+_ROW_COLUMNS = ("row", "size", "copies", "entries")
 
 
 class JaccardJoin:
@@ -48,6 +54,7 @@ class JaccardJoin:
         if not 0 < threshold <= 1 or width < 1 or block_rows < 1:
             raise ValueError("The threshold must be above 0 and at most 1, and width and block_rows at least 1.")
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
+        self._block_rows = block_rows
         self._has_unique_ids = documents.select(F.count("*") == F.count_distinct("doc_id")).first()[0]
         self._documents = self._numbered(documents)
         texts = self._documents.select("row", F.col("record.text").cast("string").alias("text"))
@@ -56,7 +63,7 @@ class JaccardJoin:
 
     def components(self) -> DataFrame:
         """Per document: ``doc_id``, ``n_shingles``, the smallest id it reaches as ``component_id``, and ``n_links``."""
-        forest = checkpoint(self._for_each_tile(Tile.forest, tiles.FOREST))
+        forest = checkpoint(self._forests(self._placed(self._rows)))
         roots = connected_components(forest, "row", "root").withColumnRenamed("node", "row")
         linked = forest.groupBy("row").agg(F.sum("links").alias("links")).join(roots, "row", "left")
         linked = linked.withColumnRenamed("row", "representative")
@@ -71,7 +78,7 @@ class JaccardJoin:
 
     def deduplicated(self) -> DataFrame:
         """The input rows, of each component only one: that with the smallest id, null last, then the least text."""
-        followers = connected_components(self._for_each_tile(Tile.forest, tiles.FOREST), "row", "root")
+        followers = connected_components(self._spanning_links(), "row", "root")
         copies = self._members.where(F.col("row") != F.col("representative"))
         surplus = id_set(copies.select("row").union(followers.select("node")))
         return unpacked(self._documents.join(surplus, "row", "left_anti"))
@@ -83,7 +90,8 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between representatives: ``doc_id``, a later ``other_id``, ``overlap`` and ``similarity``."""
-        pairs = self._with_id(self._for_each_tile(Tile.pairs, tiles.PAIRS), "other_row", "other_id")
+        pairs = self._for_each_tile(self._placed(self._rows), Tile.pairs, tiles.PAIRS)
+        pairs = self._with_id(pairs, "other_row", "other_id")
         pairs = self._with_id(pairs, "row", "doc_id", salt_by="other_row")
         return pairs.select("doc_id", "other_id", "overlap", "similarity")
 
@@ -107,50 +115,92 @@ class JaccardJoin:
         enough = shared * self._threshold.denominator >= F.col("size") * self._threshold.numerator
         return growing(rows).join(sets, "row").where(enough)
 
-    def _partner_blocks(self) -> DataFrame:
-        """Each ``row`` with every other block, as ``partner``, that may hold a row which it links to."""
+    def _spanning_links(self) -> DataFrame:
+        """Enough links from a ``row`` to a ``root`` to connect every component, without multiplying a crowd out.
+
+        The rows of large families are cut into blocks in two unrelated ways, and each block is multiplied
+        with itself. The cuts overlap, so that connects most of a crowd. What is left is joined in full.
+        """
+        crowded = self._rows.where(F.col("parts") > _FEW_BLOCKS)
+        if crowded.isEmpty():
+            return self._forests(self._placed(self._rows))
+        twice = crowded.union(_in_blocks(crowded.select(*_ROW_COLUMNS), self._block_rows, crosswise=True))
+        known = connected_components(self._forests(_at_home(twice)), "row", "root")
+        crowds = (
+            with_group_values(known, ["root"], salt_by="node", followers=F.count("*"))
+            .where(F.col("followers") * _FAMILIES_PER_BLOCK >= self._block_rows)
+            .select(F.explode(F.array("node", "root")).alias("row"), F.col("root").alias("crowd"))
+            .distinct()
+        )
+        rows = self._rows.select(*_ROW_COLUMNS).join(checkpoint(crowds), "row", "left")
+        others = self._forests(self._placed(_in_blocks(rows, self._block_rows, F.col("crowd"))))
+        return others.select("row", "root").union(known.select("node", "root"))
+
+    def _partner_blocks(self, rows: DataFrame) -> DataFrame:
+        """Each ``row`` with every block outside its camp, as ``partner``, that may hold a row which it links to."""
         shared, whole = self._threshold.numerator, self._threshold.denominator
         # The size of the largest set that can still be linked to, if this column is the first one shared.
         reach = F.expr(f"rest * {shared + whole} div {shared} - size")
         openings = (
-            self._rows.select("row", "block", "size", F.inline("entries"))
+            rows.select("row", "camp", "block", "size", F.inline("entries"))
             .where(F.col("rest") * whole >= F.col("size") * shared)
             .withColumn("reach", reach)
-            .groupBy("column", "block")
         )
-        offers = openings.agg(*named(least_size=F.min("size"), most_reach=F.max("reach")))
-        seekers = openings.agg(F.collect_list(F.struct("row", "size", "reach")).alias("rows"))
+        offers = openings.groupBy("column", F.col("camp").alias("other_camp")).agg(
+            *named(least_size=F.min("size"), most_reach=F.max("reach"), first=F.min("block"), last=F.max("block"))
+        )
+        seeking = F.collect_list(F.struct("row", "size", "reach")).alias("rows")
         return (
-            seekers.join(offers.withColumnRenamed("block", "partner"), "column")
-            .where(F.col("partner") != F.col("block"))
-            .select("partner", "least_size", "most_reach", F.inline("rows"))
+            openings.groupBy("column", "camp", "block")
+            .agg(seeking)
+            .join(offers, "column")
+            .where(F.col("other_camp") != F.col("camp"))
+            .select(*offers.drop("column").columns, F.inline("rows"))
             .where((F.col("least_size") <= F.col("reach")) & (F.col("size") <= F.col("most_reach")))
-            .select("row", "partner")
-            .distinct()
+            .groupBy("row", "other_camp")
+            .agg(*named(first=F.min("first"), last=F.max("last")))
+            .select("row", F.explode(F.sequence("first", "last")).alias("partner"))
         )
 
-    def _for_each_tile(self, report: Callable[[Tile], pa.Table], schema: str) -> DataFrame:
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Each row once for its own block and once for every other ``partner``."""
+        own = _at_home(rows)
+        return own.drop("partner").join(self._partner_blocks(rows), "row").unionByName(own)
+
+    def _forests(self, placed: DataFrame) -> DataFrame:
+        return self._for_each_tile(placed, Tile.forest, tiles.FOREST)
+
+    def _for_each_tile(self, placed: DataFrame, report: Callable[[Tile], pa.Table], schema: str) -> DataFrame:
         threshold = self._threshold
-        vectors = named(columns=F.col("entries.column"), weights=F.col("entries.weight"))
-        rows = self._rows.select("row", "block", "size", "copies", *vectors)
-        placed = rows.join(self._partner_blocks(), "row").unionByName(rows.withColumn("partner", F.col("block")))
         tile = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
         placed = spread(placed.withColumns(tile).drop("partner"), *tile).withColumn("tile", F.xxhash64(*tile))
         return placed.groupBy("tile", *tile).applyInArrow(lambda table: report(Tile(table, threshold)), schema)
 
 
-def _in_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
+def _at_home(rows: DataFrame) -> DataFrame:
+    """What a tile needs of each row, with the row's own block as its ``partner``."""
+    vectors = named(columns=F.col("entries.column"), weights=F.col("entries.weight"))
+    return rows.select("row", "block", "size", "copies", *vectors, F.col("block").alias("partner"))
+
+
+def _in_blocks(rows: DataFrame, block_rows: int, crowd: Column | None = None, crosswise: bool = False) -> DataFrame:
     """Give each row a ``block``. Any choice is correct, and one that keeps near copies together is fast.
 
-    A row's anchor is its least column among those that are about as common as its typical one, so it
-    survives small edits. Anchors are hashed into families, and a family that is too large is split.
+    A row's anchor is its least column (``crosswise``: its greatest) among those that are about as common as
+    its typical one, so it survives small edits. Anchors are hashed into families, and a family that is too
+    large is split into ``parts``. Rows with the same ``crowd`` are known to be connected, and make a family
+    of their own. A ``camp`` is a run of blocks that need not meet each other: a crowd, or a single block.
     """
     middle = F.element_at(F.filter("entries", lambda entry: 2 * entry.rest >= F.col("entries")[0].rest), -1)
     typical = let(middle.height, lambda height: F.filter("entries", lambda entry: 2 * entry.height >= height))
-    anchor = F.array_min(typical.column)
+    anchor = F.array_max(typical.column) if crosswise else F.array_min(typical.column)
     room = 1 + F.size("entries") / _ENTRIES_PER_ROW
-    families = max(1, math.ceil(4 * (rows.agg(F.sum(room)).first()[0] or 0) / block_rows))
-    related = rows.withColumn("family", F.pmod(F.xxhash64(anchor), F.lit(families)))
+    families = max(1, math.ceil(_FAMILIES_PER_BLOCK * (rows.agg(F.sum(room)).first()[0] or 0) / block_rows))
+    crowd = F.lit(None).cast("long") if crowd is None else crowd
+    name = F.coalesce(crowd, F.pmod(F.xxhash64(anchor), F.lit(families)))
+    # A family is named by its first block. Halving the hash leaves room to count on from there.
+    related = rows.withColumn("family", F.shiftright(F.xxhash64(name, crowd.isNull(), F.lit(crosswise)), 1))
     related = with_group_values(related, ["family"], salt_by="row", parts=F.ceil(F.sum(room) / block_rows))
-    block = F.col("family") + families * F.pmod(F.xxhash64("row", "family"), F.col("parts"))
-    return checkpoint(related.select(*rows.columns, block.alias("block")))
+    block = F.col("family") + F.pmod(F.xxhash64("row", "family"), F.col("parts"))
+    camp = F.when(crowd.isNull(), block).otherwise(F.col("family"))
+    return checkpoint(related.select(*_ROW_COLUMNS, "parts", *named(block=block, camp=camp)))

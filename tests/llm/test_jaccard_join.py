@@ -5,9 +5,11 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from bathecast.llm import jaccard_join
 from bathecast.llm.components import connected_components
 from bathecast.llm.jaccard_join import JaccardJoin
 from bathecast.llm.queries import NEAR_DUPLICATE_COMPONENTS_SQL, near_duplicate_components
+from bathecast.runtime import spread
 from tests.llm.support import edited, prose, run_sql, shingles_of
 from tests.support.rows import assert_same, table
 
@@ -74,6 +76,25 @@ def test_every_link_is_found_whatever_the_block_size(spark, texts, block_rows):
     assert all(row.overlap == len(sets[row.doc_id] & sets[row.other_id]) for row in pairs)
 
 
+def test_a_crowd_is_deduplicated_without_multiplying_it_out(spark, monkeypatch):
+    placed = []
+
+    def counted_spread(rows, *keys):
+        placed.append(rows.count())
+        return spread(rows, *keys)
+
+    book = prose("book", 300).split()
+    crowd = [f"{edited(' '.join(book[:150]), n, 1)} copy{n}" for n in range(1500)]
+    # A chain that hangs on the crowd by its first link, and texts that are just too far from the crowd.
+    chain = [" ".join(book[start : start + 150]) for start in range(10, 150, 10)]
+    strays = [f"{' '.join(book[:128])} {prose(n, 25)}" for n in range(10)]
+    join = JaccardJoin(table(spark, SCHEMA, enumerate([*strays, *chain[::-1], *crowd])), block_rows=32)
+    monkeypatch.setattr(jaccard_join, "spread", counted_spread)
+    assert sorted(row.doc_id for row in join.deduplicated().collect()) == list(range(len(strays) + 1))
+    # Multiplied out, each row would go to some sixty tiles.
+    assert sum(placed) < 12 * len(crowd)
+
+
 def test_a_tiny_vocabulary_and_other_settings(spark):
     texts = [prose(n, 3 + n % 40, vocabulary=5) for n in range(200)]
     found = JaccardJoin(table(spark, SCHEMA, enumerate(texts)), threshold=0.7, width=2, block_rows=32).components()
