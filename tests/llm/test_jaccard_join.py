@@ -117,6 +117,12 @@ def test_an_empty_table(spark):
     assert join.components().collect() == join.deduplicated().collect() == []
 
 
+def test_a_chain_of_many_steps_keeps_its_size_estimate_small(spark):
+    roots = connected_components(spark.range(5000).selectExpr("id AS a", "id + 1 AS b"), "a", "b")
+    assert sorted(map(tuple, roots.collect())) == [(n, 0) for n in range(1, 5001)]
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**6
+
+
 def test_components_of_a_long_shuffled_path_and_a_star(spark):
     path = random.Random(1).sample(range(-50, 50), 100)
     edges = [*zip(path, path[1:]), *((900, leaf) for leaf in range(100, 400)), (1000, 1000)]
