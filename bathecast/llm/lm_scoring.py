@@ -11,10 +11,13 @@ same one, and each half is scored with the counts of the other.
 
 The bigram counts grow with the corpus and are never collected. Tokens are shuffled to their bigram's
 bucket, where they are counted and scored at once, and only sums per document come back.
+
+The vocabulary grows too, so tasks are given only its head, the most common words. The words of its tail
+go by their hashes. A join tells them from unknown words, and each is shuffled with its two neighbours to
+the bucket of its hash, where all its counts meet. A word scores the same in the head and in the tail.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,62 +25,72 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from bathecast.llm import postings
-from bathecast.llm.arrays import Lookup, offsets_of, runs, sums
-from bathecast.llm.batches import as_lists, chunked_udf, chunks, lengths_of, split_words
+from bathecast.llm.arrays import Lookup, offsets_of, ranges, runs, sums
+from bathecast.llm.batches import as_binary, as_lists, bytes_of, chunked_udf, chunks, lengths_of, split_words
 from bathecast.llm.postings import deal, deal_back, repeated_keys
 from bathecast.llm.tables import id_set, named
 from bathecast.runtime import checkpoint
 
-_BEGIN, _UNKNOWN, _FIRST_WORD = 0, 1, 2
+# The ids of a text's start or end, of the unknown word, of any word outside the head, and of the head's first.
+_EDGE, _UNKNOWN, _TAIL, _FIRST_WORD = 0, 1, 2, 3
 # A document's group is twice its half, plus 1 if it is in the target. It is also its row's remainder.
 _GROUPS = 4
 # Losses are added up as integers, in this many parts of a bit, so that their order doesn't matter.
 _PARTS_OF_A_BIT = 1 << 20
+# With its neighbours, a token of the tail takes the room of this many bigrams in a bucket.
+_TAIL_WEIGHT = 3
 
 
 def cross_entropy_difference(
     documents: DataFrame,
     target_ids: DataFrame,
     min_count: int = 2,
-    min_share: float = 1e-6,
     smoothing: float = 1000.0,
     hot_tokens: int = 10_000,
+    head_words: int = 1 << 18,
 ) -> DataFrame:
     """Score each of ``documents`` (``doc_id``, ``text``) for its likeness to those whose id is in ``target_ids``.
 
     Returns ``doc_id``, ``in_target``, ``n_tokens``, ``target_entropy`` and ``background_entropy`` in bits
     per token, and their difference ``score``: the lower, the more like the target. Tokens stand between
-    ASCII white space, with A to Z lower-cased. A word that occurs less than ``min_count`` times, or makes
-    up less than ``min_share`` of the corpus, is scored as the unknown word; so at most ``1 / min_share``
-    words are sent to tasks. A bigram of ``hot_tokens`` tokens is spread over all tasks.
+    ASCII white space, with A to Z lower-cased. A word that occurs less than ``min_count`` times is scored
+    as the unknown word. At most ``head_words`` words are sent to tasks, and a bigram of these with
+    ``hot_tokens`` tokens is spread over all tasks; neither setting changes a result.
 
     A null or wordless text has 0 tokens and null scores. Long texts are read whole. Each row is scored
     and counted by itself, also if it is repeated; a null id is not in the target. Where the other half has
     no target text, both models are uniform and the score is 0. Other columns are ignored, and an empty
     table gives an empty result.
     """
-    if min_share <= 0 or smoothing <= 0:
-        raise ValueError("min_share and smoothing must be above 0.")
+    if smoothing <= 0:
+        raise ValueError("smoothing must be above 0.")
     texts = documents.select("doc_id", F.col("text").cast("string"))
-    vocabulary = _shared_vocabulary(texts, min_count, min_share)
-    n_words = _FIRST_WORD + len(vocabulary)
-    corpus = _tokenised(texts, target_ids, Lookup(vocabulary, np.arange(_FIRST_WORD, n_words), _UNKNOWN))
+    vocabulary = _shared_vocabulary(texts, min_count)
+    head, n_known = _head_and_size(vocabulary, head_words)
+    n_words = _FIRST_WORD + len(head)
+    head_ids = Lookup(head, np.arange(_FIRST_WORD, n_words), _TAIL)
+    corpus = _numbered(_tokenised(texts, vocabulary, head_ids, min_count), target_ids)
     tokens = corpus.select("row", "tokens")
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (repeated_keys(bigrams) for bigrams, _ in _bigrams(batches, n_words))
+        return (repeated_keys(bigrams) for bigrams, _ in _head_bigrams(batches, n_words))
 
     hot = postings.hot_keys(tokens.mapInArrow(repeated, "key long, count long"), hot_tokens)
-    models = _Models(*_small_counts(tokens, n_words, hot), hot, smoothing)
+    models = _Models(*_small_counts(tokens, n_words, hot), hot, n_known, smoothing)
     buckets = postings.bucket_count(documents.sparkSession, int(models.words.sum()))
+    tail_buckets = postings.bucket_count(documents.sparkSession, _TAIL_WEIGHT * int(models.words[_TAIL].sum()))
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (deal(bigrams, rows, buckets, hot) for bigrams, rows in _bigrams(batches, n_words))
+        return (deal(bigrams, rows, buckets, hot) for bigrams, rows in _head_bigrams(batches, n_words))
 
     dealt = tokens.mapInArrow(cells, postings.CELLS)
-    parts = postings.for_each_bucket(dealt, buckets, partial(models.losses, buckets), postings.CELLS)
+    tail = corpus.select("row", "tokens", "tail").mapInArrow(partial(_tail_cells, tail_buckets), postings.CELLS)
+    parts = postings.for_each_bucket(dealt, buckets, partial(models.head_losses, buckets), postings.CELLS).union(
+        postings.for_each_bucket(tail, tail_buckets, partial(models.tail_losses, buckets), postings.CELLS)
+    )
     losses = postings.for_each_bucket(parts, buckets, _totals_by_row, "row long, target long, difference long")
     scale = F.col("n_tokens") * _PARTS_OF_A_BIT
     entropies = named(
@@ -90,42 +103,95 @@ def cross_entropy_difference(
 
 @dataclass(frozen=True)
 class _Models:
-    """The counts of bounded size, each with a column per group: of words, of contexts and of hot bigrams."""
+    """The counts of bounded size, each with a column per group: of word ids, of context ids and of hot bigrams.
+
+    A token's loss is the bits of its probability's denominator, which depend on the context alone, less
+    those of the numerator. Bits are indexed by model (target, background), by counted half and by item.
+    """
 
     words: np.ndarray
     contexts: np.ndarray
     hot_bigrams: np.ndarray
     hot: Lookup
+    n_known: int
     smoothing: float
 
-    def losses(self, buckets: int, rows: np.ndarray, bigrams: np.ndarray) -> pa.Table:
-        """Count the tokens of one bucket, and send back each row's loss and difference of losses."""
+    def head_losses(self, buckets: int, rows: np.ndarray, bigrams: np.ndarray) -> pa.Table:
+        """Count one bucket of bigrams without a word of the tail, and send back their losses."""
         distinct, which = np.unique(bigrams, return_inverse=True)
-        groups = rows % _GROUPS
-        counts = np.bincount(which * _GROUPS + groups, minlength=len(distinct) * _GROUPS).reshape(-1, _GROUPS)
+        counts = _by_group(which, rows, len(distinct))
         place = self.hot.places(distinct)
         counts[place >= 0] = self.hot_bigrams[place[place >= 0]]
+        context, word = np.divmod(distinct, len(self.words))
+        losses = self._denominator_bits(self.contexts[context]) - self._numerator_bits(counts, self.words[word])
+        return _sent_back(buckets, rows, losses[:, _other_half(rows), which])
+
+    def tail_losses(
+        self, buckets: int, rows: np.ndarray, words: np.ndarray, before: np.ndarray, after: np.ndarray
+    ) -> pa.Table:
+        """Count one bucket of the tail's words, and send back the losses of the bigrams on both their sides.
+
+        Between two words of the tail, the first one's bucket gives the denominator and the second's the numerator.
+        """
+        distinct, which = np.unique(words, return_inverse=True)
+        half, is_context = _other_half(rows), after != _EDGE
+
+        def numerators(at: np.ndarray | slice, neighbours: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+            others, other = np.unique(neighbours[at], return_inverse=True)
+            _, first, pair = np.unique(which[at] * len(others) + other, return_index=True, return_inverse=True)
+            return self._numerator_bits(_by_group(pair, rows[at], len(first)), word_counts[first])[:, half[at], pair]
+
+        as_context = _by_group(which[is_context], rows[is_context], len(distinct))
+        losses = self._denominator_bits(as_context)[:, half, which] * is_context
+        losses -= numerators(slice(None), before, _by_group(which, rows, len(distinct))[which])
+        at = np.flatnonzero(self._is_id(before))
+        losses[:, at] += self._denominator_bits(self.contexts)[:, half[at], before[at]]
+        at = np.flatnonzero(self._is_id(after) & is_context)
+        losses[:, at] -= numerators(at, after, self.words[after[at]])
+        return _sent_back(buckets, rows, losses)
+
+    def _is_id(self, ids_or_hashes: np.ndarray) -> np.ndarray:
+        # A hash is as unlikely to equal an id as to equal the hash of another word.
+        return (ids_or_hashes >= 0) & (ids_or_hashes < len(self.words))
+
+    def _denominator_bits(self, contexts: np.ndarray) -> np.ndarray:
+        return self._bits(len(contexts), lambda scaled, _: scaled(contexts) + self.smoothing)
+
+    def _numerator_bits(self, bigrams: np.ndarray, words: np.ndarray) -> np.ndarray:
+        def numerator(scaled: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+            return scaled(bigrams) + self.smoothing * (scaled(words) + 1) / (size + self.n_known + 1)
+
+        return self._bits(len(bigrams), numerator)
+
+    def _bits(self, n_items: int, term: Callable[..., np.ndarray]) -> np.ndarray:
+        """The logarithm of a ``term``, which is given how each model scales counts, and its target's size."""
+        sizes, bits = self.words.sum(axis=0), np.empty((2, 2, n_items), np.int64)
+        for half in (0, 1):
+            target = 2 * half + 1
+            for model, groups in enumerate(([target], [target - 1, target])):
+                scaled = partial(_scaled, groups, sizes[target] / max(1, sizes[groups].sum()))
+                bits[model, half] = np.rint(np.log2(term(scaled, sizes[target])) * _PARTS_OF_A_BIT)
+        return bits
 
-        starts, lengths = runs(rows)
 
-        def total(kinds: list[int]) -> np.ndarray:
-            by_half = np.stack([self._bigram_losses(distinct, counts, half, kinds) for half in (0, 1)])
-            return sums(by_half[1 - groups // 2, which], lengths)
+def _scaled(groups: list[int], scale: float, counts: np.ndarray) -> np.ndarray:
+    return scale * sum(counts[:, group] for group in groups)
 
-        target, background = total(kinds=[1]), total(kinds=[0, 1])
-        return deal_back(buckets, rows[starts], target, target - background)
 
-    def _bigram_losses(self, bigrams: np.ndarray, counts: np.ndarray, half: int, kinds: list[int]) -> np.ndarray:
-        """The loss of each bigram under the model of one half's documents of the given kinds."""
-        groups = [2 * half + kind for kind in kinds]
-        target_size = self.words[:, 2 * half + 1].sum()
-        weights = np.zeros(_GROUPS)
-        weights[groups] = target_size / max(1, self.words[:, groups].sum())
-        unigram = (self.words @ weights + 1) / (target_size + len(self.words) - 1)
-        context, word = np.divmod(bigrams, len(self.words))
-        seen = counts @ weights + self.smoothing * unigram[word]
-        possible = (self.contexts @ weights)[context] + self.smoothing
-        return np.rint(np.log2(possible / seen) * _PARTS_OF_A_BIT).astype(np.int64)
+def _by_group(items: np.ndarray, rows: np.ndarray, n_items: int) -> np.ndarray:
+    """How often each item occurs in each group."""
+    return np.bincount(items * _GROUPS + rows % _GROUPS, minlength=n_items * _GROUPS).reshape(-1, _GROUPS)
+
+
+def _other_half(rows: np.ndarray) -> np.ndarray:
+    return 1 - rows % _GROUPS // 2
+
+
+def _sent_back(buckets: int, rows: np.ndarray, losses: np.ndarray) -> pa.Table:
+    """Each row's loss under the target model, and its difference of losses."""
+    starts, lengths = runs(rows)
+    target, background = (sums(model, lengths) for model in losses)
+    return deal_back(buckets, rows[starts], target, target - background)
 
 
 def _totals_by_row(rows: np.ndarray, target: np.ndarray, difference: np.ndarray) -> pa.Table:
@@ -134,8 +200,8 @@ def _totals_by_row(rows: np.ndarray, target: np.ndarray, difference: np.ndarray)
     return totals.rename_columns({"target_sum": "target", "difference_sum": "difference"})
 
 
-def _shared_vocabulary(texts: DataFrame, min_count: int, min_share: float) -> np.ndarray:
-    """The hashes of the words that are common enough in the whole corpus, most common first."""
+def _shared_vocabulary(texts: DataFrame, min_count: int) -> DataFrame:
+    """The hash of each ``word`` that the whole corpus holds at least ``min_count`` times, with its ``count``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
@@ -144,35 +210,128 @@ def _shared_vocabulary(texts: DataFrame, min_count: int, min_share: float) -> np
             yield pa.record_batch({"word": words.distinct_hashes(), "count": counts})
 
     counted = texts.select("text").mapInArrow(count, "word long, count long")
-    counted = checkpoint(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    total = counted.agg(F.sum("count")).first()[0] or 0
-    common = counted.where(F.col("count") >= max(1, min_count, math.ceil(min_share * total))).toArrow()
-    return common.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_numpy()
+    return checkpoint(counted.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count))
+
+
+def _head_and_size(vocabulary: DataFrame, head_words: int) -> tuple[np.ndarray, int]:
+    """The hashes of at most ``head_words`` words, most common first, and the number of all words."""
+    # A few hundred levels of frequency show where the head ends, without ranking the words in one task.
+    level = F.floor(8 * F.log2("count"))
+    levels = vocabulary.groupBy(level.alias("level")).count().toArrow().sort_by([("level", "descending")])
+    sizes = levels["count"].to_numpy()
+    beyond = levels["level"].to_numpy()[sizes.cumsum() > head_words].max(initial=-1)
+    head = vocabulary.where(level > int(beyond)).toArrow()
+    return head.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_numpy(), int(sizes.sum())
 
 
-def _tokenised(texts: DataFrame, target_ids: DataFrame, word_ids: Lookup) -> DataFrame:
-    """Each document's ``tokens`` as ids, under a unique ``row`` that tells its group."""
+def _tokenised(texts: DataFrame, vocabulary: DataFrame, head_ids: Lookup, min_count: int) -> DataFrame:
+    """Each document's ``half``, its ``tokens`` as packed ids, and in ``tail`` the hash of each token of the tail."""
 
     def encode(chunk: pa.Array) -> pa.Array:
         words = split_words(chunk)
-        return as_lists(word_ids[words.distinct_hashes()].astype(np.int32)[words.index], words.lengths)
+        hashes = words.distinct_hashes()
+        ids = head_ids[hashes][words.index]
+        tail = as_lists(hashes[words.index[ids == _TAIL]], sums(ids == _TAIL, words.lengths))
+        return pa.StructArray.from_arrays([_packed_ids(ids, words.lengths), tail], ["tokens", "tail"])
 
-    columns = named(half=F.crc32(F.coalesce("text", F.lit(""))) % 2, tokens=chunked_udf(encode, "array<int>")("text"))
+    def maybe_unknown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "text"):
+            words = split_words(chunk["text"])
+            hashes, counts = words.distinct_hashes(), np.bincount(words.index, minlength=len(words.distinct))
+            in_doubt = ((head_ids[hashes] == _TAIL) & (counts < min_count))[words.index]
+            keys = np.repeat(chunk["key"].to_numpy(), sums(in_doubt, words.lengths))
+            yield pa.record_batch({"key": keys, "word": hashes[words.index[in_doubt]]})
+
+    # Documents may share a key without harm, since a word that is unknown in one is so in all.
+    keyed = texts.withColumn("key", F.xxhash64("doc_id", "text"))
+    asked = keyed.select("key", "text").mapInArrow(maybe_unknown, "key long, word long")
+    unknown = asked.join(vocabulary.hint("merge"), "word", "left_anti")
+    unknown = unknown.groupBy("key").agg(F.collect_set("word").alias("unknown"))
+    coded = chunked_udf(encode, "struct<tokens: binary, tail: array<long>>")("text")
+    encoded = keyed.select("key", "doc_id", *named(half=F.crc32(F.coalesce("text", F.lit(""))) % 2, coded=coded))
+    joined = encoded.join(unknown.hint("merge"), "key", "left").select("doc_id", "half", "coded.*", "unknown")
+    return joined.mapInArrow(_mark_unknown, StructType([*joined.drop("unknown").schema]).add("n_tokens", "long"))
+
+
+def _mark_unknown(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take the ``unknown`` words out of each document's ``tail``, and give them their id in its ``tokens``."""
+    for chunk in _token_chunks(batches):
+        ids, tail = chunk["tokens"].flatten().to_numpy().copy(), chunk["tail"].flatten().to_numpy()
+        known = ~np.isin(tail, chunk["unknown"].flatten().to_numpy())
+        ids[ids == _TAIL] = np.where(known, _TAIL, _UNKNOWN)
+        lengths = lengths_of(chunk["tokens"])
+        yield pa.record_batch(
+            {
+                "doc_id": chunk["doc_id"],
+                "half": chunk["half"],
+                "tokens": _packed_ids(ids, lengths),
+                "tail": as_lists(tail[known], sums(known, lengths_of(chunk["tail"]))),
+                "n_tokens": lengths,
+            }
+        )
+
+
+def _packed_ids(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Each document's ids at seven bits a byte, so that common words take one. The eighth bit continues an id."""
+    widths = 1 + np.searchsorted(128 ** np.arange(1, 9), ids, "right")
+    places = ranges(0, widths)
+    data = ((np.repeat(ids, widths) >> 7 * places) & 127).astype(np.uint8)
+    data[places > 0] |= 128
+    return as_binary(data, offsets_of(sums(widths, lengths))).cast(pa.binary())
+
+
+def _token_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks of documents whose packed ``tokens`` are lists of ids again."""
+
+    def unpack(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        data, offsets = bytes_of(chunk["tokens"])
+        starts = np.flatnonzero(data < 128)
+        ids, widths = data[starts].astype(np.int64), np.diff(starts, append=len(data))
+        for place in range(1, widths.max(initial=0)):
+            at = np.flatnonzero(widths > place)
+            ids[at] |= (data[starts[at] + place] & 127).astype(np.int64) << 7 * place
+        tokens = as_lists(ids, np.diff(starts.searchsorted(offsets)))
+        return chunk.drop_columns("tokens").append_column("tokens", tokens)
+
+    return chunks(map(unpack, chunks(batches, "tokens")), "tokens")
+
+
+def _numbered(tokenised: DataFrame, target_ids: DataFrame) -> DataFrame:
+    """Store each document under a unique ``row`` that tells its group."""
     targets = id_set(target_ids.select("doc_id")).withColumn("in_target", F.lit(True))
-    marked = texts.select("doc_id", *columns).join(targets, "doc_id", "left").fillna({"in_target": False})
+    marked = tokenised.join(targets, "doc_id", "left").fillna({"in_target": False})
     row = F.monotonically_increasing_id() * _GROUPS + 2 * F.col("half") + F.col("in_target").cast("int")
-    return checkpoint(marked.withColumns({"row": row, "n_tokens": F.size("tokens").cast("long")}))
+    return checkpoint(marked.withColumn("row", row))
 
 
 def _bigrams(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each chunk of documents, every token with its predecessor as one number, and its row."""
-    for chunk in chunks(batches, "tokens"):
-        lengths, words = lengths_of(chunk["tokens"]), chunk["tokens"].flatten().to_numpy().astype(np.int64)
+    for chunk in _token_chunks(batches):
+        lengths, words = lengths_of(chunk["tokens"]), chunk["tokens"].flatten().to_numpy()
         contexts = np.roll(words, 1)
-        contexts[offsets_of(lengths)[:-1][lengths > 0]] = _BEGIN
+        contexts[offsets_of(lengths)[:-1][lengths > 0]] = _EDGE
         yield contexts * n_words + words, np.repeat(chunk["row"].to_numpy(), lengths)
 
 
+def _head_bigrams(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Those of the bigrams that have no word of the tail."""
+    for bigrams, rows in _bigrams(batches, n_words):
+        contexts, words = np.divmod(bigrams, n_words)
+        in_head = (contexts != _TAIL) & (words != _TAIL)
+        yield bigrams[in_head], rows[in_head]
+
+
+def _tail_cells(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Deal each token of the tail by its hash, with the id or hash of the token before it and of that after it."""
+    for chunk in _token_chunks(batches):
+        ids, tail = chunk["tokens"].flatten().to_numpy(), chunk["tail"].flatten().to_numpy()
+        words = np.insert(ids, offsets_of(lengths_of(chunk["tokens"])), _EDGE)
+        at = np.flatnonzero(words == _TAIL)
+        words[at] = tail
+        rows = np.repeat(chunk["row"].to_numpy(), lengths_of(chunk["tail"]))
+        yield deal(tail, rows, buckets, Lookup.of({}, 0), words[at - 1], words[at + 1])
+
+
 def _small_counts(tokens: DataFrame, n_words: int, hot: Lookup) -> list[np.ndarray]:
     """Count words, contexts and hot bigrams by group. A task adds into one array and emits that."""
     n_cells = (2 * n_words + len(hot)) * _GROUPS
@@ -187,7 +346,9 @@ def _small_counts(tokens: DataFrame, n_words: int, hot: Lookup) -> list[np.ndarr
         cells = np.flatnonzero(totals)
         yield pa.record_batch({"cell": cells, "count": totals[cells]})
 
-    summed = tokens.mapInArrow(count, "cell long, count long").groupBy("cell").agg(F.sum("count")).toArrow()
+    # Every task emits about the whole head, so there are no more of them than can run at once.
+    merged = tokens.coalesce(tokens.sparkSession.sparkContext.defaultParallelism)
+    summed = merged.mapInArrow(count, "cell long, count long").groupBy("cell").agg(F.sum("count")).toArrow()
     totals = np.zeros(n_cells, np.int64)
     totals[summed[0].to_numpy()] = summed[1].to_numpy()
     return np.split(totals.reshape(-1, _GROUPS), [n_words, 2 * n_words])

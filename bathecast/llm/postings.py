@@ -55,12 +55,12 @@ def hot_keys(repeated: DataFrame, at_least: int) -> Lookup:
     return Lookup(hottest["key"].to_numpy(), hottest["count"].to_numpy(), 0)
 
 
-def deal(keys: np.ndarray, rows: np.ndarray, buckets: int, hot: Lookup) -> pa.RecordBatch:
+def deal(keys: np.ndarray, rows: np.ndarray, buckets: int, hot: Lookup, *values: np.ndarray) -> pa.RecordBatch:
     """Pack entries, which should come row by row, into ``CELLS`` for the buckets of their keys."""
     routes = keys.copy()
     is_hot = hot[keys] > 0
     routes[is_hot] ^= scramble(rows[is_hot])
-    return _routed(routes, buckets, rows, keys)
+    return _routed(routes, buckets, rows, keys, *values)
 
 
 def deal_back(buckets: int, rows: np.ndarray, *values: np.ndarray) -> pa.Table:

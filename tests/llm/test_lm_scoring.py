@@ -16,10 +16,10 @@ from tests.support.rows import table
 SCHEMA = "doc_id long, text string"
 
 
-def brute_force(documents, targets, min_share=1e-6, smoothing=1000.0):
+def brute_force(documents, targets, smoothing=1000.0):
     """Each document's id, number of tokens and two entropies."""
     everything = Counter(word for _, text in documents for word in words_of(text))
-    known = {word for word, count in everything.items() if count >= max(2, min_share * everything.total())}
+    known = {word for word, count in everything.items() if count >= 2}
 
     def bigrams(text):
         return list(pairwise([0, *(word if word in known else 1 for word in words_of(text))]))
@@ -61,18 +61,35 @@ def test_query_ranks_unseen_junk_after_good_documents(spark, corpus_folder, corp
     assert mean(better < worse for better in good for worse in junk) > 0.75
 
 
-@pytest.mark.parametrize("hot_tokens", [5, 10_000])
-def test_awkward_rows_score_as_by_brute_force_with_and_without_hot_bigrams(spark, hot_tokens):
+@pytest.mark.parametrize(("hot_tokens", "head_words"), [(5, 1000), (10_000, 1000), (5, 150), (10_000, 0)])
+def test_awkward_rows_score_as_by_brute_force_with_and_without_hot_bigrams(spark, hot_tokens, head_words):
     documents = [(n, prose(n, 5 + n, vocabulary=12 if n < 30 else 400)) for n in range(80)]
     documents += [documents[0], (0, "W1 w2"), (None, "w1\tw1 w1"), (90, None), (91, " "), (92, prose(0, 50_000, 300))]
     targets = table(spark, "doc_id long", [(n,) for n in (*range(20), 0, 90, 999, None)])
     rows = table(spark, SCHEMA, documents).withColumns({"row": F.lit("r"), "score": F.lit("s")})
-    scored = cross_entropy_difference(rows, targets, min_share=1e-4, hot_tokens=hot_tokens).collect()
-    assert_scores(scored, brute_force(documents, {*range(20), 90}, min_share=1e-4))
+    scored = cross_entropy_difference(rows, targets, hot_tokens=hot_tokens, head_words=head_words).collect()
+    assert_scores(scored, brute_force(documents, {*range(20), 90}))
     scores = {row.doc_id: row.score for row in scored}
     assert max(scores[n] for n in range(20, 30)) < min(scores[n] for n in range(30, 80))
 
 
+def test_a_word_seen_twice_stays_known_among_millions_of_tokens(spark):
+    documents = [(n, "a " * 100_000) for n in range(21)] + [(21, "heron"), (22, "heron otter")]
+    scored = cross_entropy_difference(table(spark, SCHEMA, documents), table(spark, SCHEMA, [])).collect()
+    # Without a target, "a", "heron" and the unknown word are equally likely.
+    assert [row.target_entropy for row in scored] == pytest.approx([math.log2(3)] * 23, abs=1e-5)
+
+
+def test_the_size_of_the_head_changes_no_score(spark, corpus_folder):
+    documents = spark.read.parquet(f"{corpus_folder}/documents.parquet")
+    targets = documents.where("doc_id % 3 = 0")
+
+    def scores(head_words):
+        return sorted(cross_entropy_difference(documents, targets, head_words=head_words).collect())
+
+    assert scores(500) == scores(1_000_000)
+
+
 def test_no_target_and_no_documents(spark):
     nothing = table(spark, SCHEMA, [])
     some = table(spark, SCHEMA, [(n, prose(n, 20, 9)) for n in range(9)])
