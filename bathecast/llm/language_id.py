@@ -60,19 +60,21 @@ def fit_languages(
 ) -> LanguageModels:
     """Learn from ``text`` and ``lang``; rows where either is null, or ``lang`` is ``und``, are ignored.
 
-    Of a language with more than ``texts_per_language`` rows, about that many whole texts are used, chosen
+    Of a language with more than ``texts_per_language`` distinct texts, about that many are used whole, chosen
     by their hash. Copies of a text count once. Each iteration is a Spark job over the sample's distinct
     words, and only the counts per piece are collected. More than ``MAX_LANGUAGES`` labels are an error.
     """
     trie = PieceTrie(PieceVocabulary.of(open_model(model_path)))
     usable = labelled.select(F.col("lang").cast("string"), "text").dropna().where(F.col("lang") != UNDETERMINED)
-    sizes = dict(sorted(usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()))
+    by_language = usable.groupBy("lang").agg(F.count("*"), F.count_distinct(F.xxhash64("text")))
+    figures = sorted(by_language.limit(MAX_LANGUAGES + 1).collect())
+    sizes = {name: rows for name, rows, _ in figures}
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} languages.")
 
     probabilities = np.full((trie.n_pieces, len(sizes)), 1 / trie.n_pieces)
     if sizes:
-        counted = _sampled_word_counts(usable, sizes, texts_per_language)
+        counted = _sampled_word_counts(usable, {name: texts for name, _, texts in figures}, texts_per_language)
         for _ in range(iterations):
             expected = _expected_counts(counted, trie, probabilities) + 1 / trie.n_pieces
             probabilities = (1 - _SMOOTHING) * expected / expected.sum(axis=0) + _SMOOTHING / trie.n_pieces
@@ -98,10 +100,10 @@ def _word_forms(spellings: pa.Array) -> pa.Array:
     return pc.if_else(pc.equal(trimmed, ""), trimmed, pc.binary_replace_slice(trimmed, 0, 0, " "))
 
 
-def _sampled_word_counts(labelled: DataFrame, sizes: dict[str, int], texts_per_language: int) -> DataFrame:
+def _sampled_word_counts(labelled: DataFrame, distinct_texts: dict[str, int], texts_per_language: int) -> DataFrame:
     rates = [
         {"lang": name, "language": number, "rate": texts_per_language / size}
-        for number, (name, size) in enumerate(sizes.items())
+        for number, (name, size) in enumerate(distinct_texts.items())
     ]
     rates = small_table(labelled.sparkSession, rates, "lang string, language int, rate double")
     draw = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
