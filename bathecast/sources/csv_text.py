@@ -35,7 +35,7 @@ def position_of(*names: str) -> Column:
     return F.coalesce(*(F.nullif(F.array_position("header", name), F.lit(0)) for name in names)).cast("int") - 1
 
 
-def data_lines(files: DataFrame, file_key: str) -> DataFrame:
+def data_lines(files: DataFrame, *file_key: str) -> DataFrame:
     """One row per line after the header, with its ``fields`` and its ``line_no`` from 1.
 
     Blank lines don't count. ``files`` comes from :func:`with_header`. Lines are dealt out to the tasks
@@ -45,7 +45,7 @@ def data_lines(files: DataFrame, file_key: str) -> DataFrame:
     starts = F.sequence(F.lit(1), F.greatest(F.array_size("lines"), F.lit(1)), F.lit(_LINES_PER_BLOCK))
     cut = F.transform(starts, lambda start: F.slice("lines", start + 1, _LINES_PER_BLOCK))
     blocks = with_parsed(files, lines=filled).select("*", F.posexplode(cut).alias("block_no", "block"))
-    lines = spread(blocks, file_key, "block_no").select("*", F.posexplode("block").alias("offset", "line"))
+    lines = spread(blocks, *file_key, "block_no").select("*", F.posexplode("block").alias("offset", "line"))
     line_no = F.col("block_no") * _LINES_PER_BLOCK + F.col("offset") + 1
     return with_parsed(lines, fields=split_fields(F.col("line"), F.col("separator"))).select(
         *files.drop("csv_text").columns, line_no.alias("line_no"), "fields"

@@ -1,16 +1,20 @@
 """File formats and folders. The broken files in here are made up for the tests."""
 
+import io
 import json
 import math
 import os
+import zipfile
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from bathecast.jobs import bronze, silver
 from bathecast.sources import csv_text, forecast_json, unzip
+from bathecast.sources.archives import read_lines, unpack
 from bathecast.sources.exports import Export
 from bathecast.sources.inputs import Inputs
 from tests.support.rows import assert_same, column, day, records, table
@@ -100,14 +104,40 @@ def test_no_damage_to_an_archive_raises():
     whole = zipped({"produkt.txt": "MESS_DATUM;R1\n" + "2025060100;1\n" * 20})
     for position in range(len(whole)):
         for damaged in (whole[:position], whole[position:], whole[:position] + b"\xff" + whole[position + 1 :]):
-            text, reason = unzip.product_text(damaged)
+            [(text, _, reason)] = unzip.product_blocks(damaged)
             assert (text is None) != (reason is None)
 
 
-def test_a_member_that_fits_no_cell_is_set_aside(monkeypatch):
-    monkeypatch.setattr(unzip, "_LARGEST_MEMBER_BYTES", 10)
-    assert unzip.product_text(zipped({"produkt.txt": "x" * 10})) == ("x" * 10, None)
-    assert unzip.product_text(zipped({"produkt.txt": "x" * 11})) == (None, "product member too large")
+def test_a_member_above_a_gigabyte_is_read_whole():
+    header, line, packed = b"MESS_DATUM;R1\n", b"2025060100;" + b"1" * 9988 + b"\n", io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        with archive.open("produkt.txt", "w") as member:
+            member.writelines([header, *[line] * 100_001])
+    seen = 0
+    for batch in unzip.unpack_batches([pa.record_batch({"archive_id": [1], "zip_bytes": [packed.getvalue()]})]):
+        assert batch.nbytes < 32 << 20
+        for block in batch.to_pylist():
+            assert block["reason"] is None and block["lines_before"] == seen
+            seen += block["csv_text"].count("\n") - 1
+    assert seen == 100_001
+
+
+@pytest.mark.parametrize("block_bytes", [1, 50, 10_000])
+def test_lines_are_numbered_across_blocks(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(unzip, "_BLOCK_BYTES", block_bytes)
+    ends = ["\n", "\r\n", "\n \t\r\n\n"]
+    text = "\n \r\n R1;MESS_DATUM" + "".join(f"{ends[n % 3]} {n};2025060100" for n in range(1, 31))
+    archives = table(spark, "archive_id long, zip_bytes binary", [(n, zipped({"produkt.txt": text})) for n in (1, 2)])
+    lines = read_lines(unpack(archives)).select("archive_id", "line_no", "r1")
+    assert sorted(lines.collect()) == [(archive, n, str(n)) for archive in (1, 2) for n in range(1, 31)]
+
+
+def test_damage_in_the_last_block_gives_no_lines(monkeypatch):
+    monkeypatch.setattr(unzip, "_BLOCK_BYTES", 100)
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        archive.writestr("produkt.txt", "MESS_DATUM;R1\n" + "2025060100;1\n" * 5000 + "last")
+    assert list(unzip.product_blocks(packed.getvalue().replace(b"last", b"lost"))) == [(None, 0, "corrupt archive")]
 
 
 def test_river_exports_are_bound_by_header_name(tmp_path, warehouse):
