@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bathecast.llm.tables import named, with_group_values
-from bathecast.sources.filesystem import temporary_folder
+from bathecast.llm.tables import named, with_group_values, written
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -14,24 +13,12 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     size, each step is written to the shared folder, and no task sees all neighbours of a node.
     """
     ends = named(node=F.greatest(one_end, other_end), root=F.least(one_end, other_end))
-    forest = _written(_proper(edges.select(*ends)))
+    forest = written(_proper(edges.select(*ends)))
     while not _holds_only_stars(forest):
-        forest = _written(_small_star(_large_star(forest)))
+        forest = written(_small_star(_large_star(forest)))
     return forest
 
 
-def _written(edges: DataFrame) -> DataFrame:
-    """The edges, read back from a table of their own.
-
-    A checkpoint would inherit the planner's size estimate. Every self-join squares that number, and after
-    a dozen steps it has so many digits that planning takes longer than the work.
-    """
-    spark = edges.sparkSession
-    path = f"{temporary_folder(spark)}/edges"
-    edges.write.parquet(path)
-    return spark.read.schema(edges.schema).parquet(path)
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach the larger neighbours of each node to the least of that node and its neighbours."""
     around = edges.selectExpr("stack(2, node, root, root, node) AS (centre, node)")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bathecast.runtime import checkpoint
+from bathecast.sources.filesystem import temporary_folder
 
 _SALTS = 1024
 # As a hash table, this many ids take about 100 MB.
@@ -55,5 +56,17 @@ def id_set(ids: DataFrame) -> DataFrame:
     return stored.hint("broadcast" if stored.count() <= _MOST_BROADCAST_IDS else "merge")
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """The rows, read back from a Parquet table of their own in the shared folder.
+
+    Unlike a checkpoint, it can be read column by column, and doesn't inherit the planner's size estimate. Every
+    self-join squares that number, and after a dozen it has so many digits that planning takes longer than the work.
+    """
+    spark = rows.sparkSession
+    path = f"{temporary_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _salted(rows: DataFrame, salt_by: str) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(_SALTS)).cast("int"))

@@ -1,195 +1,126 @@
 """Exact top-k search by inner product over vector-approximation files (Weber, Schek and Blott, 1998).
 
 The vectors are hashed into pages. A page cuts each dimension into equally filled cells and keeps one
-byte per component, the number of its cell, beside the exact vectors. A search scans only the cells,
+byte per component, the number of its cell, apart from the exact vectors. A search scans only the cells,
 which bound every score, and then reads exact vectors from the best bound downwards until no unread one
 can displace the k-th result. With distance as the negated score, that is the order of lower bounds.
-
-A task holds one shelf of pages, of bounded size, and all blocks of queries stream past it. So neither
-side is broadcast or has to fit into one task, and queries and results are shuffled once per shelf.
+:mod:`bathecast.llm.paged_search` says how the work is spread.
 """
 
-import io
-import math
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from bathecast.llm.arrays import owners_of, ranges, runs
-from bathecast.llm.batches import lengths_of
-from bathecast.operators.joins import growing
-from bathecast.runtime import checkpoint
+from bathecast.functions.numbers import is_finite
+from bathecast.llm.paged_search import Arrays, Method, Scanner, build_pages, search_pages, with_width
 
-_BOUNDS_AT_ONCE = 1 << 21
-# No inner product of two vectors with squared lengths below this leaves 64 bits.
-_LARGEST_SQUARED_LENGTH = 9.2e18
+_LONG_RANGE = range(-(2**63), 2**63)
+_OVERFLOW = "One of the highest inner products does not fit into 64 bits."
 
 
 def fixed_point(vector: Column | str, scale: int = 1024) -> Column:
-    """Each component x as the integer floor(scale * x); null if x is null, not finite or too large for that."""
+    """Each component x as the whole number floor(scale * x), in a double; null if that is null or not finite."""
 
     def convert(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        # Larger doubles are whole already, and may be beyond the longs that Spark rounds to.
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double")).when(is_finite(scaled), scaled)
 
     return F.transform(vector, convert)
 
 
 def approximation_file(vectors: DataFrame, bits: int = 8, page_components: int = 1 << 21) -> DataFrame:
-    """Index integer vectors (``vec_id``, ``vector``) as a table of pages, which can be stored and searched again.
+    """Index vectors of whole numbers (``vec_id``, ``vector``) as a table of pages, to be stored and searched again.
 
     A dimension has ``2 ** bits`` cells, and a page about ``page_components`` components; neither changes
-    a result. Rows take no part if id, vector or a component is null, or if their scores could leave 64
-    bits. Shorter and empty vectors count as padded with zeros. Other columns are ignored.
+    a result. Components may be of any size, and fractions are rounded down. Rows take no part if id, vector
+    or a component is null or not finite. Shorter and empty vectors count as padded with zeros. Other
+    columns are ignored.
     """
     if not 1 <= bits <= 8:
         raise ValueError("A cell's number takes 1 to 8 bits.")
-    least = vectors.sparkSession.sparkContext.defaultParallelism
-    return _in_blocks(_usable(vectors), page_components, least, lambda ids, exact: vars(Page.of(ids, exact, bits)))
+    return build_pages(_usable(vectors), Cells(bits), page_components)
 
 
 def top_k(
-    pages: DataFrame, queries: DataFrame, k: int = 10, block_components: int = 1 << 18, shelf_bytes: int = 192 << 20
+    pages: DataFrame, queries: DataFrame, k: int = 10, block_components: int = 1 << 18, shelf_bytes: int = 64 << 20
 ) -> DataFrame:
     """For each query the ``k`` indexed rows with the highest inner product, or all if there are fewer.
 
-    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id. ``queries``
-    are like the indexed rows and are left out for the same reasons. A query never finds rows with its own
-    id. Repeated indexed rows each take a rank; of queries with one id, that with the greatest vector is
-    asked. If either table is empty, so is the result. The sizes of a block of queries and of a shelf of
-    pages set the memory of a task, and never change a result.
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id. Scores are exact,
+    and the search fails if one that it has to return is no long. ``queries`` are like the indexed rows and are
+    left out for the same reasons. A query never finds rows with its own id. Repeated indexed rows each take a
+    rank; of queries with one id, that with the greatest vector is asked. If either table is empty, so is the
+    result. The sizes of a block of queries and of a shelf of cells set the memory of a task, and never change
+    a result.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1.")
-    asked = _usable(queries).groupBy("vec_id").agg(F.max("vector").alias("vector"))
-    blocks = _in_blocks(asked, block_components, 1, lambda ids, exact: {"ids": ids, "queries": exact})
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for page, block in zip(batch["arrays"], batch["queries"], strict=True):
-                yield Page(**_loaded(page)).search(**_loaded(block), k=k).drop_columns("read")
-
-    found = _meetings(pages, blocks, shelf_bytes).mapInArrow(search, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-
-
-def _meetings(pages: DataFrame, blocks: DataFrame, shelf_bytes: int) -> DataFrame:
-    """Every block of ``queries`` with the ``arrays`` of every page."""
-    n_pages, total_bytes = pages.agg(F.count("*"), F.zeroifnull(F.sum(F.length("arrays")))).first()
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    n_shelves = max(1, min(n_pages, max(cores, math.ceil(total_bytes / shelf_bytes))))
-    shelves = pages.select("arrays", (F.col("block") % n_shelves).alias("shelf")).repartitionById(n_shelves, "shelf")
-    to_every_shelf = F.explode(F.sequence(F.lit(0), F.lit(n_shelves - 1))).alias("shelf")
-    visits = blocks.select(F.col("arrays").alias("queries"), to_every_shelf).repartitionById(n_shelves, "shelf")
-    # A merge join keeps all of a key's rows from its right side in memory, so that must be the shelf.
-    return visits.join(growing(shelves), "shelf")
-
-
-@dataclass
-class Page:
-    """Some vectors with their approximations. Cell c of dimension d spans ``lows[c, d]`` to ``highs[c, d]``."""
-
-    ids: np.ndarray
-    exact: np.ndarray
-    cells: np.ndarray
-    lows: np.ndarray
-    highs: np.ndarray
-    earlier_copies: np.ndarray
-
-    @classmethod
-    def of(cls, ids: np.ndarray, exact: np.ndarray, bits: int) -> "Page":
-        ordered = np.sort(exact, axis=0)
-        lows = ordered[np.arange(1 << bits) * len(ids) >> bits]
+    found = search_pages(pages, _usable(queries), Cells(), k, block_components, shelf_bytes)
+    return found.withColumn("score", F.coalesce("score", F.raise_error(_OVERFLOW)))
+
+
+@dataclass(frozen=True)
+class Cells(Method):
+    """Cell c of dimension d spans ``lows[c, d]`` to ``highs[c, d]``."""
+
+    bits: int = 8
+    score_type = "long"
+
+    def encode(self, exact: np.ndarray) -> Arrays:
+        lows = np.sort(exact, axis=0)[np.arange(1 << self.bits) * len(exact) >> self.bits]
         cells, highs = np.empty(exact.shape, np.uint8), lows.copy()
         for dimension, values in enumerate(exact.T):
             cells[:, dimension] = np.searchsorted(lows[:, dimension], values, "right") - 1
             np.maximum.at(highs[:, dimension], cells[:, dimension], values)
-        return cls(ids, exact, cells, lows, highs, _earlier_copies(ids, exact))
-
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> pa.RecordBatch:
-        """The page's ``k`` best rows for each query, and how many exact vectors were ``read`` to be certain."""
-        width = self.exact.shape[1]
-        queries = np.pad(queries[:, :width], [(0, 0), (0, max(0, width - queries.shape[1]))]).astype(np.int64)
-        # Equal vectors tie, so only their first k ids can win, or one more if the query is among them.
-        rows = np.flatnonzero(self.earlier_copies <= k)
-        row_ids = self.ids[rows]
-        found = []
-        for query_id, query, ceilings in zip(ids, queries, self._ceilings(rows, queries), strict=True):
-            others = row_ids != query_id
-            best, scores, read = self._read_until_certain(query, rows[others], ceilings[others], k)
-            found.append([np.full(len(best), query_id), self.ids[best], scores, np.full(len(best), read)])
-        return pa.record_batch(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score", "read"])
-
-    def _ceilings(self, rows: np.ndarray, queries: np.ndarray) -> Iterator[np.ndarray]:
-        """For each query, the highest score that each row's cells allow."""
-        cells = self.cells[rows]
-        # The cells are widened by more than single precision can lose in a sum of this length.
-        margin = (2 * cells.shape[1] + 4) * np.finfo(np.float32).eps
-        highs = (self.highs + margin * np.abs(self.highs.astype(np.float64))).astype(np.float32)
-        lows = (self.lows - margin * np.abs(self.lows.astype(np.float64))).astype(np.float32)
-        corners = np.hstack([np.take_along_axis(highs, cells, 0), np.take_along_axis(lows, cells, 0)])
-        signed = np.hstack([np.maximum(queries, 0), np.minimum(queries, 0)]).astype(np.float32)
-        step = max(1, _BOUNDS_AT_ONCE // len(rows))
-        for start in range(0, len(queries), step):
-            yield from signed[start : start + step] @ corners.T
-
-    def _read_until_certain(
-        self, query: np.ndarray, unread: np.ndarray, ceilings: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray, int]:
-        """Read the most promising vectors, twice as many each time, until none is left that could enter."""
-        best, scores, read = unread[:0], np.zeros(0, np.int64), 0
-        while len(unread):
-            count = min(len(unread), k + read)
-            turn = np.argpartition(ceilings, -count)[-count:]
-            best = np.concatenate([best, unread[turn]])
-            scores = np.concatenate([scores, self.exact[unread[turn]] @ query])
-            winners = np.lexsort([self.ids[best], -scores])[:k]
-            best, scores, read = best[winners], scores[winners], read + count
-            is_open = ceilings >= np.float32(scores[-1])
-            is_open[turn] = False
-            unread, ceilings = unread[is_open], ceilings[is_open]
-        return best, scores, read
-
-
-def _earlier_copies(ids: np.ndarray, exact: np.ndarray) -> np.ndarray:
-    """For each row, how many smaller ids have the same vector."""
-    kinds = np.unique(exact.view(f"V{exact.strides[0]}").ravel(), return_inverse=True)[1]
-    pairs, place = np.unique(np.column_stack([kinds, ids]), axis=0, return_inverse=True)
-    return ranges(0, runs(pairs[:, 0])[1])[place.ravel()].astype(np.int32)
+        return {"cells": cells, "lows": lows, "highs": highs}
 
+    def scanner(self, codes: Arrays, rows: np.ndarray) -> Scanner:
+        cells, half_lows, half_highs = codes["cells"][rows], _doubles(codes["lows"]) / 2, _doubles(codes["highs"]) / 2
+        # The cells are widened by more than rounding can lose in a sum of this length.
+        rounding = (4 * cells.shape[1] + 16) * np.finfo(np.float64).eps * (np.abs(half_lows) + np.abs(half_highs))
+        middles = np.take_along_axis(half_highs + half_lows, cells, 0)
+        radii = np.take_along_axis(half_highs - half_lows + rounding, cells, 0)
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return typed.where(F.col("vec_id").isNotNull() & (squared_length < _LARGEST_SQUARED_LENGTH))
+        @np.errstate(over="ignore", invalid="ignore")
+        def scan(queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            queries = _doubles(with_width(queries, cells.shape[1]))
+            middle, radius = queries @ middles.T, np.abs(queries) @ radii.T
+            unbounded = ~np.isfinite(np.abs(middle) + radius)
+            middle[unbounded], radius[unbounded] = 0, np.inf
+            return middle - radius, middle + radius
 
+        return scan
 
-def _in_blocks(
-    vectors: DataFrame, components: int, least: int, arrays_of: Callable[[np.ndarray, np.ndarray], dict]
-) -> DataFrame:
-    """Hash vectors into at least ``least`` blocks, each a row with its number and its serialised ``arrays``."""
-
-    def pack(rows: pa.Table) -> pa.Table:
-        lists = rows["vector"].combine_chunks()
-        lengths, values = lengths_of(lists), lists.flatten().to_numpy()
-        narrowest = np.min_scalar_type(-1 - np.abs(values).max(initial=0))
-        exact = np.zeros((len(lists), max(1, lengths.max())), narrowest)
-        exact[owners_of(lengths), ranges(0, lengths)] = values
-        stream = io.BytesIO()
-        np.savez(stream, **arrays_of(rows["vec_id"].to_numpy(), exact))
-        return pa.table({"block": rows["block"][:1], "arrays": [stream.getvalue()]})
-
-    total = vectors.agg(F.sum(F.size("vector") + 1)).first()[0] or 0
-    count = max(least, math.ceil(total / components))
-    block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(count)).cast("int")
-    blocks = vectors.withColumn("block", block).repartitionById(count, "block").groupBy("block")
-    return checkpoint(blocks.applyInArrow(pack, "block int, arrays binary"))
-
-
-def _loaded(cell: pa.BinaryScalar) -> dict[str, np.ndarray]:
-    return dict(np.load(io.BytesIO(cell.as_py())))
+    def scores(self, exact: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """In 64 bits where no sum can leave them, else in Python's integers, cut off just beyond the longs."""
+        query = with_width(query, exact.shape[1])
+        if len(query) * _magnitude(exact) * _magnitude(query) < _LONG_RANGE.stop:
+            return exact.astype(np.int64) @ query.astype(np.int64)
+        integers = np.frompyfunc(int, 1, 1)
+        return np.clip(integers(exact) @ integers(query), _LONG_RANGE.start - 1, _LONG_RANGE.stop)
+
+    def as_column(self, scores: np.ndarray) -> pa.Array:
+        """A score above the longs would come first. One below them is null, since other pages may outdo it."""
+        if scores.dtype != object:
+            return pa.array(scores)
+        if _LONG_RANGE.stop in scores:
+            raise OverflowError(_OVERFLOW)
+        return pa.array([score if score >= _LONG_RANGE.start else None for score in scores], pa.int64())
+
+
+def _doubles(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.float64)
+
+
+def _magnitude(values: np.ndarray) -> int:
+    return max(int(values.max(initial=1)), -int(values.min(initial=0)))
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    is_integral = isinstance(vectors.schema["vector"].dataType.elementType, IntegralType)
+    whole = F.col("vector").cast("array<long>") if is_integral else fixed_point("vector", 1)
+    typed = vectors.select(F.col("vec_id").cast("long"), whole.alias("vector"))
+    return typed.where(F.col("vec_id").isNotNull() & F.forall("vector", F.isnotnull))

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bathecast.llm.paged_search import Page, page_visits
 from bathecast.llm.queries import NEAREST_VECTORS_SQL, nearest_vectors
-from bathecast.llm.vector_search import Page, approximation_file, fixed_point, top_k
+from bathecast.llm.vector_search import Cells, approximation_file, fixed_point, top_k
 from tests.llm.support import run_sql
 from tests.support.rows import assert_same, table
 
@@ -28,7 +29,7 @@ def test_query_matches_its_sql(spark, corpus_folder):
 @pytest.mark.parametrize(("centre", "spread"), [(0, 2), (0, 1000), (10**8, 3), (0, 10**8)])
 def test_a_page_is_exact_with_ties_and_beyond_single_precision(bits, centre, spread):
     exact = centre + np.random.default_rng(bits).integers(-spread, spread, (400, 6))
-    found = Page.of(np.arange(400), exact, bits).search(np.arange(20), exact[:20], 7).to_pylist()
+    found = Page.of(np.arange(400), exact, Cells(bits)).search(exact, np.arange(20), exact[:20], 7).to_pylist()
     rows = list(enumerate(exact.tolist()))
     assert [(row["query_id"], row["vec_id"], row["score"]) for row in found] == [
         (query, n, score) for query, _, n, score in brute_force(rows, rows[:20], 7)
@@ -38,7 +39,7 @@ def test_a_page_is_exact_with_ties_and_beyond_single_precision(bits, centre, spr
 def test_few_exact_vectors_are_read_even_among_copies():
     exact = np.random.default_rng(0).normal(0, 128, (9000, 64)).astype(np.int16)
     exact[::3] = exact[0]
-    found = Page.of(np.arange(9000), exact, 8).search(np.arange(30), exact[:30], 10)
+    found = Page.of(np.arange(9000), exact, Cells()).search(exact, np.arange(30), exact[:30], 10)
     assert max(found["read"].to_pylist()) < 90
     assert found["vec_id"].to_pylist()[:10] == list(range(3, 33, 3))
 
@@ -46,8 +47,9 @@ def test_few_exact_vectors_are_read_even_among_copies():
 def test_many_pages_and_blocks_with_awkward_rows(spark, tmp_path):
     rows = list(enumerate(np.random.default_rng(0).integers(-3, 4, (200, 3)).tolist()))
     rows += [*((n, [3, 3, 3]) for n in range(200, 300)), (-1, []), (-2, [9]), (-3, [1, 1, 1, 50]), (-4, [-128, 128])]
+    rows += [(402, [2**40, 0, 0])]
     repeated = [(-2, [9])]
-    unusable = [(None, [9, 9, 9]), (400, None), (401, [9, None, 9]), (402, [2**40, 0, 0])]
+    unusable = [(None, [9, 9, 9]), (400, None), (401, [9, None, 9])]
     vectors = table(spark, SCHEMA, rows + repeated + unusable).withColumns({"block": F.lit("b"), "score": F.lit("s")})
     approximation_file(vectors, bits=2, page_components=100).write.parquet(str(tmp_path / "index"))
     found = top_k(spark.read.parquet(str(tmp_path / "index")), vectors, k=4, block_components=300)
@@ -59,12 +61,37 @@ def test_queries_stream_past_shelves_of_any_size(spark, shelf_bytes):
     rows = list(enumerate(np.random.default_rng(1).integers(-9, 9, (100, 3)).tolist()))
     vectors = table(spark, SCHEMA, rows)
     found = top_k(approximation_file(vectors, page_components=20), vectors, k=3, shelf_bytes=shelf_bytes)
-    join = str(found._jdf.queryExecution().executedPlan()).partition("SortMergeJoin")[2]
-    _, streamed, buffered = join.split("Exchange")
-    assert "explode" in streamed and "explode" not in buffered
     assert sorted(map(tuple, found.collect())) == brute_force(rows, rows, 3)
 
 
+def test_the_cells_alone_lead_to_a_few_of_many_pages(spark):
+    rows = list(enumerate(np.random.default_rng(2).integers(-999, 999, (30_000, 8)).tolist()))
+    vectors = table(spark, SCHEMA, rows)
+    pages, queries = approximation_file(vectors, page_components=6000), vectors.where("vec_id < 2")
+    visits = page_visits(pages.drop("exact"), queries, Cells(), 2, block_components=1000, shelf_bytes=1 << 20)
+    visited = {row.page for row in visits.collect()}
+    assert len(visited) <= pages.count() / 8
+    emptied = pages.withColumn("exact", F.when(F.col("page").isin(visited), F.col("exact")))
+    assert sorted(map(tuple, top_k(emptied, queries, k=2).collect())) == brute_force(rows, rows[:2], 2)
+
+
+def test_large_vectors_take_part_as_candidates_and_as_queries(spark, tmp_path):
+    rows = [(0, [1.0, 1.0, 0.0]), (1, [3e6, 0.0, 0.0]), (100, [0.5, 0.5, 3e6]), (2, [2.0**90, -(2.0**90), 7.0])]
+    rows += [(3, [-(2.0**100), 0.0, 0.0]), *((n, [-n / 4, 1.0, -0.5]) for n in range(4, 12))]
+    table(spark, "vec_id long, embedding array<float>", rows).write.parquet(str(tmp_path / "embeddings.parquet"))
+    whole = [(n, [math.floor(1024 * x) for x in vector]) for n, vector in rows]
+    wanted = brute_force(whole, [row for row in whole if row[0] % 100 == 0], 10)
+    assert sorted(map(tuple, nearest_vectors(spark, str(tmp_path)).collect())) == wanted
+    assert (0, 1, 1, 3_145_728_000_000) in wanted and (100, 1, 2, 7 * 1024 * 3_072_000_000) in wanted
+
+
+@pytest.mark.parametrize("sign", [1, -1])
+def test_a_result_that_is_no_long_is_an_error(spark, sign):
+    vectors = table(spark, SCHEMA, [(0, [2**40]), (1, [sign * 2**40])])
+    with pytest.raises(Exception, match="does not fit into 64 bits"):
+        top_k(approximation_file(vectors), vectors).collect()
+
+
 def test_fewer_rows_than_k_and_empty_tables(spark):
     two, none = table(spark, SCHEMA, [(0, [1]), (1, [-2])]), table(spark, SCHEMA, [])
     pages = approximation_file(two)
@@ -73,5 +100,5 @@ def test_fewer_rows_than_k_and_empty_tables(spark):
 
 
 def test_fixed_point_rounds_down_and_refuses_what_is_not_finite(spark):
-    vectors = table(spark, "vector array<float>", [([0.5, -0.0001, None, math.nan, -math.inf, 1e30],)])
-    assert vectors.select(fixed_point("vector")).first()[0] == [512, -1, None, None, None, None]
+    vectors = table(spark, "vector array<float>", [([0.5, -0.0001, None, math.nan, -math.inf, 2.0**100],)])
+    assert vectors.select(fixed_point("vector")).first()[0] == [512, -1, None, None, None, 2**110]
