@@ -4,11 +4,14 @@ import hashlib
 import random
 import re
 import string
+from collections import defaultdict
 
 import duckdb
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
+TRIE_FIGURES = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
+
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER))
@@ -35,6 +38,27 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def trie_of(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """The ``TRIE_FIGURES`` of every distinct beginning, followed by the ids of the conversations that end there."""
+    members, children, subtrees = defaultdict(list), defaultdict(set), defaultdict(list)
+    for number, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(number)
+            children[tuple(turns[:depth])].update(turns[depth : depth + 1])
+    for node in members:
+        for depth in range(len(node) + 1):
+            subtrees[node[:depth]].append(node)
+    return sorted(
+        (
+            *(ids[0], len(node), members[node[:-1]][0] if node else None, len(ids), len(children[node])),
+            sum(not children[below] for below in subtrees[node]),
+            sum((len(members[below]) - 1) * len(below[-1][1].encode()) for below in subtrees[node] if below),
+            [number for number in ids if len(conversations[number]) == len(node)],
+        )
+        for node, ids in members.items()
+    )
+
+
 def run_sql(statement: str, folder: str, table: str) -> list[dict]:
     with duckdb.connect() as connection:
         connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
