@@ -8,9 +8,11 @@ from bathecast.llm.jaccard_join import JaccardJoin
 from bathecast.llm.language_id import fit_languages, identify_languages
 from bathecast.llm.lm_scoring import cross_entropy_difference
 from bathecast.llm.mixing import cycling_weights, mix_sources
+from bathecast.llm.one_bit_search import OneBitIndex
 from bathecast.llm.personal_data import CORE_RECOGNIZERS, find_spans
 from bathecast.llm.piece_coding import PieceCoder
 from bathecast.llm.sharding import ShardMaps, SlottedRecords
+from bathecast.llm.source_divergence import SourceDivergence
 from bathecast.llm.tables import named
 from bathecast.llm.url_filter import Rule, filter_urls, path_of
 from bathecast.llm.vector_search import approximation_file, fixed_point, top_k
@@ -174,3 +176,57 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     labels = checkpoint(read_table(spark, folder, "labels").groupBy("doc_id").agg(is_bad.alias("is_bad")))
     outcomes = pages.select("url", shown.alias("doc_id")).join(labels, "doc_id")
     return filter_urls(pages, outcomes, URL_RULES).drop("url")
+
+
+def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the largest cosine that its one-bit codes lead to."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return OneBitIndex.build(vectors).nearest(vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """For each source of each language: its distance to every other (``pair``), and its 50 most overused ``term``."""
+    audit = SourceDivergence(read_table(spark, folder, "documents"))
+    pairs = audit.distances().selectExpr("*", "'pair' AS part", "other_source AS item", "distance AS value")
+    terms = audit.overused_terms().selectExpr("*", "'term' AS part", "term AS item", "excess AS value")
+    return pairs.unionByName(terms, allowMissingColumns=True).select("lang", "source", "part", "item", "value", "rank")
+
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH
+texts AS (
+    SELECT row_number() OVER () AS document, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+),
+terms AS (
+    SELECT document, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+),
+kept AS (SELECT lang, term, count(*)::HUGEINT AS n FROM terms GROUP BY ALL HAVING count(DISTINCT document) >= 30),
+languages AS (SELECT lang, term, 1 + 1000000000 * (n + 5) // sum(n + 5) OVER (PARTITION BY lang) AS q FROM kept),
+sources AS (SELECT DISTINCT lang, source FROM texts),
+counts AS (
+    SELECT lang, source, term, q, count(document)::HUGEINT AS n
+    FROM sources JOIN languages USING (lang) LEFT JOIN terms USING (lang, source, term)
+    GROUP BY ALL
+),
+shares AS (SELECT *, 1 + 1000000000 * (n + 5) // sum(n + 5) OVER (PARTITION BY lang, source) AS p FROM counts),
+distances AS (
+    SELECT lang, a.source, b.source AS item, sum(abs(a.p - b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term)
+    GROUP BY ALL
+),
+pairs AS (
+    SELECT lang, a.source, b.source AS item FROM sources a JOIN sources b USING (lang) WHERE a.source <> b.source
+),
+parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0)::BIGINT AS value
+    FROM pairs LEFT JOIN distances USING (lang, source, item)
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q)::BIGINT FROM shares WHERE n > 0 AND p > q
+)
+SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank
+FROM parts
+QUALIFY part = 'pair' OR rank <= 50
+"""
