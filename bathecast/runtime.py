@@ -45,9 +45,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution merges partitions that look small, unless they come from a shuffle with an
     explicit count. Hashing the keys keeps that shuffle from being dropped in favour of an earlier one.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, F.xxhash64(*keys))
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
+
+
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but at least one for each core."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def small_table(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from bathecast.catalog import DOMAIN_FEATURES
 from bathecast.jobs import training
 from bathecast.models import classifiers, comparison, newton, site_models, splits, warning
-from bathecast.models.importance import permutation_importances
+from bathecast.models.importance import permutation_importances, shuffles
 from bathecast.models.preparation import Scale
+from bathecast.operators.metrics import classification_metrics
 from bathecast.runtime import small_table
 from tests.support import brute_force
 from tests.support.rows import assert_same, column, daily, records
@@ -96,6 +97,29 @@ def test_candidates_find_the_signal_on_held_out_days(split, model):
     assert [ranked[name]["importance_std"] for name in ("constant", "empty")] == [0, 0]
 
 
+def test_importances_equal_those_of_scoring_every_shuffled_row(split, model, monkeypatch):
+    scored = []
+
+    def counted(self, predicted, swaps, predict_swapped=type(model).predict_swapped):
+        scored.append(swaps.count())
+        return predict_swapped(self, predicted, swaps)
+
+    monkeypatch.setattr(type(model), "predict_swapped", counted)
+    importances = permutation_importances(model, split, comparison.candidate_features(split.rows))
+    found = {row["feature"]: row for row in records(importances)}
+    assert scored[0] < split.n_holdout * 50 * len(model.scales) / 8
+
+    holdout = split.rows.where("is_holdout").withColumn("row", F.col("row_index") - split.n_train)
+    donors = holdout.select(F.col("row").alias("donor"), F.struct(*found).alias("donated"))
+    rows = holdout.join(shuffles(holdout, 50, seed=0), "row").join(donors, "donor")
+    exchanged = {name: F.expr(f"if(feature = '{name}', donated.{name}, {name})") for name in found}
+    predicted = model.predict(rows.withColumn("feature", F.explode(F.lit(list(found)))).withColumns(exchanged))
+    measured = classification_metrics(predicted, ["feature", "repeat"], F.col("safe"), F.col("predicted_safe"))
+    for feature, mean, deviation in measured.groupBy("feature").agg(F.avg("f1"), F.stddev_pop("f1")).collect():
+        row = found[feature]
+        assert (row["baseline_f1"] - row["importance_mean"], row["importance_std"]) == pytest.approx((mean, deviation))
+
+
 def test_a_large_forest_keeps_its_leaf_size_and_its_bound_on_rows(spark, monkeypatch):
     monkeypatch.setattr(classifiers, "_TREES", 1)
     rows = spark.range(25_000).selectExpr("id as row_index", "id % 2 = 0 as safe", "1D as weight", "id % 2 as signal")
@@ -120,7 +144,9 @@ def test_a_forest_does_not_depend_on_the_parallelism(spark, split, monkeypatch):
 def test_swapping_one_input_equals_predicting_the_changed_row(split, model):
     holdout = split.rows.where("is_holdout")
     donor = {scale.feature: scale.median + 30 for scale in model.scales}
-    swapped = model.predict_swapped(model.predict(holdout).withColumn("donated", F.lit([30.0] * len(donor))))
+    predicted = model.predict(holdout).withColumn("row", F.col("row_index"))
+    swaps = predicted.select("row", F.posexplode(F.lit([30.0] * len(donor))).alias("position", "value"))
+    swapped = model.predict_swapped(predicted, swaps)
     outputs = ["row_index", "margin", "p_safe"]
     for position, (feature, value) in list(enumerate(donor.items()))[:3]:
         changed = model.predict(holdout.withColumn(feature, F.lit(value)))
