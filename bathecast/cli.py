@@ -7,12 +7,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from bathecast.catalog import BACKFILL_DAYS, ECOLI_LIMIT
-from bathecast.jobs import bronze, exports, forecasts, gold, pages, runs, silver, training
+from bathecast.jobs import audit, bronze, deliveries, exports, forecasts, gold, pages, runs, silver, training
 from bathecast.models.classifiers import MAX_FOREST_ROWS
 from bathecast.models.splits import DEFAULT_WEIGHTS, ClassWeights
+from bathecast.models.supplied import SuppliedModel
 from bathecast.models.warning import DEFAULT_SETTINGS, WarningSettings
 from bathecast.plans.sites import break_today
 from bathecast.queries.directory import QUERIES
@@ -52,6 +54,11 @@ _OPTIONS = {
     "--target": {"default": "pos_neg", "help": "the column to learn; above 0 means safe"},
     "--max-forest-rows": {"type": int, "default": MAX_FOREST_ROWS, "help": "labelled rows that a forest learns from"},
     "--model": {"choices": runs.SHARED_MODELS, "required": True},
+    "--model-name": {"required": True, "help": "what to call your model and its prediction table"},
+    "--predicts": {"choices": ("ecoli", "pos_neg"), "required": True, "help": "the count, or whether it is safe"},
+    "--features": {"nargs": "+", "required": True, "help": "the features that your model takes"},
+    "--formula": {"help": "your model as an SQL expression over its features"},
+    "--pipeline": {"help": "your model as the folder of a saved Spark ML PipelineModel"},
     "--landing": {"required": True, "help": "the folder in which files land"},
     "--raw-files": {"action": "store_true", "help": "archives and forecasts land as ZIP and JSON, not as Parquet"},
     "--interval": {"help": "keep running with a batch this often, such as '1 hour'"},
@@ -123,7 +130,7 @@ def samples(run: Run) -> DataFrame:
 @_command()
 def river(run: Run) -> DataFrame:
     """Build the daily river series."""
-    return silver.build_river_series(run.inputs.river_readings, run.warehouse)
+    return silver.build_river_series(run.inputs, run.warehouse)
 
 
 @_command()
@@ -190,6 +197,29 @@ def predict_shared(run: Run) -> DataFrame:
     return runs.predict_shared(run.inputs, run.warehouse, run.options.model, run.options.horizon_days)
 
 
+@_command("--model-name", "--predicts", "--features", "--formula", "--pipeline", "--horizon-days")
+def predict_own(run: Run) -> DataFrame:
+    """Score the stored features with a formula or a Spark ML pipeline of your own, and store its latest predictions."""
+    options = run.options
+    if bool(options.formula) == bool(options.pipeline):
+        raise ValueError("Give either --formula or --pipeline.")
+    model = options.formula or PipelineModel.load(options.pipeline)
+    supplied = SuppliedModel(options.model_name, options.predicts, options.features, model)
+    return runs.predict_own(run.inputs, run.warehouse, supplied, options.horizon_days)
+
+
+@_command()
+def refresh_files(run: Run) -> DataFrame:
+    """Take up new and overwritten archives, lab files and river exports, and predict for the sites they touch."""
+    return deliveries.take_up_changes(run.inputs, run.warehouse)
+
+
+@_command()
+def audit_files(run: Run) -> DataFrame:
+    """Account for every landed file: the rows that it gives, or why it gives none."""
+    return audit.audit_files(run.inputs.folder, run.warehouse)
+
+
 @_command(*_PREDICTION_OPTIONS)
 def nightly(run: Run) -> DataFrame:
     """Rebuild all tables, retrain stale site models and predict."""

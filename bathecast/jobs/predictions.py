@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from bathecast.catalog import BACKFILL_DAYS
 from bathecast.functions.times import wall_time
 from bathecast.models import saved
+from bathecast.models.supplied import SuppliedModel
 from bathecast.operators import keyed
 from bathecast.operators.joins import growing
 from bathecast.plans import predictions, replay
@@ -18,6 +20,7 @@ from bathecast.plans.predictions import PREDICTION_COLUMNS, PREDICTION_KEY, RAIN
 from bathecast.plans.sites import in_season_on, recent_days
 from bathecast.runtime import checkpoint, concurrently
 from bathecast.sources.inputs import Inputs
+from bathecast.sources.table import Table
 from bathecast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -54,33 +57,65 @@ def store(
     *,
     append_only: bool = False,
     only_these_sites: bool = False,
+    only_periods: Column | None = None,
     rain_limit_mm: float = RAIN_OVERRIDE_MM,
+    table: Table | None = None,
 ) -> DataFrame:
     """Upsert fresh predictions into the opened table and correct it for rain, in one change.
 
     Returns the rows concerned, the fresh ones marked ``is_new``. ``append_only`` keeps stored rows with
     the same key. With ``only_these_sites``, the rows of all others are neither corrected nor returned.
+    The same holds for rows outside ``only_periods``, which must cover the fresh ones. ``table`` is by
+    default the main prediction table.
     """
+    table = table or warehouse.predictions
     if only_these_sites:
-        nearby = warehouse.predictions.read_buckets_of(sites)
+        nearby = table.read_near(sites, only_periods)
         stored, untouched = nearby.join(sites, "site_id", "left_semi"), nearby.join(sites, "site_id", "left_anti")
     else:
-        stored, untouched = warehouse.predictions.read(), None
+        stored, untouched = table.read(where=only_periods), None
     if not append_only:
         stored = keyed.without_keys(stored, fresh, PREDICTION_KEY)
     merged = keyed.append_marked(stored, fresh, "is_new")
     rows = checkpoint(predictions.with_rain_override(merged, sites, rain, rain_limit_mm))
     n_new, n_flipped = rows.agg(F.count_if("is_new"), F.count_if("flipped")).first()
     log.info("Predictions: %d new, %d turned unsafe by rain.", n_new, n_flipped)
-    _rewrite(warehouse, rows, F.col("is_new") | F.col("revised"), untouched)
+    _rewrite(table, rows, F.col("is_new") | F.col("revised"), untouched)
     return rows
 
 
+def predict_with(
+    model: SuppliedModel,
+    features: DataFrame,
+    sites: DataFrame,
+    rain: DataFrame,
+    warehouse: Warehouse,
+    horizon_days: int = 1,
+) -> DataFrame:
+    """Score all feature days with a caller's model, and return them.
+
+    Each site's latest prediction is upserted into the model's own table, which is then corrected for ``rain``.
+    Days without a score are set aside in ``rejects/unscored_by_<name>``, and never stored as predictions.
+    """
+    scores, table = checkpoint(model.score(features, horizon_days)), warehouse.own_predictions(model.name)
+    unscored = scores.where(F.isnull("score")).select("site_id", "feature_date", F.lit("no score").alias("reason"))
+
+    def store_latest() -> None:
+        fresh = predictions.from_scores(keyed.keep_last(scores.dropna(subset="score"), ["site_id"], ["feature_date"]))
+        if not table.exists():
+            table.replace(fresh.selectExpr("*", "bigint(null) AS row_seq", "double(null) AS rain_mm_day").limit(0))
+        store(checkpoint(fresh), sites, rain, warehouse, table=table)
+
+    rejects = f"unscored_by_{quote(model.name, safe='')}"
+    concurrently(warehouse.spark, store_latest, lambda: warehouse.set_aside(rejects, unscored))
+    return scores
+
+
 def correct_for_rain(sites: DataFrame, rain: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Apply the rain override to the opened table. Returns it with the rows marked that were ``flipped``."""
     rows = checkpoint(predictions.with_rain_override(warehouse.predictions.read(), sites, rain))
     log.info("Predictions: %d turned unsafe by rain.", rows.where("flipped").count())
-    _rewrite(warehouse, rows, F.col("revised"))
+    _rewrite(warehouse.predictions, rows, F.col("revised"))
     return rows
 
 
@@ -107,12 +142,12 @@ def replay_history(
     return store(checkpoint(predictions.from_scores(scores)), sites, rain, warehouse, only_these_sites=True)
 
 
-def _rewrite(warehouse: Warehouse, rows: DataFrame, changed: Column, untouched: DataFrame | None = None) -> None:
-    """Store the periods in which any of the table's rows has changed."""
-    periods = warehouse.predictions.partitions_of(rows.where(changed))
+def _rewrite(table: Table, rows: DataFrame, changed: Column, untouched: DataFrame | None = None) -> None:
+    """Store the partitions in which any of the table's rows has changed."""
     content = rows.select(*_STORED_COLUMNS)
-    if periods:
-        warehouse.predictions.replace(content if untouched is None else content.unionByName(untouched), periods)
+    if untouched is not None:
+        content = content.unionByName(untouched)
+    table.replace(content, table.partitions_of(rows.where(changed)))
 
 
 @dataclass(frozen=True)
@@ -151,7 +186,7 @@ def backfill(
     fresh = checkpoint(fresh if overwrite else keyed.without_keys(fresh, stored, PREDICTION_KEY))
     table = checkpoint(keyed.replace_by_key(stored, fresh, PREDICTION_KEY))
     if not dry_run:
-        _rewrite(warehouse, table, F.col("action") != "kept")
+        _rewrite(warehouse.predictions, table, F.col("action") != "kept")
 
     skipped = keyed.without_keys(window, table, PREDICTION_KEY)
     actions = dict(table.groupBy("action").count().collect())

@@ -15,16 +15,20 @@ from bathecast.operators.grid import hour_grid
 from bathecast.operators.joins import growing, salted_lookup
 from bathecast.plans.readings import HOUR_KEY, READING_KEY, align_categories
 from bathecast.sources import archives as archive_files
+from bathecast.sources.ledger import marked
 from bathecast.sources.listings import with_archive_links
 
 # Of several versions of a reading, the one that comes last in these columns counts.
-PRECEDENCE = ("origin_rank", "ingest_seq", "line_no")
+PRECEDENCE = ("origin_rank", "ingest_seq", "revision", "line_no")
 
 # Historical archives are quality-checked, so they beat recent ones, which beat what is stored.
 _ORIGINS = ("stored", "recent", "historical")
 
-# Readings that start no later than this after the start of history count as complete.
-_HISTORY_GRACE = timedelta(days=31)
+# Readings that start no later than this count as reaching back to the start of history.
+LATEST_COMPLETE_START = HISTORY_START + timedelta(days=31)
+
+# The one reason for leaving an archive out that can cease to apply.
+FOREIGN = "station of no site"
 
 # How the archives end of categories that have no folders for recent and historical data.
 _ROOT_ARCHIVE_ENDING = "_row.zip"
@@ -34,7 +38,7 @@ def history_status(sites: DataFrame, readings: DataFrame) -> DataFrame:
     """For the sites' stations and each category: the first stored hour, and whether history is lacking."""
     stations = sites.select("station_id").dropna().distinct()
     starts = readings.groupBy("station_id", "category").agg(F.min("ts").alias("first_ts"))
-    lacking = F.col("first_ts").isNull() | (F.col("first_ts") > wall_time(HISTORY_START + _HISTORY_GRACE))
+    lacking = F.col("first_ts").isNull() | (F.col("first_ts") > wall_time(LATEST_COMPLETE_START))
     return (
         stations.withColumn("category", F.explode(F.lit(list(CATEGORIES))))
         .join(starts, ["station_id", "category"], "left")
@@ -51,7 +55,7 @@ def triage_archives(archives: DataFrame, status: DataFrame, id_column: str = "ar
     folder = F.col("folder")
     faults = {
         "no station in the name": F.col("station_id").isNull(),
-        "station of no site": F.col("lacking_history").isNull(),
+        FOREIGN: F.col("lacking_history").isNull(),
         "unknown folder": ~folder.isin("recent", "historical", "root"),
         "not a data archive": (folder == "root") & ~F.col("file_name").endswith(_ROOT_ARCHIVE_ENDING),
         "history not needed": (folder == "historical") & ~F.array_contains("lacking_history", F.col("category")),
@@ -105,7 +109,7 @@ def stored_versions(readings: DataFrame) -> DataFrame:
 
 def _as_versions(lines: DataFrame, origin: Column) -> DataFrame:
     rank = F.array_position(F.lit(list(_ORIGINS)), origin).cast("int")
-    ranked = lines.withColumns({"origin": origin, "origin_rank": rank})
+    ranked = marked(lines, "ingest_seq").withColumns({"origin": origin, "origin_rank": rank})
     return ranked.select(*READING_KEY, "origin", *PRECEDENCE, *READING_FIELDS)
 
 

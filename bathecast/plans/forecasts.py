@@ -11,12 +11,13 @@ from bathecast.operators.columns import with_parsed
 from bathecast.operators.keyed import keep_last, last_non_null
 from bathecast.plans.sites import with_day_bounds
 from bathecast.sources.forecast_json import read_hours
+from bathecast.sources.ledger import marked
 
 TIME = "weather_time_local"
 FORECAST_KEY = ("site_id", TIME)
 
 # Of several forecasts for one hour, the one that comes last in these columns counts.
-ARRIVAL = ("payload_id", "position")
+ARRIVAL = ("payload_id", "revision", "position")
 
 FORECAST_COLUMNS = (*FORECAST_KEY, *FORECAST_VARIABLES, "timezone", "selected_hour", "source_name", "created_at_utc")
 
@@ -34,14 +35,14 @@ def of_kind(payloads: DataFrame, request_kind: str) -> DataFrame:
     return payloads.where(F.col("request_kind") == request_kind)
 
 
-def forecast_versions(payloads: DataFrame) -> DataFrame:
-    """Every hour of every payload, in the columns of the forecast table and with its order of arrival."""
-    return read_hours(payloads).withColumn("selected_hour", F.hour(TIME)).select(*FORECAST_COLUMNS, *ARRIVAL)
+def forecast_versions(hours: DataFrame) -> DataFrame:
+    """The hours of payloads in the columns of the forecast table, with their order of arrival."""
+    return marked(hours, "payload_id").withColumn("selected_hour", F.hour(TIME)).select(*FORECAST_COLUMNS, *ARRIVAL)
 
 
 def latest_forecasts(payloads: DataFrame) -> DataFrame:
     """For each site and hour, the whole forecast that arrived last."""
-    return keep_last(forecast_versions(payloads), FORECAST_KEY, ARRIVAL)
+    return keep_last(forecast_versions(read_hours(payloads)), FORECAST_KEY, ARRIVAL)
 
 
 def backfill_candidates(payloads: DataFrame, sites: DataFrame, now: datetime, days: int = BACKFILL_DAYS) -> DataFrame:

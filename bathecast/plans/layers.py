@@ -81,6 +81,11 @@ class Layers:
         weather, rivers = self._feature_blocks(domain_only=True)
         return features.site_features(features.all_days(self.sites, weather), weather, rivers)
 
+    def daily_features(self) -> DataFrame:
+        """All features on every day of every site, one column each."""
+        weather, rivers = self._feature_blocks(domain_only=False)
+        return features.site_features(features.all_days(self.sites, weather), weather, rivers)
+
     def recent_domain_features(self, now: datetime, days: int = BACKFILL_DAYS, horizon_days: int = 1) -> DataFrame:
         """The warning model's inputs for predicting each site's last ``days``."""
         wanted = recent_days(self.sites, now, days).withColumn("date", F.date_sub("date", horizon_days))

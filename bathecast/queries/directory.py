@@ -9,6 +9,7 @@ from bathecast.queries import (
     comparison,
     forecasts,
     ingest,
+    own_models,
     predictions,
     quality,
     runs,
@@ -18,7 +19,19 @@ from bathecast.queries import (
     weather,
 )
 
-_MODULES = (ingest, weather, quality, site_tables, forecasts, warning_models, comparison, predictions, serving, runs)
+_MODULES = (
+    ingest,
+    weather,
+    quality,
+    site_tables,
+    forecasts,
+    warning_models,
+    comparison,
+    predictions,
+    own_models,
+    serving,
+    runs,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function

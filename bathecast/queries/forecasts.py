@@ -19,7 +19,7 @@ from bathecast.sources.warehouse import Warehouse
 def explode_forecast_json(spark: SparkSession, folder: str) -> DataFrame:
     """Every hour of every accepted payload, all versions kept. Rejected payloads are set aside."""
     versions = forecast_jobs.keep_versions(Inputs(spark, folder).forecast_payloads, Warehouse.scratch(spark))
-    return versions.select(*forecasts.ARRIVAL, "site_id", "request_kind", forecasts.TIME, *FORECAST_VARIABLES)
+    return versions.select("payload_id", "position", "site_id", "request_kind", forecasts.TIME, *FORECAST_VARIABLES)
 
 
 def forecast_refresh(spark: SparkSession, folder: str) -> DataFrame:

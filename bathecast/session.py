@@ -39,7 +39,9 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     # Spark's fixed 200 partitions are too many for one machine, and too few for a large cluster.
     cores = spark.sparkContext.defaultParallelism
     partitions = cores if is_local(spark) else max(200, 4 * cores)
-    for name, value in {**_DEFAULTS, "spark.sql.shuffle.partitions": str(partitions)}.items():
+    # Listing many folders would otherwise take a task for each.
+    counts = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    for name, value in (_DEFAULTS | dict.fromkeys(counts, str(partitions))).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

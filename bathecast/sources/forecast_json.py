@@ -25,30 +25,41 @@ def read_hours(payloads: DataFrame) -> DataFrame:
     ``position`` is the time's place in its array, from 1. Absent variables are null. Copies of a
     payload count once, and are merged before anything is shuffled or parsed.
     """
-    accepted = _with_reason(payloads).where(F.col("reason").isNull())
+    return hours_of(parse(payloads))
+
+
+def rejected_payloads(payloads: DataFrame) -> DataFrame:
+    """The payloads that give no hours, each once, with the ``reason``."""
+    return rejected(parse(payloads))
+
+
+def hours_of(parsed: DataFrame) -> DataFrame:
+    """As :func:`read_hours`, from the result of :func:`parse`."""
+    accepted = parsed.where(F.col("reason").isNull())
     # Zipping with a null array would give no rows at all.
     arrays = (F.coalesce(f"hourly.{name}", F.array()).alias(name) for name in ("time", *FORECAST_VARIABLES))
     elements = accepted.select("*", F.posexplode(F.arrays_zip(*arrays)).alias("index", "hour"))
     hours = with_parsed(elements, weather_time_local=iso_time(F.col("hour.time")))
     return hours.where(F.col("weather_time_local").isNotNull()).select(
-        *payloads.drop("payload").columns,
+        *parsed.drop("payload", "hourly", "reason").columns,
         (F.col("index") + 1).alias("position"),
         "weather_time_local",
         *(number(F.col(f"hour.{name}")).alias(name) for name in FORECAST_VARIABLES),
     )
 
 
-def rejected_payloads(payloads: DataFrame) -> DataFrame:
-    """The payloads that give no hours, each once, with the ``reason``."""
-    return _with_reason(payloads).where(F.col("reason").isNotNull()).drop("hourly")
+def rejected(parsed: DataFrame) -> DataFrame:
+    """As :func:`rejected_payloads`, from the result of :func:`parse`."""
+    return parsed.where(F.col("reason").isNotNull()).drop("hourly")
 
 
-def _with_reason(payloads: DataFrame) -> DataFrame:
+def parse(payloads: DataFrame, key: str = "payload_id") -> DataFrame:
+    """One row per ``key``: the payload's ``hourly`` arrays, or else its text and the ``reason`` why it is rejected."""
     # The parser stops at the end of the first value. Inside an envelope, what follows it is an error.
     envelope = F.concat(F.lit('{"answer":'), "payload", F.lit(',"complete":true}'))
     # Text that continues or closes the envelope's object can't also continue or close an array.
     is_one_value = F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]"))).eqNullSafe(1)
-    distinct = payloads.dropDuplicates(["payload_id"])
+    distinct = payloads.dropDuplicates([key])
     parsed = with_parsed(distinct, envelope=F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON))
     times = F.col("hourly.time")
     lengths = F.array(*(F.array_size(f"hourly.{name}") for name in FORECAST_VARIABLES))
@@ -62,5 +73,6 @@ def _with_reason(payloads: DataFrame) -> DataFrame:
     return (
         parsed.withColumn("hourly", F.col("envelope.answer.hourly"))
         .withColumn("reason", first_that_applies(faults))
+        .withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
         .drop("envelope")
     )

@@ -4,13 +4,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bathecast.runtime import small_table
 from bathecast.sources import landed_files, schemas
 from bathecast.sources.filesystem import Folder
 from bathecast.sources.landed_files import read_files
+from bathecast.sources.ledger import MARKS, Intake
 from bathecast.sources.river_csv import RiverExports
 
-_LISTING_HASH = "bit_xor(xxhash64(path, length, modificationTime))"
-
 
 class Inputs:
     """The raw tables under one folder, each as Parquet named ``<table>.parquet``.
@@ -58,10 +58,16 @@ class Inputs:
             return landed_files.as_text_files(read_files(self.spark, folder), owner="site_id")
         return self._table("lab_files", schemas.LAB_FILES)
 
+    @cached_property
+    def river_exports(self) -> RiverExports | None:
+        """The files that the river readings come from, if they come as files."""
+        folder = self._loose_files("river_readings")
+        return RiverExports(self.spark, folder) if folder else None
+
     @cached_property
     def river_readings(self) -> DataFrame:
-        if folder := self._loose_files("river_readings"):
-            return RiverExports(self.spark, folder).lines()
+        if self.river_exports:
+            return self.river_exports.lines()
         return self._table("river_readings", schemas.RIVER_READINGS)
 
     @cached_property
@@ -82,10 +88,21 @@ class Inputs:
     def saved_models(self) -> DataFrame:
         return self._earlier_results("saved_models", schemas.SAVED_MODELS)
 
+    def files_of(self, *names: str) -> DataFrame:
+        """The marks of the files that make up those of these tables that exist. No file is opened for it."""
+        present = set(Folder(self.spark, self.folder).names()) & {*names, *(f"{name}.parquet" for name in names)}
+        paths = (f"{self.folder}/{name}" for name in sorted(present))
+        return read_files(self.spark, *paths, skip_empty=True).select(*MARKS)
+
     def version_of(self, *names: str) -> int:
-        """A number that changes whenever a file of these tables does. No file is opened for it."""
-        paths = [self._loose_files(name) or f"{self.folder}/{name}.parquet" for name in names]
-        return read_files(self.spark, paths).selectExpr(_LISTING_HASH).first()[0]
+        """A number that changes whenever a file of these tables does."""
+        return self.files_of(*names).selectExpr("bit_xor(xxhash64(input_key, delivery))").first()[0]
+
+    def readings_in(self, files: Intake) -> DataFrame:
+        """The readings in some of the table's files. The others are not opened."""
+        if not Folder(self.spark, self.folder).has("weather_readings.parquet"):
+            return self.readings
+        return files.narrow(landed_files.with_file_marks(self.readings)).drop(*MARKS)
 
     def _table(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
@@ -94,7 +111,7 @@ class Inputs:
         """A table that a new installation doesn't have yet, and that is then empty."""
         if Folder(self.spark, self.folder).has(f"{name}.parquet"):
             return self._table(name, schema)
-        return self.spark.createDataFrame([], schema)
+        return small_table(self.spark, [], schema)
 
     def _loose_files(self, name: str) -> str | None:
         return f"{self.folder}/{name}" if Folder(self.spark, self.folder).has(name) else None

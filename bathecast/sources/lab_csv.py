@@ -8,6 +8,7 @@ from bathecast.functions.text import first_that_applies
 from bathecast.functions.times import mixed_time
 from bathecast.operators.columns import with_parsed
 from bathecast.sources import csv_text
+from bathecast.sources.ledger import marked
 
 _YEARLY_FILE_NAME = r"\Amessungen_[0-9]{4}\.csv\z"
 
@@ -36,7 +37,8 @@ def read_lines(files: DataFrame) -> DataFrame:
 
 def rejected_files(files: DataFrame) -> DataFrame:
     """The files that give no samples, with the ``reason``."""
-    return _with_reason(files).where(F.col("reason").isNotNull()).select("file_id", "site_id", "file_name", "reason")
+    refused = _with_reason(marked(files, "file_id")).dropna(subset="reason")
+    return refused.select("file_id", "site_id", "file_name", "input_key", "reason")
 
 
 def _with_reason(files: DataFrame) -> DataFrame:

@@ -1,86 +1,170 @@
-"""Folders of landed files as tables with one row per file.
+"""Folders of landed files as tables with one row per file, empty files included.
 
 Folder and file names may be percent-encoded. A name may start with its number in the order of arrival,
-as in ``17~messungen_2024.csv``; without one, the time of the last change gives that order. Spark
-doesn't list files without any content, or whose name starts with ``_`` or a dot.
+as in ``17~messungen_2024.csv``; without one, the time of the last change gives that order. A file has
+changed if its length or that time has. Spark hides names that start with ``_`` or a dot, so use such a
+name while a file is being written.
+
+Everything but the content comes from the listing. A filter on it therefore keeps files from being opened.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+from bathecast.functions.text import first_that_applies, station_in_file_name
+from bathecast.runtime import checkpoint, small_table
+from bathecast.sources.filesystem import Folder
+from bathecast.sources.ledger import MARKS
+
+# The folder of each kind of file, and how many names follow it in a path.
+LAYOUTS = {
+    "station": ("station_files", 2),
+    "archive": ("weather_archives", 3),
+    "lab": ("lab_files", 2),
+    "forecast": ("forecast_payloads", 3),
+    "river": ("river_readings", 2),
+}
+
+_FOUND = "uri string, modificationTime timestamp, length long, content binary"
 
 # Room in an id for telling apart files that landed in the same millisecond.
 _IDS_PER_MILLISECOND = 1 << 20
-_ARRIVAL_NUMBER = "^([0-9]{1,18})~"
+_ARRIVAL_NUMBER = "^(-?[0-9]{1,19})~"
+
+
+def read_files(spark: SparkSession, *folders: str, skip_empty: bool = False) -> DataFrame:
+    """All files below some folders: ``path``, ``modificationTime``, ``length``, ``content`` and a ledger's marks.
+
+    Spark doesn't tell when an empty file was changed, so its time is 1970.
+    """
+    if not folders:
+        found = small_table(spark, [], _FOUND)
+    else:
+        scan = spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True)
+        found = scan.select(*_file_status(), "content")
+        if not skip_empty:
+            found = found.union(_empty_files(scan))
+    return _with_marks(found).drop("uri")
 
 
-def read_files(spark: SparkSession, folder: str | list[str]) -> DataFrame:
-    """All files below a folder, in the columns of ``SCHEMA``."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+def read_landing(spark: SparkSession, folder: str, kinds: Sequence[str] = tuple(LAYOUTS)) -> DataFrame:
+    """The files in a landing folder's subfolders for some kinds, with what their paths say.
+
+    That is their ``kind``, null for a file at the wrong depth, their ``file_name`` and last ``folder``, and the
+    ``station_id`` or ``site_id`` that they belong to.
+    """
+    present = set(Folder(spark, folder).names()) & {LAYOUTS[kind][0] for kind in kinds}
+    files = read_files(spark, *(f"{folder}/{name}" for name in sorted(present)))
+    is_of = {kind: _path_part(-depth - 1) == name for kind, (name, depth) in LAYOUTS.items()}
+    # An export that names the sites in its lines needs no folder of its own.
+    is_export = is_of["river"] | (_path_part(-2) == LAYOUTS["river"][0])
+    station = F.when(is_of["archive"], station_in_file_name(_name())).when(is_of["station"], _path_part(-2))
+    site = F.when(is_of["forecast"], _path_part(-3)).when(is_of["lab"] | is_of["river"], _path_part(-2))
+    kind = first_that_applies(is_of | {"river": is_export})
+    return with_names(files).withColumns({"kind": kind, "station_id": station, "site_id": site})
+
+
+def with_names(files: DataFrame) -> DataFrame:
+    """Add the ``folder`` that a file lies in, its ``file_name``, and a ``file_id`` from its number or those two."""
+    file_id = F.coalesce(_number(), F.xxhash64(_path_part(-2), _name()))
+    return files.withColumns({"folder": _path_part(-2), "file_name": _name(), "file_id": file_id})
+
+
+def with_file_marks(scan: DataFrame) -> DataFrame:
+    """Give the rows that come straight from any of Spark's file readers the marks of their file."""
+    return _with_marks(scan.select("*", *_file_status())).select(*scan.columns, *MARKS)
 
 
 def as_text_files(files: DataFrame, owner: str) -> DataFrame:
-    """UTF-8 files ``<owner>/<file_name>`` with their ``arrival``, and a ``file_id`` from the number or the path."""
-    return files.select(
-        F.coalesce(_number(), F.xxhash64(_path_part(-2), _name())).alias("file_id"),
-        _path_part(-2).alias(owner),
-        _name().alias("file_name"),
-        _arrival().alias("arrival"),
-        _text().alias("csv_text"),
-    )
+    """UTF-8 files ``<owner>/<file_name>``."""
+    named = with_names(files)
+    return named.select("file_id", F.col("folder").alias(owner), "file_name", _text().alias("csv_text"), *MARKS)
 
 
 def as_archives(files: DataFrame) -> DataFrame:
     """ZIP files ``<category>/<folder>/<file_name>``; later ones have greater ids."""
     return files.select(
-        _arrival().alias("archive_id"),
+        F.col("arrival").alias("archive_id"),
         _landed_at_utc().alias("landed_at_utc"),
         _path_part(-3).alias("category"),
         _path_part(-2).alias("folder"),
         _name().alias("file_name"),
         F.col("content").alias("zip_bytes"),
+        *MARKS,
     )
 
 
 def as_payloads(files: DataFrame) -> DataFrame:
     """Forecast answers ``<site_id>/<request_kind>/<source_name>[.<anything>].json``, in the zone that they name."""
     return files.select(
-        _arrival().alias("payload_id"),
+        F.col("arrival").alias("payload_id"),
         _path_part(-3).alias("site_id"),
         _path_part(-2).alias("request_kind"),
         F.get_json_object(_text(), "$.timezone").alias("timezone"),
         F.substring_index(_name(), ".", 1).alias("source_name"),
         _landed_at_utc().alias("created_at_utc"),
         _text().alias("payload"),
+        _name().alias("file_name"),
+        *MARKS,
     )
 
 
-def below(files: DataFrame, folder: str, depth: int) -> DataFrame:
-    """The files whose path has ``depth`` more parts after a folder of this name."""
-    return files.where(_path_part(-depth - 1) == folder)
+def _file_status() -> list[Column]:
+    return [
+        _normalized("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_modification_time").alias("modificationTime"),
+        F.col("_metadata.file_size").alias("length"),
+    ]
+
+
+def _empty_files(scan: DataFrame) -> DataFrame:
+    """Spark lists an empty file, but gives it to no task. So these are the listed files that no task reports."""
+    spark = scan.sparkSession
+    # The listing stays in the JVM, where Spark keeps it anyway; Python would fetch it name by name.
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, as_strings).toDF(), spark)
+    empty = listed.select(_normalized("value").alias("uri")).join(scan.select(*_file_status()), "uri", "left_anti")
+    return checkpoint(empty).selectExpr("uri", "timestamp_seconds(0)", "0L", "X''")
+
+
+def _normalized(uri: str) -> Column:
+    """Spark spells an absent host now with slashes and now without."""
+    return F.regexp_replace(uri, "^([^/]*):/+", "$1:/")
+
+
+def _with_marks(files: DataFrame) -> DataFrame:
+    tie_breaker = F.pmod(F.xxhash64(_path_part(-3), _path_part(-2), _name()), F.lit(_IDS_PER_MILLISECOND))
+    marks = {
+        "input_key": F.xxhash64("uri"),
+        "delivery": F.xxhash64("length", "modificationTime"),
+        "arrival": F.coalesce(_number(), F.unix_millis("modificationTime") * _IDS_PER_MILLISECOND + tie_breaker),
+        "revision": F.lit(0),
+    }
+    return files.withColumn("path", _percent_decoded(F.col("uri"))).withColumns(marks)
 
 
-def percent_decoded(name: Column) -> Column:
+def _percent_decoded(name: Column) -> Column:
     """A name with its percent escapes resolved, or as it is if they aren't valid."""
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
+def _written_part(position: int) -> Column:
+    return F.split_part("path", F.lit("/"), F.lit(position))
+
+
 def _path_part(position: int) -> Column:
-    return percent_decoded(F.split_part("path", F.lit("/"), F.lit(position)))
+    return _percent_decoded(_written_part(position))
 
 
 def _name() -> Column:
-    return F.regexp_replace(_path_part(-1), _ARRIVAL_NUMBER, "")
+    return _percent_decoded(F.regexp_replace(_written_part(-1), _ARRIVAL_NUMBER, ""))
 
 
 def _number() -> Column:
-    return F.regexp_extract(_path_part(-1), _ARRIVAL_NUMBER, 1).try_cast("long")
-
-
-def _arrival() -> Column:
-    tie_breaker = F.pmod(F.xxhash64(_path_part(-3), _path_part(-2), _name()), F.lit(_IDS_PER_MILLISECOND))
-    return F.coalesce(_number(), F.unix_millis("modificationTime") * _IDS_PER_MILLISECOND + tie_breaker)
+    return F.regexp_extract(_written_part(-1), _ARRIVAL_NUMBER, 1).try_cast("long")
 
 
 def _landed_at_utc() -> Column:

@@ -1,17 +1,13 @@
 """The river authority's export files: UTF-8, semicolons, one daily mean per line."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bathecast.functions.text import first_that_applies, non_empty
 from bathecast.operators.joins import salted_lookup
 from bathecast.runtime import checkpoint
-from bathecast.sources import csv_text
-from bathecast.sources.landed_files import percent_decoded
-
-log = logging.getLogger(__name__)
+from bathecast.sources import csv_text, landed_files
+from bathecast.sources.ledger import MARKS, Intake
 
 # Our columns and the header spellings under which an export has them.
 _HEADERS = {
@@ -24,6 +20,7 @@ _HEADERS = {
     "einheit": ("Einheit",),
 }
 _OPTIONAL = ("site_id", "einheit")
+_FILE_COLUMNS = ("file_id", "site_id", "file_name", "path")
 
 _MOST_BROADCAST_FILES = 100_000
 
@@ -31,66 +28,64 @@ _MOST_BROADCAST_FILES = 100_000
 class RiverExports:
     """A folder of exports. Spark's CSV reader splits large files; columns are bound by each file's header.
 
-    An export without the column ``site_id`` belongs to the site after which its subfolder is named.
+    An export without the column ``site_id`` belongs to the site after which its subfolder is named. Given an
+    ``intake`` from a landing folder, only its exports are opened. ``files`` has a row for each, with the
+    ``reason`` if it is refused.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, intake: Intake | None = None) -> None:
         self._spark = spark
         self._folder = folder
-        self._layouts = checkpoint(self._read_layouts())
+        self._intake = intake
+        self.files = checkpoint(_with_layout(self._listing().join(self._header_lines(), "input_key", "left")))
 
     def lines(self) -> DataFrame:
         """The lines of all accepted files as text, in the columns of the river readings. Empty text is null."""
-        accepted = self._layouts.where(F.col("reason").isNull())
-        figures = F.max(F.array_size("header")), F.count("*"), F.count("reason")
-        width, n_files, n_rejected = self._layouts.agg(*figures).first()
-        if n_rejected:
-            log.warning("Skipping %d river exports in %s that lack a column.", n_rejected, self._folder)
+        return self.lines_of(self.files.where(F.isnull("reason"))).drop("input_key")
+
+    def lines_of(self, accepted: DataFrame) -> DataFrame:
+        """As :meth:`lines` for some accepted ``files``, with the ``input_key`` of each line's file."""
+        width, n_files = accepted.agg(F.max(F.array_size("header")), F.count("*")).first()
         slots = [f"field{position}" for position in range(width or 1)]
-        records = self._spark.read.csv(
-            self._folder,
-            schema=", ".join(f"{slot} string" for slot in slots),
-            sep=";",
-            escape='"',
-            header=True,
-            recursiveFileLookup=True,
-        ).select("_metadata.file_path", F.array(*slots).alias("fields"))
+        schema = ", ".join(f"{slot} string" for slot in slots)
+        scan = self._spark.read.csv(self._folder, schema, sep=";", escape='"', header=True, recursiveFileLookup=True)
+        records = self._wanted(scan.select(F.array(*slots).alias("fields"))).select("input_key", "fields")
         if n_files <= _MOST_BROADCAST_FILES:
-            return _named_fields(records.join(F.broadcast(accepted), "file_path"))
-        return _named_fields(salted_lookup(records, accepted, "file_path", salt_by="fields"))
+            return _named_fields(records.join(F.broadcast(accepted), "input_key"))
+        return _named_fields(salted_lookup(records, accepted, "input_key", salt_by="fields"))
 
     def rejected_files(self) -> DataFrame:
-        """The files that lack a required column, with the ``reason``."""
-        return self._layouts.where(F.col("reason").isNotNull()).select("file_path", "reason")
-
-    def _read_layouts(self) -> DataFrame:
-        first_blocks = (
-            self._spark.read.text(self._folder, recursiveFileLookup=True)
-            .where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(r"\S"))
-            .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("read_order"))
-        )
-        first_lines = first_blocks.groupBy("file_path").agg(F.min_by("value", "read_order").alias("csv_text"))
-        # Spark gives the path as a URI, which encodes the folder's name once more.
-        parent = percent_decoded(F.split_part("file_path", F.lit("/"), F.lit(-2)))
-        site = F.when(parent != self._folder.rstrip("/").rpartition("/")[2], percent_decoded(parent))
-        return with_layout(first_lines.withColumn("site_id", site))
-
-
-def with_layout(files: DataFrame) -> DataFrame:
-    """Locate the columns of exports (``csv_text``, their folder's ``site_id``), or give the ``reason`` why not."""
+        """The files that are empty or lack a required column, with the ``reason``."""
+        return self.files.dropna(subset="reason").select(*_FILE_COLUMNS, "input_key", "reason")
+
+    def _listing(self) -> DataFrame:
+        if self._intake is not None:
+            return self._intake.entries.where("kind = 'river'").select(*_FILE_COLUMNS, *MARKS)
+        files = landed_files.with_names(landed_files.read_files(self._spark, self._folder))
+        site = F.nullif("folder", F.lit(self._folder.rstrip("/").rpartition("/")[2]))
+        return files.withColumn("site_id", site).select(*_FILE_COLUMNS, *MARKS)
+
+    def _header_lines(self) -> DataFrame:
+        scan = self._spark.read.text(self._folder, recursiveFileLookup=True)
+        first_blocks = scan.where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(r"\S"))
+        numbered = self._wanted(first_blocks).withColumn("read_order", F.monotonically_increasing_id())
+        return numbered.groupBy("input_key").agg(F.min_by("value", "read_order").alias("csv_text"))
+
+    def _wanted(self, scan: DataFrame) -> DataFrame:
+        rows = landed_files.with_file_marks(scan)
+        return rows if self._intake is None else self._intake.narrow(rows)
+
+
+def _with_layout(files: DataFrame) -> DataFrame:
+    """Locate the columns of exports by their header line ``csv_text``, or give the ``reason`` why not."""
     positions = {f"{name}_at": csv_text.position_of(*map(str.upper, names)) for name, names in _HEADERS.items()}
-    faults = {"no column site_id": F.isnull("site_id_at") & F.isnull("site_id")}
+    faults = {"empty file": F.isnull("header"), "no column site_id": F.isnull("site_id_at") & F.isnull("site_id")}
     faults |= {f"no column {name}": F.isnull(f"{name}_at") for name in _HEADERS if name not in _OPTIONAL}
     headed = csv_text.with_header(files, lambda header: F.lit(";"))
-    return headed.withColumns(positions).withColumn("reason", first_that_applies(faults))
-
-
-def read_lines(files: DataFrame) -> DataFrame:
-    """The lines of whole files that :func:`with_layout` has accepted, as :meth:`RiverExports.lines` gives them."""
-    return _named_fields(csv_text.data_lines(files, "file_id"))
+    return headed.withColumns(positions).withColumn("reason", first_that_applies(faults)).drop("csv_text")
 
 
 def _named_fields(lines: DataFrame) -> DataFrame:
     fields = {name: non_empty(F.get("fields", f"{name}_at")) for name in _HEADERS}
     fields["site_id"] = F.when(F.isnull("site_id_at"), F.col("site_id")).otherwise(fields["site_id"])
-    return lines.select(*(field.alias(name) for name, field in fields.items()))
+    return lines.select(*(field.alias(name) for name, field in fields.items()), "input_key")

@@ -9,6 +9,7 @@ from bathecast.functions.text import first_that_applies
 from bathecast.functions.times import hour_stamp, iso_time
 from bathecast.operators.columns import with_parsed
 from bathecast.sources import csv_text
+from bathecast.sources.ledger import marked
 
 _ISO_TIME_HEADER = "DATUM"
 
@@ -23,7 +24,8 @@ _SIGNED_HEADER = rf"\A(?:{'|'.join(SIGNED_PREFIXES).upper()})"
 
 def skipped_files(files: DataFrame) -> DataFrame:
     """The files that give no readings, with the ``reason``."""
-    return _with_reason(files).where(F.col("reason").isNotNull()).select("file_id", "station_id", "file_name", "reason")
+    skipped = _with_reason(marked(files, "file_id")).dropna(subset="reason")
+    return skipped.select("file_id", "station_id", "file_name", "input_key", "reason")
 
 
 def read_values(files: DataFrame) -> DataFrame:

@@ -1,88 +1,82 @@
 """Parquet tables that stay readable while they are being changed.
 
-Spark can't overwrite files that it is reading, and an overwrite that stops midway loses data. So
-every write goes to a new folder, and then publishes a short note that lists the folders which now
-make up the table. Until then readers see the old table. One writer per table is assumed.
+Spark can't overwrite files that it is reading, and an overwrite that stops midway loses data. So each
+write is a new value of the partition column ``write``, and a short note then publishes which writes count.
+All pruning is Spark's, by filters on partition columns. One writer per table is assumed.
 """
 
-import bisect
-import json
 import uuid
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bathecast.functions.text import non_empty
 from bathecast.operators import keyed
 from bathecast.runtime import checkpoint
 from bathecast.sources.filesystem import Folder
+from bathecast.sources.notes import Notes
 
-_PARTITION = "part"
+# Partitions, each named by its values with slashes between them. None stands for the whole table.
+Partitions = Collection[str] | None
 
 
 class MissingTableError(FileNotFoundError):
     """A step needs a table that no earlier step has written."""
 
 
+class Level(NamedTuple):
+    """The partition column ``name``, which an SQL ``expression`` with few values derives from ``column``."""
+
+    name: str
+    column: str
+    expression: str
+
+
 class Table:
-    """A stored table. ``partition`` is an SQL expression with few values, such as a row's month.
+    """A stored table. Changes read and rewrite only the partitions that they touch.
 
-    Changes to a partitioned table read and rewrite only the partitions that they touch. ``bucket`` is a
-    second expression, such as a hash of the station, that divides each partition further. With
-    ``compact``, rows are first shuffled into few, large files per partition, which pays if there are many.
+    With ``compact``, rows are first shuffled into few, large files per partition, which pays if there are many.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition: str | None = None,
-        *,
-        bucket: str | None = None,
-        compact: bool = True,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, *levels: Level, compact: bool = True) -> None:
         self.spark = spark
         self.path = path
-        self._partition = f"concat_ws('_', string({partition or 'null'}), string({bucket}))" if bucket else partition
-        self._bucket = bucket
+        self._levels = levels
+        self._names = [level.name for level in levels]
         self._compact = compact
 
     def exists(self) -> bool:
-        return self._latest_commit() is not None
+        return self._latest() is not None
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or some of its partitions, as it is now. Later changes don't affect the result."""
-        commit = self._latest_commit()
-        if commit is None:
-            raise MissingTableError(f"The table {self.path} has not been written yet.")
-        return self._read(commit, partitions)
-
-    def read_buckets_of(self, rows: DataFrame) -> DataFrame:
-        """The partitions of all buckets that ``rows`` fall into; the whole table if it has no buckets."""
-        commit = self._latest_commit()
-        if commit is None or self._bucket is None:
-            return self.read()
-        buckets = {str(row[0]) for row in rows.selectExpr(self._bucket).distinct().collect()}
-        partitions = map(_value_in, commit["folders"])
-        return self._read(commit, {name for name in partitions if name.rpartition("_")[2] in buckets})
-
-    def partitions_of(self, rows: DataFrame) -> list[str] | None:
-        """The partitions that ``rows`` fall into; None, meaning everything, if there are none to choose."""
-        if self._partition is None:
-            return None
-        return [row[0] for row in rows.select(self._partition_value()).distinct().collect()]
-
-    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions = None, where: Column | None = None) -> DataFrame:
+        """The table as it is now, or some partitions, by name or by a condition on the partition columns."""
+        return self._read(self._latest(), partitions, where)
+
+    def read_near(self, rows: DataFrame, where: Column | None = None) -> DataFrame:
+        """The partitions that ``rows`` may fall into, as far as their columns tell."""
+        told = [level for level in self._levels if level.column in rows.columns]
+        near = _joined([level.name for level in told]).isin(_values(rows, told)) if told else F.lit(True)
+        return self.read(where=near if where is None else near & where)
+
+    def partitions_of(self, rows: DataFrame) -> Partitions:
+        return _values(rows, self._levels) if self._levels else None
+
+    def changes_since(self, version: int) -> tuple[int, Partitions]:
+        """The table's present version, and the partitions that were written after an earlier one."""
+        note = self._latest() or {"number": 0, "writes": []}
+        later = [write["holds"] for write in note["writes"] if write["version"] > version]
+        return note["number"], None if None in later or not version else set().union(*later)
+
+    def replace(self, rows: DataFrame, partitions: Partitions = None) -> DataFrame:
         """Make ``rows`` the content of the table, or of some partitions only. Returns the table."""
-        return self._replace(self._latest_commit(), rows, partitions)
+        return self._write(self._latest(), rows, partitions)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows without reading or rewriting the stored ones. Returns the table."""
-        base = self._latest_commit()
-        return self._commit(base, rows, kept=base["folders"] if base else [])
+        return self._write(self._latest(), rows, None, append=True)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
         """Merge rows in as ``keyed.upsert`` does; the keys must determine the partition. Returns the table.
@@ -90,99 +84,96 @@ class Table:
         ``rows`` is computed once. A row that comes no later in ``order`` than the stored one is a repeat,
         and partitions that get only repeats are not rewritten.
         """
-        base, offered = self._latest_commit(), keyed.keep_last(rows, keys, order) if order else rows
+        base, offered = self._latest(), keyed.keep_last(rows, keys, order) if order else rows
         if base is None:
-            return self._commit(base, offered, kept=[])
+            return self._write(base, offered, None)
         offered = checkpoint(offered)
         touched = self.partitions_of(offered)
         if touched and order:
             touched = self.partitions_of(keyed.newer_than(offered, self._read(base, touched), keys, order))
-        if not touched and (self._partition or offered.isEmpty()):
-            return self._read(base, None)
-        return self._replace(base, keyed.upsert(self._read(base, touched), offered, keys, order), touched)
-
-    def catch_up(self, history: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-        """Upsert rows that are mostly stored already. Only what is new among them is ever written anywhere."""
-        news = keyed.keep_last(history, keys, order)
-        if not self.exists():
-            return self.replace(news)
-        return self.upsert(keyed.newer_than(news, self.read(), keys, order), keys)
+        if touched is None and offered.isEmpty():
+            return self._read(base)
+        return self._write(base, keyed.upsert(self._read(base, touched), offered, keys, order), touched)
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Make ``rows`` all that is stored under the keys of ``groups``, which must determine the partition."""
+        if not self.exists():
+            return self.replace(rows)
         touched = self.partitions_of(groups)
-        if self.exists():
-            rows = keyed.without_keys(self.read(touched), groups, keys).unionByName(rows)
-        return self.replace(rows, touched)
+        others = keyed.without_keys(self.read(touched), groups, keys)
+        return self.replace(rows.unionByName(others, allowMissingColumns=True), touched)
 
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer uses, for a retention rule to remove between runs."""
-        commit = self._latest_commit()
-        used = set(commit["folders"]) if commit else set()
-        written = Folder(self.spark, f"{self.path}/data").names()
-        return [f"{self.path}/data/{name}" for write in written for name in self._folders_of(write) if name not in used]
-
-    def _read(self, commit: dict, partitions: Collection[str] | None) -> DataFrame:
-        folders = [name for name in commit["folders"] if partitions is None or _value_in(name) in partitions]
-        reader = self.spark.read.schema(StructType.fromJson(commit["schema"]))
-        return reader.parquet(*(f"{self.path}/data/{name}" for name in folders))
-
-    def _replace(self, base: dict | None, rows: DataFrame, partitions: Collection[str] | None) -> DataFrame:
-        if base is None or partitions is None:
-            return self._commit(base, rows, kept=[])
-        kept = [name for name in base["folders"] if _value_in(name) not in partitions]
-        return self._commit(base, rows.where(self._partition_value().isin(list(partitions))), kept)
-
-    def _commit(self, base: dict | None, rows: DataFrame, kept: list[str]) -> DataFrame:
-        """Write ``rows`` and publish them with the ``kept`` folders. Fails if ``base`` is no longer the latest."""
-        write = uuid.uuid4().hex
-        if self._partition is None:
-            rows.write.parquet(f"{self.path}/data/{write}")
-        else:
-            laid_out = rows.withColumn(_PARTITION, self._partition_value())
-            if self._compact:
-                # Unlike repartitioning, rebalancing splits a partition that holds most of the rows.
-                laid_out = laid_out.hint("rebalance", _PARTITION)
-            laid_out.write.partitionBy(_PARTITION).parquet(f"{self.path}/data/{write}")
+        note, unused = self._latest(), set(Folder(self.spark, f"{self.path}/data").names())
+        if note:
+            unused -= {f"write={write['name']}" for write in note["writes"]}
+            folder = F.regexp_extract("_metadata.file_path", ".*/(write=.*)/", 1)
+            replaced = self._scan(note).where(self._is_superseded(note)).select(folder).distinct()
+            unused |= {unquote(row[0]) for row in replaced.collect()}
+        return [f"{self.path}/data/{name}" for name in sorted(unused)]
+
+    def _latest(self) -> dict | None:
+        note = Notes(self.spark, f"{self.path}/commits").latest()
+        if note and note.get("levels") != [level.expression for level in self._levels]:
+            raise ValueError(f"The table {self.path} is partitioned by {note.get('levels', 'an earlier layout')}.")
+        return note
 
+    def _read(self, note: dict | None, partitions: Partitions = None, where: Column | None = None) -> DataFrame:
+        if note is None:
+            raise MissingTableError(f"The table {self.path} has not been written yet.")
+        rows = self._scan(note).where(~self._is_superseded(note))
+        if partitions is not None:
+            rows = rows.where(_joined(self._names).isin(*partitions))
+        return (rows if where is None else rows.where(where)).drop("write", *self._names)
+
+    def _scan(self, note: dict) -> DataFrame:
+        schema = StructType.fromJson(note["schema"])
+        for name in ("write", *self._names):
+            schema.add(name, "string")
+        folders = (f"{self.path}/data/write={write['name']}" for write in note["writes"])
+        return self.spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*folders)
+
+    def _is_superseded(self, note: dict) -> Column:
+        names = [f"{write['name']}/{partition}" for write in note["writes"] for partition in write["superseded"]]
+        return _joined(["write", *self._names]).isin(names)
+
+    def _write(self, base: dict | None, rows: DataFrame, partitions: Partitions, append: bool = False) -> DataFrame:
+        """Write ``rows`` and publish them. Fails if ``base`` is no longer the latest note."""
+        holds = None if base is None or partitions is None else sorted(set(partitions))
+        if holds == []:
+            return self._read(base)
+        laid_out = rows.selectExpr("*", *(f"string({level.expression}) AS {level.name}" for level in self._levels))
+        if holds:
+            laid_out = laid_out.where(_joined(self._names).isin(holds))
+        if self._levels and self._compact:
+            # Unlike repartitioning, rebalancing splits a partition that holds most of the rows.
+            laid_out = laid_out.hint("rebalance", *self._names)
+        new = {"name": uuid.uuid4().hex, "version": base["number"] + 1 if base else 1, "holds": holds, "superseded": []}
+        laid_out.write.partitionBy(*self._names).parquet(f"{self.path}/data/write={new['name']}")
+
+        kept = [_without(write, holds or ()) for write in base["writes"]] if base and (append or holds) else []
         columns = StructType.fromJson(base["schema"]) if kept else StructType()
         added = [field for field in rows.schema if field.name not in columns.names]
-        note = {
-            "number": base["number"] + 1 if base else 1,
-            "partition": self._partition,
-            "schema": StructType([*columns, *added]).jsonValue(),
-            "folders": kept + self._folders_of(write),
-        }
-        Folder(self.spark, f"{self.path}/commits").publish_text(_note_name(note["number"]), json.dumps(note))
-        return self._read(note, None)
-
-    def _latest_commit(self) -> dict | None:
-        commits = Folder(self.spark, f"{self.path}/commits")
-        # Notes are numbered without gaps, so the last is found without listing thousands of them.
-        beyond = 1
-        while commits.has(_note_name(beyond)):
-            beyond *= 2
-        last = bisect.bisect_left(range(1, beyond), True, key=lambda number: not commits.has(_note_name(number)))
-        if last == 0:
-            return None
-        note = json.loads(commits.read_text(_note_name(last)))
-        if note["partition"] != self._partition:
-            raise ValueError(f"The table {self.path} is partitioned by {note['partition']}, not {self._partition}.")
-        return note
+        note = Notes(self.spark, f"{self.path}/commits").publish(
+            base,
+            levels=[level.expression for level in self._levels],
+            schema=StructType([*columns, *added]).jsonValue(),
+            writes=[write for write in (*kept, new) if write["superseded"] != write["holds"]],
+        )
+        return self._read(note)
 
-    def _folders_of(self, write: str) -> list[str]:
-        if self._partition is None:
-            return [write]
-        names = Folder(self.spark, f"{self.path}/data/{write}").names()
-        return [f"{write}/{name}" for name in names if name.startswith(f"{_PARTITION}=")]
 
-    def _partition_value(self) -> Column:
-        return F.coalesce(non_empty(F.expr(self._partition).cast("string")), F.lit("none"))
+def _joined(expressions: Sequence[str]) -> Column:
+    """The name of a partition. As in folder names, null and empty values are the same."""
+    return F.concat_ws("/", *(F.expr(f"coalesce(string({expression}), '')") for expression in expressions))
 
 
-def _note_name(number: int) -> str:
-    return f"{number:010d}.json"
+def _values(rows: DataFrame, levels: Sequence[Level]) -> list[str]:
+    return [row[0] for row in rows.select(_joined([level.expression for level in levels])).distinct().collect()]
 
 
-def _value_in(folder: str) -> str:
-    return unquote(folder.partition("=")[2])
+def _without(write: dict, partitions: Collection[str]) -> dict:
+    """The entry of an earlier write, once these partitions have been written again."""
+    own = set(partitions) if write["holds"] is None else set(partitions) & set(write["holds"])
+    return write | {"superseded": sorted(own | set(write["superseded"]))}

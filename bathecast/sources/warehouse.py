@@ -1,11 +1,17 @@
 """The output folder: every table that the jobs keep."""
 
 import logging
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bathecast.sources.filesystem import Folder, temporary_folder
-from bathecast.sources.table import Table
+from bathecast.sources.ledger import Ledger
+from bathecast.sources.notes import Notes
+from bathecast.sources.table import Level, Partitions, Table
 
 log = logging.getLogger(__name__)
 
@@ -14,6 +20,11 @@ PERIODS = {"month": "trunc({day}, 'month')", "week": "trunc({day}, 'week')", "da
 BUCKETS = 16
 
 
+def in_periods_of(partitions: Collection[str]) -> Column:
+    """A condition on any table that is kept by period: the periods of these partitions, in all buckets."""
+    return F.col("period").isin(*{name.partition("/")[0] for name in partitions})
+
+
 class Warehouse:
     """The tables under one folder.
 
@@ -25,49 +36,51 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str, period: str = "month", buckets: int = BUCKETS) -> None:
         self.spark = spark
         self.folder = folder = str(folder)
+        self._period = period
+        category = Level("of_category", "category", "category")
 
-        def table(name: str) -> Table:
-            return Table(spark, f"{folder}/{name}")
-
-        def by_category(name: str) -> Table:
-            return Table(spark, f"{folder}/{name}", "category", compact=False)
+        def table(name: str, *levels: Level, compact: bool = True) -> Table:
+            return Table(spark, f"{folder}/{name}", *levels, compact=compact)
 
-        def bucket_of(key: str) -> str | None:
-            return f"pmod(xxhash64({key}), {buckets})" if buckets > 1 else None
+        def bucket(key: str) -> list[Level]:
+            return [Level("bucket", key, f"pmod(xxhash64({key}), {buckets})")] if buckets > 1 else []
 
-        def by_site(name: str) -> Table:
-            return Table(spark, f"{folder}/{name}", bucket=bucket_of("site_id"))
+        def by_period(time: str, key: str) -> list[Level]:
+            return [Level("period", time, self.period_start(time)), *bucket(key)]
 
-        def by_period(name: str, time: str, key: str) -> Table:
-            start = PERIODS[period].format(day=f"cast({time} as date)")
-            return Table(spark, f"{folder}/{name}", start, bucket=bucket_of(key))
-
-        self.raw_readings = by_period("bronze/raw_readings", "ts", "station_id")
-        self.deliveries = by_period("bronze/deliveries", "refresh", "station_id")
-        self.clipped_readings = by_category("bronze/clipped_readings")
+        by_hour = by_period("ts", "station_id")
+        self.raw_readings = table("bronze/raw_readings", *by_hour)
+        self.deliveries = table("bronze/deliveries", *by_period("refresh", "station_id"))
+        self.clipped_readings = table("bronze/clipped_readings", category, *by_hour, compact=False)
+        self.history_starts = table("bronze/history_starts")
+        self.file_audit = table("bronze/file_audit")
         self.hourly_grid = table("bronze/hourly_grid")
         self.column_profile = table("bronze/column_profile")
 
-        self.clean_readings = by_category("silver/clean_readings")
+        self.clean_readings = table("silver/clean_readings", category, compact=False)
         self.weather = table("silver/weather")
         self.file_weather = table("silver/file_weather")
-        self.weather_days = by_period("silver/weather_days", "date", "station_id")
-        self.samples = table("silver/samples")
+        self.weather_days = table("silver/weather_days", *by_period("date", "station_id"))
+        self.station_periods = table("silver/station_periods", *bucket("station_id"))
+        self.samples = table("silver/samples", *bucket("site_id"))
         self.river_exports = table("silver/river_exports")
-        self.river_days = by_site("silver/river_days")
+        self.river_sizes = table("silver/river_sizes")
+        self.river_days = table("silver/river_days", *by_period("date", "site_id"))
+        self.input_river_days = table("silver/input_river_days", *by_period("date", "site_id"))
         self.river_series = table("silver/river_series")
 
-        self.river_features = by_site("gold/river_features")
         self.site_hours = table("gold/site_hours")
         self.masterdata = table("gold/masterdata")
         self.features = table("gold/features")
         self.labels = table("gold/labels")
         self.training_dataset = table("gold/training_dataset")
-        self.forecasts = by_period("gold/forecasts", "weather_time_local", "site_id")
+        self.forecasts = table("gold/forecasts", *by_period("weather_time_local", "site_id"))
         self.forecast_versions = table("gold/forecast_versions")
-        self.predictions = by_period("gold/predictions", "prediction_date", "site_id")
-        self.current_predictions = by_site("gold/current_predictions")
-        self.outlook = by_site("gold/outlook")
+        self._prediction_levels = by_period("prediction_date", "site_id")
+        self.predictions = table("gold/predictions", *self._prediction_levels)
+        self.corrected_sites = table("gold/corrected_sites")
+        self.current_predictions = table("gold/current_predictions", *bucket("site_id"))
+        self.outlook = table("gold/outlook", *bucket("site_id"))
         self.pages = table("gold/pages")
 
         self.site_models = table("models/site_models")
@@ -96,9 +109,42 @@ class Warehouse:
         """The last result of a named query."""
         return Table(self.spark, f"{self.folder}/queries/{name}")
 
-    def set_aside(self, name: str, rows: DataFrame) -> dict[str, int]:
-        """Store a run's unusable input, and log and return how much of it each ``reason`` caused."""
-        counts = dict(self.rejects(name).replace(rows).groupBy("reason").count().collect())
+    def own_predictions(self, model_name: str) -> Table:
+        """The prediction table of a model that a caller supplies."""
+        path = f"{self.folder}/gold/own_predictions/of_{quote(model_name, safe='')}"
+        return Table(self.spark, path, *self._prediction_levels)
+
+    def ledger(self, name: str) -> Ledger:
+        """The record of the inputs that a job has taken up."""
+        return Ledger(Table(self.spark, f"{self.folder}/ledgers/{name}"))
+
+    def progress(self, name: str) -> Notes:
+        """A step's notes on how far it has come."""
+        return Notes(self.spark, f"{self.folder}/progress/{name}")
+
+    def period_start(self, time: str) -> str:
+        """An SQL expression for the first day of the period that a date or time lies in."""
+        return PERIODS[self._period].format(day=f"cast({time} as date)")
+
+    @contextmanager
+    def changes(self, source: Table, step: str) -> Iterator[Partitions]:
+        """The partitions of ``source`` that have changed since the last block for ``step`` ran to its end."""
+        progress = self.progress(step)
+        done = progress.latest()
+        version, changed = source.changes_since(done["version"] if done else 0)
+        yield changed
+        if not done or done["version"] != version:
+            progress.publish(done, version=version)
+
+    def set_aside(self, name: str, rows: DataFrame, among: DataFrame | None = None) -> dict[str, int]:
+        """Store unusable input, and log and return how much of all that is stored each ``reason`` caused.
+
+        ``rows`` replace what was set aside before. If they were found ``among`` some inputs only, they replace just
+        what those had caused, by ``input_key``. So nothing is listed twice, and a mended file is listed no longer.
+        """
+        table = self.rejects(name)
+        stored = table.replace(rows) if among is None else table.replace_groups(rows, among, ["input_key"])
+        counts = dict(stored.groupBy("reason").count().collect())
         if counts:
             log.info("Set aside in rejects/%s: %s", name, counts)
         return counts
@@ -106,6 +152,8 @@ class Warehouse:
     def superseded_folders(self) -> list[str]:
         """The folders of all tables that later writes have replaced."""
         tables = [table for table in vars(self).values() if isinstance(table, Table)]
-        tables += map(self.rejects, Folder(self.spark, f"{self.folder}/rejects").names())
-        tables += map(self.query_result, Folder(self.spark, f"{self.folder}/queries").names())
+        by_name = {"rejects": [], "queries": [], "ledgers": [], "gold/own_predictions": self._prediction_levels}
+        for parent, levels in by_name.items():
+            path = f"{self.folder}/{parent}"
+            tables += (Table(self.spark, f"{path}/{name}", *levels) for name in Folder(self.spark, path).names())
         return [folder for table in tables for folder in table.superseded_folders()]

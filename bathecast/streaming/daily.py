@@ -1,51 +1,19 @@
 """A stream that keeps each station's daily rain, sunshine and temperature current."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bathecast.plans.daily_weather import summarize_days
-from bathecast.plans.readings import clean_hours, hourly_weather, keyed_readings
-from bathecast.runtime import checkpoint, concurrently
+from bathecast.jobs.current import refresh_days
 from bathecast.sources import schemas
 from bathecast.sources.warehouse import Warehouse
 from bathecast.streaming.landing import Landing
 from bathecast.streaming.upserts import merge_readings
 
-DAY_KEY = ("station_id", "date")
-
-# What is kept of a day: enough to show it, and to derive the warning model's inputs.
-_FIGURES = (
-    "hours",
-    "last_hour",
-    "r1_hours",
-    "r1_sum",
-    "r1_max",
-    "sd_so_hours",
-    "sd_so_sum",
-    "tt_tu_hours",
-    "tt_tu_sum",
-    "tt_tu_mean",
-    "tt_tu_min",
-    "tt_tu_max",
-)
-
 
 def merge_days(batch: DataFrame, warehouse: Warehouse) -> None:
-    """Upsert landed lines, then summarise the days that they touch afresh from the raw table.
-
-    A day whose last values were withdrawn disappears.
-    """
-    date = F.col("ts").cast("date").alias("date")
-    _, touched = concurrently(
-        warehouse.spark,
-        lambda: merge_readings(batch, warehouse),
-        lambda: checkpoint(keyed_readings(batch).select("station_id", date).distinct()),
-    )
-    raw = warehouse.raw_readings.read(warehouse.weather_days.partitions_of(touched))
-    readings = raw.select("*", date).join(touched, list(DAY_KEY), "left_semi")
-    days = summarize_days(hourly_weather(clean_hours(readings))).select(*DAY_KEY, *_FIGURES)
-    warehouse.weather_days.replace_groups(days, touched, DAY_KEY)
+    """Upsert landed lines, then summarise the days of the periods that they changed afresh from the raw table."""
+    merge_readings(batch, warehouse)
+    refresh_days(warehouse)
 
 
 def follow_daily_weather(landing: Landing, warehouse: Warehouse) -> StreamingQuery:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from bathecast.plans import bronze, forecasts
+from bathecast.jobs import forecasts
+from bathecast.jobs.bronze import merge_triaged
+from bathecast.plans import bronze
 from bathecast.plans.readings import READING_KEY, keyed_readings
-from bathecast.runtime import checkpoint, concurrently
-from bathecast.sources import archives, forecast_json, landed_files, schemas
+from bathecast.sources import landed_files, schemas
 from bathecast.sources.warehouse import Warehouse
 from bathecast.streaming.landing import Landing
 
@@ -21,40 +22,19 @@ def follow_readings(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
     return landing.follow("readings", schemas.READINGS, warehouse, lambda batch: merge_readings(batch, warehouse))
 
 
-def merge_archives(triaged: DataFrame, warehouse: Warehouse) -> None:
-    """Upsert the lines of wanted archives into the raw table. All other archives gather in the rejects."""
-    unpacked = checkpoint(archives.unpack(triaged))
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.rejects("streamed_archives").upsert(archives.rejected(unpacked), ["archive_id"]),
-        lambda: warehouse.raw_readings.upsert(bronze.archive_versions(unpacked), READING_KEY, bronze.PRECEDENCE),
-    )
-
-
 def follow_archives(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
-    """Keep the raw table current from landed archives of any station."""
+    """Keep the raw table current from landed archives of any station. Unusable ones gather in the rejects."""
 
     def merge(batch: DataFrame) -> None:
-        merge_archives(bronze.of_any_station(batch), warehouse)
+        merge_triaged(bronze.of_any_station(batch), warehouse, "streamed_archives")
 
     return landing.follow("archives", schemas.ARCHIVES, warehouse, merge, landed_files.as_archives)
 
 
-def merge_forecasts(batch: DataFrame, warehouse: Warehouse) -> None:
-    """Upsert the hours of next-day payloads into the forecast table. Bad payloads gather in the rejects."""
-    payloads = forecasts.of_kind(batch, "next_day")
-    rejected, hours = forecast_json.rejected_payloads(payloads), forecasts.forecast_versions(payloads)
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.rejects("streamed_payloads").upsert(rejected, ["payload_id"]),
-        lambda: warehouse.forecasts.upsert(hours, forecasts.FORECAST_KEY, forecasts.ARRIVAL),
-    )
-
-
 def follow_forecasts(landing: Landing, warehouse: Warehouse) -> StreamingQuery:
-    """Keep the forecast table current from landed payloads."""
+    """Keep the forecast table current from landed payloads. Unusable ones gather in the rejects."""
 
     def merge(batch: DataFrame) -> None:
-        merge_forecasts(batch, warehouse)
+        forecasts.merge(batch, warehouse, "streamed_payloads")
 
     return landing.follow("forecasts", schemas.FORECAST_PAYLOADS, warehouse, merge, landed_files.as_payloads)

@@ -3,6 +3,8 @@
 import math
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,6 +36,11 @@ def column(rows: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in sorted(records(rows), key=lambda row: [row[key] for key in order])]
 
 
+def files_read(rows: DataFrame) -> set[Path]:
+    """The files that the rows of a stored table come from."""
+    return {Path(unquote(urlparse(row[0]).path)) for row in rows.select("_metadata.file_path").collect()}
+
+
 def assert_same(actual: DataFrame | list[dict], wanted: DataFrame | list[dict], tolerance: float = 1e-9) -> None:
     """Both hold the same rows, the same number of times, with the same columns in the same order."""
     actual, wanted = (records(rows) if isinstance(rows, DataFrame) else rows for rows in (actual, wanted))

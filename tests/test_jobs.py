@@ -1,5 +1,6 @@
 """What jobs promise beyond their result: refusing bad input, surviving a stop, and harmless reruns."""
 
+import json
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -11,10 +12,11 @@ from bathecast.jobs import bronze, forecasts, gold, predictions, runs, silver, t
 from bathecast.plans.layers import Layers
 from bathecast.plans.predictions import PREDICTION_KEY
 from bathecast.queries import AS_OF
+from bathecast.sources import archives, forecast_json, schemas
 from bathecast.sources.inputs import Inputs
 from bathecast.sources.table import MissingTableError
-from tests.support.rows import assert_same, column, daily, records
-from tests.support.tables import reading, write_inputs
+from tests.support.rows import assert_same, column, daily, files_read, records, table
+from tests.support.tables import reading, write_inputs, write_table, zipped
 
 
 @pytest.fixture
@@ -97,6 +99,64 @@ def test_one_new_reading_rewrites_one_partition(spark, tmp_path, warehouse, monk
     assert spark.read.parquet(rewritten).count() == 1
 
 
+def test_ingesting_again_costs_only_what_has_changed(spark, tmp_path, warehouse, monkeypatch):
+    opened, folder = [], tmp_path / "in"
+
+    def counted_unpack(landed, unpack=archives.unpack):
+        opened.extend(column(landed.where("reason IS NULL"), "archive_id"))
+        return unpack(landed)
+
+    def archive(number: int, station: int) -> dict:
+        content = zipped({"produkt.txt": f"MESS_DATUM;R1\n2025050100;{number}"})
+        names = {"category": "precipitation", "folder": "recent", "file_name": f"_0000{station}_"}
+        return {"archive_id": number, **names, "zip_bytes": content}
+
+    def ingest(stations: str, *landed: dict) -> list[set]:
+        sites = [{"site_id": station, "station_id": station} for station in stations]
+        write_table(folder / "bathing_sites.parquet", "bathing_sites", sites)
+        write_table(folder / "weather_archives.parquet", "weather_archives", landed)
+        raw = bronze.merge_archives(Inputs(spark, folder), warehouse)
+        return [files_read(raw), files_read(bronze.write_clipped_readings(warehouse))]
+
+    def land(name: str, *lines: dict) -> None:
+        write_table(folder / "weather_readings.parquet" / name, "weather_readings", lines)
+
+    monkeypatch.setattr(archives, "unpack", counted_unpack)
+    land("first", *(reading(1, "1", "sun", datetime(2025, month, 1), sd_so="1") for month in (5, 6)))
+    landed = [archive(1, 1), archive(2, 2)]
+    first, everything = ingest("1", *landed), set(Path(warehouse.folder).rglob("*"))
+    assert ingest("1", *landed) == first and set(Path(warehouse.folder).rglob("*")) == everything
+
+    land("second", reading(2, "1", "sun", datetime(2025, 5, 1), sd_so="-2"))
+    second = ingest("1", *landed)
+    assert [(len(after - before), len(before - after)) for before, after in zip(first, second)] == [(1, 1), (1, 1)]
+    assert opened == [1]
+
+    ingest("12", *landed, archive(3, 1))
+    assert sorted(opened) == [1, 2, 3]
+    clipped = warehouse.clipped_readings.read().selectExpr("station_id", "nvl(r1, sd_so)")
+    assert sorted(clipped.collect()) == [("1", 0), ("1", 1), ("1", 3), ("2", 2)]
+
+
+def test_each_payload_is_parsed_once_and_a_late_one_loses(spark, warehouse, monkeypatch):
+    parsed = []
+
+    def counted_parse(payloads, key, parse=forecast_json.parse):
+        parsed.extend(set(column(payloads, "payload_id")))
+        return parse(payloads, key)
+
+    def payload(number: int) -> tuple:
+        body = json.dumps({"hourly": {"time": ["2025-06-01T00:00"], "rain": [number]}}) if number % 2 else "{"
+        return number, "a", "next_day", None, "meteo", datetime(2025, 5, 31), body
+
+    monkeypatch.setattr(forecast_json, "parse", counted_parse)
+    for numbers, winner in [([5, 5, 6], 5), ([5, 6], 5), ([3, 5, 6], 5), ([3, 5, 6, 7, 8], 7)]:
+        stored = forecasts.refresh(table(spark, schemas.FORECAST_PAYLOADS, map(payload, numbers)), warehouse)
+        assert column(stored, "rain") == [winner]
+    assert sorted(parsed) == [3, 5, 6, 7, 8]
+    assert column(warehouse.rejects("forecast_payloads").read(), "payload_id", "payload_id") == [6, 8]
+
+
 def test_a_second_rain_correction_flips_nothing(inputs, warehouse):
     rain = Layers(inputs).complete_day_rain
     predictions.open_table(inputs, warehouse)
@@ -152,15 +212,15 @@ def test_a_night_that_stopped_before_registering_is_completed_once(inputs, wareh
         runs.nightly(inputs, warehouse, AS_OF)
     account = records(runs.predict(inputs, warehouse, AS_OF))
     tables = [warehouse.model_registry, warehouse.predictions]
-    completed = [table.read() for table in tables]
+    completed = [stored.read() for stored in tables]
     assert sorted(column(completed[0], "site_id")) == column(
         warehouse.site_models.read().dropna(subset="trained_at"), "site_id", "site_id"
     )
     assert {site["retrained"] for site in account} == {True, False}
 
     assert_same(runs.predict(inputs, warehouse, AS_OF), account)
-    for table, before in zip(tables, completed):
-        assert_same(table.read(), before)
+    for stored, before in zip(tables, completed):
+        assert_same(stored.read(), before)
 
 
 def test_the_hourly_run_leaves_paused_sites_alone(inputs, warehouse):
