@@ -225,15 +225,16 @@ def _paths(turns: DataFrame, conversations: DataFrame | None, tokens: Column | N
 def _sweep_shards(paths: DataFrame, skeleton: Skeleton) -> DataFrame:
     """The finished nodes of all shards and their partial ones, which are marked ``in_skeleton``."""
     spark = paths.sparkSession
-    shared, schema = spark.sparkContext.broadcast(skeleton), to_arrow_schema(StructType.fromDDL(_SWEPT))
+    # Only plain values are broadcast, since the class would need a copy of the library on every executor.
+    shared, schema = spark.sparkContext.broadcast(vars(skeleton)), to_arrow_schema(StructType.fromDDL(_SWEPT))
 
     @F.arrow_udf("int")
     def shard_of(path: pa.Array, conv_id: pa.Array) -> pa.Array:
-        return pa.array(map(shared.value.shard_of, path.to_pylist(), conv_id.to_pylist()), pa.int32())
+        return pa.array(map(Skeleton(**shared.value).shard_of, path.to_pylist(), conv_id.to_pylist()), pa.int32())
 
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("shard")):
-            for nodes in batched(_Sweep(shared.value, shard).nodes(rows), 8192):
+            for nodes in batched(_Sweep(Skeleton(**shared.value), shard).nodes(rows), 8192):
                 yield pa.RecordBatch.from_pylist(list(map(vars, nodes)), schema)
 
     # Each shard ends on its splitter, as a row that is no member.
