@@ -27,18 +27,23 @@ class ScaledSketcher:
             raise ValueError("scale and width must be at least 1.")
 
     def sketch(self, text: Column | str) -> Column:
-        """The kept hashes of a whole text, ascending. Case and the kind of white space don't matter.
+        """The hashes of a whole text that are below the threshold, ascending. Case and white space don't matter.
 
-        A text of fewer than ``width`` words is one shingle. If no hash is below the threshold, the least
-        one stands in, so that short texts still differ. A null or wordless text has an empty sketch.
+        A text of fewer than ``width`` words is one shingle. The sketch of a null or wordless text is empty,
+        and that of a short one may be.
         """
+        return self._retained(self._hashes(text))
 
-        def hashes(all_words: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.greatest(F.size(all_words) - self.width + 1, F.lit(1)))
-            each = F.transform(starts, lambda at: _hash(F.slice(all_words, at, self.width)))
-            return F.when(F.size(all_words) > 0, each).otherwise(F.array())
+    def fingerprint(self, text: Column | str) -> Column:
+        """A struct of the text's ``sketch`` and, apart from it, its ``least`` hash, which is null without words.
+
+        The least hash never enters a sketch's estimates. It tells apart texts whose sketches are both empty.
+        """
+
+        def both(hashes: Column) -> Column:
+            return F.struct(self._retained(hashes).alias("sketch"), F.array_min(hashes).alias("least"))
 
-        return self._retained(let(words(F.lower(text)), hashes))
+        return let(self._hashes(text), both)
 
     def merge(self, *sketches: Column) -> Column:
         """The sketch of all shingles of several texts. Null sketches are skipped."""
@@ -46,35 +51,40 @@ class ScaledSketcher:
 
     def merge_groups(self, rows: DataFrame, key: str, sketch: Column) -> DataFrame:
         """The merged sketch of each group, as one row per ``key`` and ``hash``, since it grows with the group."""
-        return rows.select(F.col(key).alias("key"), F.explode(self._sampled(sketch)).alias("hash")).distinct()
+        return rows.select(F.col(key).alias("key"), F.explode(sketch).alias("hash")).distinct()
 
     def containment(self, part: Column, whole: Column) -> Column:
         """The estimated share of the shingles of ``part`` that ``whole`` has; null if ``part`` is too short to tell."""
-        return let(self._sampled(part), lambda kept: F.try_divide(F.size(F.array_intersect(kept, whole)), F.size(kept)))
+        return let(part, lambda kept: F.try_divide(F.size(F.array_intersect(kept, whole)), F.size(kept)))
 
     def shingle_count(self, sketch: Column) -> Column:
         """The estimated number of distinct shingles."""
-        return F.size(self._sampled(sketch)).cast("long") * self.scale
+        return F.size(sketch).cast("long") * self.scale
 
-    def _sampled(self, hashes: Column) -> Column:
-        return F.filter(hashes, lambda value: value <= (2**63 - 1) // self.scale)
+    def _hashes(self, text: Column | str) -> Column:
+        def hashes(all_words: Column) -> Column:
+            starts = F.sequence(F.lit(1), F.greatest(F.size(all_words) - self.width + 1, F.lit(1)))
+            each = F.transform(starts, lambda at: _hash(F.slice(all_words, at, self.width)))
+            return F.when(F.size(all_words) > 0, each).otherwise(F.array())
 
-    def _retained(self, hashes: Column) -> Column:
-        def choose(every: Column) -> Column:
-            least = F.array_compact(F.array(F.array_min(every)))
-            return let(self._sampled(every), lambda kept: F.when(F.size(kept) > 0, kept).otherwise(least))
+        return let(words(F.lower(text)), hashes)
 
-        return F.sort_array(F.array_distinct(let(hashes, choose)))
+    def _retained(self, hashes: Column) -> Column:
+        return F.sort_array(F.array_distinct(F.filter(hashes, lambda value: value <= (2**63 - 1) // self.scale)))
 
 
 def resemblance(one: Column, other: Column) -> Column:
-    """The estimated Jaccard similarity of two sketched texts: 1 exactly if the sketches are equal, also empty."""
+    """The Jaccard similarity of two texts as their sketches estimate it; null if both are empty."""
+    shared = F.size(F.array_intersect(one, other))
+    return let(shared, lambda count: F.try_divide(count, F.size(one) + F.size(other) - count))
+
 
-    def ratio(shared: Column) -> Column:
-        union = F.size(one) + F.size(other) - shared
-        return F.when(union == 0, 1.0).otherwise(shared / union)
+def likeness(one: Column, other: Column) -> Column:
+    """The :func:`resemblance` of two fingerprints. If neither has a sketch, 1 for equal least hashes, else 0.
 
-    return let(F.size(F.array_intersect(one, other)), ratio)
+    Least hashes agree with a probability that is the Jaccard similarity, so that is a coarse estimate of it too.
+    """
+    return F.coalesce(resemblance(one.sketch, other.sketch), one.least.eqNullSafe(other.least).cast("double"))
 
 
 def to_text(sketch: Column) -> Column:

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from bathecast.llm.fingerprints import ScaledSketcher, from_text, resemblance, to_text
+from bathecast.llm.fingerprints import ScaledSketcher, from_text, likeness, resemblance, to_text
 from tests.llm.support import edited, prose, shingles_of
 from tests.support.rows import table
 
@@ -46,10 +46,13 @@ def test_containment_in_a_far_longer_text(spark):
 def test_null_empty_and_tiny_texts(spark):
     pairs = [(None, " \n"), ("", PAGE), ("one", "ONE"), ("one", "two"), ("one", PAGE)]
     rows = compare(spark, pairs, ScaledSketcher(scale=200))
-    assert [(len(row.a), row.resemblance, row.containment) for row in rows] == [
-        (size, likeness, None) for size, likeness in [(0, 1), (0, 0), (1, 1), (1, 0), (1, 0)]
+    assert [(row.a, row.resemblance, row.containment) for row in rows] == [
+        ([], estimate, None) for estimate in (None, 0, None, None, 0)
     ]
-    assert [row.merged for row in rows] == [[], rows[1].b, rows[2].a, min(rows[3].a, rows[3].b), rows[4].b]
+    assert [row.merged for row in rows] == [row.b for row in rows]
+    texts, fingerprint = table(spark, "a string, b string", pairs), ScaledSketcher(scale=200).fingerprint
+    alike = {(a, b): value for a, b, value in texts.select("*", likeness(fingerprint("a"), fingerprint("b"))).collect()}
+    assert [alike[pair] for pair in pairs] == [1, 0, 1, 0, 0]
     assert all(row.reread == row.a for row in rows) and compare(spark, [], ScaledSketcher()) == []
 
 
