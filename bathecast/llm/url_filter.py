@@ -6,8 +6,9 @@ How much siblings differ is estimated at each level. A host with few labels thus
 relatives, and one with many stands for itself. Everything stays in tables; three numbers are collected.
 """
 
+import re
 import string
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from statistics import NormalDist
 from typing import Literal, NamedTuple
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from bathecast.llm.tables import named, packed, unpacked, with_lookup
 from bathecast.runtime import checkpoint
 
-# Common public suffixes of two labels, below which domains are registered. Pass the full list for a web crawl.
+# Common public suffixes of two labels, below which domains are registered. A web crawl needs ``suffix_rules``.
 COMPOUND_SUFFIXES = tuple(
     "ac.uk co.in co.jp co.kr co.nz co.uk co.za com.ar com.au com.br com.cn com.mx com.tr gov.uk org.uk".split()
 )
@@ -38,6 +39,16 @@ class Rule(NamedTuple):
         return self.host + self.path
 
 
+def suffix_rules(lines: Iterable[str]) -> list[str]:
+    """The rules of a file in the format of the public suffix list, to be passed as ``suffixes``.
+
+    A rule is a suffix, ``*.`` and a name below which every label is one, or ``!`` and an exception to that. Names
+    beyond ASCII count in their punycode spelling too.
+    """
+    rules = {line.split()[0].lower() for line in lines if line.strip() and not line.lstrip().startswith("//")}
+    return sorted(rules | {re.sub(r"[^.!*]*[^\x00-\x7F][^.]*", _punycode, rule) for rule in rules})
+
+
 def host_of(url: Column | str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased; else empty."""
     host = F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1)
@@ -170,10 +181,25 @@ def _registered_domain(host: Column, suffixes: Collection[str]) -> Column:
     """The longest public suffix with one more label. User, port and a final dot are ignored; an address is its own."""
     name = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:[0-9]*)?\z", "")
     domain = F.when(name.rlike(r"^(\[.*|[0-9.]+)\z"), name)
-    for labels in sorted({suffix.count(".") + 1 for suffix in suffixes}, reverse=True):
-        is_public = F.substring_index(name, ".", -labels).isin(*suffixes)
-        domain = domain.when(is_public, F.substring_index(name, ".", -labels - 1))
-    return domain.otherwise(F.substring_index(name, ".", -2))
+    exceptions = {rule[1:] for rule in suffixes if rule.startswith("!")}
+    wildcards = {rule[2:] for rule in suffixes if rule.startswith("*.")}
+    most_labels = max((rule.count(".") + 1 for rule in suffixes), default=1)
+
+    def last(labels: int) -> Column:
+        return F.substring_index(name, ".", -labels)
+
+    def ends_in(names: Collection[str], labels: int) -> Column:
+        return last(labels).isin([one for one in names if one.count(".") + 1 == labels])
+
+    for labels in range(most_labels, 1, -1):
+        domain = domain.when(ends_in(exceptions, labels), last(labels))
+    for labels in range(most_labels, 1, -1):
+        domain = domain.when(ends_in(suffixes, labels) | ends_in(wildcards, labels - 1), last(labels + 1))
+    return domain.otherwise(last(2))
+
+
+def _punycode(label: re.Match) -> str:
+    return f"xn--{label[0].encode('punycode').decode()}"
 
 
 def _suffix_of(domain: Column) -> Column:
