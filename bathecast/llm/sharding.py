@@ -2,12 +2,13 @@
 
 A record's key hashes to one of a few thousand slots and never leaves it. A small, versioned map says
 which shard owns each slot. Rebalancing edits that map, so only the records of the moved slots change
-their shard. Only the totals per slot are collected, and only the map is sent to tasks.
+their shard. Files hold a record's place within its slot, and the map where each slot begins, so the other
+files stay valid. Only the totals per slot are collected, and only the map is sent to tasks.
 """
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,16 +22,27 @@ from bathecast.sources.filesystem import Folder
 
 @dataclass(frozen=True)
 class ShardMap:
-    """One version of the layout: ``owners[slot]`` is a shard from 0 to ``shards - 1``."""
+    """One version of the layout: ``owners[slot]`` is a shard from 0 to ``shards - 1``, with ``rows[slot]`` records."""
 
     version: int
     shards: int
     owners: list[int]
+    rows: list[int]
 
     def moved_since(self, earlier: "ShardMap") -> list[int]:
         """The slots whose records have to be copied to get from the earlier layout to this one."""
         return np.flatnonzero(np.not_equal(self.owners, earlier.owners)).tolist()
 
+    def placement(self) -> dict[str, Column]:
+        """A record's ``shard``, and its ``position`` there from 0 without gaps, from its slot and its place in it."""
+        owners, rows = np.array(self.owners), np.array(self.rows)
+        offsets = np.zeros_like(rows)
+        for shard in range(self.shards):
+            offsets[owners == shard] = offsets_of(rows[owners == shard])[:-1]
+        slot = F.col("virtual_slot")
+        position = long_array(offsets)[slot] + F.col("place_in_slot")
+        return {"shard": long_array(owners)[slot].cast("int"), "position": position}
+
 
 class ShardMaps:
     """All versions of a map, as one file each. A version appears whole, and is never changed."""
@@ -45,7 +57,9 @@ class ShardMaps:
         versions = [int(name.removesuffix(".json")) for name in self._folder.names() if name.endswith(".json")]
         return self.read(max(versions)) if versions else None
 
-    def rebalance(self, slot_bytes: np.ndarray, shards: int, tolerance: float = 0.01) -> ShardMap:
+    def rebalance(
+        self, slot_bytes: np.ndarray, slot_rows: np.ndarray, shards: int, tolerance: float = 0.01
+    ) -> ShardMap:
         """Edit the latest map, or make the first, so that ``shards`` shards hold near equal bytes.
 
         Slots move until the shards differ by ``tolerance`` times their mean, or no move helps. A new
@@ -57,9 +71,9 @@ class ShardMaps:
         owners = np.array(latest.owners) if latest else np.full(len(slot_bytes), shards)
         _place_homeless(owners, slot_bytes, shards)
         _level(owners, slot_bytes, shards, tolerance)
-        if latest and (latest.shards, latest.owners) == (shards, owners.tolist()):
+        edited = ShardMap(latest.version + 1 if latest else 1, shards, owners.tolist(), slot_rows.tolist())
+        if latest and latest == replace(edited, version=latest.version):
             return latest
-        edited = ShardMap(latest.version + 1 if latest else 1, shards, owners.tolist())
         self._folder.publish_text(f"{edited.version:010d}.json", json.dumps(asdict(edited)))
         return edited
 
@@ -76,29 +90,43 @@ class SlottedRecords:
     def __init__(self, records: DataFrame, keys: Sequence[str], size: Column, slots: int = 4096) -> None:
         slot = F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int")
         self._records = packed(records, key=F.struct(*keys), size=size.cast("long"), virtual_slot=slot)
-        self.slot_bytes, self._slot_rows = np.zeros(slots, np.int64), np.zeros(slots, np.int64)
+        self.slot_bytes, self.slot_rows = np.zeros(slots, np.int64), np.zeros(slots, np.int64)
         for number, total, rows in self._records.groupBy("virtual_slot").agg(F.sum("size"), F.count("*")).collect():
-            self.slot_bytes[number], self._slot_rows[number] = total or 0, rows
+            self.slot_bytes[number], self.slot_rows[number] = total or 0, rows
 
     def assigned(self, layout: ShardMap) -> DataFrame:
-        """The records with ``virtual_slot``, ``shard`` and a ``position`` in the shard, from 0 without gaps."""
-        owners = np.array(layout.owners)
-        if len(owners) != len(self._slot_rows):
-            raise ValueError(f"The map has {len(owners)} slots, the records {len(self._slot_rows)}.")
-        rows_before = np.zeros_like(self._slot_rows)
-        for shard in range(layout.shards):
-            rows_before[owners == shard] = offsets_of(self._slot_rows[owners == shard])[:-1]
-        slot = F.col("virtual_slot")
-        in_slot = F.row_number().over(Window.partitionBy(slot).orderBy("key", "size")) - 1
-        placement = {"shard": long_array(owners)[slot].cast("int"), "position": long_array(rows_before)[slot] + in_slot}
-        return unpacked(self._records.withColumns(placement), "virtual_slot", *placement)
+        """The records with ``virtual_slot``, ``place_in_slot``, ``shard`` and their ``position`` in the shard."""
+        return self._placed(self._records, layout)
 
     def write(self, layout: ShardMap, path: str, only_slots: Sequence[int] | None = None) -> None:
-        """Write a new Parquet table with a folder per shard; after rebalancing, the moved slots are enough."""
-        records = self.assigned(layout)
-        if only_slots is not None:
-            records = records.where(F.array_contains(long_array(only_slots), F.col("virtual_slot")))
-        records.write.partitionBy("shard").parquet(path)
+        """Write a new Parquet table with a folder per shard, for :func:`read_shards`.
+
+        After rebalancing the same records, the moved slots are enough, and only those are shuffled.
+        """
+        records = self._records if only_slots is None else self._records.where(_is_in_slots(only_slots, layout))
+        self._placed(records, layout).drop("position").write.partitionBy("shard").parquet(path)
+
+    def _placed(self, records: DataFrame, layout: ShardMap) -> DataFrame:
+        if layout.rows != self.slot_rows.tolist():
+            raise ValueError("The map was made for other records or slots; rebalance it with these first.")
+        place = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("key", "size")) - 1
+        placed = records.withColumn("place_in_slot", place).withColumns(layout.placement())
+        return unpacked(placed, "virtual_slot", "place_in_slot", "shard", "position")
+
+
+def read_shards(spark: SparkSession, writes: Sequence[tuple[ShardMap, str]]) -> DataFrame:
+    """The records as the last map places them. The first path has all slots, and each later one those that moved."""
+    (layout, path), *moves = writes
+    records = spark.read.parquet(path)
+    for edited, path in moves:
+        moved = _is_in_slots(edited.moved_since(layout), layout)
+        records = records.where(~moved).unionByName(spark.read.schema(records.schema).parquet(path).where(moved))
+        layout = edited
+    return records.withColumns(layout.placement())
+
+
+def _is_in_slots(slots: Sequence[int], layout: ShardMap) -> Column:
+    return long_array(np.isin(np.arange(len(layout.owners)), slots))[F.col("virtual_slot")] == 1
 
 
 def _place_homeless(owners: np.ndarray, slot_bytes: np.ndarray, shards: int) -> None:

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from bathecast.llm.queries import document_shards
-from bathecast.llm.sharding import ShardMaps, SlottedRecords
+from bathecast.llm.sharding import ShardMaps, SlottedRecords, read_shards
 from tests.support.rows import table
 
 SLOT_BYTES = np.random.default_rng(0).integers(500, 1500, 4096)
+SLOT_ROWS = SLOT_BYTES // 100
 
 
 def assert_gapless(rows, position):
@@ -33,7 +34,7 @@ def test_query_fills_sixteen_shards_evenly(spark, corpus_folder, corpus):
 @pytest.mark.parametrize("shards", [17, 20, 12])
 def test_another_shard_count_moves_little_more_than_it_must(spark, tmp_path, shards):
     maps = ShardMaps(spark, str(tmp_path))
-    first, second = maps.rebalance(SLOT_BYTES, 16), maps.rebalance(SLOT_BYTES, shards)
+    first, second = maps.rebalance(SLOT_BYTES, SLOT_ROWS, 16), maps.rebalance(SLOT_BYTES, SLOT_ROWS, shards)
     loads = np.bincount(second.owners, SLOT_BYTES)
     assert len(loads) == shards and np.ptp(loads) <= 0.01 * loads.mean()
     unavoidable = abs(shards - 16) / max(shards, 16)
@@ -43,22 +44,22 @@ def test_another_shard_count_moves_little_more_than_it_must(spark, tmp_path, sha
 
 def test_only_a_change_makes_a_version(spark, tmp_path):
     maps = ShardMaps(spark, str(tmp_path))
-    first = maps.rebalance(SLOT_BYTES, 16)
-    assert maps.rebalance(SLOT_BYTES, 16) == first
+    first = maps.rebalance(SLOT_BYTES, SLOT_ROWS, 16)
+    assert maps.rebalance(SLOT_BYTES, SLOT_ROWS, 16) == first
     grown = np.where(np.array(first.owners) == 3, 2 * SLOT_BYTES, SLOT_BYTES)
-    second = maps.rebalance(grown, 16)
+    second = maps.rebalance(grown, SLOT_ROWS, 16)
     assert {first.owners[slot] for slot in second.moved_since(first)} == {3}
     with pytest.raises(ValueError):
-        maps.rebalance(SLOT_BYTES[:100], 16)
+        maps.rebalance(SLOT_BYTES[:100], SLOT_ROWS[:100], 16)
 
 
 def test_awkward_records_are_all_placed_and_written(spark, tmp_path):
     records = [(1, "a", "x"), (1, "a", "x"), (None, "b", None), (2, None, "y"), (3, "", "y"), (4, "z" * 10**6, "y")]
     documents = table(spark, "doc_id long, text string, Shard string", records).withColumn("record", F.lit(7))
     slotted = SlottedRecords(documents, ["doc_id"], F.octet_length("text"))
-    layout = ShardMaps(spark, str(tmp_path / "maps")).rebalance(slotted.slot_bytes, 2)
+    layout = ShardMaps(spark, str(tmp_path / "maps")).rebalance(slotted.slot_bytes, slotted.slot_rows, 2)
     slotted.write(layout, str(tmp_path / "all"))
-    rows = spark.read.parquet(str(tmp_path / "all")).collect()
+    rows = read_shards(spark, [(layout, str(tmp_path / "all"))]).collect()
     assert sorted(((row.doc_id, row.text) for row in rows), key=str) == sorted((r[:2] for r in records), key=str)
     assert all(row.record == 7 and row.shard == layout.owners[row.virtual_slot] for row in rows)
     assert {(row.doc_id, row.shard) for row in rows if row.text} == {(4, 0), (1, 1), (None, 1)}
@@ -70,5 +71,25 @@ def test_awkward_records_are_all_placed_and_written(spark, tmp_path):
 
 def test_an_empty_table_gets_an_even_map(spark, tmp_path):
     slotted = SlottedRecords(table(spark, "doc_id long", []), ["doc_id"], F.lit(1))
-    layout = ShardMaps(spark, str(tmp_path)).rebalance(slotted.slot_bytes, 16)
+    layout = ShardMaps(spark, str(tmp_path)).rebalance(slotted.slot_bytes, slotted.slot_rows, 16)
     assert set(np.bincount(layout.owners)) == {256} and slotted.assigned(layout).isEmpty()
+
+
+def test_old_files_and_moved_slots_equal_a_full_rewrite(spark, tmp_path):
+    records = spark.range(3000).selectExpr("id", "1 + id % 7 AS bytes")
+    slotted, maps = SlottedRecords(records, ["id"], F.col("bytes"), slots=256), ShardMaps(spark, str(tmp_path / "maps"))
+    by_slot = sorted(records.select(F.pmod(F.xxhash64("id"), F.lit(256)), "id", "bytes").collect())
+    assert slotted.slot_bytes.tolist() == [sum(size for at, _, size in by_slot if at == slot) for slot in range(256)]
+
+    writes = []
+    for shards in (16, 12, 16):
+        layout, path = maps.rebalance(slotted.slot_bytes, slotted.slot_rows, shards), str(tmp_path / str(len(writes)))
+        slotted.write(layout, path, layout.moved_since(writes[-1][0]) if writes else None)
+        writes.append((maps.latest(), path))
+        members = defaultdict(list)
+        for slot, number, _ in by_slot:
+            members[layout.owners[slot]].append(number)
+        wanted = sorted((number, shard, at) for shard, numbers in members.items() for at, number in enumerate(numbers))
+        for rows in (read_shards(spark, writes), slotted.assigned(layout)):
+            assert sorted(rows.select("id", "shard", "position").collect()) == wanted
+    assert spark.read.parquet(path).count() < 0.3 * 3000
