@@ -9,7 +9,7 @@ reach similarity t only with an overlap of t / (1 + t) · (m + n), and that boun
 3. Each tile accumulates its overlaps and discards the pairs below the bound.
 
 A tile reports a spanning forest and counts, so a group of near copies is never written out as pairs.
-To keep one document of each group the links need not be counted. A crowd, which is a large group that is
+To find the groups, the links need not be counted. A crowd, which is a large group that is
 already known to be connected, is then not multiplied with itself, so its cost grows only with its size.
 """
 
@@ -61,20 +61,21 @@ class JaccardJoin:
         self._members, rows = incidence_matrix(texts, width, hot_rows=block_rows)
         self._rows = _in_blocks(checkpoint(self._linkable_rows(rows)), block_rows)
 
-    def components(self) -> DataFrame:
-        """Per document: ``doc_id``, ``n_shingles``, the smallest id it reaches as ``component_id``, and ``n_links``."""
-        forest = checkpoint(self._forests(self._placed(self._rows)))
-        roots = connected_components(forest, "row", "root").withColumnRenamed("node", "row")
-        linked = forest.groupBy("row").agg(F.sum("links").alias("links")).join(roots, "row", "left")
+    def components(self, count_links: bool = False) -> DataFrame:
+        """Per document: ``doc_id``, ``n_shingles`` and the smallest id that it reaches as ``component_id``.
+
+        ``count_links`` adds its ``n_links``. That takes work in the square of a group of distinct near copies.
+        """
+        forest = checkpoint(self._forests(self._placed(self._rows))) if count_links else self._spanning_links()
+        linked, counts = connected_components(forest, "row", "root").withColumnRenamed("node", "row"), []
+        if count_links:
+            linked = forest.groupBy("row").agg(F.sum("links").alias("links")).join(linked, "row", "left")
+            counts = named(n_links=F.col("copies") - 1 + F.coalesce("links", F.lit(0)))
         linked = linked.withColumnRenamed("row", "representative")
         members = with_lookup(self._members, linked, "representative", salt_by="row")
         members = self._with_id(members, "row", "doc_id").withColumn("root", F.coalesce("root", "representative"))
-        return self._with_id(members, "root", "component_id").select(
-            "doc_id",
-            F.col("size").alias("n_shingles"),
-            "component_id",
-            (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-        )
+        members = self._with_id(members, "root", "component_id")
+        return members.select("doc_id", F.col("size").alias("n_shingles"), "component_id", *counts)
 
     def deduplicated(self) -> DataFrame:
         """The input rows, of each component only one: that with the smallest id, null last, then the least text."""
@@ -124,7 +125,9 @@ class JaccardJoin:
         crowded = self._rows.where(F.col("parts") > _FEW_BLOCKS)
         if crowded.isEmpty():
             return self._forests(self._placed(self._rows))
-        twice = crowded.union(_in_blocks(crowded.select(*_ROW_COLUMNS), self._block_rows, crosswise=True))
+        # A row that an edit has cost its first anchor still finds its crowd by the second.
+        crosswise = _in_blocks(self._rows.select(*_ROW_COLUMNS), self._block_rows, crosswise=True)
+        twice = crowded.union(crosswise.where(F.col("parts") > _FEW_BLOCKS))
         known = connected_components(self._forests(_at_home(twice)), "row", "root")
         crowds = (
             with_group_values(known, ["root"], salt_by="node", followers=F.count("*"))
@@ -150,10 +153,9 @@ class JaccardJoin:
             *named(least_size=F.min("size"), most_reach=F.max("reach"), first=F.min("block"), last=F.max("block"))
         )
         seeking = F.collect_list(F.struct("row", "size", "reach")).alias("rows")
+        # The blocks that share a common column are dealt over many tasks, and its offers are copied to each.
         return (
-            openings.groupBy("column", "camp", "block")
-            .agg(seeking)
-            .join(offers, "column")
+            with_lookup(openings.groupBy("column", "camp", "block").agg(seeking), offers, "column", salt_by="block")
             .where(F.col("other_camp") != F.col("camp"))
             .select(*offers.drop("column").columns, F.inline("rows"))
             .where((F.col("least_size") <= F.col("reach")) & (F.col("size") <= F.col("most_reach")))

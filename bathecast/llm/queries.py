@@ -40,7 +40,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     measures = named(size=F.octet_length(text).cast("long") + 1, text_crc32=F.crc32(text))
     records = checkpoint(read_table(spark, folder, "documents").select("doc_id", *measures))
     slotted = SlottedRecords(records, ["doc_id", "text_crc32"], F.col("size"))
-    layout = ShardMaps(spark, temporary_folder(spark)).rebalance(slotted.slot_bytes, SHARDS)
+    layout = ShardMaps(spark, temporary_folder(spark)).rebalance(slotted.slot_bytes, slotted.slot_rows, SHARDS)
     return slotted.assigned(layout).select(
         *records.columns,
         *named(law=F.lit("bytes"), shard=F.col("shard"), slot=F.col("position"), grown_shard=F.lit(None).cast("int")),
@@ -49,7 +49,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of near duplicates, at 80 % of five-word shingles, and its number of links."""
+    """Each document's group of near duplicates, at 80 % of five-word shingles."""
     return JaccardJoin(read_table(spark, folder, "documents")).components()
 
 
@@ -84,8 +84,7 @@ reached AS (
     SELECT reached.doc_id, links.other_id FROM reached JOIN links ON links.doc_id = reached.other_id
 )
 SELECT doc_id, n AS n_shingles,
-    (SELECT min(other_id) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+    (SELECT min(other_id) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
 FROM sizes
 """
 
@@ -153,7 +152,7 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
     documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     models = fit_languages(documents.where(~F.col("held_out")))
-    return identify_languages(documents, models).drop("text", "lang")
+    return identify_languages(documents, models).drop("text", "lang", "fit")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -65,7 +66,8 @@ def test_every_link_is_found_whatever_the_block_size(spark, texts, block_rows):
     links = all_links(texts)
     join = JaccardJoin(table(spark, SCHEMA, enumerate(texts)), block_rows=block_rows)
     wanted = expected_components(texts, links)
-    assert sorted(map(tuple, join.components().collect())) == wanted
+    assert sorted(map(tuple, join.components(count_links=True).collect())) == wanted
+    assert sorted(join.components().collect()) == [row[:3] for row in wanted]
     assert sorted(row.doc_id for row in join.deduplicated().collect()) == sorted({row[2] for row in wanted})
 
     stands_for = dict(join.membership().collect())
@@ -95,9 +97,25 @@ def test_a_crowd_is_deduplicated_without_multiplying_it_out(spark, monkeypatch):
     assert sum(placed) < 12 * len(crowd)
 
 
+def test_the_components_of_twice_the_crowd_take_about_twice_the_tile_rows(spark, monkeypatch):
+    placed = Counter()
+
+    def counted_spread(rows, *keys):
+        placed[size] += rows.count()
+        return spread(rows, *keys)
+
+    monkeypatch.setattr(jaccard_join, "spread", counted_spread)
+    for size in (600, 1200):
+        crowd = [f"{edited(prose('book', 150), n, 1)} copy{n}" for n in range(size)]
+        found = JaccardJoin(table(spark, SCHEMA, enumerate(crowd)), block_rows=32).components()
+        assert [row.component_id for row in found.collect()] == [0] * size
+    assert placed[1200] < 2.3 * placed[600]
+
+
 def test_a_tiny_vocabulary_and_other_settings(spark):
     texts = [prose(n, 3 + n % 40, vocabulary=5) for n in range(200)]
-    found = JaccardJoin(table(spark, SCHEMA, enumerate(texts)), threshold=0.7, width=2, block_rows=32).components()
+    join = JaccardJoin(table(spark, SCHEMA, enumerate(texts)), threshold=0.7, width=2, block_rows=32)
+    found = join.components(count_links=True)
     assert sorted(map(tuple, found.collect())) == expected_components(texts, all_links(texts, Fraction(7, 10), 2), 2)
 
 
@@ -107,7 +125,8 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     records += [(None, three), (7, None)]
     join = JaccardJoin(table(spark, SCHEMA, records).withColumns({"row": F.lit("r"), "size": F.lit("s")}))
     wanted = [(5, 96, 5, 2), (5, 96, 5, 2), (5, 96, 2, 1), (None, 96, 5, 2), (2, 96, 2, 1), (None, 96, None, 0)]
-    assert sorted(map(tuple, join.components().collect()), key=str) == sorted([*wanted, (7, 0, 7, 0)], key=str)
+    found = join.components(count_links=True)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([*wanted, (7, 0, 7, 0)], key=str)
     kept = [(*records[at], "r", "s") for at in (0, 4, 5, 6)]
     assert sorted(map(tuple, join.deduplicated().collect()), key=str) == sorted(kept, key=str)
 
