@@ -23,7 +23,6 @@ from bathecast.llm.vocabulary import PieceVocabulary, open_model
 from bathecast.runtime import checkpoint, small_table, spread
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 # This much of each language's probability is spread evenly, for the pieces that training never saw.
 _SMOOTHING = 0.01
@@ -31,67 +30,83 @@ _SMOOTHING = 0.01
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """``probabilities[piece, language]`` for languages in the order of their names."""
+    """``probabilities[piece, language]`` for languages in the order of their names.
+
+    ``usual_costs`` are the negative log-likelihoods per byte of each language's own training texts.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
     probabilities: np.ndarray
+    usual_costs: np.ndarray
     trie: PieceTrie
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        """The most probable language of each text of a chunk, and its posterior probability."""
-        best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+        """The most probable language of each text of a chunk, its posterior probability and its fit."""
+        best, score, fit = np.full(len(texts), len(self.languages)), np.zeros(len(texts)), np.zeros(len(texts))
         if self.languages:
             found = split_words(texts)
             forms = _word_forms(found.distinct).dictionary_encode()
             index = forms.indices.to_numpy()[found.index]
             by_form = self.trie.log_likelihoods(forms.dictionary, self.probabilities)
             evidence = np.column_stack([sums(language[index], found.lengths) for language in by_form.T.copy()])
-            has_letters = sums(pc.binary_length(forms.dictionary).to_numpy()[index], found.lengths) > 0
+            sizes = sums(pc.binary_length(forms.dictionary).to_numpy()[index], found.lengths)
+            has_letters = sizes > 0
             joint = (evidence + self.log_priors)[has_letters]
             best[has_letters] = joint.argmax(axis=1)
             score[has_letters] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            costs = -evidence[has_letters, best[has_letters]] / sizes[has_letters]
+            fit[has_letters] = self.usual_costs[best[has_letters]] / costs
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, score.round(9)], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([names, score.round(9), fit.round(9)], ["lang_pred", "score", "fit"])
 
 
 def fit_languages(
-    labelled: DataFrame, model_path: str | None = None, texts_per_language: int = 2000, iterations: int = 3
+    labelled: DataFrame,
+    model_path: str | None = None,
+    texts_per_language: int = 2000,
+    iterations: int = 3,
+    max_languages: int = 256,
 ) -> LanguageModels:
     """Learn from ``text`` and ``lang``; rows where either is null, or ``lang`` is ``und``, are ignored.
 
     Of a language with more than ``texts_per_language`` distinct texts, about that many are used whole, chosen
     by their hash. Copies of a text count once. Each iteration is a Spark job over the sample's distinct
-    words, and only the counts per piece are collected. More than ``MAX_LANGUAGES`` labels are an error.
+    words, and only the counts per piece are collected. Every task gets all models, a quarter of a megabyte
+    each, so more than ``max_languages`` labels are an error.
     """
     trie = PieceTrie(PieceVocabulary.of(open_model(model_path)))
     usable = labelled.select(F.col("lang").cast("string"), "text").dropna().where(F.col("lang") != UNDETERMINED)
     by_language = usable.groupBy("lang").agg(F.count("*"), F.count_distinct(F.xxhash64("text")))
-    figures = sorted(by_language.limit(MAX_LANGUAGES + 1).collect())
+    figures = sorted(by_language.limit(max_languages + 1).collect())
     sizes = {name: rows for name, rows, _ in figures}
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"There are more than {MAX_LANGUAGES} languages.")
+    if len(sizes) > max_languages:
+        raise ValueError(f"There are more than {max_languages} languages; raise max_languages if that is right.")
 
-    probabilities = np.full((trie.n_pieces, len(sizes)), 1 / trie.n_pieces)
+    probabilities, costs = np.full((trie.n_pieces, len(sizes)), 1 / trie.n_pieces), np.zeros(0)
     if sizes:
         counted = _sampled_word_counts(usable, {name: texts for name, _, texts in figures}, texts_per_language)
         for _ in range(iterations):
             expected = _expected_counts(counted, trie, probabilities) + 1 / trie.n_pieces
             probabilities = (1 - _SMOOTHING) * expected / expected.sum(axis=0) + _SMOOTHING / trie.n_pieces
-    return LanguageModels(list(sizes), np.log(list(sizes.values())), probabilities, trie)
+        costs = _usual_costs(counted, trie, probabilities)
+    return LanguageModels(list(sizes), np.log(list(sizes.values())), probabilities, costs, trie)
 
 
 def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFrame:
-    """Add ``lang_pred`` and its posterior probability ``score``, from the whole ``text`` and nothing else.
+    """Add ``lang_pred``, its posterior probability ``score`` and its ``fit``, from the whole ``text`` alone.
+
+    The score only compares the learnt languages with each other. The fit says whether the text is in the predicted
+    one at all: the usual cost per byte of that language over the text's own, so about 1 for a typical text.
 
-    A null text, one without a letter, and every text if no language was learnt, is ``und`` with score 0.
+    A null text, one without a letter, and every text if no language was learnt, is ``und`` with score and fit 0.
     A tie goes to the first language by name. Repeated rows get equal results, and an empty table none.
-    The two columns replace input columns of the same name.
+    The three columns replace input columns of the same name.
     """
-    prediction = chunked_udf(models, "struct<lang_pred: string, score: double>")(whole_text("text"))
+    prediction = chunked_udf(models, "struct<lang_pred: string, score: double, fit: double>")(whole_text("text"))
     # Behind a generator, a later filter can't make Spark score the text a second time.
     scored = packed(documents, prediction=prediction).select("record", F.inline(F.array("prediction")))
-    return unpacked(scored, "lang_pred", "score")
+    return unpacked(scored, "lang_pred", "score", "fit")
 
 
 def _word_forms(spellings: pa.Array) -> pa.Array:
@@ -127,3 +142,20 @@ def _expected_counts(counted: DataFrame, trie: PieceTrie, probabilities: np.ndar
 
     summed = counted.mapInArrow(expect, "cell long, count double").groupBy("cell").agg(F.sum("count")).toArrow()
     return np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), probabilities.size).reshape(probabilities.shape)
+
+
+def _usual_costs(counted: DataFrame, trie: PieceTrie, probabilities: np.ndarray) -> np.ndarray:
+    """Each language's negative log-likelihood per byte on its own sample; 0 if that has no letter."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for language in batch["language"].unique().to_pylist():
+                own = batch.filter(pc.equal(batch["language"], language))
+                forms, counts = _word_forms(own["word"]), own["count"].to_numpy()
+                cost = -counts @ trie.log_likelihoods(forms, probabilities[:, [language]])
+                size = counts @ pc.binary_length(forms).to_numpy()
+                yield pa.record_batch({"language": [language], "cost": cost, "size": [size]})
+
+    measured = counted.mapInArrow(measure, "language long, cost double, size long").groupBy("language")
+    costs = dict(measured.agg(F.try_divide(F.sum("cost"), F.sum("size"))).collect())
+    return np.array([costs.get(language) or 0.0 for language in range(probabilities.shape[1])])

@@ -18,38 +18,58 @@ from bathecast.sources.filesystem import temporary_folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 MIN_LANGUAGE_SCORE = 0.8
+# A text may cost up to twice as much per byte as the training texts of its language.
+MIN_LANGUAGE_FIT = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and keep those that are clearly in one of them.
 
-    Null texts and those without a letter go, and so does everything if no document has a ``lang``. A null
-    ``lang`` is filled with the prediction. Repeated rows share their fate.
+    A text must be far likelier in one language than in the others, and must fit that one, which gibberish and
+    unlearnt languages don't. So ties go, as do null texts and those without a letter. A null ``lang`` is filled
+    with the prediction. Repeated rows share their fate. Texts without any label among them are an error.
     """
-    identified = identify_languages(docs.select(*COLUMNS), fit_languages(docs))
-    kept = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    models = fit_languages(docs)
+    if not models.languages and not docs.dropna(subset="text").isEmpty():
+        raise ValueError("No document has both a text and a lang, so no language can be learnt.")
+    identified = identify_languages(docs.select(*COLUMNS), models)
+    kept = identified.where((F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("fit") >= MIN_LANGUAGE_FIT))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of linked documents: the smallest id, null last. Wordless texts all stay."""
+    """Keep one row of each group of linked documents: the smallest id, null last, then the least text.
+
+    Repeated rows are copies, and one of them stays. Null and wordless texts link with nothing, so they all stay.
+    """
     return JaccardJoin(docs.select(*COLUMNS)).deduplicated()
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``<EMAIL>`` and count ``n_chars`` anew. Every row stays."""
+    """Replace personal data by marks such as ``<EMAIL>`` and count ``n_chars`` anew.
+
+    Every row stays and is masked alone, so repeated rows stay equal. A null text stays null.
+    """
     masked = docs.select(*COLUMNS).withColumn("text", redact("text", find_spans("text")))
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document zero to three times, so that the sources' words follow their weights. Null is a source too."""
+    """Each document zero to three times, so that the sources' words follow their weights.
+
+    Null is a source too. Among documents of equal length a seeded hash of the id decides, so reruns agree. Each
+    repeated row counts and is chosen as a document of its own. A text is never cut to fit.
+    """
     mixed = mix_sources(docs.select(*COLUMNS), cycling_weights(docs, SOURCE_WEIGHTS))
     return mixed.select(*COLUMNS, F.explode(F.array_repeat(F.lit(True), "copies"))).select(*COLUMNS)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's SentencePiece ``ids``, their number, and whether they decode to its text. A null text has none."""
+    """Each row's SentencePiece ``ids``, their number, and whether they decode to its text.
+
+    A null text has no ids. Every row is encoded alone, so repeated rows stay repeated; of equal merges the
+    leftmost is made first.
+    """
     coded = docs.select(*COLUMNS).withColumn("coded", PieceCoder().round_trip("text"))
     return coded.select(
         "doc_id",

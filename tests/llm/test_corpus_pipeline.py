@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -14,6 +15,12 @@ WORDS = {
     "en": "the weather is warm and water of river clean enough for swimming".split(),
     "de": "das Wetter ist schön und Wasser des Flusses sauber genug zum Schwimmen".split(),
 }
+# Random consonants, Finnish and Polish.
+STRANGE = [
+    " ".join("".join(random.Random(n).choices("bcdfghjklmnpqrstvwxz", k=3 + n % 6)) for n in range(40)),
+    "Sää on tänään lämmin ja joen vesi on riittävän puhdasta uimiseen, joten menemme rannalle koko perheen kanssa.",
+    "Pogoda jest dzisiaj ciepła, a woda w rzece wystarczająco czysta, żeby można było w niej bezpiecznie pływać.",
+]
 
 
 def sentence(lang, seed, length=100):
@@ -37,6 +44,7 @@ def test_every_decision_takes_effect(spark, tmp_path):
     repeats = [clean[0], (70, clean[1][1].upper().replace("Ö", "ö"), "de", "a", 0)]
     repeats += [(71, clean[2][1] + " x", "en", "b", 0)]
     no_language = [(80, None, "en", "a", 0), (81, "", "en", "a", 0), (82, "12 + 13", "de", "a", 7)]
+    no_language += [(90 + n, text, None, "a", 0) for n, text in enumerate(STRANGE)]
     docs = table(spark, SCHEMA, clean + private + repeats + no_language)
     results = after_each_stage(spark, docs.withColumns({"score": F.lit(0), "copies": F.lit(9)}), tmp_path)
 
@@ -66,3 +74,26 @@ def test_later_stages_take_null_texts_too(spark):
 def test_an_empty_corpus(spark, tmp_path):
     table(spark, SCHEMA, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_only_texts_of_no_learnt_language_leave_the_sample_corpus(spark, corpus):
+    rows = [tuple(document[name] for name in corpus_pipeline.COLUMNS) for document in corpus]
+    docs = table(spark, SCHEMA, rows + [(-1 - n, text, "de", "a", 0) for n, text in enumerate(STRANGE)])
+    kept = [row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()]
+    assert min(kept) >= 0 and len(kept) >= 0.99 * len(rows)
+
+
+def test_a_corpus_without_labels_is_refused(spark):
+    with pytest.raises(ValueError, match="no language can be learnt"):
+        corpus_pipeline.keep_known_languages(spark, table(spark, SCHEMA, [(1, "some words", None, "a", 10)]), "")
+
+
+def test_each_stage_takes_repeated_rows_ties_and_a_very_long_text(spark):
+    long = (1, sentence("en", 1, 200_000) + " a.b@example.com", "en", "a", 0)
+    short = [(2, sentence("de", 2), "de", "a", 0)] * 2 + [(2, sentence("de", 2) + " zum", "de", "a", 0)]
+    docs = table(spark, SCHEMA, [long, *short])
+    found = {name: sorted(stage(spark, docs, "").collect()) for name, stage in corpus_pipeline.STAGES}
+    assert found["language_id"] == found["source_mix"] == [long, *short]
+    assert found["near_duplicates"] == [long, short[0]]
+    assert [row.text for row in found["personal_data"]] == [long[1][:-15] + "<EMAIL>", *(row[1] for row in short)]
+    assert [row.ids for row in found["sentencepiece"]] == [open_model().encode(row[1]) for row in (long, *short)]

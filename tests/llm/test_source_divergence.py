@@ -58,7 +58,8 @@ def rows():
     words += ["日本語", "\U0001f600", "\uffff", "no\u00a0break", "x"]
 
     def text():
-        return "".join(chance.choice(words) + chance.choice(" \x00@[`{\x7f9_") for _ in range(chance.randrange(12)))[:-1]
+        terms = chance.choices(words, k=chance.randrange(12))
+        return "".join(term + chance.choice(" \x00@[`{\x7f9_") for term in terms)[:-1]
 
     return [(chance.choice(["de", "en"]), chance.choice("aaaabcdeéz"), text()) for _ in range(300)]
 
