@@ -1,13 +1,13 @@
 """Weather, river and lab results of each site on one hourly axis, and their daily summary."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bathecast.catalog import MEASURES, SITE_HISTORY_START
 from bathecast.functions.times import is_full_hour, wall_time
+from bathecast.operators.columns import as_array, name_at
 from bathecast.operators.grid import ALL_HOURS, has_hour, hour_bit, repeat_until_next
 from bathecast.operators.joins import growing
 from bathecast.plans.readings import HOUR_KEY
@@ -107,34 +107,25 @@ def _split_by_samples(days: DataFrame, samples: DataFrame) -> DataFrame:
 def masterdata(hours: DataFrame) -> DataFrame:
     """Mean, extremes and four snapshots per site, day and series that has a value."""
     timed = hours.withColumns({"date": F.col("ts").cast("date"), "hour": F.hour("ts")})
-    # Only lab counts can differ within an hour; the weather gets by with a cheaper aggregate.
-    weather = _condense(timed, MEASURES, "max({name}) filter (where hour = {hour})")
-    first_sample = f"min_by({{name}}, struct({', '.join(SAMPLE_ORIGIN)}))"
-    of_hour = "filter (where hour = {hour} and {name} is not null)"
-    lab = _condense(timed.dropna(subset="file_id"), LAB_COUNTS, f"{first_sample} {of_hour}")
-    return weather.unionByName(lab).unionByName(_condense_river(timed))
-
-
-def _condense(hours: DataFrame, series: Sequence[str], snapshot: str) -> DataFrame:
-    """Aggregate all series of a day side by side, and only then give each its row."""
-
-    def figures(name: str) -> str:
-        whole_day = f"avg({name}) as mean_value, min({name}) as min_value, max({name}) as max_value"
-        snapshots = (f"{snapshot.format(name=name, hour=hour)} as {column}" for column, hour in _SNAPSHOTS.items())
-        return f"struct('{name}' as series, {whole_day}, {', '.join(snapshots)})"
-
-    days = hours.groupBy("site_id", "date").agg(F.expr(f"array({', '.join(map(figures, series))}) as figures"))
-    return days.select("site_id", "date", F.inline("figures")).dropna(subset="mean_value")
-
-
-def _condense_river(hours: DataFrame) -> DataFrame:
-    """A river value holds for its whole day, so all that matters is which hours the day has."""
-    days = hours.groupBy("site_id", "date", "river").agg(F.bit_or(hour_bit(F.col("ts"))).alias("hours"))
-    value = F.col("value")
-    return days.select("*", F.inline("river")).select(
-        "site_id",
-        "date",
-        F.col("code").alias("series"),
-        *(value.alias(name) for name in ("mean_value", "min_value", "max_value")),
-        *(F.when(has_hour(F.col("hours"), F.lit(hour)), value).alias(name) for name, hour in _SNAPSHOTS.items()),
+    river_code = F.get("river", F.col("position") - len(MEASURES))["code"]
+    name = F.when(F.col("position") < len(MEASURES), name_at(MEASURES, "position")).otherwise(river_code)
+    # Only lab counts can differ within an hour; the others get by with a cheaper aggregate.
+    measured = _condense(timed, F.concat(as_array(MEASURES), "river.value"), name, "max(if({now}, value, null))")
+    first_sample = f"min_by(value, struct({', '.join(SAMPLE_ORIGIN)})) filter (where {{now}})"
+    sampled = timed.dropna(subset="file_id")
+    return measured.union(_condense(sampled, as_array(LAB_COUNTS), name_at(LAB_COUNTS, "position"), first_sample))
+
+
+def _condense(hours: DataFrame, values: Column, name: Column, snapshot: str) -> DataFrame:
+    """Aggregate each of the ``values`` of an hour under the ``name`` of its position.
+
+    They are taken apart and summed within one generated loop, so only days are shuffled. All series side by side
+    would be too wide for generated code, and take three times as long.
+    """
+    cells = hours.select("*", F.posexplode(values).alias("position", "value")).dropna(subset="value")
+    return cells.groupBy("site_id", "date", name.alias("series")).agg(
+        F.avg("value").alias("mean_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        *(F.expr(snapshot.format(now=f"hour = {hour}")).alias(column) for column, hour in _SNAPSHOTS.items()),
     )
