@@ -12,6 +12,8 @@ _STARTUP_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run has several hundred stages, and a stream would compile them again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Growing a forest shuffles statistics for every node, and mostly waits for Java to serialise them.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
 }
 
 _DEFAULTS = {
