@@ -30,6 +30,11 @@ def with_header(files: DataFrame, separator_of: Callable[[Column], Column]) -> D
     return with_parsed(with_parsed(files, header_line=first), **layout).drop("header_line")
 
 
+def has_data_line() -> Column:
+    """Whether anything but blank lines follows the header of ``csv_text``."""
+    return F.col("csv_text").rlike(r"\A[ \t\r\n]*+[^\n]*+[ \t\r\n]*+(?!\z)")
+
+
 def position_of(*names: str) -> Column:
     """Where the ``header`` has the first present of these names, from 0; null if it has none."""
     return F.coalesce(*(F.nullif(F.array_position("header", name), F.lit(0)) for name in names)).cast("int") - 1

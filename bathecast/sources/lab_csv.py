@@ -46,6 +46,7 @@ def _with_reason(files: DataFrame) -> DataFrame:
         "not a yearly file": ~F.col("file_name").rlike(_YEARLY_FILE_NAME),
         "empty file": F.col("header").isNull(),
         **{f"no column {name}": ~F.array_contains("header", name.upper()) for name in _REQUIRED_COLUMNS},
+        "no data line": ~csv_text.has_data_line(),
     }
     return csv_text.with_header(files, _separator).withColumn("reason", first_that_applies(faults))
 

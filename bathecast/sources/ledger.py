@@ -53,8 +53,12 @@ class Intake:
     def with_contents(self, rows: DataFrame, id_column: str = "arrival") -> DataFrame:
         """The entries with the other columns of their marked ``rows``, and with their arrival in ``id_column``."""
         contents = self._pruned(rows).drop(*self.entries.drop("input_key").columns)
-        entries = growing(self.entries) if self.keys is None else F.broadcast(self.entries)
-        return contents.join(entries, "input_key").withColumn(id_column, F.col("arrival"))
+        if self.keys is None:
+            # Copies of an input merge before they are shuffled.
+            joined = contents.dropDuplicates(["input_key"]).join(growing(self.entries), "input_key")
+        else:
+            joined = contents.join(F.broadcast(self.entries), "input_key")
+        return joined.withColumn(id_column, F.col("arrival"))
 
     def record(self) -> None:
         """Note that these inputs have taken effect."""

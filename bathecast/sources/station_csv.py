@@ -66,6 +66,7 @@ def _with_reason(files: DataFrame) -> DataFrame:
         "derived rain totals": F.col("file_name").rlike(f"(?i){_DERIVED_FILE_MARK}"),
         "empty file": F.col("header").isNull(),
         "no time column": csv_text.position_of(_ISO_TIME_HEADER, *HOUR_STAMP_HEADERS).isNull(),
+        "no data line": ~csv_text.has_data_line(),
     }
     return csv_text.with_header(files, _separator).withColumn("reason", first_that_applies(faults))
 

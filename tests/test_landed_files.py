@@ -48,6 +48,8 @@ def test_five_kinds_of_files_give_a_prediction_once(spark, tmp_path, warehouse):
         "forecast_payloads/Bad%20S%C3%BCd/next_day/meteo.1.json": forecast(14, 0),
         "forecast_payloads/Bad Süd/next_day/meteo.2.json": forecast(15, 0)[:-1],
         "river_readings/Bad Süd/short.csv": river_export(1, 17).replace("Gewässer;", ""),
+        "station_files/7/kopf.csv": "MESS_DATUM;R1\r\n \n",
+        "weather_archives/sun/recent/kopf_00007_.zip": zipped({"produkt.txt": "MESS_DATUM;R1\n"}),
         **dict.fromkeys(EMPTY_FILES, ""),
     }
     write_files(tmp_path / "in", files)
@@ -60,8 +62,8 @@ def test_five_kinds_of_files_give_a_prediction_once(spark, tmp_path, warehouse):
     assert column(warehouse.features.read(), "dom_rain_24h", "date")[-3:] == [0, 24, 24]
     assert warehouse.forecasts.read().select("source_name", "timezone").collect() == [("meteo", "Europe/Berlin")]
     rejects = {
-        "station_files": {"leer.csv": "empty file"},
-        "archives": {"sd_00007_akt.zip": "empty archive"},
+        "station_files": {"leer.csv": "empty file", "kopf.csv": "no data line"},
+        "archives": {"sd_00007_akt.zip": "empty archive", "kopf_00007_.zip": "no data line"},
         "lab_files": {"messungen_2024.csv": "empty file"},
         "river_files": {"leer.csv": "empty file", "short.csv": "no column gewaesser"},
         "forecast_payloads": {"leer.json": "empty payload", "meteo.2.json": "malformed JSON"},
