@@ -12,8 +12,6 @@ _STARTUP_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run has several hundred stages, and a stream would compile them again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Growing a forest shuffles statistics for every node, and mostly waits for Java to serialise them.
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
 }
 
 _DEFAULTS = {
@@ -24,6 +22,9 @@ _DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+# Listing folders in a job of its own pays only where other machines can help.
+_LOCAL_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "100000"}
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -41,9 +42,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     # Spark's fixed 200 partitions are too many for one machine, and too few for a large cluster.
     cores = spark.sparkContext.defaultParallelism
     partitions = cores if is_local(spark) else max(200, 4 * cores)
-    # Listing many folders would otherwise take a task for each.
-    counts = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
-    for name, value in (_DEFAULTS | dict.fromkeys(counts, str(partitions))).items():
+    sized = {"spark.sql.shuffle.partitions": str(partitions)}
+    for name, value in (_DEFAULTS | sized | (_LOCAL_DEFAULTS if is_local(spark) else {})).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -92,7 +92,7 @@ class Ledger:
             places = {"arrival": F.greatest("arrival", "seen.arrival"), "revision": F.expr("nvl(seen.revision + 1, 0)")}
             entries = changed.withColumns(places).drop("seen")
         entries = checkpoint(entries.orderBy("arrival", "input_key").limit(limit) if limit else entries)
-        keys = [row[0] for row in entries.select("input_key").take(_MOST_NAMED_INPUTS + 1)]
+        keys = [row[0] for row in entries.select("input_key").coalesce(1).take(_MOST_NAMED_INPUTS + 1)]
         return Intake(self.table, entries, keys if len(keys) <= _MOST_NAMED_INPUTS else None, is_first and not limit)
 
     def batches(self, offered: DataFrame, size: int | None = None) -> Iterator[Intake]:
