@@ -80,7 +80,7 @@ class Page:
     def to_cell(self) -> bytes:
         return _to_cell(ids=self.ids, earlier_copies=self.earlier_copies, **self.codes)
 
-    def survey(self, ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def screen(self, ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query, from the codes alone: its ``k`` best lower bounds, and its best upper bound."""
         parts = [(_greatest(lows, k), highs.max(axis=1)) for lows, highs in self._bounds(ids, queries, k)]
         return tuple(map(np.concatenate, zip(*parts, strict=True)))
@@ -169,11 +169,11 @@ def page_visits(
     if k < 1:
         raise ValueError("k must be at least 1.")
     asked = queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
-    surveyed = checkpoint(_survey(pages.select("page", "codes"), asked, method, k, block_components, shelf_bytes))
+    screened = checkpoint(_screen(pages.select("page", "codes"), asked, method, k, block_components, shelf_bytes))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("floor")))
-    lows = surveyed.select("query_id", F.explode("lows").alias("floor")).withColumn("place", place)
+    lows = screened.select("query_id", F.explode("lows").alias("floor")).withColumn("place", place)
     floors = lows.where(F.col("place") == k).join(growing(asked.withColumnRenamed("vec_id", "query_id")), "query_id")
-    prospects = surveyed.join(growing(floors), "query_id").select("*", F.inline("prospects"))
+    prospects = screened.join(growing(floors), "query_id").select("*", F.inline("prospects"))
     return checkpoint(prospects.where(F.col("high") >= F.col("floor")).select("page", "query_id", "vector", "floor"))
 
 
@@ -192,7 +192,7 @@ def with_width(vectors: np.ndarray, width: int) -> np.ndarray:
     return np.pad(vectors, [*[(0, 0)] * (vectors.ndim - 1), (0, width - vectors.shape[-1])])
 
 
-def _survey(
+def _screen(
     codes: DataFrame, queries: DataFrame, method: Method, k: int, block_components: int, shelf_bytes: int
 ) -> DataFrame:
     """Per query and shelf: the ``k`` best ``lows``, and as ``prospects`` the pages that reach the least of them."""
@@ -202,7 +202,7 @@ def _survey(
         for block in (_from_cell(cell) for batch in blocks for cell in batch["queries"]):
             lows, highs = np.full((len(block["ids"]), k), -np.inf), np.empty((len(block["ids"]), len(pages)))
             for at, page in enumerate(pages):
-                own_lows, highs[:, at] = page.survey(**block, k=k)
+                own_lows, highs[:, at] = page.screen(**block, k=k)
                 lows = _greatest(np.hstack([lows, own_lows]), k)
             reaches = highs >= lows.min(axis=1, keepdims=True)
             prospects = pa.StructArray.from_arrays([numbers[reaches.nonzero()[1]], highs[reaches]], ["page", "high"])
