@@ -6,7 +6,7 @@ from typing import Any
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -30,9 +30,9 @@ class SuppliedModel:
     The model is one of these:
 
     - A formula over the features: a ``Column``, SQL text, or a function that is given them as Columns.
-    - A Spark ML ``Transformer``, such as a ``PipelineModel``. One that has a ``featuresCol`` gets the features
-      as that vector, with NaN for null. Its output is in ``output_column``, by default its prediction; of a
-      vector, such as ``probability``, the last entry counts.
+    - A Spark ML ``Transformer``, such as a ``PipelineModel``. One that starts from a ``featuresCol`` gets the
+      features as that vector, with NaN for null. Its output is in ``output_column``, by default its
+      prediction; of a vector, such as ``probability``, the last entry counts.
     - Any object whose ``predict`` takes a pandas DataFrame, as those of scikit-learn do. It is sent to the
       tasks, and called there on batches of rows.
 
@@ -98,13 +98,14 @@ class SuppliedModel:
         return predict(F.struct(*columns))
 
     def _transformed(self, aligned: DataFrame) -> DataFrame:
-        def setting(name: str) -> str | None:
-            return self.model.getOrDefault(name) if self.model.hasParam(name) else None
+        def setting(stage: Transformer, name: str) -> str | None:
+            return stage.getOrDefault(name) if stage.hasParam(name) else None
 
-        if vector := setting("featuresCol"):
+        stages = self.model.stages if isinstance(self.model, PipelineModel) else [self.model]
+        if vector := setting(stages[0], "featuresCol"):
             assembler = VectorAssembler(inputCols=list(self.features), outputCol=vector, handleInvalid="keep")
             aligned = assembler.transform(aligned)
-        output = F.col(self.output_column or setting("predictionCol") or "prediction")
+        output = F.col(self.output_column or setting(stages[-1], "predictionCol") or "prediction")
         outputs = self.model.transform(aligned).select("_day", output.alias("output"))
         if isinstance(outputs.schema["output"].dataType, VectorUDT):
             return outputs.withColumn("output", F.element_at(vector_to_array("output"), -1))

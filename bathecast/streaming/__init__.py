@@ -2,5 +2,6 @@
 
 Corrections may come months late, so there are no watermarks and the state lives in the tables. Every
 batch is merged by key and order of arrival. A batch that is replayed after a stop therefore changes
-nothing, and neither does the way that rows are cut into batches.
+nothing, and neither does the way that rows are cut into batches. Raw files are compared with a
+ledger, so that one which is overwritten in place is taken up again.
 """

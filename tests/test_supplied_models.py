@@ -3,7 +3,7 @@
 import math
 
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -54,7 +54,7 @@ def test_truth_values_and_probabilities_decide_from_a_half(days):
     labelled = VectorAssembler(inputCols=["sun"], outputCol="x").transform(days)
     bare = LogisticRegression(featuresCol="x", maxIter=10).fit(labelled.selectExpr("x", "int(sun > 15) AS label"))
     assert verdicts("sun > 15") == verdicts("sun / 40") == verdicts(bare) == [False, True, True, True]
-    assert verdicts(bare, output_column="probability") == [False, True, True, True]
+    assert verdicts(PipelineModel([bare]), output_column="probability") == [False, True, True, True]
     assert verdicts(F.lit(math.nan)) == [None] * 4
 
 
