@@ -7,6 +7,7 @@ often it was taken up before. A job records an intake last, so whatever a stop i
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ MARKS = ("input_key", "delivery", "arrival", "revision")
 # This many inputs can be named in a filter, which Spark applies before it opens any file.
 _MOST_NAMED_INPUTS = 20_000
 
+# A ledger consists of at most this many writes.
+_VERSIONS_PER_REWRITE = 24
+
 
 def marked(rows: DataFrame, id_column: str) -> DataFrame:
     """Rows with the ``MARKS``. Those that have none never change, and are told apart and ordered by their id."""
@@ -30,17 +34,25 @@ def marked(rows: DataFrame, id_column: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Intake:
-    """Inputs that are new or have changed, one row of ``entries`` each. It is false if there are none.
+class Selection:
+    """Some inputs, one row of ``entries`` each. It is false if there are none.
 
     ``keys`` lists them if they are few. If it ``is_all`` that was offered, nothing needs to be left out.
     """
 
-    ledger: Table
     entries: DataFrame
     keys: list[int] | None
     is_all: bool
 
+    @classmethod
+    def of(cls, entries: DataFrame, is_all: bool = False, **fields) -> Self:
+        """Settle on marked inputs that come without their contents, each once."""
+        if "offered_arrival" not in entries.columns:
+            entries = entries.withColumn("offered_arrival", F.col("arrival"))
+        entries = checkpoint(entries)
+        keys = [row[0] for row in entries.select("input_key").coalesce(1).take(_MOST_NAMED_INPUTS + 1)]
+        return cls(entries, keys if len(keys) <= _MOST_NAMED_INPUTS else None, is_all, **fields)
+
     def __bool__(self) -> bool:
         return self.keys != []
 
@@ -60,11 +72,6 @@ class Intake:
             joined = contents.join(F.broadcast(self.entries), "input_key")
         return joined.withColumn(id_column, F.col("arrival"))
 
-    def record(self) -> None:
-        """Note that these inputs have taken effect."""
-        if self:
-            self.ledger.replace_groups(self.entries.select(*MARKS), self.entries, ["input_key"])
-
     def _pruned(self, rows: DataFrame) -> DataFrame:
         if self.is_all:
             return rows
@@ -73,32 +80,63 @@ class Intake:
         return rows.where(f"input_key IN ({', '.join(f'{key}L' for key in self.keys)})" if self.keys else "false")
 
 
+@dataclass(frozen=True)
+class Intake(Selection):
+    """Inputs that are new to a ``ledger`` or have changed."""
+
+    ledger: "Ledger"
+
+    def record(self) -> None:
+        """Note that these inputs have taken effect."""
+        if self:
+            self.ledger.add(self.entries)
+
+    def parts(self, size: int | None) -> Iterator["Intake"]:
+        """The same inputs in the order of their arrival, ``size`` at a time."""
+        if not size or (self.keys is not None and len(self.keys) <= size):
+            yield from [self] if self else []
+            return
+        rest, place = self.entries, F.array("arrival", "input_key")
+        while part := Intake.of(rest.orderBy(place).limit(size), ledger=self.ledger):
+            yield part
+            rest = self.entries.where(place > F.lit(part.entries.agg(F.max(place)).first()[0]))
+
+
 class Ledger:
-    """The marks of all inputs that one job has taken up."""
+    """The marks of all inputs that one job has taken up. Of an input's marks, those of its last revision count."""
 
     def __init__(self, table: Table) -> None:
         self.table = table
 
-    def unseen(self, offered: DataFrame, limit: int | None = None) -> Intake:
-        """The new and changed ones among marked inputs, which come without their contents; the first ``limit``.
+    def unseen(self, offered: DataFrame) -> Intake:
+        """The new and changed ones among marked inputs, which come without their contents.
 
         A changed input ranks after its earlier delivery, even if it carries an earlier time.
         """
         entries = offered.dropDuplicates(["input_key"]).withColumn("offered_arrival", F.col("arrival"))
-        is_first = not self.table.exists()
-        if not is_first:
-            seen = self.table.read().select("input_key", F.struct(*MARKS).alias("seen"))
-            changed = entries.join(seen, "input_key", "left").where("NOT delivery <=> seen.delivery")
-            places = {"arrival": F.greatest("arrival", "seen.arrival"), "revision": F.expr("nvl(seen.revision + 1, 0)")}
-            entries = changed.withColumns(places).drop("seen")
-        entries = checkpoint(entries.orderBy("arrival", "input_key").limit(limit) if limit else entries)
-        keys = [row[0] for row in entries.select("input_key").coalesce(1).take(_MOST_NAMED_INPUTS + 1)]
-        return Intake(self.table, entries, keys if len(keys) <= _MOST_NAMED_INPUTS else None, is_first and not limit)
+        if not self.table.exists():
+            return Intake.of(entries, is_all=True, ledger=self)
+        seen = self._latest_marks().select("input_key", F.struct(*MARKS).alias("seen"))
+        changed = entries.join(seen, "input_key", "left").where("NOT delivery <=> seen.delivery")
+        places = {"arrival": F.greatest("arrival", "seen.arrival"), "revision": F.expr("nvl(seen.revision + 1, 0)")}
+        return Intake.of(changed.withColumns(places).drop("seen"), ledger=self)
 
     def batches(self, offered: DataFrame, size: int | None = None) -> Iterator[Intake]:
-        """All unseen inputs, ``size`` at a time. A batch is recorded once the loop has come back for the next."""
-        while intake := self.unseen(offered, size):
+        """All unseen inputs, ``size`` at a time. A batch is recorded once the loop has come back for the next.
+
+        The offer is compared with the ledger once, however many batches it takes.
+        """
+        for intake in self.unseen(offered).parts(size):
             yield intake
             intake.record()
-            if not size or (intake.keys and len(intake.keys) < size):
-                return
+
+    def add(self, entries: DataFrame) -> None:
+        """Append marks, which costs as much as they are many. Now and then, the superseded ones are dropped."""
+        self.table.append(entries.select(*MARKS))
+        version, _ = self.table.changes_since(0)
+        if version % _VERSIONS_PER_REWRITE == 0:
+            self.table.replace(self._latest_marks())
+
+    def _latest_marks(self) -> DataFrame:
+        latest = (F.max_by(mark, "revision").alias(mark) for mark in MARKS if mark != "input_key")
+        return self.table.read().groupBy("input_key").agg(*latest)

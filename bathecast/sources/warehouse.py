@@ -67,6 +67,7 @@ class Warehouse:
         self.river_sizes = table("silver/river_sizes")
         self.river_days = table("silver/river_days", *by_period("date", "site_id"))
         self.input_river_days = table("silver/input_river_days", *by_period("date", "site_id"))
+        self.river_sources = table("silver/river_sources")
         self.river_series = table("silver/river_series")
 
         self.site_hours = table("gold/site_hours")
@@ -141,9 +142,16 @@ class Warehouse:
 
         ``rows`` replace what was set aside before. If they were found ``among`` some inputs only, they replace just
         what those had caused, by ``input_key``. So nothing is listed twice, and a mended file is listed no longer.
+        Inputs that neither have nor had a fault leave the table as it is.
         """
         table = self.rejects(name)
-        stored = table.replace(rows) if among is None else table.replace_groups(rows, among, ["input_key"])
+        if among is None or not table.exists():
+            stored = table.replace(rows)
+        else:
+            stored = table.read()
+            earlier = stored.join(among, "input_key", "left_semi")
+            if not rows.select("input_key").union(earlier.select("input_key")).isEmpty():
+                stored = table.replace_groups(rows, among, ["input_key"])
         counts = dict(stored.groupBy("reason").count().collect())
         if counts:
             log.info("Set aside in rejects/%s: %s", name, counts)
