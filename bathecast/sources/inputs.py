@@ -8,7 +8,7 @@ from bathecast.runtime import small_table
 from bathecast.sources import landed_files, schemas
 from bathecast.sources.filesystem import Folder
 from bathecast.sources.landed_files import read_files
-from bathecast.sources.ledger import MARKS, Intake
+from bathecast.sources.ledger import MARKS, Selection
 from bathecast.sources.river_csv import RiverExports
 
 
@@ -98,12 +98,20 @@ class Inputs:
         """A number that changes whenever a file of these tables does."""
         return self.files_of(*names).selectExpr("bit_xor(xxhash64(input_key, delivery))").first()[0]
 
-    def readings_in(self, files: Intake) -> DataFrame:
+    def readings_in(self, files: Selection) -> DataFrame:
         """The readings in some of the table's files. The others are not opened."""
         if not Folder(self.spark, self.folder).has("weather_readings.parquet"):
             return self.readings
         return files.narrow(landed_files.with_file_marks(self.readings)).drop(*MARKS)
 
+    def river_lines_in(self, files: Selection) -> DataFrame:
+        """The river readings in some of the table's files, with their ``input_key``. The others are not opened."""
+        if folder := self._loose_files("river_readings"):
+            exports = RiverExports(self.spark, folder, files)
+            return exports.lines_of(exports.files.where("reason IS NULL"))
+        lines = self._table("river_readings", schemas.RIVER_READINGS)
+        return files.narrow(landed_files.with_file_marks(lines)).select(*lines.columns, "input_key")
+
     def _table(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
 

@@ -7,7 +7,7 @@ from bathecast.functions.text import first_that_applies, non_empty
 from bathecast.operators.joins import salted_lookup
 from bathecast.runtime import checkpoint
 from bathecast.sources import csv_text, landed_files
-from bathecast.sources.ledger import MARKS, Intake
+from bathecast.sources.ledger import MARKS, Intake, Selection
 
 # Our columns and the header spellings under which an export has them.
 _HEADERS = {
@@ -28,15 +28,15 @@ _MOST_BROADCAST_FILES = 100_000
 class RiverExports:
     """A folder of exports. Spark's CSV reader splits large files; columns are bound by each file's header.
 
-    An export without the column ``site_id`` belongs to the site after which its subfolder is named. Given an
-    ``intake`` from a landing folder, only its exports are opened. ``files`` has a row for each, with the
-    ``reason`` if it is refused.
+    An export without the column ``site_id`` belongs to the site after which its subfolder is named. If some
+    are ``chosen``, such as the intake from a landing folder, only those are opened. ``files`` has a row for each,
+    with the ``reason`` if it is refused.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, intake: Intake | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str, chosen: Selection | None = None) -> None:
         self._spark = spark
         self._folder = folder
-        self._intake = intake
+        self._chosen = chosen
         self.files = checkpoint(_with_layout(self._listing().join(self._header_lines(), "input_key", "left")))
 
     def lines(self) -> DataFrame:
@@ -59,9 +59,9 @@ class RiverExports:
         return self.files.dropna(subset="reason").select(*_FILE_COLUMNS, "input_key", "reason")
 
     def _listing(self) -> DataFrame:
-        if self._intake is not None:
-            return self._intake.entries.where("kind = 'river'").select(*_FILE_COLUMNS, *MARKS)
-        files = landed_files.with_names(landed_files.read_files(self._spark, self._folder))
+        if isinstance(self._chosen, Intake):
+            return self._chosen.entries.where("kind = 'river'").select(*_FILE_COLUMNS, *MARKS)
+        files = self._narrowed(landed_files.with_names(landed_files.read_files(self._spark, self._folder)))
         site = F.nullif("folder", F.lit(self._folder.rstrip("/").rpartition("/")[2]))
         return files.withColumn("site_id", site).select(*_FILE_COLUMNS, *MARKS)
 
@@ -72,8 +72,10 @@ class RiverExports:
         return numbered.groupBy("input_key").agg(F.min_by("value", "read_order").alias("csv_text"))
 
     def _wanted(self, scan: DataFrame) -> DataFrame:
-        rows = landed_files.with_file_marks(scan)
-        return rows if self._intake is None else self._intake.narrow(rows)
+        return self._narrowed(landed_files.with_file_marks(scan))
+
+    def _narrowed(self, rows: DataFrame) -> DataFrame:
+        return rows if self._chosen is None else self._chosen.narrow(rows)
 
 
 def _with_layout(files: DataFrame) -> DataFrame:
