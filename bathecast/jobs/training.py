@@ -190,8 +190,8 @@ def choose_best_candidate(dataset: DataFrame, warehouse: Warehouse) -> None:
 
 def _save_winner(ranking: DataFrame, fits: comparison.Fits, split: Split, warehouse: Warehouse) -> Classifier:
     name = ranking.where("rank = 1").first()["name"]
-    winner = fits[name, split.holdout]
-    record = {"name": name, **winner.to_record(f"{warehouse.best_candidate.path}/forests/{uuid.uuid4().hex}")}
+    winner = fits[name, split.holdout].stored(f"{warehouse.best_candidate.path}/forests/{uuid.uuid4().hex}")
+    record = {"name": name, **winner.to_record()}
     warehouse.best_candidate.replace(small_table(warehouse.spark, [record], f"name string, {RECORD_SCHEMA}"))
     return winner
 
