@@ -12,6 +12,13 @@ _STARTUP_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run has several hundred stages, and a stream would compile them again for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark would keep the plans and figures of a thousand finished queries, even without a page to show them.
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.ui.retainedJobs": "100",
+    "spark.ui.retainedStages": "100",
+    # Until they are full, these pools start a thread for each stage, however many of theirs are idle.
+    "spark.sql.shuffleExchange.maxThreadThreshold": "64",
+    "spark.sql.resultQueryStage.maxThreadThreshold": "64",
 }
 
 _DEFAULTS = {
