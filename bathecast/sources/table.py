@@ -39,6 +39,7 @@ class Table:
     """A stored table. Changes read and rewrite only the partitions that they touch.
 
     With ``compact``, rows are first shuffled into few, large files per partition, which pays if there are many.
+    Rows that are stored beside earlier ones take their column types, or are refused, by the rules of ``INSERT``.
     """
 
     def __init__(self, spark: SparkSession, path: str, *levels: Level, compact: bool = True) -> None:
@@ -143,6 +144,9 @@ class Table:
         holds = None if base is None or partitions is None else sorted(set(partitions))
         if holds == []:
             return self._read(base)
+        kept = [_without(write, holds or ()) for write in base["writes"]] if base and (append or holds) else []
+        columns = StructType.fromJson(base["schema"]) if kept else StructType()
+        rows = _in_types_of(columns, rows)
         laid_out = rows.selectExpr("*", *(f"string({level.expression}) AS {level.name}" for level in self._levels))
         if holds:
             laid_out = laid_out.where(_joined(self._names).isin(holds))
@@ -152,8 +156,6 @@ class Table:
         new = {"name": uuid.uuid4().hex, "version": base["number"] + 1 if base else 1, "holds": holds, "superseded": []}
         laid_out.write.partitionBy(*self._names).parquet(f"{self.path}/data/write={new['name']}")
 
-        kept = [_without(write, holds or ()) for write in base["writes"]] if base and (append or holds) else []
-        columns = StructType.fromJson(base["schema"]) if kept else StructType()
         added = [field for field in rows.schema if field.name not in columns.names]
         note = Notes(self.spark, f"{self.path}/commits").publish(
             base,
@@ -164,6 +166,12 @@ class Table:
         return self._read(note)
 
 
+def _in_types_of(stored: StructType, rows: DataFrame) -> DataFrame:
+    """Files that disagree on the type of a column could not be read together."""
+    wanted = StructType([stored[field.name] if field.name in stored.names else field for field in rows.schema])
+    return rows if wanted.simpleString() == rows.schema.simpleString() else rows.to(wanted.toNullable())
+
+
 def _joined(expressions: Sequence[str]) -> Column:
     """The name of a partition. As in folder names, null and empty values are the same."""
     return F.concat_ws("/", *(F.expr(f"coalesce(string({expression}), '')") for expression in expressions))
