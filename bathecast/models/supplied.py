@@ -7,9 +7,10 @@ from typing import Any
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import RFormulaModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.tuning import CrossValidatorModel, TrainValidationSplitModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +31,10 @@ class SuppliedModel:
     The model is one of these:
 
     - A formula over the features: a ``Column``, SQL text, or a function that is given them as Columns.
-    - A Spark ML ``Transformer``, such as a ``PipelineModel``. One that starts from a ``featuresCol`` gets the
-      features as that vector, with NaN for null. Its output is in ``output_column``, by default its
-      prediction; of a vector, such as ``probability``, the last entry counts.
+    - A Spark ML ``Transformer``, such as a ``PipelineModel`` or the result of a parameter search. If its first
+      step reads a single column that is no feature, it gets the features as that vector, with NaN for null. Its
+      output is in ``output_column``, by default that of its last step; of a vector, such as ``probability``, the
+      last entry counts.
     - Any object whose ``predict`` takes a pandas DataFrame, as those of scikit-learn do. It is sent to the
       tasks, and called there on batches of rows.
 
@@ -98,15 +100,28 @@ class SuppliedModel:
         return predict(F.struct(*columns))
 
     def _transformed(self, aligned: DataFrame) -> DataFrame:
-        def setting(stage: Transformer, name: str) -> str | None:
-            return stage.getOrDefault(name) if stage.hasParam(name) else None
-
-        stages = self.model.stages if isinstance(self.model, PipelineModel) else [self.model]
-        if vector := setting(stages[0], "featuresCol"):
+        steps = _steps(self.model)
+        vector = _setting(steps[0], "inputCol", "featuresCol")
+        # For an R formula, featuresCol is what it makes and not what it reads.
+        if vector and vector not in self.features and not isinstance(steps[0], RFormulaModel):
             assembler = VectorAssembler(inputCols=list(self.features), outputCol=vector, handleInvalid="keep")
             aligned = assembler.transform(aligned)
-        output = F.col(self.output_column or setting(stages[-1], "predictionCol") or "prediction")
+        output = F.col(self.output_column or _setting(steps[-1], "predictionCol", "outputCol") or "prediction")
         outputs = self.model.transform(aligned).select("_day", output.alias("output"))
         if isinstance(outputs.schema["output"].dataType, VectorUDT):
             return outputs.withColumn("output", F.element_at(vector_to_array("output"), -1))
         return outputs
+
+
+def _steps(model: Transformer) -> list[Transformer]:
+    """A model's steps in their order, through nested pipelines and the winners of parameter searches."""
+    if isinstance(model, CrossValidatorModel | TrainValidationSplitModel):
+        return _steps(model.bestModel)
+    if isinstance(model, PipelineModel):
+        return [step for stage in model.stages for step in _steps(stage)]
+    return [model]
+
+
+def _setting(step: Transformer, *names: str) -> str | None:
+    """The value of the first of these parameters that has one."""
+    return next((step.getOrDefault(name) for name in names if step.hasParam(name) and step.isDefined(name)), None)

@@ -5,8 +5,9 @@ import math
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Binarizer, Imputer, IndexToString, RFormula, StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import CrossValidatorModel
 from pyspark.sql import functions as F
 
 from bathecast import cli
@@ -58,6 +59,32 @@ def test_truth_values_and_probabilities_decide_from_a_half(days):
     assert verdicts(F.lit(math.nan)) == [None] * 4
 
 
+@pytest.mark.parametrize("shape", ["scaled", "nested", "tuned", "formula", "imputed"])
+def test_a_pipeline_gets_a_vector_or_columns_as_its_first_step_needs(days, shape):
+    assembler, regression = VectorAssembler(inputCols=["sun"], outputCol="raw"), LinearRegression(featuresCol="raw")
+    labelled = days.selectExpr("double(sun)", "20 * sun AS label")
+    assembled, scaler = assembler.transform(labelled), StandardScaler(inputCol="raw", outputCol="features")
+    fit = {
+        "scaled": lambda: Pipeline(stages=[scaler, LinearRegression()]).fit(assembled),
+        "nested": lambda: Pipeline(stages=[Pipeline(stages=[regression.setPredictionCol("count")])]).fit(assembled),
+        "tuned": lambda: CrossValidatorModel(regression.fit(assembled)),
+        "formula": lambda: Pipeline(stages=[RFormula(formula="label ~ sun"), LinearRegression()]).fit(labelled),
+        "imputed": lambda: Pipeline(
+            stages=[Imputer(inputCols=["sun"], outputCols=["sun"]), assembler, regression]
+        ).fit(labelled),
+    }
+    scores = SuppliedModel("own", "ecoli", ["sun"], fit[shape]()).score(days)
+    assert column(scores, "score", "feature_date") == pytest.approx([200, 400, 600, 800])
+
+
+def test_the_last_step_of_a_pipeline_gives_its_output(days):
+    """Here class 0 stands for the label 1, as it does when a string indexer finds that the more frequent."""
+    classes = Binarizer(threshold=35, inputCol="sun", outputCol="prediction")
+    labels = IndexToString(inputCol="prediction", outputCol="pos_neg", labels=["1", "0"])
+    scores = SuppliedModel("own", "pos_neg", ["sun"], PipelineModel([classes, labels])).score(days)
+    assert column(scores, "prediction", "feature_date") == [True, True, True, False]
+
+
 @pytest.mark.parametrize(
     ("target", "features", "complaint"),
     [("entro", ["rain"], "target"), ("ecoli", [], "at least one"), ("ecoli", ["rain", "rain"], "twice")],
