@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from bathecast.functions.numbers import is_finite
 from bathecast.llm.paged_search import Arrays, Method, Scanner, as_matrix, build_pages, search_pages, with_width
-from bathecast.runtime import small_table
+from bathecast.runtime import checkpoint, small_table
 
 _CLUSTERING_STEPS = 8
 # More than single precision loses in an estimate of a cosine.
@@ -117,7 +117,7 @@ class OneBitIndex:
         if min(min_bits, centres, sample_rows) < 1:
             raise ValueError("min_bits, centres and sample_rows must be at least 1.")
         usable = _usable(vectors)
-        width = usable.agg(F.max(F.size("vector"))).first()[0] or 1
+        width = _width(usable)
         if width > max_dimensions:
             raise ValueError(f"A vector has {width} dimensions, more than max_dimensions={max_dimensions}.")
         drawn = usable.orderBy(F.xxhash64("vec_id", "vector"), "vec_id").limit(sample_rows).toArrow()
@@ -125,6 +125,19 @@ class OneBitIndex:
         codes = OneBitCodes.fit(sample, 64 * math.ceil(max(min_bits, width) / 64), centres, seed)
         return cls(codes, build_pages(usable, codes, page_components))
 
+    def extended(self, vectors: DataFrame, page_components: int = 1 << 20) -> "OneBitIndex":
+        """This index with further rows on pages of their own. No earlier row is coded again.
+
+        Rotation and centres stay. Rows far from all centres get wider bounds, and so are reranked more often.
+        An id that is already indexed counts as a repeated row. Vectors wider than the index are an error.
+        """
+        usable, dimensions = _usable(vectors), len(self.codes.rotation)
+        if (width := _width(usable)) > dimensions:
+            raise ValueError(f"A vector has {width} dimensions, but the index was built for {dimensions}.")
+        first_free = self.pages.agg(F.zeroifnull(F.max("page") + 1)).first()[0]
+        added = build_pages(usable, self.codes, page_components).withColumn("page", F.col("page") + first_free)
+        return replace(self, pages=self.pages.unionByName(added))
+
     def nearest(
         self,
         queries: DataFrame,
@@ -146,6 +159,17 @@ class OneBitIndex:
         method = replace(self.codes, deviations=deviations)
         return search_pages(self.pages, _usable(queries), method, k, block_components, shelf_bytes)
 
+    def recall(self, queries: DataFrame, k: int = 5, deviations: float = OneBitCodes.deviations) -> float:
+        """The share of the queries' true ``k`` nearest rows that :meth:`nearest` finds; 1 if there are none.
+
+        By the Cauchy-Schwarz inequality, no estimate is off by more than the root of ``bits - 1`` standard errors.
+        A search that wide gives the truth. It reads nearly every vector, so ask it with a sample of the queries.
+        """
+        certain = math.sqrt(self.codes.rotation.shape[1] - 1)
+        found, true = (self.nearest(queries, k, reach).select("query_id", "vec_id") for reach in (deviations, certain))
+        true = checkpoint(true)
+        return 1 - true.exceptAll(found).count() / max(true.count(), 1)
+
     def save(self, path: str) -> None:
         """Write the index into a new folder."""
         matrices = {"rotation": self.codes.rotation, "centres": self.codes.centres}
@@ -166,6 +190,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & has_direction)
 
 
+def _width(vectors: DataFrame) -> int:
+    return vectors.agg(F.max(F.size("vector"))).first()[0] or 1
+
+
 def _rescaled(vectors: np.ndarray) -> np.ndarray:
     """Vectors times a power of two, which loses nothing, such that their squares neither overflow nor vanish."""
     doubles = vectors.astype(np.float64)

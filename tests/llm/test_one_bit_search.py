@@ -77,6 +77,26 @@ def test_recall_holds_in_a_crowd_of_near_copies_over_many_pages(spark, tmp_path)
     assert recall(found, brute_force(rows, rows[:40], 5)) >= 0.98
 
 
+def test_an_extended_index_finds_earlier_rows_and_later_ones_from_elsewhere(spark):
+    exact = np.random.default_rng(5).normal(size=(600, 12))
+    exact[300:] += 2
+    rows = list(enumerate(exact.tolist()))
+    vectors = table(spark, SCHEMA, [*rows, (600, None)])
+    index = OneBitIndex.build(vectors.where("vec_id < 300")).extended(vectors.where("vec_id >= 300"))
+    found = index.extended(vectors.limit(0)).nearest(vectors.where("vec_id % 20 = 0")).collect()
+    assert len(found) == 150 and recall(found, brute_force(rows, rows[::20], 5)) >= 0.98
+    with pytest.raises(ValueError, match="built for 12"):
+        index.extended(table(spark, SCHEMA, [(601, [1.0] * 13)]))
+
+
+def test_the_measured_recall_is_that_against_brute_force(spark):
+    rows = list(enumerate(np.random.default_rng(6).normal(size=(500, 48)).tolist()))
+    vectors = table(spark, SCHEMA, rows)
+    index, queries = OneBitIndex.build(vectors, min_bits=64), vectors.where("vec_id < 30")
+    wanted = recall(index.nearest(queries, deviations=0).collect(), brute_force(rows, rows[:30], 5))
+    assert wanted < 0.9 and index.recall(queries, deviations=0) == pytest.approx(wanted)
+
+
 def test_ties_repeats_ragged_and_unusable_rows(spark):
     rows = [(n, [1.0, 2.0]) for n in range(12)] + [(20, [-1.0]), (21, [0.0, 0.0, 5.0]), (22, [2.0, 4.0, 0.0])]
     repeated = [(20, [-1.0])]
