@@ -9,11 +9,11 @@ from bathecast.catalog import CATEGORIES, HISTORY_START, READING_FIELDS
 from bathecast.functions.calendar import in_utc
 from bathecast.functions.numbers import clipped
 from bathecast.functions.text import first_that_applies, station_in_file_name
-from bathecast.functions.times import hour_stamp, wall_time
+from bathecast.functions.times import hour_stamp, is_full_hour, wall_time
 from bathecast.operators.columns import with_parsed
-from bathecast.operators.grid import hour_grid
-from bathecast.operators.joins import growing, salted_lookup
-from bathecast.plans.readings import HOUR_KEY, READING_KEY, align_categories
+from bathecast.operators.grid import absent_hours
+from bathecast.operators.joins import salted_lookup
+from bathecast.plans.readings import READING_KEY, align_categories
 from bathecast.sources import archives as archive_files
 from bathecast.sources.ledger import marked
 from bathecast.sources.listings import with_archive_links
@@ -124,11 +124,12 @@ def clipped_hours(readings: DataFrame) -> DataFrame:
 
 
 def complete_hours(readings: DataFrame, now: datetime) -> DataFrame:
-    """The clipped hours of every station on the whole grid since the start of history, empty ones included."""
-    grid = hour_grid(reporting_stations(readings), HISTORY_START, grid_end(now))
-    return grid.join(growing(clipped_hours(readings)), list(HOUR_KEY), "left")
+    """The clipped hours of every station on the whole grid since the start of history, empty ones included.
 
-
-def reporting_stations(readings: DataFrame) -> DataFrame:
-    """The stations that delivered a known category, at whatever time."""
-    return readings.where(F.col("category").isin(*CATEGORIES)).select("station_id").distinct()
+    The empty hours are worked out day by day, and are never shuffled.
+    """
+    last = grid_end(now)
+    on_grid = F.col("ts").between(wall_time(HISTORY_START), wall_time(last)) & is_full_hour(F.col("ts"))
+    delivered = clipped_hours(readings.where(on_grid & F.isnotnull("station_id")))
+    empty = absent_hours(readings.where(F.col("category").isin(*CATEGORIES)), ["station_id"], HISTORY_START, last)
+    return delivered.unionByName(empty, allowMissingColumns=True)
