@@ -1,8 +1,12 @@
 """Made-up station lines in any number."""
 
+from datetime import datetime, timedelta
+from random import Random
+
 from pyspark.sql import DataFrame, SparkSession
 
-from bathecast.catalog import CATEGORIES, CATEGORY_MEASURES, SOLAR_TIME
+from bathecast.catalog import CATEGORIES, CATEGORY_MEASURES, READING_FIELDS, SOLAR_TIME
+from tests.support.rows import table
 
 
 def station_lines(spark: SparkSession, days: int) -> DataFrame:
@@ -18,3 +22,24 @@ def station_lines(spark: SparkSession, days: int) -> DataFrame:
         *(value.format(hours, number, name=name) for number, names in owners for name in names),
         f"string(null) as {SOLAR_TIME}",
     )
+
+
+def odd_station_lines(spark: SparkSession) -> DataFrame:
+    """Keyed readings in no order, in several tasks, which revise each other and have deliberately corrupted cells."""
+    texts = [" 1.5", "-2", "-999", "-998.5", "+.25\r\n", "\t3.", "1E2", "1e-999", "0", "1e999", "1e", "1 2", "."]
+    texts += [None, "", "1;2", ";", "NaN", "7d", "1_0", "0x1", "\u0663", "\x0b1"]
+    starts = [datetime(1969, 12, 31, 22), datetime(2022, 12, 31, 22), datetime(2025, 3, 9), datetime(2099, 1, 1, 22)]
+    draw = Random(0)
+    lines = [
+        (
+            draw.choice(["1", "2", "\u00e4"]),
+            draw.choice([*CATEGORIES, "wind"]),
+            draw.choice(starts) + timedelta(hours=draw.randrange(4)),
+            arrival,
+            *draw.choices(texts, k=len(READING_FIELDS)),
+        )
+        for arrival in (-(2**63), *range(1, 600), 2**63 - 1)
+    ]
+    fields = ", ".join(f"{name} string" for name in READING_FIELDS)
+    schema = f"station_id string, category string, ts timestamp_ntz, ingest_seq long, {fields}"
+    return table(spark, schema, lines + lines[:50]).repartition(3)
