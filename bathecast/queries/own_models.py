@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from bathecast.jobs import predictions
 from bathecast.models.supplied import SuppliedModel
+from bathecast.plans.features import DAY_KEY
 from bathecast.plans.layers import Layers
 from bathecast.runtime import checkpoint, concurrently
 from bathecast.sources.warehouse import Warehouse
 
+_RUNOFF_FEATURES = ["r1_sum_3d", "dom_turb_d1", "wind_mean"]
+_SUN_FEATURES = ["dom_rain_48h", "dom_sun_72h"]
+
 
 def predict_with_own_model(spark: SparkSession, folder: str) -> DataFrame:
     """Every feature day as scored by two supplied models, each of which also stores its sites' latest predictions.
@@ -19,7 +23,7 @@ def predict_with_own_model(spark: SparkSession, folder: str) -> DataFrame:
     probability of safe water from rain and sun.
     """
     layers, warehouse = Layers.of(spark, folder), Warehouse.scratch(spark)
-    days, rain = concurrently(spark, layers.daily_features, lambda: checkpoint(layers.complete_day_rain))
+    days, rain = concurrently(spark, lambda: _feature_days(layers), lambda: checkpoint(layers.complete_day_rain))
     by_formula, by_classifier = concurrently(
         spark,
         lambda: predictions.predict_with(_runoff_formula(), days, layers.sites, rain, warehouse),
@@ -28,19 +32,25 @@ def predict_with_own_model(spark: SparkSession, folder: str) -> DataFrame:
     return by_formula.union(by_classifier)
 
 
+def _feature_days(layers: Layers) -> DataFrame:
+    """Every feature day with the models' inputs, joined once for the fit and both models."""
+    days = layers.daily_features()
+    used = (name for name in (*_RUNOFF_FEATURES, *_SUN_FEATURES) if name in days.columns)
+    return checkpoint(days.select(*DAY_KEY, *used))
+
+
 def _runoff_formula() -> SuppliedModel:
     """No station measures the wind, so that feature always takes its default. Unknown rain gives no score."""
     count = F.expr("100 + 40 * r1_sum_3d + 5 * coalesce(dom_turb_d1, 10) + coalesce(wind_mean, 1.37D)")
-    return SuppliedModel("runoff_formula", "ecoli", ["r1_sum_3d", "dom_turb_d1", "wind_mean"], count)
+    return SuppliedModel("runoff_formula", "ecoli", _RUNOFF_FEATURES, count)
 
 
 def _sun_classifier(days: DataFrame) -> SuppliedModel:
     """Fit the means that stand in for nulls, 0 for a feature without any value. The coefficients are given."""
-    features = ["dom_rain_48h", "dom_sun_72h"]
-    rain, sun = days.agg(*(F.coalesce(F.avg(name), F.lit(0.0)) for name in features)).first()
+    rain, sun = days.agg(*(F.coalesce(F.avg(name), F.lit(0.0)) for name in _SUN_FEATURES)).first()
     steps = (
         f"coalesce(dom_rain_48h, {rain!r}D) AS rain, coalesce(dom_sun_72h, {sun!r}D) AS sun",
         "1 / (1 + exp(0.4D * rain - 0.001D * sun - 0.2505D)) AS prediction",
     )
     fitted = PipelineModel([SQLTransformer(statement=f"SELECT *, {step} FROM __THIS__") for step in steps])
-    return SuppliedModel("sun_classifier", "pos_neg", features, fitted)
+    return SuppliedModel("sun_classifier", "pos_neg", _SUN_FEATURES, fitted)
