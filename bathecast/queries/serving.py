@@ -10,7 +10,6 @@ from bathecast.models.registry import latest_versions
 from bathecast.plans import forecasts, predictions, serving, sites
 from bathecast.plans.layers import Layers
 from bathecast.queries import AS_OF
-from bathecast.runtime import checkpoint
 from bathecast.sources.inputs import Inputs
 from bathecast.sources.warehouse import Warehouse
 
@@ -58,7 +57,8 @@ def water_temperature_outlook(spark: SparkSession, folder: str, now: datetime =
 def plot_series(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's full daily history of the eleven weather and water series that can be charted."""
     layers = Layers.of(spark, folder)
-    weather = checkpoint(layers.weather())
+    # Unlike a checkpoint, a table gives each of its two readers only the columns that it uses.
+    weather = Warehouse.scratch(spark).weather.replace(layers.weather())
     return pages.chart_series(layers.sites, layers.readings, weather, layers.site_days(weather))
 
 
